@@ -13,11 +13,21 @@ from backflow.operators import risk
 from backflow.sources.manifest import Landing
 from backflow.sources.table import Table
 from backflow.sources.warehouse import Warehouse
-from backflow.streaming.gold import update_channel_summary, update_risk_kpis
+from backflow.streaming.gold import update_channel_summary, update_flow_health, update_risk_kpis
 from backflow.streaming.ingest import ingest
+from backflow.streaming.monitors import pair_reversals, raise_alerts
 from backflow.streaming.runner import RowCounts
 from backflow.streaming.silver import update_quarantine, update_silver
-from backflow.tables import ANOMALIES, CHANNEL_SUMMARY, QUARANTINE, RISK_KPIS, SILVER
+from backflow.tables import (
+    ANOMALIES,
+    ANOMALY_ALERTS,
+    CHANNEL_SUMMARY,
+    FLOW_HEALTH,
+    QUARANTINE,
+    REVERSAL_PAIRS,
+    RISK_KPIS,
+    SILVER,
+)
 
 
 def run_daily(
@@ -60,6 +70,19 @@ def run_full_refresh(
     return warehouse
 
 
+def run_monitors(warehouse: Warehouse, database: str | None = None) -> None:
+    """Update the anomaly alerts, reversal pairs and hourly flow health, after the daily job."""
+    flows = {
+        ANOMALY_ALERTS: raise_alerts,
+        REVERSAL_PAIRS: pair_reversals,
+        FLOW_HEALTH: update_flow_health,
+    }
+    with logged_run(warehouse, "monitors") as run:
+        run.stage({spec.flow_name: partial(flow, warehouse) for spec, flow in flows.items()})
+    if database:
+        warehouse.register(database, map(warehouse.table, flows))
+
+
 def update_bronze(run: Run, landing: Landing) -> None:
     """Ingest the new files of every source into its own table."""
     warehouse = run.warehouse
