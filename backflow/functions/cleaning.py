@@ -15,7 +15,8 @@ MONEY = "decimal(18,2)"
 # The ways in which source systems write a date.
 DATE_FORMATS = ("dd/MM/yyyy", "yyyy-MM-dd")
 
-_DATE_PARTS = ("yyyy", "MM", "dd")
+# The parts of a date with their shapes. There is no year 0.
+_DATE_PARTS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
 
 
 def clean_amount(text: Column, *, keep_sign: bool = False, decimal_mark: str = ".") -> Column:
@@ -27,7 +28,9 @@ def clean_amount(text: Column, *, keep_sign: bool = False, decimal_mark: str = "
     """
     if decimal_mark not in (".", ","):
         raise ValueError(f"The decimal mark must be a dot or a comma, not {decimal_mark!r}.")
-    number = F.regexp_replace(text, f"[^0-9{decimal_mark}]+", "")
+    decoration = f"[^0-9{decimal_mark}]+"
+    # Most amounts are plain, and finding that out costs half as much as rewriting them.
+    number = F.when(text.rlike(decoration), F.regexp_replace(text, decoration, "")).otherwise(text)
     if decimal_mark == ",":
         number = F.translate(number, ",", ".")
     amount = number.try_cast(MONEY)
@@ -43,16 +46,17 @@ def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     each format's shape first, because a failed parse costs the JVM an exception and mixed feeds
     would cause one on every second row.
     """
-    return F.coalesce(*(_date_in_format(text, date_format) for date_format in formats))
+    return F.coalesce(*(_as_iso(text, date_format) for date_format in formats)).try_cast("date")
 
 
-def _date_in_format(text: Column, date_format: str) -> Column:
+def _as_iso(text: Column, date_format: str) -> Column:
+    """Rewrite text that has the shape of ``date_format`` as yyyy-MM-dd; null for other text."""
     if any(date_format.count(part) != 1 for part in _DATE_PARTS):
         raise ValueError(f"A date format needs yyyy, MM and dd once each: {date_format!r}.")
-    shape = re.sub("[yMd]", "[0-9]", re.escape(date_format))
-    year, month, day = (text.substr(date_format.index(p) + 1, len(p)) for p in _DATE_PARTS)
-    well_formed = text.rlike(rf"\A{shape}\z") & (year != "0000")
-    return F.when(well_formed, F.concat_ws("-", year, month, day).try_cast("date"))
+    shape = re.sub("|".join(_DATE_PARTS), lambda part: _DATE_PARTS[part[0]], re.escape(date_format))
+    parts = (text.substr(date_format.index(part) + 1, len(part)) for part in _DATE_PARTS)
+    iso = text if date_format == "-".join(_DATE_PARTS) else F.concat_ws("-", *parts)
+    return F.when(text.rlike(rf"\A{shape}\z"), iso)
 
 
 def trim_lower(text: Column) -> Column:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backflow.functions.columns import evaluated_once
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A code point that Unicode reserves for use inside programs, so that no feed sends it.
@@ -16,19 +18,17 @@ _FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 _UP_TO_A_FRACTION = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
 
 
-def json_value(text: Column, schema: str) -> Column:
-    """Parse text that is exactly one JSON value of the given schema; null for anything else.
+def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add the column ``name`` with ``text`` parsed; null unless it is exactly one JSON value.
 
     ``from_json`` alone stops at the end of the first value and overlooks what follows. Here the
     text has to parse as the first of exactly two elements of an array.
     """
     enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
-
-    def first_of_pair(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
-
     parsed = F.from_json(enclosed, f"array<{schema}>", _STRICT_JSON)
-    return F.transform(F.array(parsed), first_of_pair)[0]
+    is_alone = (F.size(name) == 2) & F.get(name, 1).isNull()
+    rows = rows.withColumn(name, evaluated_once(parsed))
+    return rows.withColumn(name, F.when(is_alone, F.get(name, 0)))
 
 
 def protect_numbers(json_text: Column) -> Column:

@@ -51,7 +51,7 @@ def recover_corrected(warehouse: Warehouse, raw: DataFrame, entity: Entity) -> D
     Returns the added rows, with the time at which each key was ``first_seen``.
     """
     silver = warehouse.table(tables.SILVER[entity.name])
-    uncurated = materialize(curation.without_known_keys(raw, silver.read(), entity), "uncurated")
+    uncurated = materialize(curation.uncurated_rows(raw, silver.read(), entity), "uncurated")
     recovered = curation.corrected_records(uncurated, entity)
     silver.append(recovered, f"recovered-{uuid.uuid4().hex}")
     return recovered
@@ -60,12 +60,12 @@ def recover_corrected(warehouse: Warehouse, raw: DataFrame, entity: Entity) -> D
 def append_arrivals(
     warehouse: Warehouse, arrived: DataFrame, earlier: DataFrame, entity: Entity, batch: Batch
 ) -> DataFrame:
-    """Curate the ``arrived`` raw rows whose key no ``earlier`` raw row has, and add them to silver.
+    """Add to silver the ``arrived`` raw rows whose key no ``earlier`` raw row has, curated.
 
     Returns the added rows.
     """
     silver = warehouse.table(tables.SILVER[entity.name])
-    silver.append(curation.without_known_keys(curation.curate(arrived, entity), earlier, entity), batch)
+    silver.append(curation.curate_arrivals(arrived, earlier, entity), batch)
     return silver.read_batch(batch)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import traceback
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -65,15 +66,14 @@ class Run:
         self.warehouse = warehouse
         self._job_name = job_name
         self._id = uuid.uuid4().hex
-        self._reports: list[tuple] = []
+        self._reports: deque[tuple] = deque()
 
     def stage(self, flows: Mapping[str, Flow]) -> None:
         """Run independent flows side by side. If one fails, so does the stage."""
         for name in flows:
             self.report(name, RUNNING)
-        self.flush()
         steps = [partial(self._run_flow, name, flow) for name, flow in flows.items()]
-        concurrently(self.warehouse.spark, steps)
+        concurrently(self.warehouse.spark, [self.flush, *steps])
 
     def report(
         self,
@@ -88,8 +88,8 @@ class Run:
         self._reports.append((uuid.uuid4().hex, now, flow_name, status, error, None, *rows))
 
     def flush(self) -> None:
-        """Append the reports noted so far to the event log."""
-        reports, self._reports = self._reports, []
+        """Append the reports noted so far to the event log. Flows may note more meanwhile."""
+        reports = [self._reports.popleft() for _ in range(len(self._reports))]
         rows = literal_rows(self.warehouse.spark, reports, _REPORT).coalesce(1)
         events = _as_events(rows, self._job_name, self._id)
         self.warehouse.table(EVENT_LOG).append(events, uuid.uuid4().hex)

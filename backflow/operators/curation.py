@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backflow.entities import Entity
+from backflow.functions.columns import evaluated_once
 from backflow.functions.times import processing_time
 from backflow.operators.combine import lookup_join
-from backflow.operators.dedup import deduplicate
+from backflow.operators.dedup import deduplicate, first_sightings, with_known_keys
 from backflow.operators.rules import passes_all
 
 
@@ -23,8 +24,13 @@ def clean(raw: DataFrame, entity: Entity, columns: Sequence[str] | None = None)
 
 
 def clean_and_validate(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Clean the rows and keep those that pass every rule."""
-    return clean(raw, entity).where(passes_all(entity.rules))
+    """Clean the rows and keep those that pass every rule, parsing each amount and date once."""
+    cleaned = clean(raw, entity)
+    types = dict(cleaned.dtypes)
+    for name in entity.columns:
+        if types[name] != "string":
+            cleaned = cleaned.withColumn(name, evaluated_once(F.col(name)))
+    return cleaned.where(passes_all(entity.rules))
 
 
 def copies(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -53,19 +59,25 @@ def curate(raw: DataFrame, entity: Entity) -> DataFrame:
     return clean_and_validate(first_copies(keyed, entity), entity)
 
 
+def curate_arrivals(arrived: DataFrame, earlier: DataFrame, entity: Entity) -> DataFrame:
+    """What the ``arrived`` raw rows add to the curated table of the ``earlier`` ones."""
+    marked = with_known_keys(copies(arrived, entity), earlier.select(entity.key))
+    return clean_and_validate(first_sightings(marked, [entity.key]), entity)
+
+
 def best_valid_copies(raw: DataFrame, entity: Entity, keep: Literal["first", "last"]) -> DataFrame:
     """The first or last valid copy of each key, cleaned. Invalid copies have no say."""
     return clean(deduplicate(valid_copies(raw, entity), [entity.key], keep=keep), entity)
 
 
-def without_known_keys(raw: DataFrame, known: DataFrame, entity: Entity) -> DataFrame:
-    """The raw rows that have a key, and one that does not occur in ``known``."""
-    keyed = raw.where(F.isnotnull(entity.key))
-    return lookup_join(keyed, known.select(entity.key).distinct(), [entity.key], "left_anti")
+def uncurated_rows(raw: DataFrame, curated: DataFrame, entity: Entity) -> DataFrame:
+    """The raw copies of the keys that ``curated`` lacks."""
+    keyed = copies(raw, entity).where(F.isnotnull(entity.key))
+    return lookup_join(keyed, curated.select(entity.key), [entity.key], "left_anti")
 
 
 def corrected_records(uncurated: DataFrame, entity: Entity) -> DataFrame:
-    """Of the raw rows whose key was never curated, the earliest valid copy per key.
+    """The earliest valid copy of each key among the :func:`uncurated_rows`.
 
     ``first_seen`` tells when the key first arrived, in whatever form.
     """

@@ -36,3 +36,17 @@ def deduplicate(
         .where(F.col("_copy") == 1)
         .drop("_key_hash", "_copy")
     )
+
+
+def with_known_keys(rows: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """Add a marker row for each of the ``known_keys``, which may repeat. Streams qualify too."""
+    return rows.unionByName(known_keys.withColumn("_known", F.lit(True)), allowMissingColumns=True)
+
+
+def first_sightings(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first copy of each key that :func:`with_known_keys` has not marked.
+
+    A marker has no arrival time, so it outranks every copy. Known keys thus drop out in the one
+    shuffle that deduplication needs anyway, with no join.
+    """
+    return deduplicate(marked, keys).where(F.isnull("_known")).drop("_known")

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backflow.functions.columns import evaluated_once
-from backflow.functions.parsing import json_value, whole_number
+from backflow.functions.parsing import whole_number, with_json
 from backflow.functions.scoring import success_percentage
 from backflow.functions.times import HOUR, MINUTE, SECOND, floor_time, utc_day
 
@@ -27,7 +26,7 @@ LAYERS = {"%bronze_%": "1. Bronze", "%silver_%": "2. Silver", "%gold_%": "3. Gol
 def with_details(log: DataFrame) -> DataFrame:
     """Lift what the JSON details hold into columns. Whatever is absent or malformed is null."""
     progress = F.col("_details.flow_progress")
-    parsed = log.withColumn("_details", evaluated_once(json_value(F.col("details"), _DETAILS)))
+    parsed = with_json(log, "_details", F.col("details"), _DETAILS)
     return parsed.withColumns(
         {
             "flow_name": F.col("origin.flow_name"),
@@ -184,7 +183,8 @@ def _status_events(log: DataFrame) -> DataFrame:
 
 def status_feed(log: DataFrame) -> DataFrame:
     """Every event, of any type, that carries a flow status: flattened, newest first."""
-    return _status_events(log).orderBy(F.desc("timestamp"))
+    # A sort reads its input twice, first to choose the ranges. The shuffle spares a second parse.
+    return _status_events(log).hint("rebalance").orderBy(F.desc("timestamp"))
 
 
 def rows_by_minute(log: DataFrame, *, summed: bool = False) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 from typing import TypeVar
 
@@ -19,6 +22,10 @@ MAX_CONCURRENT_STEPS = 8
 
 T = TypeVar("T")
 
+# How many open blocks rely on each default, by session and setting.
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def build_session(app_name: str = "backflow") -> SparkSession:
     """Return a session for the command line. Cluster sizing is left to ``spark-submit``."""
@@ -32,6 +39,38 @@ def build_session(app_name: str = "backflow") -> SparkSession:
     )
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those ``settings`` that the session leaves unset, for the length of a block.
+
+    Blocks in several threads may overlap; the last one to end gives the session its own back.
+    """
+    with _defaults_lock:
+        applied = [
+            name
+            for name in settings
+            if _default_users[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in applied:
+            _default_users[spark, name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            for name in applied:
+                _default_users[spark, name] -= 1
+                if not _default_users[spark, name]:
+                    del _default_users[spark, name]
+                    spark.conf.unset(name)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List many paths with a task per core. Left to itself, Spark starts one for every path."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 

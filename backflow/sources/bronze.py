@@ -36,8 +36,8 @@ class Bronze:
     def __init__(self, warehouse: Warehouse, source_name: str):
         self.source_name = source_name
         self._warehouse = warehouse
-        self._table_name = f"bronze_{quote(source_name, safe='')}"
-        self._schemas = f"{warehouse.root}/schemas/{self._table_name}"
+        self.table_name = f"bronze_{quote(source_name, safe='')}"
+        self._schemas = f"{warehouse.root}/schemas/{self.table_name}"
         self._expected = next((e.columns for e in ENTITIES if e.name == source_name), [])
 
     def columns(self) -> dict[str, str]:
@@ -69,7 +69,7 @@ class Bronze:
         """The table as it is known now. An entity's columns are there even if never sent."""
         schema = text_schema([*self._expected, *self.columns().values()])
         comment = f"Raw {self.source_name} records as text, with the file and time they came in"
-        return self._warehouse.table(TableSpec(self._table_name, "bronze", comment, schema))
+        return self._warehouse.table(TableSpec(self.table_name, "bronze", comment, schema))
 
     def select(self, names: Iterable[str]) -> DataFrame:
         """The named columns and the lineage. A column that was never sent is null."""

@@ -52,14 +52,20 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a new file that appears under its name either whole or not at all."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._path(draft))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path(path)):
-            raise OSError(f"Could not create {path}.")
+        self.move(draft, path)
+
+    def move(self, source: str, new_path: str) -> None:
+        """Give a file or folder a path that is not taken yet."""
+        target = self._path(new_path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path(source), target):
+            raise OSError(f"Could not move {source} to {new_path}.")
 
     def discard(self, own_folder: str) -> None:
         """Remove a working folder that the caller itself has just written."""

@@ -9,19 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from backflow.functions.columns import evaluated_once
-from backflow.functions.parsing import json_value, protect_numbers, restore_numbers, split_fields
+from backflow.functions.parsing import protect_numbers, restore_numbers, split_fields, with_json
 from backflow.sources.manifest import Source
+from backflow.sources.table import EVERY_FILE
+
+# Further files go into further batches of the same run. This bounds the per-file table that
+# read_records broadcasts: a row holds a path, the lineage and one number per column of the source.
+MAX_FILES_PER_BATCH = 10_000
 
 _JSON_OBJECT = "map<string,string>"
 
 
-def scan(reader: DataFrameReader | DataStreamReader, folder: str, source: Source) -> DataFrame:
-    """The ``text`` of a source's files by ``file_uri``: a row per line, or per JSON document."""
+def scan(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+    """Stream the ``text`` of a source's files by ``file_uri``: a row per line or JSON document."""
+    reader = spark.readStream.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, **EVERY_FILE)
     lines = reader.text(folder, wholetext=source.multiline, lineSep="\n", recursiveFileLookup=True)
     return lines.select(
         F.col("value").alias("text"),
@@ -31,7 +35,7 @@ def scan(reader: DataFrameReader | DataStreamReader, folder: str, source: Source
 
 
 def describe_files(texts: DataFrame, source: Source) -> DataFrame:
-    """One row per ``file_uri`` of a :func:`scan` that is not blank, with its ``columns``."""
+    """One row per ``file_uri`` in a batch of :func:`scan` that has text, with its ``columns``."""
     if source.file_format == "json":
         return _describe_json(texts, source)
     return _describe_delimited(texts, source)
@@ -40,25 +44,29 @@ def describe_files(texts: DataFrame, source: Source) -> DataFrame:
 def read_records(
     texts: DataFrame, files: DataFrame, source: Source, columns: Mapping[str, str]
 ) -> DataFrame:
-    """The records of a :func:`scan`, as a struct ``record`` next to the columns of their file.
+    """The records in a batch of :func:`scan`, as a struct ``record`` next to their file's details.
 
     Args:
-        texts: The very scan that ``files`` describes.
-        files: The result of :func:`describe_files`, possibly with more columns.
+        texts: The very batch that ``files`` describes.
+        files: The result of :func:`describe_files`, with any details added.
         source: How the files are written.
         columns: For each name in the files, the field of ``record`` to hold its values.
     """
+    details = files.drop("columns", "first_position").columns
     if source.file_format == "json":
-        rows = _json_objects(texts, source).join(files, "file_uri")
-        values = {n: restore_numbers(F.try_element_at("object", F.lit(n))) for n in columns}
+        objects = _json_objects(texts.withColumn("text", protect_numbers(F.col("text"))), source)
+        rows = objects.join(F.broadcast(files.select(details)), "file_uri")
+        values = [restore_numbers(F.try_element_at("object", F.lit(name))) for name in columns]
     else:
-        rows = _lines(texts).join(files, "file_uri")
+        places = F.array(*(F.array_position("columns", name) - 1 for name in columns))
+        layouts = files.select(*details, "first_position", places.cast("array<int>").alias("place"))
+        rows = _lines(texts).join(F.broadcast(layouts), "file_uri")
         if source.header:
             rows = rows.where(F.col("position") != F.col("first_position"))
         rows = rows.withColumn("fields", split_fields(F.col("line"), source.delimiter))
-        values = {name: _field(name) for name in columns}
-    record = F.struct(*(values[name].alias(field) for name, field in columns.items()))
-    return rows.select(*files.columns, record.alias("record"))
+        values = [_field(F.get("place", number)) for number in range(len(columns))]
+    fields = (value.alias(name) for value, name in zip(values, columns.values(), strict=True))
+    return rows.select(*details, F.struct(*fields).alias("record"))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -86,32 +94,33 @@ def _describe_delimited(texts: DataFrame, source: Source) -> DataFrame:
     )
 
 
-def _field(name: str) -> Column:
-    value = F.get("fields", (F.array_position("columns", name) - 1).cast("int"))
-    return F.nullif(value, F.lit(""))
+def _field(place: Column) -> Column:
+    """The line's field at ``place``; null if it is empty or the line has none there."""
+    return F.nullif(F.get("fields", place), F.lit(""))
 
 
 def _json_objects(texts: DataFrame, source: Source) -> DataFrame:
     """One row per ``object``. A line or document that cannot be read gives one null object."""
-    text = F.ltrim("text", F.lit("\N{BYTE ORDER MARK} \t\r\n"))
-    texts = texts.select("file_uri", text.alias("text")).where(F.col("text") != "")
-    json_text = protect_numbers(F.col("text"))
+    text = F.col("text")
+    texts = texts.withColumn("text", F.ltrim(text, F.lit("\N{BYTE ORDER MARK} \t\r\n")))
+    texts = texts.where(text != "")
     if not source.multiline:
-        parsed = evaluated_once(json_value(json_text, _JSON_OBJECT))
-        return texts.select("file_uri", parsed.alias("object"))
-    as_array = F.when(F.col("text").startswith("["), json_value(json_text, f"array<{_JSON_OBJECT}>"))
-    as_array = as_array.otherwise(F.array(json_value(json_text, _JSON_OBJECT)))
-    readable = F.when(F.forall("objects", F.isnotnull), F.col("objects"))
-    return texts.withColumn("objects", evaluated_once(as_array)).select(
-        "file_uri", F.explode(F.coalesce(readable, F.array(F.lit(None)))).alias("object")
-    )
+        return with_json(texts, "object", text, _JSON_OBJECT).select("file_uri", "object")
+    is_array = text.startswith("[")
+    as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    is_readable = (is_array | (F.size("objects") == 1)) & F.forall("objects", F.isnotnull)
+    objects = F.when(is_readable, F.col("objects")).otherwise(F.array(F.lit(None)))
+    documents = with_json(texts, "objects", as_array, f"array<{_JSON_OBJECT}>")
+    return documents.select("file_uri", F.explode(objects).alias("object"))
 
 
 def _describe_json(texts: DataFrame, source: Source) -> DataFrame:
     key = F.when(F.isnotnull("name"), F.struct("position", "name"))
     return (
         _json_objects(texts, source)
-        .select("file_uri", F.posexplode_outer(F.map_keys("object")).alias("position", "name"))
+        .select("file_uri", F.map_keys("object").alias("names"))
+        .distinct()
+        .select("file_uri", F.posexplode_outer("names").alias("position", "name"))
         .groupBy("file_uri")
         .agg(F.array_distinct(F.sort_array(F.collect_set(key))["name"]).alias("columns"))
     )

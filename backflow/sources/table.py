@@ -14,7 +14,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from backflow.functions.columns import all_of, quoted
 from backflow.functions.times import utc_day
-from backflow.session import distinct_days
+from backflow.session import default_settings, distinct_days, listing_settings
 from backflow.sources.filesystem import FileSystem
 
 # The name of a unit of work that must take effect once, such as the number of a micro-batch.
@@ -25,6 +25,7 @@ EVERY_FILE = {"maxFileAge": "36500d"}
 
 _MONTH = "month"
 _BATCH_PREFIX = "batch-"
+_PARTITION_FOLDER = r"\w+=.*"
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,7 @@ class TableSpec:
         schema: Its columns, in DDL.
         by_day: A date column to partition by.
         by_month_of: A date or timestamp column by whose month to partition.
+        sorted_by: Without partitions, a column to order each file by, so that filters skip pages.
     """
 
     name: str
@@ -46,6 +48,7 @@ class TableSpec:
     schema: str
     by_day: str | None = None
     by_month_of: str | None = None
+    sorted_by: str | None = None
 
     @property
     def flow_name(self) -> str:
@@ -124,7 +127,7 @@ class Table:
         folder = self._batch_folder(batch)
         if self._files.exists(f"{folder}/_SUCCESS"):
             return _counted(rows, lambda writer: writer.format("noop").save())
-        return self._write(self._conformed(rows), folder)
+        return self._write(self._laid_out(rows), folder)
 
     def merge(
         self,
@@ -174,7 +177,13 @@ class Table:
                 self._publish(staged, batch)
 
     def _publish(self, staged: str, batch: Batch) -> None:
-        self._write(self._scan(staged), self.path, overwrite="dynamic")
+        """Move the staged partitions that are new into the table, and write the rest over it."""
+        partitions = self._files.names(staged, _PARTITION_FOLDER)
+        new = set(partitions).difference(self._files.names(self.path, _PARTITION_FOLDER))
+        for name in new:
+            self._files.move(f"{staged}/{name}", f"{self.path}/{name}")
+        if len(new) < len(partitions) or not self.spec.partition:
+            self._write(self._scan(staged), self.path, overwrite="dynamic")
         self._files.touch(f"{self._merged}/{batch}")
 
     def _batch_folder(self, batch: Batch) -> str:
@@ -185,7 +194,8 @@ class Table:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.stored_schema]
             return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(self.stored_schema)
-        return reader.parquet(folder, recursiveFileLookup=not self.spec.partition)
+        with default_settings(self.spark, listing_settings(self.spark)):
+            return reader.parquet(folder, recursiveFileLookup=not self.spec.partition)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         types = {quoted(field.name): field.dataType.simpleString() for field in self.schema}
@@ -201,7 +211,9 @@ class Table:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files, while a large one still gets many tasks."""
         rows = self._with_partition(self._conformed(rows))
-        return rows.hint("rebalance", self.spec.partition) if self.spec.partition else rows
+        if self.spec.partition:
+            return rows.hint("rebalance", self.spec.partition)
+        return rows.sortWithinPartitions(self.spec.sorted_by) if self.spec.sorted_by else rows
 
     def _write(self, rows: DataFrame, folder: str, overwrite: str = "static") -> int:
         def save(writer: DataFrameWriter) -> None:

@@ -38,12 +38,12 @@ def update_risk_kpis(warehouse: Warehouse) -> RowCounts:
 
         return RowCounts(kpis.merge(batch, revise, touching=risk.by_business_day(transactions)))
 
-    named = _name_late_merchants(kpis, merchants)
-    return named + drain(warehouse.table(SILVER_TRANSACTIONS).stream(), kpis.checkpoint, merge)
+    merged = drain(warehouse.table(SILVER_TRANSACTIONS).stream(), kpis.checkpoint, merge)
+    return merged + _name_late_merchants(kpis, merchants)
 
 
 def _name_late_merchants(kpis: Table, merchants: DataFrame) -> RowCounts:
-    """Fill in the attributes of merchants that arrived after their transactions."""
+    """Fill in merchants that arrived after their transactions, in months that no batch touched."""
     kpis.finish_merges()
     nameless = kpis.read().where(F.isnull("merchant_name"))
     now_known = nameless.join(merchants, "merchant_id", "left_semi")

@@ -9,15 +9,10 @@ from backflow.sources import formats
 from backflow.sources.bronze import LINEAGE, MAX_COLUMNS
 from backflow.sources.filesystem import FileSystem
 from backflow.sources.manifest import Landing, Source
-from backflow.sources.table import EVERY_FILE
 from backflow.sources.warehouse import Warehouse
 from backflow.streaming.runner import RowCounts, drain
 from backflow.tables import INGESTED_FILES
 
-# Further files go into further batches of the same run. This bounds the per-file table of headers
-# and lineage, which every task needs, to a few megabytes.
-MAX_FILES_PER_BATCH = 10_000
-
 
 def ingest(warehouse: Warehouse, landing: Landing, source: Source) -> RowCounts:
     """Append the records of the files that landed since the last call to the source's table.
@@ -33,18 +28,18 @@ def ingest(warehouse: Warehouse, landing: Landing, source: Source) -> RowCounts:
 
     def append(texts: DataFrame, batch: int) -> RowCounts:
         described = formats.describe_files(texts, source)
-        files = _with_lineage(described, landing, source, storage.absolute(folder)).persist()
+        files = _with_lineage(described, landing, source, storage.absolute(folder))
+        # A batch has a bounded number of files, which are logged in one file.
+        files = files.repartition(1).persist()
         try:
             bronze.widen(_column_names(files))
-            table = bronze.table()
-            warehouse.table(INGESTED_FILES).append(files, f"{table.spec.name}-{batch}")
-            records = formats.read_records(texts, F.broadcast(files), source, bronze.columns())
+            warehouse.table(INGESTED_FILES).append(files, f"{bronze.table_name}-{batch}")
+            records = formats.read_records(texts, files, source, bronze.columns())
             return RowCounts(bronze.append(records.select("record.*", *LINEAGE), batch))
         finally:
             files.unpersist()
 
-    reader = warehouse.spark.readStream.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, **EVERY_FILE)
-    return drain(formats.scan(reader, folder, source), bronze.table().checkpoint, append)
+    return drain(formats.scan(warehouse.spark, folder, source), bronze.table().checkpoint, append)
 
 
 def _with_lineage(files: DataFrame, landing: Landing, source: Source, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ def raise_alerts(warehouse: Warehouse) -> RowCounts:
         earlier = tallies.read().where((F.col("batch") < batch) & same_days)
         raised = alerts.append(severity_changes(earlier, transactions), batch)
         counts = risk.by_business_day(transactions).groupBy(*risk.KPI_KEYS).agg(*reversal_counts())
-        tallies.append(counts.withColumn("batch", F.lit(batch)).sortWithinPartitions("fecha"), batch)
+        tallies.append(counts.withColumn("batch", F.lit(batch)), batch)
         return RowCounts(raised)
 
     return drain(warehouse.table(SILVER_TRANSACTIONS).stream(), alerts.checkpoint, judge)

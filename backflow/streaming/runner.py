@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from backflow.session import default_settings, listing_settings
 
-_starting = threading.Lock()
+# Spark's default store holds all state on the executors' heaps. Counting the rows of the state,
+# which only serves a progress metric, would cost a read for every write.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -34,35 +38,17 @@ def drain(
     An aggregate delivers only its changed rows. After a failure the last batch is delivered again
     under the same number, which ``write`` must use to take effect once.
     """
-    reports = []
+    spark, reports = stream.sparkSession, []
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda rows, batch: reports.append(write(rows, batch)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    with _state_on_disk(stream.sparkSession):
+    with default_settings(spark, _STATE_ON_DISK | listing_settings(spark)):
         query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return sum(reports, RowCounts())
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a starting query keep its state in RocksDB, unless the session names a state store.
-
-    Spark's default holds all state on the executors' heaps. A query copies the settings when it
-    starts, so the session gets its own back right away.
-    """
-    with _starting:
-        if spark.conf.get(_STATE_STORE, None):
-            yield
-            return
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
         try:
-            yield
+            query.awaitTermination()
         finally:
-            spark.conf.unset(_STATE_STORE)
+            query.stop()
+    return sum(reports, RowCounts())

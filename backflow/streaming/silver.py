@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backflow.entities import ENTITIES, Entity
-from backflow.operators.combine import union_all
 from backflow.operators.curation import clean, copies
-from backflow.operators.dedup import deduplicate
+from backflow.operators.dedup import first_sightings, with_known_keys
 from backflow.operators.quarantine import all_rejects
 from backflow.operators.rules import RuleCheck
 from backflow.sources.bronze import LINEAGE, text_schema
@@ -32,16 +31,21 @@ def update_silver(warehouse: Warehouse, entity: Entity) -> RowCounts:
     arrivals = copies(warehouse.bronze(entity.name).table().stream(), entity)
 
     def append(rows: DataFrame, batch: int) -> RowCounts:
-        check = RuleCheck(clean(_first_sightings(rows, entity.key), entity), entity.rules)
+        check = RuleCheck(clean(first_sightings(rows, [entity.key]), entity), entity.rules)
         return RowCounts(silver.append(check.passed, batch), check.dropped())
 
-    return drain(_with_known_keys(arrivals, entity.key), silver.checkpoint, append)
+    marked = with_known_keys(arrivals, _returning_keys(arrivals, entity.key))
+    return drain(marked, silver.checkpoint, append)
 
 
 def without_resends(entity: Entity) -> TableSpec:
     """The table that :func:`suppress_resends` writes."""
-    comment = f"Raw {entity.name} without the copies that were sent again shortly after"
-    return TableSpec(f"{entity.name}_without_resends", "bronze", comment, text_schema(entity.columns))
+    return TableSpec(
+        f"{entity.name}_without_resends",
+        "bronze",
+        f"Raw {entity.name} without the copies that were sent again shortly after",
+        text_schema(entity.columns),
+    )
 
 
 def suppress_resends(
@@ -57,9 +61,10 @@ def suppress_resends(
     arrivals = bronze.select(*entity.columns, *LINEAGE).where(F.isnotnull(entity.key))
 
     def append(rows: DataFrame, batch: int) -> RowCounts:
-        return RowCounts(passed.append(_first_sightings(rows, entity.key), batch))
+        return RowCounts(passed.append(first_sightings(rows, [entity.key]), batch))
 
-    return drain(_with_known_keys(arrivals, entity.key, window), passed.checkpoint, append)
+    marked = with_known_keys(arrivals, _returning_keys(arrivals, entity.key, window))
+    return drain(marked, passed.checkpoint, append)
 
 
 def update_quarantine(warehouse: Warehouse, *, complete: bool = False) -> RowCounts:
@@ -73,12 +78,12 @@ def update_quarantine(warehouse: Warehouse, *, complete: bool = False) -> RowCou
     return drain(all_rejects(streams, complete=complete), quarantine.checkpoint, append)
 
 
-def _with_known_keys(arrivals: DataFrame, key: str, memory: timedelta | None = None) -> DataFrame:
-    """Add to each micro-batch a marker row for each of its keys that an earlier batch had.
+def _returning_keys(arrivals: DataFrame, key: str, memory: timedelta | None = None) -> DataFrame:
+    """A stream that has, in each micro-batch, those of its keys that an earlier batch had too.
 
     ``dropDuplicates`` would send all copies of a key to one task and keep any one of them. This
     aggregate combines copies before the shuffle, stores only two timestamps per key, and leaves
-    the choice among a batch's copies to :func:`_first_sightings`.
+    the choice among a batch's copies to :func:`first_sightings`.
 
     With a ``memory``, keys are kept per sliding window and evicted by the watermark. Any two
     copies less than ``memory`` apart share one of those windows.
@@ -89,15 +94,9 @@ def _with_known_keys(arrivals: DataFrame, key: str, memory: timedelta | None = N
         span, double_span = (f"{(memory * n).total_seconds():f} seconds" for n in (1, 2))
         sightings = sightings.withWatermark("_ingestion_date", span)
         groups.append(F.window("_ingestion_date", double_span, span))
-    known = (
+    return (
         sightings.groupBy(groups)
-        .agg((F.min("batch_time") != F.max("batch_time")).alias("_known"))
-        .where("_known")
-        .select(key, "_known")
+        .agg((F.min("batch_time") != F.max("batch_time")).alias("has_returned"))
+        .where("has_returned")
+        .select(key)
     )
-    return union_all([arrivals, known])
-
-
-def _first_sightings(batch: DataFrame, key: str) -> DataFrame:
-    """The first copy of each new key. A marker has no arrival time, so it outranks any copy."""
-    return deduplicate(batch, [key]).where(F.isnull("_known")).drop("_known")

@@ -30,6 +30,7 @@ SILVER_TRANSACTIONS = TableSpec(
     "silver",
     "The first copy of each transaction, typed and normalized, if it passes the quality rules",
     f"{_TRANSACTION}, _ingestion_date timestamp",
+    sorted_by="transaction_date",
 )
 SILVER_MERCHANTS = TableSpec(
     "silver_merchants",
@@ -127,6 +128,7 @@ ALERT_TALLIES = TableSpec(
     "gold",
     "The counts that each batch added to the merchant days watched for alerts",
     f"{_KPI_GROUP}, total_transactions bigint, total_reversas bigint, batch bigint",
+    sorted_by="fecha",
 )
 CHANNEL_SUMMARY = TableSpec(
     "channel_summary",

@@ -13,10 +13,10 @@ from pyspark.errors import PythonException, StreamingQueryException
 
 from backflow.entities import ENTITIES, MERCHANTS, TRANSACTIONS, USERS
 from backflow.plans import ingestion
+from backflow.sources import formats
 from backflow.sources.bronze import MAX_COLUMNS
 from backflow.sources.manifest import Landing, Source, active_sources, sources_from_json
 from backflow.sources.replay import land_files
-from backflow.streaming import ingest as ingest_module
 from backflow.streaming.ingest import ingest
 from tests.plain_reader import landed_rows, read_landing
 from tests.support import (
@@ -177,7 +177,7 @@ def test_a_large_file_is_split_over_tasks_and_keeps_its_header(spark, warehouse,
 
 
 def test_files_beyond_one_batch_are_taken_in_the_same_run(warehouse, landing, feed, monkeypatch):
-    monkeypatch.setattr(ingest_module, "MAX_FILES_PER_BATCH", 2)
+    monkeypatch.setattr(formats, "MAX_FILES_PER_BATCH", 2)
     for number in range(3):
         (feed / f"{number}.csv").write_text(f"id\n{number}\n")
     ingest(warehouse, landing, FEED)
