@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from backflow import tables
-from backflow.jobs import layers
+from backflow.jobs import access, history, layers, maintenance
 from backflow.jobs.star import run_star_refresh
 from backflow.operators import observability, quarantine
 from backflow.plans import named_queries
@@ -24,6 +24,8 @@ REPORTS = {
     "trend": (observability.daily_ingestion_trend, tables.EVENT_LOG),
     "rejected": (observability.rejected_by_table, tables.EVENT_LOG),
     "health": (observability.health_score, tables.EVENT_LOG),
+    "failures": (observability.failure_causes, tables.EVENT_LOG),
+    "freshness": (observability.freshness, tables.EVENT_LOG),
     "quarantine": (quarantine.summarize, tables.QUARANTINE),
 }
 
@@ -65,6 +67,28 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     layers.run_monitors(Warehouse.current(spark, args.warehouse), args.database)
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Update the latest version of each transaction and the merchant history."""
+    history.run_history(Warehouse.current(spark, args.warehouse), args.database)
+
+
+def _extracts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge full user extracts into the current users, and write their changes."""
+    warehouse = Warehouse.current(spark, args.warehouse)
+    history.run_user_extracts(warehouse, spark.read.parquet(args.path), args.database)
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add to silver the records that were invalid at first and later corrected."""
+    maintenance.run_recovery(Warehouse.current(spark, args.warehouse))
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run SQL on the tables as a reader with the given roles sees them."""
+    access.open_views(Warehouse.current(spark, args.warehouse), args.role)
+    return spark.sql(args.statement)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report on a warehouse's runs or its quarantine."""
     report, table = REPORTS[args.name]
@@ -77,7 +101,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    landing, warehouse, catalog, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shared_options = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    landing, warehouse, catalog, result = shared_options
     landing.add_argument("--landing", required=True, help="folder that the sources' paths start at")
     landing.add_argument("--manifest", required=True, help="JSON file that lists the sources")
     warehouse.add_argument("--warehouse", required=True, help="folder of tables and checkpoints")
@@ -103,8 +128,15 @@ def _parser() -> argparse.ArgumentParser:
     add("full-refresh", _full_refresh, landing, warehouse, catalog)
     add("star", _star, warehouse, catalog, result)
     add("monitor", _monitor, warehouse, catalog)
+    add("history", _history, warehouse, catalog)
+    add("extracts", _extracts, warehouse, catalog).add_argument("path", help="extracts in Parquet")
+    add("recover", _recover, warehouse)
     add("report", _report, warehouse, result).add_argument("name", choices=REPORTS)
 
+    sql = add("sql", _sql, warehouse, result)
+    sql.add_argument("statement", help="a query on tables such as risk_kpis or dim_user")
+    sql.add_argument("--role", action="append", required=True, help="a role of the reader")
+
     queries = named_queries()
     query = add("query", _query, result)
     query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from backflow.vocabulary import CHANNEL_NAMES, COUNTRY_CODES, NO_REFERENCE, REVERSAL
 
+# The types of one amount and of a sum of amounts.
 MONEY = "decimal(18,2)"
+TOTAL = "decimal(28,2)"
 
 # The ways in which source systems write a date.
 DATE_FORMATS = ("dd/MM/yyyy", "yyyy-MM-dd")
@@ -46,17 +48,16 @@ def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     each format's shape first, because a failed parse costs the JVM an exception and mixed feeds
     would cause one on every second row.
     """
-    return F.coalesce(*(_as_iso(text, date_format) for date_format in formats)).try_cast("date")
+    return F.coalesce(*(_date_in_format(text, date_format) for date_format in formats))
 
 
-def _as_iso(text: Column, date_format: str) -> Column:
-    """Rewrite text that has the shape of ``date_format`` as yyyy-MM-dd; null for other text."""
+def _date_in_format(text: Column, date_format: str) -> Column:
     if any(date_format.count(part) != 1 for part in _DATE_PARTS):
         raise ValueError(f"A date format needs yyyy, MM and dd once each: {date_format!r}.")
     shape = re.sub("|".join(_DATE_PARTS), lambda part: _DATE_PARTS[part[0]], re.escape(date_format))
     parts = (text.substr(date_format.index(part) + 1, len(part)) for part in _DATE_PARTS)
     iso = text if date_format == "-".join(_DATE_PARTS) else F.concat_ws("-", *parts)
-    return F.when(text.rlike(rf"\A{shape}\z"), iso)
+    return F.when(text.rlike(rf"\A{shape}\z"), iso.try_cast("date"))
 
 
 def trim_lower(text: Column) -> Column:

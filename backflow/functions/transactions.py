@@ -29,6 +29,11 @@ def is_unreferenced() -> Column:
     return F.col("reference_id") == NO_REFERENCE
 
 
+def amount_where(condition: Column) -> Column:
+    """An aggregate: the sum of the amounts that meet ``condition``, 0 if none does."""
+    return F.sum(F.when(condition, F.col("amount")).otherwise(0))
+
+
 def reversal_counts() -> list[Column]:
     """The aggregates ``total_transactions`` and ``total_reversas``."""
     return [

@@ -10,14 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backflow import tables
-from backflow.entities import ENTITIES, MERCHANTS, TRANSACTIONS, USERS, Entity
-from backflow.jobs.run_log import log_loads
-from backflow.operators import audits, changes, curation, risk
+from backflow.entities import ENTITIES, Entity
+from backflow.jobs.run_log import log_loads, logged_run
+from backflow.operators import audits, curation, risk
 from backflow.operators.combine import union_all
 from backflow.operators.rules import RuleCheck, RuleOutcome
-from backflow.session import concurrently, distinct_days, materialize
+from backflow.session import concurrently, materialize
 from backflow.sources.table import Batch
 from backflow.sources.warehouse import Warehouse
+from backflow.streaming.runner import RowCounts
+from backflow.streaming.silver import update_silver
+
+
+def adopt_bronze(warehouse: Warehouse, raw_tables: Mapping[str, DataFrame], batch: Batch) -> None:
+    """Append raw rows that were ingested elsewhere to the bronze tables of their sources."""
+    steps = [partial(warehouse.bronze(name).adopt, raw, batch) for name, raw in raw_tables.items()]
+    concurrently(warehouse.spark, steps)
 
 
 def rebuild_silver(
@@ -57,6 +65,19 @@ def recover_corrected(warehouse: Warehouse, raw: DataFrame, entity: Entity) -> D
     return recovered
 
 
+def run_recovery(warehouse: Warehouse) -> None:
+    """Apply :func:`recover_corrected` to all of bronze. The next daily run updates gold."""
+
+    def recover(entity: Entity) -> RowCounts:
+        # Silver catches up first, or rows that it has yet to see would be added twice.
+        caught_up = update_silver(warehouse, entity)
+        bronze = warehouse.bronze(entity.name).table().read()
+        return caught_up + RowCounts(recover_corrected(warehouse, bronze, entity).count())
+
+    with logged_run(warehouse, "recovery") as run:
+        run.stage({tables.SILVER[e.name].flow_name: partial(recover, e) for e in ENTITIES})
+
+
 def append_arrivals(
     warehouse: Warehouse, arrived: DataFrame, earlier: DataFrame, entity: Entity, batch: Batch
 ) -> DataFrame:
@@ -80,29 +101,3 @@ def merge_risk_scores(warehouse: Warehouse, transactions: DataFrame, batch: Batc
     revisions.append(risk.kpi_revisions(stored, risk.daily_metrics(transactions)), batch)
     scores.upsert(revisions.read_batch(batch), risk.KPI_KEYS, batch)
     return revisions.read_batch(batch)
-
-
-def merge_latest_transactions(warehouse: Warehouse, raw: DataFrame, batch: Batch) -> None:
-    """Insert the new transactions of a batch, and replace those that it has a newer version of.
-
-    A transaction stays in the month in which it was first stored, so a batch rewrites only the
-    current month and those of the transactions that it corrects.
-    """
-    latest = warehouse.table(tables.LATEST_TRANSACTIONS)
-    latest.finish_merges()
-    newer = changes.newer_versions(latest.read(), raw, TRANSACTIONS)
-    latest.upsert(newer, [TRANSACTIONS.key], batch)
-
-
-def merge_merchant_history(warehouse: Warehouse, raw: DataFrame, batch: Batch) -> None:
-    """Extend the stored merchant history with a batch of later raw merchant rows."""
-    history = warehouse.table(tables.MERCHANT_HISTORY)
-    history.merge(batch, partial(changes.extend_history, raw=raw, entity=MERCHANTS))
-
-
-def merge_user_extracts(warehouse: Warehouse, extracts: DataFrame) -> None:
-    """Apply full extracts to the stored users, oldest first, skipping any applied before."""
-    users = warehouse.table(tables.CURRENT_USERS)
-    for day in distinct_days(extracts, "extract_date"):
-        state = changes.extract_states(extracts.where(F.col("extract_date") == day), USERS)
-        users.merge(day.isoformat(), partial(changes.merge_extract, state=state, entity=USERS))

@@ -13,15 +13,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backflow.operators.observability import COMPLETED, FAILED, RUNNING
 from backflow.session import concurrently, literal_rows
 from backflow.sources.warehouse import Warehouse
 from backflow.streaming.runner import RowCounts
 from backflow.tables import EVENT_LOG
 
-RUNNING = "RUNNING"
-COMPLETED = "COMPLETED"
-FAILED = "FAILED"
-
 Flow = Callable[[], RowCounts]
 
 _REPORT = """id string, timestamp timestamp, flow_name string, status string, error string,
@@ -59,6 +56,12 @@ def _as_events(reports: DataFrame, job_name: str, run_id: str) -> DataFrame:
     )
 
 
+def _trace(error: Exception) -> str:
+    """An error with its cause on the first line, by which reports group it, and then its stack."""
+    cause, stack = traceback.format_exception_only(error), traceback.format_tb(error.__traceback__)
+    return "".join(cause + stack)
+
+
 class Run:
     """One run of a job, which executes flows and logs their status and row counts."""
 
@@ -80,12 +83,12 @@ class Run:
         flow_name: str | None,
         status: str,
         counts: RowCounts | None = None,
-        error: str | None = None,
+        error: Exception | None = None,
     ) -> None:
         """Note the status of a flow, or of the run itself, for the next :meth:`flush`."""
         rows = (counts.written, counts.dropped) if counts else (None, None)
-        now = datetime.now(timezone.utc)
-        self._reports.append((uuid.uuid4().hex, now, flow_name, status, error, None, *rows))
+        now, trace = datetime.now(timezone.utc), _trace(error) if error else None
+        self._reports.append((uuid.uuid4().hex, now, flow_name, status, trace, None, *rows))
 
     def flush(self) -> None:
         """Append the reports noted so far to the event log. Flows may note more meanwhile."""
@@ -97,8 +100,8 @@ class Run:
     def _run_flow(self, name: str, flow: Flow) -> None:
         try:
             self.report(name, COMPLETED, flow())
-        except Exception:
-            self.report(name, FAILED, error=traceback.format_exc())
+        except Exception as error:
+            self.report(name, FAILED, error=error)
             raise
 
 
@@ -110,8 +113,8 @@ def logged_run(warehouse: Warehouse, job_name: str) -> Iterator[Run]:
     try:
         yield run
         run.report(None, COMPLETED)
-    except Exception:
-        run.report(None, FAILED, error=traceback.format_exc())
+    except Exception as error:
+        run.report(None, FAILED, error=error)
         raise
     finally:
         run.flush()

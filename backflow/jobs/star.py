@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from backflow import tables
 from backflow.jobs.run_log import Run, logged_run
 from backflow.operators import risk, star
-from backflow.operators.governance import Roles, protect_users
 from backflow.session import distinct_days
 from backflow.sources.table import Table, TableSpec
 from backflow.sources.warehouse import Warehouse
@@ -67,11 +66,6 @@ def _refresh_new_days(warehouse: Warehouse) -> RowCounts:
     return drain(arrivals, warehouse.table(tables.FACT_TRANSACTIONS).checkpoint, refresh)
 
 
-def read_user_dimension(warehouse: Warehouse, roles: Roles) -> DataFrame:
-    """The stored user dimension as a reader with ``roles`` may see it."""
-    return protect_users(warehouse.read(tables.DIM_USER), roles)
-
-
 def star_tables(warehouse: Warehouse) -> list[Table]:
     """The four dimensions and the fact."""
     return [warehouse.table(spec) for spec in (*DIMENSIONS, tables.FACT_TRANSACTIONS)]

@@ -21,8 +21,12 @@ def behavior_clusters(transactions: DataFrame, *, clusters: int = 5, seed: int =
     traits |= {f"{channel}_share": F.col("channel") == channel for channel in CHANNELS}
     shares = [(F.count_if(trait) / F.count("*")).alias(name) for name, trait in traits.items()]
     merchants = materialize(transactions.groupBy("merchant_id").agg(*shares), "merchant-shares")
-    if merchants.isEmpty():
-        return merchants.withColumn("cluster", F.lit(0))
+    point = F.array(*traits)
+    distinct = merchants.select(point).distinct().take(clusters + 1)
+    if len(distinct) <= clusters:
+        # Each point can have a cluster to itself, and k-means would fail on a single one.
+        known = F.array(*(F.lit(row[0]) for row in sorted(distinct))).cast("array<array<double>>")
+        return merchants.withColumn("cluster", (F.array_position(known, point) - 1).cast("int"))
     points = merchants.select("*", feature_vector(map(F.col, traits)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
+    return learner.fit(points).transform(points).drop("features")

@@ -29,12 +29,14 @@ def propose_risk_levels(
     activity = transactions.groupBy("merchant_id").agg(
         *reversal_counts(), F.count_if(is_approved()).alias("approvals")
     )
-    teaches = F.col("risk_level").isin(*RISK_LEVELS) & (F.col("affiliation_date") < established_before)
-    ratings = merchants.select("merchant_id", "risk_level", teaches.eqNullSafe(True).alias("teaches"))
+    is_established = F.col("affiliation_date") < established_before
+    teaches = (F.col("risk_level").isin(*RISK_LEVELS) & is_established).eqNullSafe(True)
+    ratings = merchants.select("merchant_id", "risk_level", teaches.alias("teaches"))
     active = materialize(ratings.join(activity, "merchant_id"), "active-merchants")
     scored = _with_probabilities(active.where("teaches"), active.where(~F.col("teaches")))
     chances = [f"p_{level}" for level in RISK_LEVELS]
-    likeliest = (F.when(F.col(f"p_{lv}") == F.greatest(*chances), lv) for lv in reversed(RISK_LEVELS))
+    best = F.greatest(*chances)
+    likeliest = (F.when(F.col(f"p_{level}") == best, level) for level in reversed(RISK_LEVELS))
     return scored.select(
         "merchant_id",
         "risk_level",
@@ -60,7 +62,8 @@ def _with_probabilities(rated: DataFrame, others: DataFrame) -> DataFrame:
 
     if len(seen_levels) > 1:
         reversals = share("total_reversas", usual_reversals)
-        features = feature_vector([F.sqrt(reversals), share("approvals", usual_approvals), F.log(total)])
+        approvals = share("approvals", usual_approvals)
+        features = feature_vector([F.sqrt(reversals), approvals, F.log(total)])
         label = (F.array_position(F.lit(levels), F.col("risk_level")) - 1).alias("label")
         learner = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-6)
         others = learner.fit(rated.select(features, label)).transform(others.select("*", features))

@@ -81,7 +81,8 @@ def _with_features(
     rows = payments
     for key in _TRACK_RECORDS:
         record = history.groupBy(key).agg(
-            F.count("*").alias(f"{key}_payments"), F.count_if("was_reversed").alias(f"{key}_reversed")
+            F.count("*").alias(f"{key}_payments"),
+            F.count_if("was_reversed").alias(f"{key}_reversed"),
         )
         rows = lookup_join(rows, record, [key])
     usual_amounts = history.groupBy("currency").agg(F.avg(F.log("amount")).alias("usual_amount"))

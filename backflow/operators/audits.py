@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backflow.entities import Entity
-from backflow.functions.cleaning import clean_amount, trim_upper
+from backflow.functions.cleaning import TOTAL, clean_amount, trim_upper
 from backflow.functions.times import utc_day
 from backflow.operators.combine import lookup_join, union_all, union_labelled
-from backflow.operators.curation import clean, copies, first_copies
+from backflow.operators.curation import clean, copies, curate, first_copies, valid_copies
 from backflow.operators.risk import by_business_day
 from backflow.operators.rules import passes_all
+from backflow.session import materialize
 from backflow.vocabulary import CHANNELS, COUNTRIES, CURRENCIES, STATUSES, TRANSACTION_TYPES
 
 # The allowed values per entity and column. They are reported on, not enforced.
@@ -38,7 +39,7 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
             for name, data_type in rows.dtypes
             if name in ("amount", "total_amount") and data_type.startswith("decimal")
         )
-        total = F.sum(next(amounts, F.lit(None))).cast("decimal(28,2)")
+        total = F.sum(next(amounts, F.lit(None))).cast(TOTAL)
         return rows.agg(F.count("*").alias("total_filas"), total.alias("total_amount"))
 
     return union_labelled("tabla", {name: totals(rows) for name, rows in tables.items()})
@@ -85,6 +86,36 @@ def reconcile(raw: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def quarantine_resolution(raw: DataFrame, entity: Entity) -> DataFrame:
+    """Count the quarantined rows by what is left to do about them.
+
+    The outcome is ``curated`` if another copy of the key is in silver, ``recoverable`` if a valid
+    copy came after an invalid first one, ``unresolved`` if the source has yet to send a valid copy,
+    and ``no_key`` if the row cannot be traced.
+    """
+    key = entity.key
+    rejected = raw.where(entity.is_quarantined()).groupBy(key).agg(F.count("*").alias("rows"))
+    related = materialize(lookup_join(copies(raw, entity), rejected, [key], "left_semi"), "related")
+    evidence = [
+        rejected,
+        curate(related, entity).select(key, F.lit(True).alias("is_curated")),
+        valid_copies(related, entity).select(key, F.lit(True).alias("is_valid")),
+    ]
+    outcome = (
+        F.when(F.isnull(key), "no_key")
+        .when(F.bool_or("is_curated"), "curated")
+        .when(F.bool_or("is_valid"), "recoverable")
+        .otherwise("unresolved")
+    )
+    return (
+        union_all(evidence)
+        .groupBy(key)
+        .agg(outcome.alias("outcome"), F.sum("rows").alias("rows"))
+        .groupBy("outcome")
+        .agg(F.sum("rows").alias("row_count"), F.count(key).alias("key_count"))
+    )
+
+
 def load_counts(raw: DataFrame, curated: DataFrame, entity: Entity) -> DataFrame:
     """Per load: its raw rows, and how many of its first copies were curated and dropped."""
     first_arrivals = raw.groupBy(entity.key).agg(F.min("_ingestion_date").alias("_ingestion_date"))

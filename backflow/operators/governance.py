@@ -18,6 +18,7 @@ AUDIT = "auditoria"
 MASK = "***MASKED***"
 PERSONAL_COLUMNS = ("full_name", "document_id", "email", "phone")
 
+# The roles that see personal data in clear, and those that see rows of users at all.
 SEE_PERSONAL_DATA = (ENGINEERING,)
 SEE_USER_ROWS = (ENGINEERING, RISK)
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from backflow.functions.columns import verbatim
 from backflow.functions.times import utc_day
-from backflow.operators.combine import union_all
+from backflow.operators.combine import lookup_join, union_all
+from backflow.session import materialize
 
 
 def file_totals(bronze: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -29,15 +30,49 @@ def files_per_day(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy(day).agg(F.count_distinct("source_file").alias("files"))
 
 
+def resent_files(landing_files: DataFrame) -> DataFrame:
+    """The files that repeat, byte for byte, an earlier file of the same folder.
+
+    Ingestion tells files apart by path, so each of these doubles rows in bronze and in the
+    quarantine. Only a digest of each file is shuffled. Empty files repeat nothing.
+    """
+    identity = ["folder", "digest"]
+    files = materialize(
+        landing_files.where(F.col("content") != "").select(
+            "file_path",
+            "landed_at",
+            F.octet_length("content").cast("long").alias("size_bytes"),
+            F.regexp_replace("file_path", r"[^/]*\z", "").alias("folder"),
+            F.sha2("content", 256).alias("digest"),
+        ),
+        "digests",
+    )
+    originals = (
+        files.groupBy(identity)
+        .agg(F.min(F.struct("landed_at", "file_path")).alias("first"), F.count("*").alias("sent"))
+        .where(F.col("sent") > 1)
+    )
+    return (
+        lookup_join(files, originals, identity, "inner")
+        .where(F.col("file_path") != F.col("first.file_path"))
+        .select(
+            "file_path",
+            "landed_at",
+            "size_bytes",
+            F.col("first.file_path").alias("original_path"),
+            F.col("first.landed_at").alias("original_landed_at"),
+        )
+    )
+
+
 def column_inventory(bronze: DataFrame, files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Each column of a source: how many of its ``files`` have it, since when, and how filled."""
     filled = bronze.agg(_filled_values(columns)).select(F.inline("columns"))
     return (
         _sightings(files)
         .join(filled, "column_name")
-        .select(
-            "column_name", F.lit("string").alias("data_type"), "files", "first_seen", "filled_values"
-        )
+        .withColumn("data_type", F.lit("string"))
+        .select("column_name", "data_type", "files", "first_seen", "filled_values")
     )
 
 

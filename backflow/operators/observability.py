@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backflow.functions.parsing import whole_number, with_json
 from backflow.functions.scoring import success_percentage
 from backflow.functions.times import HOUR, MINUTE, SECOND, floor_time, utc_day
 
+# Statuses of flows and of whole runs.
+RUNNING = "RUNNING"
+COMPLETED = "COMPLETED"
+FAILED = "FAILED"
+
 # Counts are read as text, because writers send them both quoted and bare.
 _DETAILS = """struct<
     flow_progress: struct<
@@ -24,19 +29,18 @@ LAYERS = {"%bronze_%": "1. Bronze", "%silver_%": "2. Silver", "%gold_%": "3. Gol
 
 
 def with_details(log: DataFrame) -> DataFrame:
-    """Lift what the JSON details hold into columns. Whatever is absent or malformed is null."""
+    """Lift the origin and the JSON details into columns. What is absent or malformed is null."""
     progress = F.col("_details.flow_progress")
-    parsed = with_json(log, "_details", F.col("details"), _DETAILS)
+    parsed = with_json(log.select("*", "origin.*"), "_details", F.col("details"), _DETAILS)
     return parsed.withColumns(
         {
-            "flow_name": F.col("origin.flow_name"),
             "flow_status": progress["status"],
             "rows_read": whole_number(progress["metrics"]["num_input_rows"]),
             "rows_written": whole_number(progress["metrics"]["num_output_rows"]),
             "rows_dropped": whole_number(progress["data_quality"]["dropped_records"]),
             "run_state": F.col("_details.update_progress.state"),
         }
-    ).drop("_details")
+    ).drop("origin", "_details")
 
 
 def _is_progress() -> Column:
@@ -44,7 +48,7 @@ def _is_progress() -> Column:
 
 
 def _has_failed() -> Column:
-    return F.col("flow_status") == "FAILED"
+    return F.col("flow_status") == FAILED
 
 
 def _total(counts: Column | str) -> Column:
@@ -123,7 +127,7 @@ def run_summary(log: DataFrame) -> DataFrame:
     state = F.when(F.isnotnull("run_state"), F.struct("timestamp", "id", "run_state"))
     per_flow = (
         with_details(log.where(F.isnotnull("origin.update_id")))
-        .groupBy("origin.update_id", F.when(_is_progress(), F.col("flow_name")).alias("flow"))
+        .groupBy("update_id", F.when(_is_progress(), F.col("flow_name")).alias("flow"))
         .agg(
             F.min("timestamp").alias("started_at"),
             F.max("timestamp").alias("ended_at"),
@@ -144,6 +148,47 @@ def run_summary(log: DataFrame) -> DataFrame:
     )
 
 
+def failure_causes(log: DataFrame) -> DataFrame:
+    """The errors of each flow by the first line of their trace, most frequent first."""
+    cause = F.rtrim(F.substring_index("error", "\n", 1), F.lit("\r "))
+    return (
+        log.where(F.isnotnull("error"))
+        .groupBy("origin.flow_name", cause.alias("cause"))
+        .agg(
+            F.count("*").alias("incidents"),
+            F.count_distinct("origin.update_id").alias("runs"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+        .orderBy(F.desc("incidents"))
+    )
+
+
+def freshness(log: DataFrame) -> DataFrame:
+    """When each flow of each job last completed, to find tables that have gone stale.
+
+    ``seconds_behind`` is measured against the job's most recently completed flow. A flow
+    ``is_failing`` if it has not completed since it last failed.
+    """
+    completed, failed = F.col("last_completed_at"), F.col("last_failed_at")
+    newest = F.max(completed).over(Window.partitionBy("job_name"))
+
+    def last_time(condition: Column) -> Column:
+        return F.max(F.when(condition, F.col("timestamp")))
+
+    return (
+        progress_events(log)
+        .where(F.isnotnull("flow_name"))
+        .groupBy(F.col("pipeline_name").alias("job_name"), "flow_name")
+        .agg(
+            last_time(F.col("flow_status") == COMPLETED).alias("last_completed_at"),
+            last_time(_has_failed()).alias("last_failed_at"),
+        )
+        .withColumn("seconds_behind", F.unix_seconds(newest) - F.unix_seconds(completed))
+        .withColumn("is_failing", F.coalesce(failed >= completed, failed.isNotNull()))
+    )
+
+
 def load_metrics(log: DataFrame) -> DataFrame:
     """The counts that were logged for single loads, which alone state their input rows."""
     return (
@@ -172,7 +217,7 @@ def _status_events(log: DataFrame) -> DataFrame:
         .where(F.isnotnull("flow_status"))
         .select(
             "timestamp",
-            F.col("origin.pipeline_name").alias("job_name"),
+            F.col("pipeline_name").alias("job_name"),
             F.col("level").alias("nivel_log"),
             "message",
             F.col("rows_written").alias("filas_procesadas"),

@@ -15,7 +15,11 @@ from backflow.operators.curation import clean
 from backflow.operators.rules import failed_rules, passes_all
 
 # Keeps the microseconds of the lineage, which Spark's default JSON format would cut off.
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_JSON_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+    "ignoreNullFields": "true",
+}
 
 
 def rejects(
@@ -43,7 +47,7 @@ def rejects(
         reason.alias("motivo_rechazo"),
         processing_time(now).alias("fecha_procesamiento"),
     ]
-    original = F.to_json(F.struct("_raw.*", *envelope), {**_EXACT_TIMES, "ignoreNullFields": "true"})
+    original = F.to_json(F.struct("_raw.*", *envelope), _JSON_OPTIONS)
     return rejected.select(*envelope, original.alias("registro_original"))
 
 

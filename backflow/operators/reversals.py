@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backflow.functions.cleaning import MONEY
+from backflow.functions.cleaning import MONEY, TOTAL
 from backflow.functions.times import microseconds
 from backflow.functions.transactions import is_approved, is_payment, is_reversal, is_unreferenced
 from backflow.operators.combine import lookup_join, union_all
@@ -87,10 +87,8 @@ def propose_payments(transactions: DataFrame, *, lookback_days: int = 30) -> Dat
     is_open = is_reversal() & is_unreferenced()
     is_candidate = is_payment() & is_approved()
     open_parties = transactions.where(is_open).select(_PARTIES).distinct()
-    involved = materialize(
-        lookup_join(transactions.where(is_open | is_candidate), open_parties, _PARTIES, "left_semi"),
-        "open-reversals",
-    )
+    relevant = transactions.where(is_open | is_candidate)
+    involved = materialize(lookup_join(relevant, open_parties, _PARTIES, "left_semi"), "involved")
     reversals = involved.where(is_open)
     question = [*_ACCOUNT, "amount", "transaction_date"]
     payments = (
@@ -98,14 +96,13 @@ def propose_payments(transactions: DataFrame, *, lookback_days: int = 30) -> Dat
         .groupBy(*_ACCOUNT, F.col("transaction_date").alias("paid_on"), "amount")
         .agg(F.count("*").alias("payments"), F.min("transaction_id").alias("payment_id"))
     )
+    paying_days = payments.groupBy(_ACCOUNT).agg(F.collect_set("paid_on").alias("paying_days"))
+    in_reach = F.sequence(F.date_sub("transaction_date", lookback_days), "transaction_date")
     probes = (
-        reversals.select(question)
-        .distinct()
-        .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(lookback_days))))
-        .withColumn("paid_on", F.date_sub("transaction_date", "lag_days"))
+        lookup_join(reversals.select(question).distinct(), paying_days, _ACCOUNT, "inner")
+        .select(*question, F.explode(F.array_intersect("paying_days", in_reach)).alias("paid_on"))
+        .withColumn("lag_days", F.datediff("transaction_date", "paid_on"))
     )
-    paying_days = payments.select(*_ACCOUNT, "paid_on").distinct()
-    probes = lookup_join(probes, paying_days, paying_days.columns, "left_semi")
     preference = F.struct(
         F.isnull("equal_id").alias("inexact"),
         "lag_days",
@@ -184,7 +181,7 @@ def over_reversed_payments(transactions: DataFrame) -> DataFrame:
             charged.alias("charged_amount"),
             "reversals",
             "reversed_amount",
-            (F.col("reversed_amount") - charged).cast("decimal(28,2)").alias("excess_amount"),
+            (F.col("reversed_amount") - charged).cast(TOTAL).alias("excess_amount"),
         )
         .where(F.col("excess_amount") > 0)
     )

@@ -16,7 +16,12 @@ from backflow.functions.columns import all_of
 from backflow.functions.scoring import NORMAL, mean_amount, rate, risk_score, severity
 from backflow.functions.sketches import distinct_estimate
 from backflow.functions.times import processing_time
-from backflow.functions.transactions import is_approved, reversal_counts, reversal_rate
+from backflow.functions.transactions import (
+    amount_where,
+    is_approved,
+    reversal_counts,
+    reversal_rate,
+)
 
 KPI_KEYS = ("merchant_id", "channel", "currency", "fecha")
 ADDITIVE_METRICS = ("total_transactions", "total_amount", "monto_aprobado", "total_reversas")
@@ -29,15 +34,14 @@ def by_business_day(transactions: DataFrame) -> DataFrame:
 
 
 def daily_metrics(transactions: DataFrame) -> DataFrame:
-    """Counts and sums per merchant, channel, currency and day. Reversals add; nothing is netted."""
-    approved_amount = F.when(is_approved(), F.col("amount")).otherwise(0)
+    """Counts and sums per merchant, channel, currency and day. Reversals are not netted."""
     return (
         by_business_day(transactions)
         .groupBy(*KPI_KEYS)
         .agg(
             *reversal_counts(),
             F.sum("amount").alias("total_amount"),
-            F.sum(approved_amount).alias("monto_aprobado"),
+            amount_where(is_approved()).alias("monto_aprobado"),
         )
     )
 

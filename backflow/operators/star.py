@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backflow.entities import MERCHANTS, TRANSACTIONS, USERS
-from backflow.functions.cleaning import channel_name, country_code
+from backflow.functions.cleaning import TOTAL, channel_name, country_code
 from backflow.functions.scoring import rate
 from backflow.functions.transactions import is_approved, reversal_counts, reversal_rate
 from backflow.operators.combine import lookup_join, union_all, union_labelled
@@ -181,7 +181,7 @@ def monthly_rollup(fact: DataFrame, calendar: DataFrame, merchants: DataFrame) -
     depth = sum(1 - F.grouping(level) for level in levels[1:])
     totals = {
         "total_transactions": F.sum("total_transactions"),
-        "total_amount": F.sum("total_amount").cast("decimal(28,2)"),
+        "total_amount": F.sum("total_amount").cast(TOTAL),
         "total_reversas": F.sum("total_reversas"),
         "merchants": F.count_distinct("merchant_id"),
     }
@@ -201,7 +201,7 @@ def segment_channel_report(transactions: DataFrame, users: DataFrame) -> DataFra
     per_user = transactions.groupBy(
         "user_id", channel_name(F.col("channel")).alias("channel_name")
     ).agg(*reversal_counts(), F.count_if(is_approved()).alias("approvals"))
-    profiles = users.select("user_id", "segment", country_code(F.col("country")).alias("country_iso"))
+    profiles = users.withColumn("country_iso", country_code(F.col("country")))
     return (
         per_user.join(profiles, "user_id", "left")
         .groupBy("segment", "country_iso", "channel_name")

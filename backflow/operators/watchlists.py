@@ -61,6 +61,33 @@ def anomaly_streaks(anomalies: DataFrame) -> DataFrame:
     )
 
 
+def severity_backtest(
+    scores: DataFrame, *, horizon_days: int = 7, volumes: Sequence[int] = (1, 2, 5, 20)
+) -> DataFrame:
+    """How well each severity foretells a merchant's reversals, by the volume that it rests on.
+
+    KPI rows are grouped by severity and by the largest of ``volumes`` that they reach.
+    ``later_tasa`` pools their merchants' transactions of the next ``horizon_days``. Where it is no
+    higher than after normal days, the anomalies of that volume are noise.
+    """
+    ahead = Window.partitionBy("merchant_id").orderBy("_day").rangeBetween(1, horizon_days)
+    later = {"later_transactions": "total_transactions", "later_reversas": "total_reversas"}
+    reached = (F.when(F.col("total_transactions") >= n, n) for n in sorted(volumes, reverse=True))
+    return (
+        scores.withColumn("_day", F.unix_date("fecha"))
+        .withColumns({name: F.sum(count).over(ahead) for name, count in later.items()})
+        .groupBy(
+            severity(F.col("tasa_reversa")).alias("severidad"),
+            F.coalesce(*reached).alias("min_transactions"),
+        )
+        .agg(F.count("*").alias("kpi_rows"), *(F.zeroifnull(F.sum(n)).alias(n) for n in later))
+        .withColumn(
+            "later_tasa",
+            F.when(F.col("later_transactions") > 0, rate("later_reversas", "later_transactions")),
+        )
+    )
+
+
 def severity_changes(earlier: DataFrame, transactions: DataFrame) -> DataFrame:
     """The loads among ``transactions`` that change the severity of a KPI group, one by one.
 
@@ -92,8 +119,9 @@ def top_risk_merchants(
     Only merchants with ``min_transactions`` and a reversal in the month compete. Spark applies the
     limit on the rank before the shuffle too, so a large country is never sorted in one task.
     """
+    month_start = F.trunc("transaction_date", "month").alias("month_start")
     competing = (
-        transactions.groupBy("merchant_id", F.trunc("transaction_date", "month").alias("month_start"))
+        transactions.groupBy("merchant_id", month_start)
         .agg(*reversal_counts())
         .where((F.col("total_transactions") >= min_transactions) & (F.col("total_reversas") > 0))
         .withColumn("tasa_reversa", reversal_rate())

@@ -23,7 +23,8 @@ def named_queries() -> dict[str, Query]:
     """Every public function of this package's modules, by its name."""
     found = {}
     for info in pkgutil.iter_modules(__path__, f"{__name__}."):
-        for name, query in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
+        module = importlib.import_module(info.name)
+        for name, query in inspect.getmembers(module, inspect.isfunction):
             if query.__module__ == info.name and not name.startswith("_"):
                 found[name] = query
     return found

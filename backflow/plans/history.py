@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from backflow import tables
 from backflow.entities import MERCHANTS, TRANSACTIONS, USERS
-from backflow.jobs import maintenance
+from backflow.jobs import history, maintenance
 from backflow.jobs.star import refresh_fact
 from backflow.operators import changes, risk, star
 from backflow.operators.combine import asof_join
@@ -38,7 +38,7 @@ def users_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_merge_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored users after each full extract was merged in, oldest first."""
     warehouse = Warehouse.scratch(spark)
-    maintenance.merge_user_extracts(warehouse, Archive(spark, data_dir).table("user_extracts"))
+    history.merge_user_extracts(warehouse, Archive(spark, data_dir).table("user_extracts"))
     return warehouse.read(tables.CURRENT_USERS)
 
 
@@ -46,7 +46,7 @@ def transactions_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction at its newest valid version, merged in delivery by delivery."""
     raw, warehouse = Archive(spark, data_dir).raw(TRANSACTIONS), Warehouse.scratch(spark)
     for batch, delivery in enumerate(in_deliveries(raw, "_ingestion_date")):
-        maintenance.merge_latest_transactions(warehouse, delivery, batch)
+        history.merge_latest_transactions(warehouse, delivery, batch)
     return warehouse.read(tables.LATEST_TRANSACTIONS).drop("first_stored_at")
 
 
@@ -54,7 +54,7 @@ def merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each merchant with its period of validity, built delivery by delivery."""
     raw, warehouse = Archive(spark, data_dir).raw(MERCHANTS), Warehouse.scratch(spark)
     for batch, delivery in enumerate(in_deliveries(raw, "_ingestion_date")):
-        maintenance.merge_merchant_history(warehouse, delivery, batch)
+        history.merge_merchant_history(warehouse, delivery, batch)
     return warehouse.read(tables.MERCHANT_HISTORY)
 
 

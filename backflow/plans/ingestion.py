@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from backflow import tables
 from backflow.entities import ENTITIES, MERCHANTS, TRANSACTIONS, USERS
 from backflow.jobs import layers
+from backflow.jobs.maintenance import adopt_bronze
 from backflow.jobs.run_log import logged_run
 from backflow.jobs.star import star_tables
 from backflow.operators import audits, intake
 from backflow.operators.combine import union_all, union_labelled
 from backflow.session import literal_rows, scratch_folder
 from backflow.sources.archive import Archive
+from backflow.sources.bronze import Bronze
 from backflow.sources.manifest import Source
 from backflow.sources.replay import DELIVERIES, LandingReplay
 from backflow.sources.warehouse import Warehouse
@@ -50,11 +52,12 @@ def _ingested(
     return warehouse.bronze(source.name).select(columns)
 
 
-def _ingest_all(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Sequence[Source]]:
+def _ingest_all(spark: SparkSession, data_dir: str) -> list[Bronze]:
+    """The bronze table of every active source; without any, one that is empty."""
     sources, warehouse = Archive(spark, data_dir).sources(), Warehouse.scratch(spark)
     with logged_run(warehouse, "ingest") as run:
         layers.update_bronze(run, _replay(spark, data_dir, sources).all_at_once())
-    return warehouse, sources
+    return [warehouse.bronze(source.name) for source in sources or [TRANSACTION_FILES]]
 
 
 def _entity_files(spark: SparkSession, data_dir: str) -> LandingReplay:
@@ -94,21 +97,24 @@ def lineage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every active source into its own bronze table, and count each file's records."""
-    warehouse, sources = _ingest_all(spark, data_dir)
-    loaded = (warehouse.bronze(source.name) for source in sources)
+    loaded = _ingest_all(spark, data_dir)
     return union_all(intake.file_totals(b.table().read(), b.columns()) for b in loaded)
 
 
 def ingest_discover_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and remember the columns of every active source, and show when each first appeared."""
-    warehouse, sources = _ingest_all(spark, data_dir)
     inventories = {
         b.source_name: intake.column_inventory(b.table().read(), b.files(), b.columns())
-        for b in (warehouse.bronze(source.name) for source in sources)
+        for b in _ingest_all(spark, data_dir)
     }
     return union_labelled("source_name", inventories)
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files that repeat an earlier file under a new path, and so get ingested twice."""
+    return intake.resent_files(Archive(spark, data_dir).table("landing_files"))
+
+
 def stream_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the transaction files with one run per day, and report what each run appended."""
     replay, warehouse = _replay(spark, data_dir, [TRANSACTION_FILES]), Warehouse.scratch(spark)
@@ -125,7 +131,9 @@ def stream_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_schema_evolution(spark: SparkSession, data_dir: str, runs: int = DELIVERIES) -> DataFrame:
+def stream_schema_evolution(
+    spark: SparkSession, data_dir: str, runs: int = DELIVERIES
+) -> DataFrame:
     """Ingest the user files over several runs, and show their columns at each delivery."""
     replay, warehouse = _replay(spark, data_dir, [USER_FILES]), Warehouse.scratch(spark)
     for landing in replay.in_deliveries(runs):
@@ -155,8 +163,7 @@ def daily_ingestion_job(spark: SparkSession, data_dir: str, runs: int = DELIVERI
     """Run the daily job as files land on top of the archived bronze; total its fifteen tables."""
     replay, location = _entity_files(spark, data_dir), scratch_folder(spark, "lake")
     warehouse = Warehouse.current(spark, location)
-    for name, raw in Archive(spark, data_dir).raw_tables().items():
-        warehouse.bronze(name).adopt(raw, "archive")
+    adopt_bronze(warehouse, Archive(spark, data_dir).raw_tables(), "archive")
     for landing in replay.in_deliveries(runs):
         layers.run_daily(spark, landing, location)
     stored = [*layers.layer_tables(warehouse, replay.landing), *star_tables(warehouse)]

@@ -1,10 +1,11 @@
-"""What fraud analysts follow up: reversals against their payments, and networks of accounts."""
+"""What fraud analysts follow up: reversals and their payments, money at stake, linked accounts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backflow.operators import networks, reversals
+from backflow.entities import MERCHANTS
+from backflow.operators import changes, exposure, networks, reversals
 from backflow.sources.archive import Archive
 
 
@@ -28,6 +29,23 @@ def repeated_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return reversals.repeated_charges(Archive(spark, data_dir).transactions())
 
 
+def merchant_net_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each merchant nets per currency and day after reversals, and its running balance."""
+    return exposure.net_settlement(Archive(spark, data_dir).transactions())
+
+
+def reversal_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each week's payments that was reversed within 1, 7 and 30 days, per channel."""
+    return exposure.reversal_maturity(Archive(spark, data_dir).transactions())
+
+
+def blocked_merchant_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments approved for merchants that were known to be inactive or suspended at the time."""
+    archive = Archive(spark, data_dir)
+    history = changes.version_history(archive.raw(MERCHANTS), MERCHANTS)
+    return exposure.payments_while_blocked(archive.transactions(), history)
+
+
 def reference_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each referring transaction traced back to the one that began the dispute."""
     return networks.chain_roots(Archive(spark, data_dir).transactions())

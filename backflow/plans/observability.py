@@ -33,6 +33,16 @@ def flow_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return observability.run_summary(Archive(spark, data_dir).event_log())
 
 
+def flow_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each flow fails on, most frequent cause first, to tell what to fix."""
+    return observability.failure_causes(Archive(spark, data_dir).event_log())
+
+
+def flow_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each flow last completed and whether it has failed since, to find stale tables."""
+    return observability.freshness(Archive(spark, data_dir).event_log())
+
+
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of events by type, level and maturity level."""
     return observability.event_counts(Archive(spark, data_dir).event_log())

@@ -44,6 +44,13 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.summarize(quarantine.all_rejects(raw_tables, now=F.col("_ingestion_date")))
 
 
+def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many quarantined rows another copy settles or could settle, and how many are owed."""
+    archive = Archive(spark, data_dir)
+    outcomes = {e.name: audits.quarantine_resolution(archive.raw(e), e) for e in ENTITIES}
+    return union_labelled("source_name", outcomes)
+
+
 def enforce_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows that pass the nine quality rules, and report how many each rule rejects."""
     raw_tables = Archive(spark, data_dir).raw_tables()

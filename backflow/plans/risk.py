@@ -57,6 +57,11 @@ def anomaly_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.anomaly_streaks(risk.anomalies(scores))
 
 
+def severity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next week's reversal rate after each severity, to tell from what volume it matters."""
+    return watchlists.severity_backtest(risk.daily_scores(Archive(spark, data_dir).transactions()))
+
+
 def top_risk_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly watch list: the ten merchants with the highest reversal rate per country."""
     archive = Archive(spark, data_dir)

@@ -9,7 +9,8 @@ WITH RECURSIVE holders AS (
 ), reachable AS (
     SELECT * FROM links
     UNION
-    SELECT reachable.user_id, links.other FROM reachable JOIN links ON links.user_id = reachable.other
+    SELECT reachable.user_id, links.other
+    FROM reachable JOIN links ON links.user_id = reachable.other
 )
 SELECT user_id, min(other) AS cluster_id, count(*) AS cluster_size
 FROM reachable

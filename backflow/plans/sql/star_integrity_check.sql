@@ -14,5 +14,7 @@ FROM (
     FROM fact_transactions ANTI JOIN dim_date ON transaction_date = full_date
     UNION ALL
     SELECT 'fact_grain', count(*), count(DISTINCT transaction_id)
-    FROM (SELECT * FROM fact_transactions QUALIFY row_number() OVER (PARTITION BY transaction_id) > 1)
+    FROM (
+        SELECT * FROM fact_transactions QUALIFY row_number() OVER (PARTITION BY transaction_id) > 1
+    )
 ) AS checks (check_name, bad_rows, bad_keys)

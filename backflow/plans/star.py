@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from backflow import tables
+from backflow.jobs.access import protected
 from backflow.jobs.maintenance import rebuild_silver
-from backflow.jobs.star import read_user_dimension, run_star_refresh
+from backflow.jobs.star import run_star_refresh
 from backflow.operators import risk, star
 from backflow.operators.governance import RISK, protect_users
 from backflow.sources.archive import Archive
@@ -37,7 +38,7 @@ def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction with the rate and score of every currency of its merchant, channel and day."""
+    """Each transaction with its merchant's rate and score in every currency of that day."""
     return Warehouse.scratch(spark).store(tables.FACT_TRANSACTIONS, _fact(Archive(spark, data_dir)))
 
 
@@ -55,9 +56,9 @@ def dim_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension as the risk role reads it: every row, with personal data masked."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.table(tables.DIM_USER).replace(star.user_dimension(Archive(spark, data_dir).users()))
-    return read_user_dimension(warehouse, [RISK])
+    dimension = Warehouse.scratch(spark).table(tables.DIM_USER)
+    dimension.replace(star.user_dimension(Archive(spark, data_dir).users()))
+    return protected(dimension, [RISK])
 
 
 def dim_channel(spark: SparkSession, data_dir: str) -> DataFrame:

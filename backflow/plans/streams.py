@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from backflow import tables
 from backflow.entities import TRANSACTIONS
+from backflow.jobs.maintenance import adopt_bronze
 from backflow.operators import audits, quarantine
-from backflow.session import concurrently
 from backflow.sources.archive import Archive
 from backflow.sources.replay import DELIVERIES, in_deliveries
 from backflow.sources.warehouse import Warehouse
@@ -56,11 +56,11 @@ def stream_quarantine(spark: SparkSession, data_dir: str, runs: int = DELIVERIES
     """One quarantine table kept current from the three bronze streams."""
     warehouse = Warehouse.scratch(spark)
     deliveries = {
-        warehouse.bronze(name): in_deliveries(raw, "_ingestion_date", runs)
+        name: in_deliveries(raw, "_ingestion_date", runs)
         for name, raw in Archive(spark, data_dir).raw_tables().items()
     }
     for run in range(runs):
-        concurrently(spark, [partial(b.adopt, parts[run], run) for b, parts in deliveries.items()])
+        adopt_bronze(warehouse, {name: parts[run] for name, parts in deliveries.items()}, run)
         silver.update_quarantine(warehouse)
     return quarantine.with_record_location(warehouse.read(tables.QUARANTINE))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from typing import TYPE_CHECKING
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ LINEAGE = {"_ingestion_date": "timestamp", "source_file": "string", "_source_sys
 # A source with more columns than this is being misread, for instance with data for a header.
 MAX_COLUMNS = 2000
 
+_PREFIX = "bronze_"
+
 
 def text_schema(columns: Iterable[str]) -> str:
     """The DDL of a bronze table with these text columns."""
@@ -36,10 +38,16 @@ class Bronze:
     def __init__(self, warehouse: Warehouse, source_name: str):
         self.source_name = source_name
         self._warehouse = warehouse
-        self.table_name = f"bronze_{quote(source_name, safe='')}"
+        self.table_name = _PREFIX + quote(source_name, safe="")
         self._schemas = f"{warehouse.root}/schemas/{self.table_name}"
         self._expected = next((e.columns for e in ENTITIES if e.name == source_name), [])
 
+    @classmethod
+    def all_in(cls, warehouse: Warehouse) -> list[Bronze]:
+        """The tables of the sources that have sent any column."""
+        names = warehouse.files.names(f"{warehouse.root}/schemas")
+        return [cls(warehouse, unquote(name.removeprefix(_PREFIX))) for name in names]
+
     def columns(self) -> dict[str, str]:
         """Every column found so far, in order of discovery, with its name in the table.
 

@@ -19,6 +19,10 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host. The catalog would misplace a relative one."""
+        return self._fs.makeQualified(self._path(path)).toString().rstrip("/")
+
     def uri(self, path: str) -> str:
         """The path as a complete URI."""
         return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()

@@ -54,8 +54,8 @@ def read_records(
     """
     details = files.drop("columns", "first_position").columns
     if source.file_format == "json":
-        objects = _json_objects(texts.withColumn("text", protect_numbers(F.col("text"))), source)
-        rows = objects.join(F.broadcast(files.select(details)), "file_uri")
+        exact = _json_texts(texts).withColumn("text", protect_numbers(F.col("text")))
+        rows = _json_objects(exact, source).join(F.broadcast(files.select(details)), "file_uri")
         values = [restore_numbers(F.try_element_at("object", F.lit(name))) for name in columns]
     else:
         places = F.array(*(F.array_position("columns", name) - 1 for name in columns))
@@ -99,11 +99,15 @@ def _field(place: Column) -> Column:
     return F.nullif(F.get("fields", place), F.lit(""))
 
 
+def _json_texts(texts: DataFrame) -> DataFrame:
+    """The lines or documents that are not blank, from their first significant character on."""
+    text = F.ltrim("text", F.lit("\N{BYTE ORDER MARK} \t\r\n"))
+    return texts.withColumn("text", text).where(F.col("text") != "")
+
+
 def _json_objects(texts: DataFrame, source: Source) -> DataFrame:
     """One row per ``object``. A line or document that cannot be read gives one null object."""
     text = F.col("text")
-    texts = texts.withColumn("text", F.ltrim(text, F.lit("\N{BYTE ORDER MARK} \t\r\n")))
-    texts = texts.where(text != "")
     if not source.multiline:
         return with_json(texts, "object", text, _JSON_OBJECT).select("file_uri", "object")
     is_array = text.startswith("[")
@@ -117,7 +121,7 @@ def _json_objects(texts: DataFrame, source: Source) -> DataFrame:
 def _describe_json(texts: DataFrame, source: Source) -> DataFrame:
     key = F.when(F.isnotnull("name"), F.struct("position", "name"))
     return (
-        _json_objects(texts, source)
+        _json_objects(_json_texts(texts), source)
         .select("file_uri", F.map_keys("object").alias("names"))
         .distinct()
         .select("file_uri", F.posexplode_outer("names").alias("position", "name"))

@@ -40,6 +40,7 @@ class TableSpec:
         by_day: A date column to partition by.
         by_month_of: A date or timestamp column by whose month to partition.
         sorted_by: Without partitions, a column to order each file by, so that filters skip pages.
+        outlives_refresh: Whether a full refresh keeps the table, as no landing file can rebuild it.
     """
 
     name: str
@@ -49,6 +50,7 @@ class TableSpec:
     by_day: str | None = None
     by_month_of: str | None = None
     sorted_by: str | None = None
+    outlives_refresh: bool = False
 
     @property
     def flow_name(self) -> str:
@@ -168,6 +170,11 @@ class Table:
         finally:
             changes.unpersist()
 
+    def merged_batches(self) -> list[str]:
+        """The names of the batches that have been merged, once any unfinished one is."""
+        self.finish_merges()
+        return self._files.names(self._merged)
+
     def finish_merges(self) -> None:
         """Complete a merge that had staged all its rows when it was cut short."""
         for name in self._files.names(self._staged):

@@ -6,44 +6,45 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from backflow import tables
 from backflow.functions.columns import quoted
 from backflow.session import scratch_folder
 from backflow.sources.bronze import Bronze
 from backflow.sources.filesystem import FileSystem
 from backflow.sources.table import Table, TableSpec
 
-_GENERATION = r"generation-\d{4,}"
+_GENERATION = "generation-"
 _PUBLISHED = "_PUBLISHED"
 
 
 class Warehouse:
     """Tables under ``root/<layer>/<name>``, with checkpoints under ``root/progress``.
 
-    A location holds one or more generations, each a warehouse. A full refresh builds the next one
-    aside and publishes it when it is whole, so readers never see half a rebuild and nothing is
-    deleted. Removing old generations is left to the storage's retention rules.
+    The root is one generation of a location. A full refresh builds the next generation aside and
+    publishes it when it is whole, so readers never see half a rebuild and nothing is deleted.
+    Removing old generations is left to the storage's retention rules. Tables that outlive a
+    refresh, such as the event log, lie directly under the location.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, location: str, generation: int = 0):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.files = FileSystem(spark, root)
+        self.files = FileSystem(spark, location)
+        self.location = self.files.qualified(location)
+        self.root = f"{self.location}/{_GENERATION}{generation:04d}"
 
     @classmethod
     def current(cls, spark: SparkSession, location: str) -> Warehouse:
         """The newest published generation at ``location``, or else its initial one."""
-        files = FileSystem(spark, location)
-        for name in reversed(files.names(location, _GENERATION)):
-            if files.exists(f"{location}/{name}/{_PUBLISHED}"):
-                return cls(spark, f"{location}/{name}")
-        return cls(spark, f"{location}/generation-0000")
+        for generation in sorted(_generations(spark, location), reverse=True):
+            warehouse = cls(spark, location, generation)
+            if warehouse.files.exists(f"{warehouse.root}/{_PUBLISHED}"):
+                return warehouse
+        return cls(spark, location)
 
     @classmethod
     def next_generation(cls, spark: SparkSession, location: str) -> Warehouse:
         """An empty warehouse that becomes the current one at ``location`` once it is published."""
-        names = FileSystem(spark, location).names(location, _GENERATION)
-        number = max((int(name.rpartition("-")[2]) for name in names), default=0) + 1
-        return cls(spark, f"{location}/generation-{number:04d}")
+        return cls(spark, location, max(_generations(spark, location), default=0) + 1)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -56,13 +57,19 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` describes, whether or not it was written yet."""
-        path, progress = f"{self.root}/{spec.layer}/{spec.name}", f"{self.root}/progress/{spec.name}"
+        home = self.location if spec.outlives_refresh else self.root
+        path, progress = f"{home}/{spec.layer}/{spec.name}", f"{home}/progress/{spec.name}"
         return Table(self.spark, spec, path, progress)
 
     def bronze(self, source_name: str) -> Bronze:
         """The bronze table of a source."""
         return Bronze(self, source_name)
 
+    def written_tables(self) -> list[Table]:
+        """The tables of all layers that have been written to."""
+        known = [*(bronze.table() for bronze in Bronze.all_in(self)), *map(self.table, tables.ALL)]
+        return [table for table in known if self.files.exists(table.path)]
+
     def read(self, spec: TableSpec) -> DataFrame:
         """A snapshot of a table."""
         return self.table(spec).read()
@@ -101,5 +108,10 @@ class Warehouse:
                 catalog.recoverPartitions(name)
 
 
+def _generations(spark: SparkSession, location: str) -> list[int]:
+    names = FileSystem(spark, location).names(location, rf"{_GENERATION}\d+")
+    return [int(name.removeprefix(_GENERATION)) for name in names]
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

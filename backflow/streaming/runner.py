@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from backflow.session import default_settings, listing_settings
@@ -36,12 +37,21 @@ def drain(
     """Hand each micro-batch since ``checkpoint`` to ``write``, and add up what it reports.
 
     An aggregate delivers only its changed rows. After a failure the last batch is delivered again
-    under the same number, which ``write`` must use to take effect once.
+    under the same number, which ``write`` must use to take effect once. An error in ``write`` is
+    raised as itself, not as the text of a stream's error.
     """
-    spark, reports = stream.sparkSession, []
+    spark, reports, errors = stream.sparkSession, [], []
+
+    def deliver(rows: DataFrame, batch: int) -> None:
+        try:
+            reports.append(write(rows, batch))
+        except Exception as error:
+            errors.append(error)
+            raise
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, batch: reports.append(write(rows, batch)))
+        .foreachBatch(deliver)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
@@ -49,6 +59,10 @@ def drain(
         query = writer.start()
         try:
             query.awaitTermination()
+        except StreamingQueryException:
+            if errors:
+                raise errors[0] from None
+            raise
         finally:
             query.stop()
     return sum(reports, RowCounts())

@@ -71,12 +71,14 @@ CURRENT_USERS = TableSpec(
     "silver",
     "The users of the latest full extract, with when each came and changed; holds personal data",
     f"{_USER}, inserted_on date, changed_on date, updates bigint",
+    outlives_refresh=True,
 )
 USER_CHANGES = TableSpec(
     "user_changes",
     "silver",
     "Inserts, updates and deletes between successive user extracts; holds personal data",
     f"extract_date date, change_type string, {_USER}",
+    outlives_refresh=True,
 )
 AWAITING_MATCH = TableSpec(
     "awaiting_match",
@@ -181,6 +183,7 @@ EVENT_LOG = TableSpec(
     origin struct<flow_name: string, pipeline_name: string, update_id: string>,
     timestamp timestamp, message string, level string, maturity_level string, error string,
     details string, event_type string""",
+    outlives_refresh=True,
 )
 INGESTED_FILES = TableSpec(
     "ingested_files",
@@ -196,3 +199,5 @@ FLOW_HEALTH = TableSpec(
     failures bigint, tasa_exito_pct double""",
     by_month_of="hour_start",
 )
+
+ALL = tuple(spec for spec in globals().values() if isinstance(spec, TableSpec))

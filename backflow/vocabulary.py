@@ -20,6 +20,9 @@ TRANSACTION_TYPES = (PAYMENT, REVERSAL, WITHDRAWAL)
 STATUSES = (APPROVED, REJECTED, PENDING)
 COUNTRIES = ("PE", "CO", "MX", "CL", "AR")
 
+# Statuses of merchants that should not be taking payments.
+BLOCKED_STATUSES = ("inactivo", "suspendido")
+
 # Ratings that staff give to merchants, from low to high.
 RISK_LEVELS = ("bajo", "medio", "alto")
 

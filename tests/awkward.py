@@ -19,11 +19,13 @@ USER_IDS = [*(f"U{n}" for n in range(40)), "M1", "", " U1", "u1", "Ü:1"]
 MERCHANT_IDS = [*(f"M{n}" for n in range(14)), "U1", "", "m1", "😀", "Ｍ"]
 AMOUNTS = [
     *["10.00", "10", "10.01", "25.5", "999.99", "1000", "1000.01", "5000.005", "7200"] * 4,
-    *["$1,234.50", "-50.00", "(3.10)", "12,50 ", "S/. 100", "1.005", ".5", "5.", "1.5E+3", "１2.5"],
+    *["$1,234.50", "-50.00", "(3.10)", "12,50 ", "S/. 100", "1.005", ".5", "5."],
+    *["1.5E+3", "１2.5"],
     *["9999999999999999.99", "9999999999999999.995", "0.004", "0", "N/A", "1.2.3", ".", "", None],
 ]
+TYPES = ["pago", "pago", "PAGO ", "reversa", " Reversa", "retiro", None]
 BAD_DATES = ["5/1/2025", "31/02/2025", " 2025-01-01", "2025-01-01\n", "2025-01-01 10:00", "", None]
-COUNTRIES = ["PE", "Perú", " peru ", "MÉXICO", "Colombia", "br", "Perú", "", None]
+COUNTRIES = ["PE", "Perú", " peru ", "MÉXICO", "Colombia", "br", "Peru\u0301", "", None]
 DETAILS = [
     '{"flow_progress":{"status":"RUNNING","metrics":{"num_output_rows":95}}}',
     '{ "flow_progress" : {\n "data_quality": {"dropped_records": "5"}, "status": "COMPLETED"} }',
@@ -91,7 +93,7 @@ def _transaction(draw: Random) -> dict:
         user_id="U1" if is_hot else draw.choice([*USER_IDS, None]),
         merchant_id="M1" if is_hot else draw.choice([*MERCHANT_IDS, "unknown", None]),
         channel=draw.choice(["web", "web", " APP ", "app", "Pos", "atm", "\tweb", "", None]),
-        transaction_type=draw.choice(["pago", "pago", "PAGO ", "reversa", " Reversa", "retiro", None]),
+        transaction_type=draw.choice(TYPES),
         amount=draw.choice(AMOUNTS),
         currency=draw.choice(["PEN", "PEN", " pen", "USD", "brl", None]),
         transaction_date=_date(draw, date(2024, 12, 30), days),
@@ -101,7 +103,10 @@ def _transaction(draw: Random) -> dict:
 
 
 def _transactions(draw: Random) -> list[dict]:
-    chain = [reversal(f"C{n}", f"C{n - 1}", user_id=f"U{n // 6}", merchant_id=f"R{(n + 3) // 6}") for n in range(70)]
+    chain = [
+        reversal(f"C{n}", f"C{n - 1}", user_id=f"U{n // 6}", merchant_id=f"R{(n + 3) // 6}")
+        for n in range(70)
+    ]
     loops = [reversal("L1", "L2"), reversal("L2", "L1"), reversal("L3", "L2"), reversal("L4", "L4")]
     marker = [transaction("SIN_REFERENCIA")]
     return [*(_transaction(draw) for _ in range(2000)), *chain, *loops, *marker]
@@ -115,7 +120,7 @@ def _merchant(draw: Random) -> dict:
         category=draw.choice(["Retail", "retail ", "retail", "FOOD", None]),
         country=draw.choice(COUNTRIES),
         affiliation_date=_date(draw, date(2024, 3, 31), [0, 0, 1]),
-        status=draw.choice(["activo", "ACTIVO", None]),
+        status=draw.choice(["activo", "ACTIVO", "Suspendido ", None]),
         risk_level=draw.choice(["bajo", " Alto", "medio", None]),
     )
 
@@ -165,6 +170,7 @@ def _event(draw: Random, number: int) -> dict:
         "message": draw.choice(["done", "Done", "", None]),
         "level": draw.choice(["INFO", "info", "ERROR", None]),
         "maturity_level": draw.choice(["STABLE", None]),
+        "error": draw.choice(["lost\n  at a", "lost \r\n  at b", "full", "", *[None] * 8]),
         "details": draw.choice(DETAILS),
         "event_type": draw.choice(["flow_progress"] * 3 + ["FLOW_PROGRESS", "update_progress"]),
     }
@@ -188,20 +194,20 @@ def _landing_files(draw: Random) -> list[dict]:
 
     standard, users = TRANSACTIONS.columns, USERS.columns
     header = ",".join(standard)
+    reordered = _delimited(some(_transaction), standard[::-1], ",")
+    quoted_line = '"","U,1",M1,a\\b, pago ,"1""0",PEN,,,,surplus'
+    wallet = objects(_transaction, TRANSACTIONS)
     late_merchant = {"merchant_id": "unknown", "merchant_name": "Late", "verified": True}
     files = {
         "transactions/plain.csv": (0, _delimited(some(_transaction), standard, ",")),
-        "transactions/with space+plus%20ñ.csv": (0, _delimited(some(_transaction), standard[::-1], ",")),
+        "transactions/with space+plus%20ñ.csv": (0, reordered),
         "transactions/empty.csv": (30, ""),
         "transactions/header_only.csv": (50.1234567, "transaction_id,never_filled"),
         "transactions/nested/day=1/bom.csv": (
             75,
-            "﻿" + _delimited(some(_transaction), [*standard[:-1], "terminal_id"], ",", "\r\n"),
-        ),
-        "transactions/ragged.csv": (
-            80,
-            f'{header}\n\n  \nN1,U1\n{header}\n"","U,1",M1,a\\b, pago ,"1""0",PEN,,,,surplus\n,\nN2',
+            "\ufeff" + _delimited(some(_transaction), [*standard[:-1], "terminal_id"], ",", "\r\n"),
         ),
+        "transactions/ragged.csv": (80, f"{header}\n\n  \nN1,U1\n{header}\n{quoted_line}\n,\nN2"),
         "transactions_test/ignored.csv": (0, f"{header}\nN3,U1\n"),
         "users/first.txt": (0, _delimited(some(_user, 8), users[:-1], "|")),
         "users/empty.txt": (20, ""),
@@ -214,7 +220,7 @@ def _landing_files(draw: Random) -> list[dict]:
         "merchants/not_objects.json": (20, '[{"merchant_id": "M91", "lost": 1}, null]'),
         "merchants/two_documents.json": (20, '{"merchant_id": "M92"}\n{"merchant_id": "M93"}'),
         "merchants/single.json": (80, "\n " + json.dumps(late_merchant)),
-        "wallet/lines.jsonl": (0, "\r\n".join(map(json.dumps, objects(_transaction, TRANSACTIONS)))),
+        "wallet/lines.jsonl": (0, "\r\n".join(map(json.dumps, wallet))),
         "wallet/odd.jsonl": (
             70,
             '{"transaction_id":"W1","amount":12345678.90,"app_build":120,"always_null":null}\n\n'
@@ -222,7 +228,8 @@ def _landing_files(draw: Random) -> list[dict]:
             '{}\n{"transaction_id":"W2"\n[{"transaction_id":"W3"}]\n{"user_id":"W4"} x\nnull\n7',
         ),
         "terminals/narrow.csv": (0, "A;B\nC;D;surplus\nE\n"),
-        "terminals/wide.csv": (70, '﻿F;"G;H";;I\r\n'),
+        "terminals/narrow_again.csv": (0, "A;B\nC;D;surplus\nE\n"),
+        "terminals/wide.csv": (70, '\ufeffF;"G;H";;I\r\n'),
     }
     return [
         {"file_path": f"landing/{path}", "landed_at": at(800 + hour), "content": content}

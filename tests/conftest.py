@@ -9,21 +9,33 @@ import pytest
 from pyspark.sql import SparkSession
 
 from backflow.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.support import write_archive
 
-pytest.register_assert_rewrite("tests.support")
+# Spark's event log serves the tests of task sizes, which need no query plans in it.
+PLAN_EVENTS = [
+    f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
+    for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
+]
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session. It is not in UTC, so that a result which depends on the zone fails."""
-    scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
-        .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", str(tmp_path_factory.mktemp("events")))
+        .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.rolling.enabled", "false")
+        .config("spark.eventLog.excludedPatterns", ",".join(PLAN_EVENTS))
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -53,13 +65,10 @@ def typical(samples):
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory):
     """A small archive in which ties, nulls, repeats and hot keys are the rule."""
-    from tests.awkward import awkward_tables
-    from tests.support import write_archive
-
     return write_archive(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
-@pytest.fixture(params=["typical", "awkward"])
+@pytest.fixture(scope="module", params=["typical", "awkward"])
 def archive(request):
     """Each of the two archives in turn."""
     return request.getfixturevalue(request.param)

@@ -52,7 +52,7 @@ def landed_rows(archive: str, source_name: str, names) -> list[dict]:
 
 
 def _read(content: str, source: Source) -> tuple[set[str], list[dict]]:
-    content = content.removeprefix("﻿")
+    content = content.removeprefix("\ufeff")
     lines = [line.rstrip("\r") for line in content.split("\n") if line.strip(" \r")]
     if not lines:
         return set(), []

@@ -6,10 +6,12 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,7 +30,8 @@ def at(hours: float) -> datetime:
 
 
 def _lineage(source: str, hour: float) -> dict:
-    return {"_ingestion_date": at(hour), "source_file": f"{source}-{hour}", "_source_system": source}
+    file = f"{source}-{hour}"
+    return {"_ingestion_date": at(hour), "source_file": file, "_source_system": source}
 
 
 def transaction(transaction_id, hour=0, **fields) -> dict:
@@ -82,8 +85,8 @@ def write_archive(folder: Path, **tables) -> str:
     """Write an archive of the given records; the tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, ddl in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(ddl)))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -94,10 +97,11 @@ def stored(archive: str, table: str) -> list[dict]:
 
 def records(rows) -> list[dict]:
     """A DataFrame's rows as dictionaries, with timestamps in UTC."""
-    return [
-        {k: v.astimezone(timezone.utc) if isinstance(v, datetime) else v for k, v in r.asDict().items()}
-        for r in rows.collect()
-    ]
+
+    def in_utc(value):
+        return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
+
+    return [dict(zip(rows.columns, map(in_utc, row))) for row in rows.collect()]
 
 
 def sql_records(archive: str, name: str) -> list[dict]:
@@ -107,10 +111,11 @@ def sql_records(archive: str, name: str) -> list[dict]:
             database.sql(f"CREATE VIEW {table} AS SELECT * FROM '{archive}/{table}.parquet'")
         result = database.sql(duckdb_sql(name))
         names, rows = result.columns, result.fetchall()
-    return [
-        {k: v.replace(tzinfo=timezone.utc) if isinstance(v, datetime) else v for k, v in zip(names, r)}
-        for r in rows
-    ]
+
+    def in_utc(value):
+        return value.replace(tzinfo=timezone.utc) if isinstance(value, datetime) else value
+
+    return [dict(zip(names, map(in_utc, row))) for row in rows]
 
 
 def values(rows, *names) -> list:
@@ -127,7 +132,7 @@ def without(rows: list[dict], *names) -> list[dict]:
 
 def assert_same(actual: list[dict], expected: list[dict]) -> None:
     """Both hold exactly the same records the same number of times, in any order."""
-    got, wanted = (Counter(tuple(sorted(row.items())) for row in side) for side in (actual, expected))
+    got, wanted = (Counter(tuple(sorted(r.items())) for r in side) for side in (actual, expected))
     surplus, missing = list(got - wanted), list(wanted - got)
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
 
@@ -146,6 +151,26 @@ def assert_estimates(actual: list[dict], exact: list[dict], *estimated) -> None:
     assert (sum(errors) / len(errors)) ** 0.5 <= 0.05
 
 
+class Interrupted(Exception):
+    """A failure that a test causes on purpose."""
+
+
+@contextmanager
+def interrupted(owner, method: str, when=lambda *args, **options: True, *, after: bool = False):
+    """Expect a block to be cut short by a failure before, or just after, a call of a method."""
+    original = getattr(owner, method)
+
+    def failing(*args, **options):
+        if not when(*args, **options):
+            return original(*args, **options)
+        if after:
+            original(*args, **options)
+        raise Interrupted(f"stopped at {method}")
+
+    with patch.object(owner, method, failing), pytest.raises(Interrupted):
+        yield
+
+
 @contextmanager
 def settings(spark, overrides: dict):
     """Change session settings for the length of a block."""

@@ -9,7 +9,7 @@ from dataclasses import replace
 from itertools import accumulate
 
 import pytest
-from pyspark.errors import PythonException, StreamingQueryException
+from pyspark.errors import PythonException
 
 from backflow.entities import ENTITIES, MERCHANTS, TRANSACTIONS, USERS
 from backflow.plans import ingestion
@@ -193,12 +193,13 @@ def test_a_source_may_name_an_absolute_folder(warehouse, feed):
 
 def test_a_runaway_header_stops_the_source(warehouse, landing, feed):
     (feed / "a.csv").write_text(",".join(f"c{n}" for n in range(MAX_COLUMNS + 1)))
-    with pytest.raises(StreamingQueryException, match=f"over {MAX_COLUMNS} columns"):
+    with pytest.raises(ValueError, match=f"over {MAX_COLUMNS} columns"):
         ingest(warehouse, landing, FEED)
 
 
 def test_replayed_files_cannot_leave_the_landing_folder(spark, tmp_path):
-    files = frame(spark, "landing_files", [{"file_path": "a/../../b", "landed_at": at(0), "content": ""}])
+    escaping = {"file_path": "a/../../b", "landed_at": at(0), "content": ""}
+    files = frame(spark, "landing_files", [escaping])
     with pytest.raises(PythonException, match="outside the landing folder"):
         land_files(files, str(tmp_path / "landing"))
 
@@ -208,7 +209,8 @@ def test_manifest_defaults_and_precedence(spark, tmp_path):
         {"source_name": "a", "source_path": "old/", "file_format": "xml", "active": True},
         {"source_name": "a", "source_path": "a/", "file_format": "TEXT", "active": True},
         {"source_name": "a", "source_path": "off/", "active": False},
-        {"source_name": "b", "source_path": "b", "delimiter": None, "header": False, "active": True},
+        {"source_name": "b", "source_path": "b", "active": True}
+        | {"delimiter": None, "header": False},
         {"source_name": "c", "source_path": "c/"},
     ]
     (tmp_path / "manifest.json").write_text(json.dumps(entries))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
+from functools import cache
 
 import pytest
 
@@ -31,7 +33,8 @@ EXACT = """
     shared_identity_clusters standardize_country star_integrity_check star_monthly_rollup
     star_row_counts top_risk_merchants transactions_merchant_asof transactions_upsert_latest
     unreferenced_reversal_matching user_reversal_risk users_change_feed users_merge_extracts
-    volume_by_layer
+    volume_by_layer blocked_merchant_payments flow_failure_causes flow_freshness
+    merchant_net_settlement quarantine_resolution resent_files reversal_maturity severity_backtest
 """.split()
 
 # Queries that reach the result of another statement by a different route.
@@ -48,6 +51,7 @@ SAME_AS = {
 # Reports that come sorted: the columns, and whether the largest comes first.
 ORDERS = {
     "daily_ingestion_trend": (["fecha_ejecucion", "filas_procesadas"], True),
+    "flow_failure_causes": (["incidents"], True),
     "flow_status_feed": (["timestamp"], True),
     "latest_activity": (["segundo"], True),
     "quarantine_summary": (["cantidad_registros"], True),
@@ -60,13 +64,30 @@ ORDERS = {
 ACTIVE = ("merchants_activos", "usuarios_activos")
 
 
+@pytest.fixture(scope="module")
+def rows_of(spark, archive, request):
+    """The records of a query by name. The selected queries start early, a few at a time."""
+    cases = (item.callspec.params for item in request.session.items if item.path == request.path)
+    pool = ThreadPoolExecutor(4)
+
+    @cache
+    def started(name: str) -> Future:
+        return pool.submit(lambda: records(QUERIES[name](spark, archive)))
+
+    for case in cases:
+        if "name" in case:
+            started(case["name"])
+    yield lambda name: started(name).result()
+    pool.shutdown(cancel_futures=True)
+
+
 def is_recent(instant: datetime) -> bool:
     return abs(datetime.now(timezone.utc) - instant) < timedelta(minutes=10)
 
 
 @pytest.mark.parametrize("name", [*EXACT, *SAME_AS])
-def test_query_equals_its_sql(spark, archive, name):
-    rows = records(QUERIES[name](spark, archive))
+def test_query_equals_its_sql(rows_of, archive, name):
+    rows = rows_of(name)
     assert rows
     assert_same(rows, sql_records(archive, SAME_AS.get(name, name)))
     if name in ORDERS:
@@ -84,16 +105,16 @@ def test_query_equals_its_sql(spark, archive, name):
         ("raw_column_profile", "exact_column_profile", ["distinct_estimate"]),
     ],
 )
-def test_estimates_are_close_to_exact_counts(spark, archive, name, statement, estimated):
-    rows = records(QUERIES[name](spark, archive))
+def test_estimates_are_close_to_exact_counts(rows_of, archive, name, statement, estimated):
+    rows = rows_of(name)
     assert_estimates(rows, sql_records(archive, statement), *estimated)
 
 
-def test_quantiles_are_amounts_at_nearly_the_right_position(spark, archive):
+def test_quantiles_are_amounts_at_nearly_the_right_position(rows_of, archive):
     groups = defaultdict(list)
     for row in sql_records(archive, "curated_transactions"):
         groups[row["currency"], row["channel"]].append(row["amount"])
-    rows = records(QUERIES["amount_quantiles_approx"](spark, archive))
+    rows = rows_of("amount_quantiles_approx")
     assert len(rows) == len(groups)
     for row in rows:
         amounts = sorted(groups[row["currency"], row["channel"]])
@@ -106,14 +127,14 @@ def test_quantiles_are_amounts_at_nearly_the_right_position(spark, archive):
             assert min(abs(n - size * percent / 100) for n in places) <= 0.001 * size + 1
 
 
-def test_anomalies_are_stamped_with_the_time_of_the_run(spark, archive):
-    rows = records(QUERIES["anomalies"](spark, archive))
+def test_anomalies_are_stamped_with_the_time_of_the_run(rows_of, archive):
+    rows = rows_of("anomalies")
     assert_same(without(rows, "detected_at"), sql_records(archive, "anomalies"))
     assert all(is_recent(row["detected_at"]) for row in rows)
 
 
-def test_audit_columns_stamp_every_row_alike(spark, archive):
-    rows = records(QUERIES["audit_columns"](spark, archive))
+def test_audit_columns_stamp_every_row_alike(rows_of, archive):
+    rows = rows_of("audit_columns")
     stamps = ("_source_name", "_processed_timestamp")
     assert_same(without(rows, *stamps), sql_records(archive, "curated_merchants"))
     ((source, instant),) = {tuple(row[name] for name in stamps) for row in rows}
@@ -129,8 +150,8 @@ def test_audit_columns_stamp_every_row_alike(spark, archive):
         ("stream_quarantine", "quarantine_union"),
     ],
 )
-def test_quarantine_holds_each_rejected_row_unchanged(spark, archive, name, statement):
-    rows = records(QUERIES[name](spark, archive))
+def test_quarantine_holds_each_rejected_row_unchanged(rows_of, archive, name, statement):
+    rows = rows_of(name)
     assert_same(
         without(rows, "fecha_procesamiento", "registro_original"), sql_records(archive, statement)
     )
@@ -149,8 +170,8 @@ def test_quarantine_holds_each_rejected_row_unchanged(spark, archive, name, stat
         assert is_recent(row["fecha_procesamiento"])
 
 
-def test_masked_quarantine_hides_personal_data_inside_the_record(spark, archive):
-    rows = records(QUERIES["quarantine_masked"](spark, archive))
+def test_masked_quarantine_hides_personal_data_inside_the_record(rows_of, archive):
+    rows = rows_of("quarantine_masked")
     assert_same(without(rows, "registro_original"), sql_records(archive, "quarantine_masked"))
     for row in rows:
         original = json.loads(row["registro_original"])
@@ -158,12 +179,12 @@ def test_masked_quarantine_hides_personal_data_inside_the_record(spark, archive)
         assert original["_source_system"] == original["fuente_origen"] == "users"
 
 
-def test_bounded_deduplication_passes_each_id_first_and_never_within_an_hour(spark, archive):
+def test_bounded_deduplication_passes_each_id_first_and_never_within_an_hour(rows_of, archive):
     arrivals = defaultdict(list)
     for row in stored(archive, "raw_transactions"):
         arrivals[row["transaction_id"]].append(row["_ingestion_date"])
     del arrivals[None]
-    rows = records(QUERIES["stream_dedup_bounded_state"](spark, archive))
+    rows = rows_of("stream_dedup_bounded_state")
     assert sorted(row["transaction_id"] for row in rows) == sorted(arrivals)
     for row in rows:
         times = sorted(arrivals[row["transaction_id"]])
