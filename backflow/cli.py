@@ -23,6 +23,7 @@ REPORTS = {
     "volume": (observability.volume_by_layer, tables.EVENT_LOG),
     "trend": (observability.daily_ingestion_trend, tables.EVENT_LOG),
     "rejected": (observability.rejected_by_table, tables.EVENT_LOG),
+    "rules": (observability.rejected_by_rule, tables.EVENT_LOG),
     "health": (observability.health_score, tables.EVENT_LOG),
     "failures": (observability.failure_causes, tables.EVENT_LOG),
     "freshness": (observability.freshness, tables.EVENT_LOG),
@@ -53,8 +54,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _full_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the layers from all landing files, and then the star schema."""
-    warehouse = layers.run_full_refresh(spark, _landing(spark, args), args.warehouse, args.database)
-    run_star_refresh(warehouse, args.database)
+    layers.run_full_refresh(spark, _landing(spark, args), args.warehouse, args.database)
 
 
 def _star(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RATE_PLACES = 4
+MEAN = "decimal(22,6)"
 
 # The risk score: points for a reversal rate of 1, plus points by the average amount exceeded.
 RATE_POINTS = 70
@@ -44,13 +45,16 @@ def success_percentage(written: Column, dropped: Column) -> Column:
 
 
 def mean_amount(total: Column, count: Column) -> Column:
-    """The mean of ``count`` amounts that add up to ``total``, to six places.
+    """The mean of ``count`` positive amounts that add up to ``total``, to six places.
 
-    Decimal division rounds once by itself. Taking off the remainder makes it come out even at
-    the seventh place, so that the only rounding is the one to six.
+    Whole millionths are ten times faster than decimals and serve any total that fits. Beyond that,
+    taking off the remainder makes the division come out even, so that it rounds only once.
     """
+    millionth = F.lit("0.000001").cast("decimal(6,6)")
+    quick = _divide_half_up((total * 100).cast("long") * 10_000, count) * millionth
     remainder = total % (count * F.lit("0.0000001").cast("decimal(7,7)"))
-    return ((total - remainder) / count).cast("decimal(22,6)")
+    general = (total - remainder) / count
+    return F.when(total < 10**12, quick.cast(MEAN)).otherwise(general.cast(MEAN))
 
 
 def risk_score(

@@ -54,19 +54,29 @@ def run_daily(
 
 
 def run_full_refresh(
-    spark: SparkSession, landing: Landing, location: str, database: str | None = None
+    spark: SparkSession,
+    landing: Landing,
+    location: str,
+    database: str | None = None,
+    *,
+    with_star: bool = True,
 ) -> Warehouse:
-    """Rebuild the layers from the landing files alone, with no memory of earlier runs.
+    """Rebuild the tables from the landing files alone, with no memory of what was ingested.
 
-    The new tables and progress replace the earlier ones only once they are complete. The next
-    daily run or star refresh builds their star schema. Arguments are as for :func:`run_daily`.
+    The new tables and progress replace the earlier ones only once they are complete. Unless
+    ``with_star``, the star schema is left to the next daily run. The other arguments are as for
+    :func:`run_daily`.
     """
     warehouse = Warehouse.next_generation(spark, location)
     with logged_run(warehouse, "full_refresh") as run:
         update_layers(run, landing)
-    warehouse.publish()
+        rebuilt = layer_tables(warehouse, landing)
+        if with_star:
+            update_star(run, incremental=True)
+            rebuilt += star_tables(warehouse)
+        warehouse.publish()
     if database:
-        warehouse.register(database, layer_tables(warehouse, landing))
+        warehouse.register(database, rebuilt)
     return warehouse
 
 

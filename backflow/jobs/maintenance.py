@@ -31,7 +31,11 @@ def adopt_bronze(warehouse: Warehouse, raw_tables: Mapping[str, DataFrame], batc
 def rebuild_silver(
     warehouse: Warehouse, raw_tables: Mapping[str, DataFrame]
 ) -> dict[str, list[RuleOutcome]]:
-    """Replace the three silver tables from whole raw tables, and tell what each rule rejected."""
+    """Replace the three silver tables from whole raw tables, and tell what each rule rejected.
+
+    This is for a warehouse that is loaded in batch. The daily job would take every replaced row
+    for a new one; rebuild its warehouse with a full refresh.
+    """
 
     def rebuild(entity: Entity) -> tuple[str, list[RuleOutcome]]:
         first_copies = curation.first_copies(raw_tables[entity.name], entity)

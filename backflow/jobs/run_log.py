@@ -22,20 +22,17 @@ from backflow.tables import EVENT_LOG
 Flow = Callable[[], RowCounts]
 
 _REPORT = """id string, timestamp timestamp, flow_name string, status string, error string,
-    rows_read bigint, rows_written bigint, rows_dropped bigint"""
+    rows_read bigint, rows_written bigint, rows_dropped bigint, failed_rules map<string, bigint>"""
 
 
 def _as_events(reports: DataFrame, job_name: str, run_id: str) -> DataFrame:
     """Shape flat reports as log events. A report without a flow is about the run as a whole."""
     of_flow = F.isnotnull("flow_name")
-    flow_progress = F.struct(
-        "status",
-        F.struct(
-            F.col("rows_read").alias("num_input_rows"),
-            F.col("rows_written").alias("num_output_rows"),
-        ).alias("metrics"),
-        F.struct(F.col("rows_dropped").alias("dropped_records")).alias("data_quality"),
+    metrics = F.struct(
+        F.col("rows_read").alias("num_input_rows"), F.col("rows_written").alias("num_output_rows")
     )
+    quality = F.struct(F.col("rows_dropped").alias("dropped_records"), "failed_rules")
+    flow_progress = F.struct("status", metrics.alias("metrics"), quality.alias("data_quality"))
     details = F.struct(
         F.when(of_flow, flow_progress).alias("flow_progress"),
         F.when(~of_flow, F.struct(F.col("status").alias("state"))).alias("update_progress"),
@@ -86,7 +83,7 @@ class Run:
         error: Exception | None = None,
     ) -> None:
         """Note the status of a flow, or of the run itself, for the next :meth:`flush`."""
-        rows = (counts.written, counts.dropped) if counts else (None, None)
+        rows = (counts.written, counts.dropped, counts.failed_rules) if counts else (None,) * 3
         now, trace = datetime.now(timezone.utc), _trace(error) if error else None
         self._reports.append((uuid.uuid4().hex, now, flow_name, status, trace, None, *rows))
 
@@ -132,6 +129,7 @@ def log_loads(warehouse: Warehouse, job_name: str, loads: DataFrame) -> None:
             "timestamp": F.col("loaded_at"),
             "status": F.lit(COMPLETED),
             "error": F.lit(None),
+            "failed_rules": F.lit(None),
         }
     )
     run_id = uuid.uuid4().hex

@@ -14,7 +14,17 @@ def shrunk_mean(total: Column, count: Column, prior: Column | float, strength: f
     return (total + prior * strength) / (count + strength)
 
 
-def feature_vector(features: Iterable[Column]) -> Column:
-    """The ``features`` column for Spark ML. A true condition counts as 1, and a null as 0."""
-    values = [F.zeroifnull(feature.cast("double")) for feature in features]
-    return array_to_vector(F.array(*values)).alias("features")
+def as_number(feature: Column) -> Column:
+    """A feature as a double. A true condition counts as 1, and a null as 0."""
+    return F.zeroifnull(feature.cast("double"))
+
+
+def feature_vector(names: Iterable[str]) -> Column:
+    """The ``features`` column for Spark ML, from columns of doubles."""
+    return array_to_vector(F.array(*names)).alias("features")
+
+
+def linear_score(names: Iterable[str], weights: Iterable[float], intercept: float) -> Column:
+    """Apply fitted weights to columns of doubles, without shipping the fitted model to tasks."""
+    terms = (F.col(name) * float(weight) for name, weight in zip(names, weights, strict=True))
+    return sum(terms, F.lit(float(intercept)))

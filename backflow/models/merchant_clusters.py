@@ -27,6 +27,6 @@ def behavior_clusters(transactions: DataFrame, *, clusters: int = 5, seed: int =
         # Each point can have a cluster to itself, and k-means would fail on a single one.
         known = F.array(*(F.lit(row[0]) for row in sorted(distinct))).cast("array<array<double>>")
         return merchants.withColumn("cluster", (F.array_position(known, point) - 1).cast("int"))
-    points = merchants.select("*", feature_vector(map(F.col, traits)))
+    points = merchants.select("*", feature_vector(traits))
     learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
     return learner.fit(points).transform(points).drop("features")

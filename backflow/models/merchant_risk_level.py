@@ -5,12 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backflow.functions.transactions import is_approved, reversal_counts
-from backflow.models.features import feature_vector, shrunk_mean
+from backflow.models.features import feature_vector, linear_score, shrunk_mean
 from backflow.session import materialize
 from backflow.vocabulary import RISK_LEVELS
 
@@ -54,20 +53,30 @@ def _with_probabilities(rated: DataFrame, others: DataFrame) -> DataFrame:
         F.avg(F.col("total_reversas") / total),
         F.avg(F.col("approvals") / total),
     ).first()
-    levels = [level for level in RISK_LEVELS if level in seen_levels] or list(RISK_LEVELS)
-    chances = F.array_repeat(F.lit(1 / len(levels)), len(levels))
+    levels = [level for level in RISK_LEVELS if level in seen_levels]
+    odds = dict.fromkeys(levels or RISK_LEVELS, F.lit(1.0))
+    if len(levels) > 1:
+        features = {
+            "reversal_trait": F.sqrt(_share("total_reversas", usual_reversals)),
+            "approval_trait": _share("approvals", usual_approvals),
+            "volume_trait": F.log(total),
+        }
+        odds = _learn_odds(rated.withColumns(features), list(features), levels)
+        others = others.withColumns(features)
+    all_odds = sum(odds.values())
+    chances = {f"p_{level}": odds.get(level, 0) / all_odds for level in RISK_LEVELS}
+    return others.withColumns(chances)
 
-    def share(count: str, usual: float) -> Column:
-        return shrunk_mean(F.col(count), total, usual, _PRIOR_TRANSACTIONS)
 
-    if len(seen_levels) > 1:
-        reversals = share("total_reversas", usual_reversals)
-        approvals = share("approvals", usual_approvals)
-        features = feature_vector([F.sqrt(reversals), approvals, F.log(total)])
-        label = (F.array_position(F.lit(levels), F.col("risk_level")) - 1).alias("label")
-        learner = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-6)
-        others = learner.fit(rated.select(features, label)).transform(others.select("*", features))
-        chances = vector_to_array(F.col("probability"))
-    return others.withColumns(
-        {f"p_{lv}": chances[levels.index(lv)] if lv in levels else F.lit(0.0) for lv in RISK_LEVELS}
-    )
+def _share(count: str, usual: float) -> Column:
+    return shrunk_mean(F.col(count), F.col("total_transactions"), usual, _PRIOR_TRANSACTIONS)
+
+
+def _learn_odds(rated: DataFrame, features: list[str], levels: list[str]) -> dict[str, Column]:
+    """For each level, an expression of the features that is proportional to its probability."""
+    label = (F.array_position(F.lit(levels), F.col("risk_level")) - 1).alias("label")
+    learner = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-6)
+    model = learner.fit(rated.select(feature_vector(features), label))
+    fitted = zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray(), strict=True)
+    scores = [linear_score(features, weights, intercept) for weights, intercept in fitted]
+    return {level: F.exp(s - F.greatest(*scores)) for level, s in zip(levels, scores, strict=True)}

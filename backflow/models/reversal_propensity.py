@@ -7,22 +7,29 @@ itself stays a dozen numbers however many merchants and users there are.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backflow.functions.transactions import is_approved, is_payment, is_reversal
-from backflow.models.features import feature_vector, shrunk_mean
+from backflow.models.features import as_number, feature_vector, linear_score, shrunk_mean
 from backflow.operators.combine import lookup_join
-from backflow.session import materialize
+from backflow.session import concurrently, materialize
 from backflow.vocabulary import CHANNELS
 
 # Whose track records count, and how many payments one needs to weigh as much as the overall rate.
 _TRACK_RECORDS = {"merchant_id": 25, "user_id": 25}
 
+# The fit tells features apart to this step. Payments that agree on all of them are one weighted
+# example, so its iterations run over a grid of bounded size and not over the payments.
+_GRID_STEP = 0.125
+
 
 def labelled_payments(transactions: DataFrame) -> DataFrame:
     """The payments, with whether any reversal among the same transactions refers to them."""
@@ -37,33 +44,71 @@ def labelled_payments(transactions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ReversalPropensity:
-    """A trained model. Without examples of both outcomes it predicts the base rate."""
+    """A trained model. Without examples of both outcomes it predicts the base rate.
+
+    Attributes:
+        records: What the training payments say of each merchant, user and currency, by its key.
+        base_rate: The share of them that was reversed.
+        weights: The regression's weight for each feature.
+        intercept: Its constant term.
+    """
 
-    history: DataFrame
+    records: Mapping[str, DataFrame]
     base_rate: float
-    regression: GeneralizedLinearRegressionModel | None
+    weights: Mapping[str, float]
+    intercept: float
 
     @classmethod
     def train(cls, transactions: DataFrame) -> ReversalPropensity:
         """Learn from the payments and reversals in ``transactions``, and from nothing else."""
-        history = materialize(labelled_payments(transactions), "payment-history")
+        history = materialize(labelled_payments(transactions).drop("transaction_id"), "payments")
         payments, reversed_ = history.agg(F.count("*"), F.count_if("was_reversed")).first()
         base_rate = (reversed_ + 1) / (payments + 2)
-        if not 0 < reversed_ < payments:
-            return cls(history, base_rate, None)
-        examples = _with_features(history, history, base_rate, in_history=True).select(
-            "features", F.col("was_reversed").cast("double").alias("label")
-        )
-        learner = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-4)
-        return cls(history, base_rate, learner.fit(materialize(examples, "payment-examples")))
+        model = cls(_records(history), base_rate, {}, math.log(base_rate / (1 - base_rate)))
+        return model._fitted_to(history) if 0 < reversed_ < payments else model
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add the ``probability`` of a reversal to payments that the model was not trained on."""
-        if self.regression is None:
-            return payments.withColumn("probability", F.lit(self.base_rate))
-        featured = _with_features(payments, self.history, self.base_rate, in_history=False)
-        predicted = self.regression.transform(featured)
-        return predicted.select(*payments.columns, F.col("prediction").alias("probability"))
+        featured = self._with_records(payments).withColumns(self._features(in_history=False))
+        log_odds = linear_score(self.weights, self.weights.values(), self.intercept)
+        return featured.select(*payments.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
+
+    def _fitted_to(self, history: DataFrame) -> ReversalPropensity:
+        features = self._features(in_history=True)
+        grid = [(F.rint(x / _GRID_STEP) * _GRID_STEP).alias(name) for name, x in features.items()]
+        measures = [F.avg(as_number(F.col("was_reversed"))).alias("label"), F.count("*").alias("n")]
+        cells = materialize(self._with_records(history).groupBy(grid).agg(*measures), "grid")
+        learner = GeneralizedLinearRegression(
+            family="binomial", weightCol="n", regParam=1e-4, tol=1e-4
+        )
+        fitted = learner.fit(cells.select(feature_vector(features), "label", "n"))
+        weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
+        return replace(self, weights=weights, intercept=fitted.intercept)
+
+    def _with_records(self, payments: DataFrame) -> DataFrame:
+        for key, record in self.records.items():
+            payments = lookup_join(payments, record, [key])
+        return payments
+
+    def _features(self, *, in_history: bool) -> dict[str, Column]:
+        """The features by name. A payment ``in_history`` is left out of its own track records."""
+
+        def log_odds(key: str) -> Column:
+            count, reversed_ = F.zeroifnull(f"{key}_payments"), F.zeroifnull(f"{key}_reversed")
+            if in_history:
+                count, reversed_ = count - 1, reversed_ - F.col("was_reversed").cast("int")
+            share = shrunk_mean(reversed_, count, self.base_rate, _TRACK_RECORDS[key])
+            return F.log(share / (1 - share))
+
+        features = {
+            **{f"{key}_log_odds": log_odds(key) for key in _TRACK_RECORDS},
+            **{f"on_{channel}": F.col("channel") == channel for channel in CHANNELS},
+            "is_approved": is_approved(),
+            "lacks_status": F.isnull("status"),
+            "has_reference": F.isnotnull("reference_id"),
+            "relative_amount": F.tanh((F.log("amount") - F.col("usual_amount")) / 2),
+        }
+        return {name: as_number(feature) for name, feature in features.items()}
 
 
 def backtest(transactions: DataFrame, cutoff: date) -> DataFrame:
@@ -74,33 +119,15 @@ def backtest(transactions: DataFrame, cutoff: date) -> DataFrame:
     return scored.select("transaction_id", "was_reversed", "probability")
 
 
-def _with_features(
-    payments: DataFrame, history: DataFrame, base_rate: float, *, in_history: bool
-) -> DataFrame:
-    """Add the feature vector. A payment ``in_history`` is left out of its own track records."""
-    rows = payments
-    for key in _TRACK_RECORDS:
-        record = history.groupBy(key).agg(
-            F.count("*").alias(f"{key}_payments"),
-            F.count_if("was_reversed").alias(f"{key}_reversed"),
-        )
-        rows = lookup_join(rows, record, [key])
-    usual_amounts = history.groupBy("currency").agg(F.avg(F.log("amount")).alias("usual_amount"))
-    rows = lookup_join(rows, usual_amounts, ["currency"])
-
-    def log_odds(key: str) -> Column:
-        count, reversed_ = F.zeroifnull(f"{key}_payments"), F.zeroifnull(f"{key}_reversed")
-        if in_history:
-            count, reversed_ = count - 1, reversed_ - F.col("was_reversed").cast("int")
-        share = shrunk_mean(reversed_, count, base_rate, _TRACK_RECORDS[key])
-        return F.log(share / (1 - share))
-
-    features = [
-        *map(log_odds, _TRACK_RECORDS),
-        is_approved(),
-        F.isnull("status"),
-        F.isnotnull("reference_id"),
-        *(F.col("channel") == channel for channel in CHANNELS),
-        F.tanh((F.log("amount") - F.col("usual_amount")) / 2),
-    ]
-    return rows.select(*payments.columns, feature_vector(features))
+def _records(history: DataFrame) -> dict[str, DataFrame]:
+    measures = {
+        key: {f"{key}_payments": F.count("*"), f"{key}_reversed": F.count_if("was_reversed")}
+        for key in _TRACK_RECORDS
+    }
+    measures["currency"] = {"usual_amount": F.avg(F.log("amount"))}
+
+    def record(key: str) -> tuple[str, DataFrame]:
+        totals = [measure.alias(name) for name, measure in measures[key].items()]
+        return key, materialize(history.groupBy(key).agg(*totals), "track-record")
+
+    return dict(concurrently(history.sparkSession, [partial(record, key) for key in measures]))

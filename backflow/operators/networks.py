@@ -17,6 +17,9 @@ IDENTIFIERS = ("document_id", "email", "phone")
 # How many passes of risk propagation make up one query before its result is written.
 _PASSES_PER_QUERY = 2
 
+# A merchant with more customers than this, or a user with more merchants, is cut into parts.
+_PAIRS_PER_PART = 20_000
+
 
 def chain_roots(transactions: DataFrame) -> DataFrame:
     """Trace each transaction that refers to another back to the one that began the dispute.
@@ -118,7 +121,8 @@ def propagate_risk(
 
     In each pass a user takes the mean score of their transactions' merchants, and a merchant
     blends its own reversal rate with the mean score of its transactions' users. The work is done
-    on one row per user and merchant, never on pairs of merchants.
+    on one row per user and merchant. Those pairs are laid out once for each side and then stay
+    where they are; a pass shuffles only scores.
     """
     pairs = materialize(
         transactions.groupBy("user_id", "merchant_id").agg(*reversal_counts()), "customer-pairs"
@@ -126,20 +130,41 @@ def propagate_risk(
     total = F.sum("total_transactions")
     own_rate = F.sum("total_reversas") / total
     mean_score = F.sum(F.col("score") * F.col("total_transactions")) / total
-
-    def merchant_scores(rows: DataFrame, score: Column) -> DataFrame:
-        return rows.groupBy("merchant_id").agg(
-            total.alias("total_transactions"), own_rate.alias("own_rate"), score.alias("score")
-        )
-
-    def spread(scores: DataFrame, key: str) -> DataFrame:
-        return lookup_join(pairs, scores.select(key, "score"), [key])
-
-    merchants = merchant_scores(pairs, own_rate)
-    for done in range(passes):
-        if done and done % _PASSES_PER_QUERY == 0:
-            merchants = materialize(merchants, "merchant-scores")
-        users = spread(merchants, "merchant_id").groupBy("user_id").agg(mean_score.alias("score"))
-        blend = own_weight * own_rate + (1 - own_weight) * mean_score
-        merchants = merchant_scores(spread(users, "user_id"), blend)
-    return merchants.withColumnRenamed("score", "propagated_risk")
+    blend = own_weight * own_rate + (1 - own_weight) * mean_score
+    sides = {key: _laid_out_by(pairs, key).persist() for key in ("merchant_id", "user_id")}
+
+    def scores_by(key: str, rows: DataFrame, score: Column) -> DataFrame:
+        measures = {"total_transactions": total, "own_rate": own_rate, "score": score}
+        return rows.groupBy(key).agg(_parts(), *(m.alias(name) for name, m in measures.items()))
+
+    def spread(key: str, scores: DataFrame) -> DataFrame:
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        return sides[key].join(scores.select(key, every_part, "score"), [key, "part"])
+
+    try:
+        merchants = scores_by("merchant_id", pairs, own_rate)
+        for done in range(1, passes + 1):
+            users = scores_by("user_id", spread("merchant_id", merchants), mean_score)
+            merchants = scores_by("merchant_id", spread("user_id", users), blend)
+            if done % _PASSES_PER_QUERY == 0 or done == passes:
+                merchants = materialize(merchants, "merchant-scores")
+    finally:
+        for side in sides.values():
+            side.unpersist()
+    return merchants.drop("parts").withColumnRenamed("score", "propagated_risk")
+
+
+def _parts() -> Column:
+    """An aggregate over the pairs of one user or merchant: into how many parts they are cut."""
+    return F.ceil(F.count("*") / _PAIRS_PER_PART).alias("parts")
+
+
+def _laid_out_by(pairs: DataFrame, key: str) -> DataFrame:
+    """The pairs, partitioned and sorted as a join on ``key`` and ``part`` needs them."""
+    return (
+        lookup_join(pairs, pairs.groupBy(key).agg(_parts()), [key])
+        .withColumn("part", F.pmod(F.xxhash64("user_id", "merchant_id"), "parts"))
+        .drop("parts")
+        .repartition(key, "part")
+        .sortWithinPartitions(key, "part")
+    )

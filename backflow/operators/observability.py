@@ -21,7 +21,7 @@ _DETAILS = """struct<
     flow_progress: struct<
         status: string,
         metrics: struct<num_input_rows: string, num_output_rows: string>,
-        data_quality: struct<dropped_records: string>>,
+        data_quality: struct<dropped_records: string, failed_rules: map<string, string>>>,
     update_progress: struct<state: string>>"""
 
 # Layer labels by LIKE pattern of the flow's name; the first match wins.
@@ -38,6 +38,7 @@ def with_details(log: DataFrame) -> DataFrame:
             "rows_read": whole_number(progress["metrics"]["num_input_rows"]),
             "rows_written": whole_number(progress["metrics"]["num_output_rows"]),
             "rows_dropped": whole_number(progress["data_quality"]["dropped_records"]),
+            "failed_rules": progress["data_quality"]["failed_rules"],
             "run_state": F.col("_details.update_progress.state"),
         }
     ).drop("origin", "_details")
@@ -83,6 +84,17 @@ def rejected_by_table(log: DataFrame) -> DataFrame:
     )
 
 
+def rejected_by_rule(log: DataFrame) -> DataFrame:
+    """Rows that failed each quality rule per day and table, newest day first and then largest."""
+    return (
+        progress_events(log)
+        .select("timestamp", "flow_name", F.explode("failed_rules").alias("rule_name", "rows"))
+        .groupBy(utc_day("timestamp").alias("fecha_ejecucion"), "flow_name", "rule_name")
+        .agg(_total(whole_number(F.col("rows"))).alias("failed"))
+        .orderBy(F.desc("fecha_ejecucion"), F.desc("failed"))
+    )
+
+
 def daily_ingestion_trend(log: DataFrame) -> DataFrame:
     """Rows written per day and table, newest day first and then largest."""
     return (
@@ -216,6 +228,7 @@ def _status_events(log: DataFrame) -> DataFrame:
         with_details(log)
         .where(F.isnotnull("flow_status"))
         .select(
+            "id",
             "timestamp",
             F.col("pipeline_name").alias("job_name"),
             F.col("level").alias("nivel_log"),
@@ -229,7 +242,8 @@ def _status_events(log: DataFrame) -> DataFrame:
 def status_feed(log: DataFrame) -> DataFrame:
     """Every event, of any type, that carries a flow status: flattened, newest first."""
     # A sort reads its input twice, first to choose the ranges. The shuffle spares a second parse.
-    return _status_events(log).hint("rebalance").orderBy(F.desc("timestamp"))
+    # The id lets events of one instant spread over several ranges.
+    return _status_events(log).hint("rebalance").orderBy(F.desc("timestamp"), "id").drop("id")
 
 
 def rows_by_minute(log: DataFrame, *, summed: bool = False) -> DataFrame:

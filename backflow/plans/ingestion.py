@@ -156,7 +156,8 @@ def layer_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_risk_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full refresh from the landing files alone to ten named tables; returns the risk KPIs."""
     landing, location = _entity_files(spark, data_dir).all_at_once(), scratch_folder(spark, "lake")
-    return layers.run_full_refresh(spark, landing, location, _new_database()).read(tables.RISK_KPIS)
+    warehouse = layers.run_full_refresh(spark, landing, location, _new_database(), with_star=False)
+    return warehouse.read(tables.RISK_KPIS)
 
 
 def daily_ingestion_job(spark: SparkSession, data_dir: str, runs: int = DELIVERIES) -> DataFrame:

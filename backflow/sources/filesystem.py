@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -71,6 +73,10 @@ class FileSystem:
         if self._fs.exists(target) or not self._fs.rename(self._path(source), target):
             raise OSError(f"Could not move {source} to {new_path}.")
 
-    def discard(self, own_folder: str) -> None:
-        """Remove a working folder that the caller itself has just written."""
-        self._fs.delete(self._path(own_folder), True)
+    @contextmanager
+    def working_folder(self, prefix: str) -> Iterator[str]:
+        """Create a folder with a new name, and remove it after the block, unless that fails."""
+        folder = f"{prefix}{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        yield folder
+        self._fs.delete(self._path(folder), True)

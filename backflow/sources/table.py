@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -147,10 +146,9 @@ class Table:
         partitions = None if touching is None else self.partitions_of(touching)
         if partitions == [] or self._files.exists(f"{self._merged}/{batch}"):
             return 0
-        staged = f"{self._staged}/{batch}@{uuid.uuid4().hex}"
-        written = self._write(self._laid_out(revise(self.read(partitions))), staged)
-        self._publish(staged, batch)
-        self._files.discard(staged)
+        with self._files.working_folder(f"{self._staged}/{batch}@") as staged:
+            written = self._write(self._laid_out(revise(self.read(partitions))), staged)
+            self._publish(staged, batch)
         return written
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch: Batch) -> int:
@@ -225,6 +223,7 @@ class Table:
     def _write(self, rows: DataFrame, folder: str, overwrite: str = "static") -> int:
         def save(writer: DataFrameWriter) -> None:
             writer.option("partitionOverwriteMode", overwrite)
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(folder, partitionBy=self.spec.partition)
 
         return _counted(rows, save)

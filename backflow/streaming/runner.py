@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -22,13 +23,18 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class RowCounts:
-    """How many rows a flow wrote, and how many it dropped for failing a quality rule."""
+    """How many rows a flow wrote, how many it dropped, and how many failed each quality rule."""
 
     written: int = 0
     dropped: int = 0
+    failed_rules: Counter[str] = field(default_factory=Counter)
 
     def __add__(self, other: RowCounts) -> RowCounts:
-        return RowCounts(self.written + other.written, self.dropped + other.dropped)
+        return RowCounts(
+            self.written + other.written,
+            self.dropped + other.dropped,
+            self.failed_rules + other.failed_rules,
+        )
 
 
 def drain(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,9 @@ def update_silver(warehouse: Warehouse, entity: Entity) -> RowCounts:
 
     def append(rows: DataFrame, batch: int) -> RowCounts:
         check = RuleCheck(clean(first_sightings(rows, [entity.key]), entity), entity.rules)
-        return RowCounts(silver.append(check.passed, batch), check.dropped())
+        written = silver.append(check.passed, batch)
+        failed_rules = Counter({rule.rule_name: rule.failed for rule in check.outcomes()})
+        return RowCounts(written, check.dropped(), failed_rules)
 
     marked = with_known_keys(arrivals, _returning_keys(arrivals, entity.key))
     return drain(marked, silver.checkpoint, append)

@@ -161,6 +161,8 @@ FACT_TRANSACTIONS_BY_CURRENCY = replace(
     FACT_TRANSACTIONS,
     name="fact_transactions_by_currency",
     comment="One row per transaction, with the rate and score of its own currency",
+    by_day=None,
+    sorted_by="transaction_date",
 )
 DIM_MERCHANT = TableSpec("dim_merchant", "gold", "The merchant dimension", _MERCHANT)
 DIM_USER = TableSpec("dim_user", "gold", "The user dimension; holds personal data", _USER)

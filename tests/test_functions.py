@@ -115,8 +115,8 @@ def test_rates_round_half_up_on_their_exact_value(spark):
 
 
 def test_mean_amounts_are_rounded_only_once(spark):
-    just_below_a_tie = (Decimal("4999999.99"), 10**13)
-    pairs = [just_below_a_tie, (Decimal("0.01"), 20_000), (Decimal("9" * 18 + ".99"), 700)]
+    just_below_ties = [(Decimal("4999999.99") + whole, 10**13) for whole in (0, 10**13)]
+    pairs = [*just_below_ties, (Decimal("0.01"), 20_000), (Decimal("9" * 18 + ".99"), 700)]
     means = evaluate(spark, scoring.mean_amount(x(), y()), pairs, "x decimal(28,2), y bigint")
     assert means == [half_up(Fraction(total) / count, 6) for total, count in pairs]
 

@@ -115,6 +115,8 @@ def test_reports_tell_the_story_of_the_runs(after_two_days):
     assert dict(values(report("volume"), "capa", "registros_exitosos"))["1. Bronze"] == 9
     rejected = dict(values(report("rejected"), "tabla_destino", "total_rechazados"))
     assert rejected == {"silver_transactions": 1, "silver_users": 1}
+    rules = values(report("rules"), "rule_name", "failed")
+    assert rules == [("email_valido", 1), ("monto_positivo", 1)]
     causes = dict(values(report("failures"), "flow_name", "cause"))
     assert causes["gold_anomalies"].endswith("Interrupted: stopped at refresh_anomalies")
     assert set(values(report("freshness"), "is_failing")) == {False}

@@ -19,6 +19,7 @@ from backflow.models.volume_forecast import forecast_volume
 from backflow.operators.curation import curate
 from backflow.plans import models
 from backflow.sources.archive import Archive
+from backflow.tables import SILVER_MERCHANTS
 from backflow.vocabulary import CHANNELS, RISK_LEVELS
 from tests.support import curated, frame, merchant, records, sql_records, transaction, values
 
@@ -105,6 +106,14 @@ def test_risk_levels_do_not_see_the_rating_of_the_merchant_scored(spark, typical
     assert chances(archive.merchants()) == pytest.approx(blind)
 
 
+def test_a_level_that_staff_never_gave_is_never_proposed(spark, typical, warehouse):
+    archive = Archive(spark, typical)
+    merchants = warehouse.store(SILVER_MERCHANTS, archive.merchants().replace("medio", "bajo"))
+    rows = records(propose_risk_levels(archive.transactions(), merchants, ESTABLISHED))
+    assert {row["predicted_level"] for row in rows} == {"bajo", "alto"}
+    assert [row["p_bajo"] + row["p_alto"] for row in rows] == pytest.approx([1] * len(rows))
+
+
 def test_clusters_are_tight_and_settled(spark, archive):
     rows = pd.DataFrame(records(models.merchant_behavior_clusters(spark, archive)))
     points = rows.set_index("merchant_id").sort_index()

@@ -9,6 +9,7 @@ from statistics import fmean
 
 import pytest
 
+from backflow.operators import networks
 from backflow.operators.graph import connected_components, find_roots
 from backflow.plans.investigations import merchant_risk_propagation
 from backflow.session import literal_rows
@@ -49,7 +50,8 @@ def test_roots_of_long_chains_and_of_paths_into_loops(spark):
     assert values(found, "node", "root", "depth") == [walk(node) for node in sorted(parents)]
 
 
-def test_propagated_risk_equals_ten_passes_over_every_transaction(spark, archive):
+def test_propagated_risk_equals_ten_passes_over_every_transaction(spark, archive, monkeypatch):
+    monkeypatch.setattr(networks, "_PAIRS_PER_PART", 10)
     transactions = sql_records(archive, "curated_transactions")
 
     def means(key: str, value_of) -> dict:

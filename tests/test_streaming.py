@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -106,7 +107,7 @@ def test_a_run_without_arrivals_writes_nothing(survivor):
 
 def test_keys_are_remembered_for_good_even_if_their_first_copy_failed(warehouse, deliver):
     deliver(transaction("kept"), transaction("kept", amount="9"), transaction("bad", amount="0"))
-    assert curate(warehouse) == RowCounts(written=1, dropped=1)
+    assert curate(warehouse) == RowCounts(1, dropped=1, failed_rules=Counter(monto_positivo=1))
     deliver(transaction("kept", 9000), transaction("bad", 9000), transaction("new", 9000))
     assert curate(warehouse) == RowCounts(written=1)
     stored = warehouse.read(tables.SILVER_TRANSACTIONS)

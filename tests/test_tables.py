@@ -86,7 +86,7 @@ def test_an_upsert_matches_null_keys_and_spares_other_months(warehouse, rows):
         pytest.param(MONTHLY, Table, "_write", True, id="after staging"),
         pytest.param(MONTHLY, FileSystem, "move", True, id="half published"),
         pytest.param(MONTHLY, FileSystem, "touch", False, id="published but not noted"),
-        pytest.param(MONTHLY, FileSystem, "discard", False, id="noted but not tidied"),
+        pytest.param(MONTHLY, FileSystem, "touch", True, id="noted but not tidied"),
         pytest.param(PLAIN, FileSystem, "touch", False, id="without partitions"),
     ],
 )
