@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backflow.functions.transactions import is_approved, is_reversal
 from backflow.models.features import feature_vector
-from backflow.session import materialize
+from backflow.session import concurrently, materialize
 from backflow.vocabulary import CHANNELS
 
 
-def behavior_clusters(transactions: DataFrame, *, clusters: int = 5, seed: int = 1) -> DataFrame:
+def behavior_clusters(
+    transactions: DataFrame, *, clusters: int = 5, seeds: Sequence[int] = (1, 2, 3)
+) -> DataFrame:
     """Group merchants with k-means by their shares of reversals, approvals and each channel.
 
     The shares are all on one scale already, and each merchant counts once whatever its volume.
+    A start can settle on a poor grouping, so there is one per seed and the tightest result wins.
     """
     traits = {"reversal_share": is_reversal(), "approval_share": is_approved()}
     traits |= {f"{channel}_share": F.col("channel") == channel for channel in CHANNELS}
@@ -28,5 +34,7 @@ def behavior_clusters(transactions: DataFrame, *, clusters: int = 5, seed: int =
         known = F.array(*(F.lit(row[0]) for row in sorted(distinct))).cast("array<array<double>>")
         return merchants.withColumn("cluster", (F.array_position(known, point) - 1).cast("int"))
     points = merchants.select("*", feature_vector(traits))
-    learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
-    return learner.fit(points).transform(points).drop("features")
+    learner = partial(KMeans, k=clusters, maxIter=100, tol=1e-3, predictionCol="cluster")
+    fits = [partial(learner(seed=seed).fit, points) for seed in seeds]
+    best = min(concurrently(points.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    return best.transform(points).drop("features")

@@ -30,6 +30,10 @@ _PRIOR_DAYS = 10
 # The least variance of log amounts, so that a merchant with one fixed price can still be scored.
 _MIN_VARIANCE = 0.01
 
+# Amounts have heavy tails, not least from misread spellings. The mean of a day's amounts is taken
+# to follow Student's t, with this many degrees of freedom plus one for each transaction.
+_TAIL_FREEDOM = 3
+
 
 def unusual_days(
     transactions: DataFrame, merchants: DataFrame, *, threshold: float = 4.5
@@ -37,7 +41,7 @@ def unusual_days(
     """Score every merchant day with transactions, and rank each merchant's days by that score.
 
     ``outlier_score`` is the length of the vector of the three z-scores and ``main_signal`` names
-    the largest. By chance about one day in 5,000 reaches the default ``threshold``.
+    the largest. Chance alone takes fewer than one day in 5,000 to the default ``threshold``.
     """
     days = materialize(_merchant_days(transactions, merchants), "merchant-days")
     signals = {"volume": F.col("volume_z"), "amount": _amount_z(), "channel": _channel_z()}
@@ -113,12 +117,14 @@ def _with_volume_z(rows: DataFrame, days: DataFrame) -> DataFrame:
     (overall,) = days.agg(F.zeroifnull(F.sum("count"))).first()
     market = days.groupBy("fecha").agg(F.sum("count").alias("market"))
     count, expected, surprise = map(F.col, ("count", "expected_transactions", "surprise"))
-    usual_share = F.try_divide(_on_other_days(count), overall - F.col("market"))
+    usual = F.try_divide(_on_other_days(count), overall - F.col("market")) * F.col("market")
+    # Only days with a transaction are scored, and a quiet merchant has more than usual on those.
+    given_any = F.try_divide(usual, -F.expm1(-usual))
     spread = shrunk_mean(_on_other_days(surprise**2), _on_other_days(F.lit(1)), 1.0, _PRIOR_DAYS)
     # Anscombe's square root gives a Poisson count a variance of 1, whatever its mean.
     return (
         lookup_join(rows, market, ["fecha"])
-        .withColumn("expected_transactions", F.coalesce(usual_share * F.col("market"), count))
+        .withColumn("expected_transactions", F.coalesce(given_any, count))
         .withColumn("surprise", 2 * (F.sqrt(count + 3 / 8) - F.sqrt(expected + 3 / 8)))
         .withColumn("volume_z", surprise / F.sqrt(F.greatest(spread, F.lit(1.0))))
     )
@@ -131,7 +137,9 @@ def _amount_z() -> Column:
     scatter = squares - F.zeroifnull(F.try_divide(logs * logs, seen))
     variance = shrunk_mean(scatter, seen, F.col("peer_variance"), _PRIOR_TRANSACTIONS)
     error = F.sqrt(F.greatest(variance, F.lit(_MIN_VARIANCE)) * (1 / count + 1 / (seen + 1)))
-    return (F.col("logs") / count - mean) / error
+    t, freedom = (F.col("logs") / count - mean) / error, count + _TAIL_FREEDOM
+    # Wallace's approximation of the z-score that is as rare as this t.
+    return F.signum(t) * F.sqrt((freedom - 0.5) * F.log1p(t**2 / freedom))
 
 
 def _channel_z() -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,23 +38,35 @@ def lookup_join(
     )
 
 
-def asof_join(
-    rows: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str
-) -> DataFrame:
-    """Give each row the other columns of its key's latest version from on or before ``at``.
+def asof_join(rows: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
+    """Give each row the other columns of its key's version that was valid ``at`` its time, if any.
 
-    Only the distinct pairs of key and time are sorted in among the versions. A busy key thus
-    takes one step per load, not per row, and rows are never paired with all of a key's versions.
+    A version lasts from ``valid_from`` until just before ``valid_to``, or for good if that is null.
+    Each key's timeline is cut into as many equal slots as it has versions, and a row meets only the
+    versions in its slot: two on average, however busy the key is and however often it changes.
     """
-    attributes = [name for name in versions.columns if name not in (key, valid_from)]
-    changes = versions.select(
-        key, F.col(valid_from).alias(at), F.struct(*attributes).alias("_version")
+    start, count = F.unix_micros("valid_from"), F.count("*")
+    timelines = versions.groupBy(key).agg(
+        F.min(start).alias("_origin"),
+        ((F.max(start) - F.min(start)) / count + 1).alias("_width"),
+        (count - 1).alias("_last_slot"),
     )
-    timeline = Window.partitionBy(key).orderBy(at).rangeBetween(Window.unboundedPreceding, 0)
-    in_force = (
-        union_all([changes, rows.select(key, at).distinct()])
-        .withColumn("_in_force", F.last("_version", ignorenulls=True).over(timeline))
-        .where(F.isnull("_version"))
-        .select(key, at, "_in_force.*")
+
+    def slot(instant: str) -> Column:
+        elapsed = F.unix_micros(instant) - F.col("_origin")
+        return F.least(F.floor(elapsed / F.col("_width")), "_last_slot")
+
+    covered = F.explode(F.sequence(slot("valid_from"), slot("valid_to")))
+    periods = versions.join(timelines, key).select(
+        F.struct(*versions.columns).alias("_version"), covered.alias("_covered")
+    )
+    version, time = F.col("_version"), F.col(at)
+    same_slot = (F.col(key) == version[key]) & (F.col("_slot") == F.col("_covered"))
+    has_ended = F.coalesce(version["valid_to"] <= time, F.lit(False))
+    attributes = versions.drop(key, "valid_from", "valid_to").columns
+    return (
+        lookup_join(rows, timelines, [key])
+        .withColumn("_slot", slot(at))
+        .join(periods, same_slot & (version["valid_from"] <= time) & ~has_ended, "left")
+        .select(*rows.columns, *(version[name].alias(name) for name in attributes))
     )
-    return lookup_join(rows, in_force, [key, at]).select(*rows.columns, *attributes)

@@ -70,21 +70,18 @@ def reversal_maturity(transactions: DataFrame, ages: Sequence[int] = (1, 7, 30))
 def payments_while_blocked(transactions: DataFrame, merchant_history: DataFrame) -> DataFrame:
     """Approved payments that arrived while their merchant was known to be inactive or suspended.
 
-    There is one row per version of the merchant and currency. The payments are summed per load
-    first, as all those of a load fall in the same version.
+    There is one row per version of the merchant and currency.
     """
-    loads = (
-        transactions.where(is_payment() & is_approved())
-        .groupBy("merchant_id", "currency", "_ingestion_date")
-        .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
+    payments = transactions.where(is_payment() & is_approved()).drop("status")
+    blocks = merchant_history.where(F.col("status").isin(*BLOCKED_STATUSES)).select(
+        "merchant_id", "valid_from", "valid_to", "version", "status"
     )
-    versions = merchant_history.select("merchant_id", "valid_from", "version", "status")
     return (
-        asof_join(loads, versions, "merchant_id", "_ingestion_date", "valid_from")
-        .where(F.col("status").isin(*BLOCKED_STATUSES))
+        asof_join(payments, blocks, "merchant_id", "_ingestion_date")
+        .where(F.isnotnull("version"))
         .groupBy("merchant_id", "version", "status", "currency")
         .agg(
-            F.sum("payments").alias("payments"),
+            F.count("*").alias("payments"),
             F.sum("amount").cast(TOTAL).alias("total_amount"),
             F.min("_ingestion_date").alias("first_seen"),
             F.max("_ingestion_date").alias("last_seen"),

@@ -11,6 +11,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backflow.operators.combine import lookup_join
+
 # Role names, the text that stands for a hidden value, and the columns that hold personal data.
 ENGINEERING = "ingenieria"
 RISK = "riesgo"
@@ -25,7 +27,7 @@ SEE_USER_ROWS = (ENGINEERING, RISK)
 # One reader's roles, or an array column that gives each row its own reader.
 Roles = Collection[str] | Column
 
-_USER_SLICES = 4096
+_USER_SLICES = 256
 
 
 def _holds_any(roles: Roles, entitled: Sequence[str]) -> Column | bool:
@@ -75,7 +77,7 @@ def expose_users_by_principal(
     every_slice = F.explode(F.sequence(F.lit(0), F.lit(_USER_SLICES - 1)))
     readers = _principals(role_members).withColumn("_slice", every_slice)
     sliced = users.withColumn("_slice", F.pmod(F.hash("user_id"), F.lit(_USER_SLICES)))
-    seen = protect_users(sliced.join(readers, "_slice"), F.col("_roles"))
+    seen = protect_users(lookup_join(sliced, readers, ["_slice"], "inner"), F.col("_roles"))
     seen.select("principal_name", *users.columns).createOrReplaceTempView(view)
     return users.sparkSession.table(view)
 

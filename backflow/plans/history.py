@@ -64,12 +64,13 @@ def transactions_merchant_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = changes.version_history(archive.raw(MERCHANTS), MERCHANTS).select(
         "merchant_id",
         "valid_from",
+        "valid_to",
         F.col("version").alias("merchant_version"),
         F.col("status").alias("merchant_status"),
         "risk_level",
     )
     arrivals = archive.transactions().select("transaction_id", "merchant_id", "_ingestion_date")
-    return asof_join(arrivals, versions, "merchant_id", "_ingestion_date", "valid_from")
+    return asof_join(arrivals, versions, "merchant_id", "_ingestion_date")
 
 
 def risk_kpis_incremental_merge(

@@ -188,6 +188,7 @@ def test_every_merchant_day_gets_a_finite_score(spark, archive):
     counts = given.groupby(["merchant_id", "transaction_date"]).size().to_dict()
     assert rows.set_index(["merchant_id", "fecha"]).total_transactions.to_dict() == counts
     assert np.isfinite(rows.outlier_score).all()
+    assert abs(rows.volume_z.mean()) < 0.2
 
 
 @pytest.mark.parametrize("size", [0, 1])

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from random import Random
 
 import pytest
 
 from backflow.entities import USERS
 from backflow.operators import governance, observability, quarantine, risk, star
+from backflow.operators.combine import asof_join
 from backflow.operators.curation import curate
 from backflow.operators.dedup import deduplicate
 from backflow.operators.governance import AUDIT, ENGINEERING, MASK, RISK
@@ -44,6 +46,25 @@ def test_rules_count_a_null_outcome_as_a_failure(spark):
     assert check.outcomes() == [("positive", 4, 2, 0), ("even", 4, 3, 1)]
 
 
+def test_the_as_of_join_equals_a_search_of_all_periods(spark):
+    draw, periods = Random(4), []
+    for key, changes in {"once": 1, "twice": 2, "often": 80}.items():
+        starts = [at(n**3 / 10_000) for n in sorted(draw.sample(range(100), changes))]
+        spans = enumerate(zip(starts, [*starts[1:], None]))
+        periods += [(key, start, end, n) for n, (start, end) in spans if n % 7 != 2]
+    times = [at(n**3 / 10_000) for n in range(-2, 102)]
+    events = [(key, time) for key in ("once", "twice", "often", "never", None) for time in times]
+
+    def search(key, time) -> dict:
+        valid = (n for k, start, end, n in periods if k == key and start <= time < (end or at(999)))
+        return {"key": key, "time": time, "number": next(valid, None)}
+
+    schema = "key string, valid_from timestamp, valid_to timestamp, number int"
+    rows = literal_rows(spark, events, "key string, time timestamp")
+    joined = asof_join(rows, literal_rows(spark, periods, schema), "key", "time")
+    assert_same(records(joined), [search(*event) for event in events])
+
+
 def test_a_minimum_volume_leaves_out_lone_reversals(spark):
     day = [reversal("R1"), transaction("T1"), reversal("R2", merchant_id="lone")]
     found = risk.anomalies(risk.daily_scores(curated(spark, day)), min_transactions=2, now=at(5))

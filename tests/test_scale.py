@@ -71,7 +71,7 @@ def lopsided_transaction(number: int) -> dict:
         return transaction("hot", number % 50, amount=amount if number % 50 < 25 else "0")
     if number % 3 == 1:
         make = reversal if number % 2 else transaction
-        return make(name, amount=amount)
+        return make(name, hour=number / 1000, amount=amount)
     day = f"2025-01-{1 + number % 28:02d}"
     parties = {"user_id": f"U{number}", "merchant_id": f"M{number % 999}"}
     return reversal(name, "hot", number % 50, transaction_date=day, **parties)
@@ -84,7 +84,10 @@ def largest_tasks(spark, tmp_path_factory):
     write_archive(
         folder,
         raw_transactions=[lopsided_transaction(n) for n in range(ROWS)],
-        raw_merchants=[merchant(f"M{n}") for n in range(999)],
+        raw_merchants=[
+            *(merchant(f"M{n}") for n in range(999)),
+            *(merchant("M1", n / 10, status=f"changed {n}") for n in range(500)),
+        ],
         raw_users=[user(f"U{n}", phone=None if n % 3 else "shared") for n in range(ROWS)],
     )
     for file in folder.iterdir():
