@@ -15,7 +15,7 @@ from backflow.jobs.run_log import log_loads, logged_run
 from backflow.operators import audits, curation, risk
 from backflow.operators.combine import union_all
 from backflow.operators.rules import RuleCheck, RuleOutcome
-from backflow.session import concurrently, materialize
+from backflow.session import concurrently
 from backflow.sources.table import Batch
 from backflow.sources.warehouse import Warehouse
 from backflow.streaming.runner import RowCounts
@@ -63,8 +63,7 @@ def recover_corrected(warehouse: Warehouse, raw: DataFrame, entity: Entity) -> D
     Returns the added rows, with the time at which each key was ``first_seen``.
     """
     silver = warehouse.table(tables.SILVER[entity.name])
-    uncurated = materialize(curation.uncurated_rows(raw, silver.read(), entity), "uncurated")
-    recovered = curation.corrected_records(uncurated, entity)
+    recovered = curation.corrected_records(raw, silver.read(), entity)
     silver.append(recovered, f"recovered-{uuid.uuid4().hex}")
     return recovered
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from backflow.entities import Entity
 from backflow.functions.cleaning import TOTAL, clean_amount, trim_upper
 from backflow.functions.times import utc_day
-from backflow.operators.combine import lookup_join, union_all, union_labelled
+from backflow.operators.combine import salted_join, union_all, union_labelled
 from backflow.operators.curation import clean, copies, curate, first_copies, valid_copies
 from backflow.operators.risk import by_business_day
 from backflow.operators.rules import passes_all
@@ -93,11 +93,18 @@ def quarantine_resolution(raw: DataFrame, entity: Entity) -> DataFrame:
     copy came after an invalid first one, ``unresolved`` if the source has yet to send a valid copy,
     and ``no_key`` if the row cannot be traced.
     """
-    key = entity.key
-    rejected = raw.where(entity.is_quarantined()).groupBy(key).agg(F.count("*").alias("rows"))
-    related = materialize(lookup_join(copies(raw, entity), rejected, [key], "left_semi"), "related")
+    key, is_rejected = entity.key, entity.is_quarantined()
+    rejected_keys = (
+        raw.where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(F.count("*").alias("copies"), F.bool_or(is_rejected).alias("is_rejected"))
+        .where("is_rejected")
+    )
+    related = salted_join(copies(raw, entity), rejected_keys, [key], "copies", "left_semi")
+    related = materialize(related, "related")
     evidence = [
-        rejected,
+        raw.where(F.isnull(key)).select(key, F.lit(True).alias("is_rejected")),
+        related.select(key, is_rejected.alias("is_rejected")),
         curate(related, entity).select(key, F.lit(True).alias("is_curated")),
         valid_copies(related, entity).select(key, F.lit(True).alias("is_valid")),
     ]
@@ -110,7 +117,7 @@ def quarantine_resolution(raw: DataFrame, entity: Entity) -> DataFrame:
     return (
         union_all(evidence)
         .groupBy(key)
-        .agg(outcome.alias("outcome"), F.sum("rows").alias("rows"))
+        .agg(outcome.alias("outcome"), F.count_if("is_rejected").alias("rows"))
         .groupBy("outcome")
         .agg(F.sum("rows").alias("row_count"), F.count(key).alias("key_count"))
     )
@@ -154,7 +161,7 @@ def duplicate_conflicts(raw: DataFrame, entity: Entity) -> DataFrame:
     keyed = copies(raw, entity).where(F.isnotnull(entity.key))
     repeated_keys = keyed.groupBy(entity.key).count().where(F.col("count") > 1)
     versions = (
-        clean(lookup_join(keyed, repeated_keys, [entity.key], "left_semi"), entity)
+        clean(salted_join(keyed, repeated_keys, [entity.key], "count", "left_semi"), entity)
         .groupBy(entity.columns)
         .agg(
             F.count("*").alias("copies"),

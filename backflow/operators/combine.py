@@ -8,6 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backflow.session import materialize
+
+# Salting cuts a key into parts of about so many rows, up to so many parts. It is given to the
+# largest keys only; any other holds at most a ten-thousandth of the rows and is joined whole.
+ROWS_PER_PART = 5_000
+MAX_PARTS = 65_536
+MAX_SALTED_KEYS = 10_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that one of them lacks is null in its rows."""
@@ -38,6 +46,39 @@ def lookup_join(
     )
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str, how: str = "left"
+) -> DataFrame:
+    """A :func:`lookup_join` to an aggregate of ``rows``, whose column ``size`` counts them.
+
+    Adaptive execution goes by the bytes that enter a join, and overlooks a key whose rows multiply
+    or are costly to process. The counts tell the large keys beforehand. Their rows are dealt out
+    over several parts, and each part gets a copy of the key's lookup rows.
+    """
+    lookup = materialize(lookup, "lookup")
+    large = lookup.where(F.col(size) > ROWS_PER_PART)
+    if large.isEmpty():
+        return lookup_join(rows, lookup, keys, how)
+    key_hash, parts = F.xxhash64(*keys), F.col("_parts")
+    salted_keys = (
+        large.groupBy(key_hash.alias("_salted"))
+        .agg(F.least(F.ceil(F.sum(size) / ROWS_PER_PART), F.lit(MAX_PARTS)).alias("_parts"))
+        .orderBy(parts.desc(), "_salted")
+        .limit(MAX_SALTED_KEYS)
+    )
+
+    def with_part(side: DataFrame, part: Column) -> DataFrame:
+        marked = side.join(F.broadcast(salted_keys), key_hash == F.col("_salted"), "left")
+        return marked.select(*side.columns, part.alias("_part"))
+
+    # The partition tells identical rows apart and, unlike a random number, is the same on a retry.
+    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    one_part = F.when(parts.isNull(), 0).otherwise(F.pmod(row_hash, parts))
+    every_part = F.explode(F.sequence(F.lit(0), F.coalesce(parts - 1, F.lit(0))))
+    sides = with_part(rows, one_part), with_part(lookup, every_part)
+    return lookup_join(*sides, [*keys, "_part"], how).drop("_part")
+
+
 def asof_join(rows: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
     """Give each row the other columns of its key's version that was valid ``at`` its time, if any.
 

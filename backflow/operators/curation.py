@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from backflow.entities import Entity
 from backflow.functions.columns import evaluated_once
 from backflow.functions.times import processing_time
-from backflow.operators.combine import lookup_join
+from backflow.operators.combine import salted_join
 from backflow.operators.dedup import deduplicate, first_sightings, with_known_keys
 from backflow.operators.rules import passes_all
+from backflow.session import materialize
 
 
 def clean(raw: DataFrame, entity: Entity, columns: Sequence[str] | None = None) -> DataFrame:
@@ -70,19 +71,24 @@ def best_valid_copies(raw: DataFrame, entity: Entity, keep: Literal["first", "la
     return clean(deduplicate(valid_copies(raw, entity), [entity.key], keep=keep), entity)
 
 
-def uncurated_rows(raw: DataFrame, curated: DataFrame, entity: Entity) -> DataFrame:
-    """The raw copies of the keys that ``curated`` lacks."""
-    keyed = copies(raw, entity).where(F.isnotnull(entity.key))
-    return lookup_join(keyed, curated.select(entity.key), [entity.key], "left_anti")
+def corrected_records(raw: DataFrame, curated: DataFrame, entity: Entity) -> DataFrame:
+    """The earliest valid copy of each key that ``curated`` lacks, cleaned.
 
-
-def corrected_records(uncurated: DataFrame, entity: Entity) -> DataFrame:
-    """The earliest valid copy of each key among the :func:`uncurated_rows`.
-
-    ``first_seen`` tells when the key first arrived, in whatever form.
+    ``first_seen`` tells when the key first arrived, in whatever form. The missing keys are found
+    from the keys alone, and only their copies are looked at.
     """
-    first_seen = uncurated.groupBy(entity.key).agg(F.min("_ingestion_date").alias("first_seen"))
-    return best_valid_copies(uncurated, entity, "first").join(first_seen, entity.key)
+    key = entity.key
+    missing = (
+        raw.where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(F.count("*").alias("copies"), F.min("_ingestion_date").alias("first_seen"))
+        .join(curated.select(key), key, "left_anti")
+    )
+    their_copies = salted_join(copies(raw, entity), missing, [key], "copies", "inner")
+    # Written down, the few copies are all that the rules are tested on.
+    their_copies = materialize(their_copies, "uncurated")
+    first_seen = their_copies.select(key, "first_seen").distinct()
+    return best_valid_copies(their_copies, entity, "first").join(first_seen, key)
 
 
 def with_audit_columns(rows: DataFrame, source_name: str, now: datetime | None = None) -> DataFrame:

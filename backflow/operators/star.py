@@ -12,7 +12,7 @@ from backflow.entities import MERCHANTS, TRANSACTIONS, USERS
 from backflow.functions.cleaning import TOTAL, channel_name, country_code
 from backflow.functions.scoring import rate
 from backflow.functions.transactions import is_approved, reversal_counts, reversal_rate
-from backflow.operators.combine import lookup_join, union_all, union_labelled
+from backflow.operators.combine import lookup_join, salted_join, union_all, union_labelled
 from backflow.session import literal_rows
 
 # The days that the calendar dimension covers.
@@ -40,9 +40,9 @@ def fact_transactions(
     ``match_currency`` it appears exactly once. A null in a compared column matches nothing.
     """
     keys = ["merchant_id", "channel", "transaction_date", *(["currency"] if match_currency else [])]
-    measures = ["tasa_reversa", "score_riesgo"]
-    scores = kpis.withColumnRenamed("fecha", "transaction_date").select(*keys, *measures)
-    return lookup_join(transactions, scores, keys).select(*TRANSACTIONS.columns, *measures)
+    measures, size = ["tasa_reversa", "score_riesgo"], "total_transactions"
+    scores = kpis.withColumnRenamed("fecha", "transaction_date").select(*keys, *measures, size)
+    return salted_join(transactions, scores, keys, size).select(*TRANSACTIONS.columns, *measures)
 
 
 def merchant_dimension(merchants: DataFrame) -> DataFrame:

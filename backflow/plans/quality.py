@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from backflow.entities import ENTITIES, TRANSACTIONS
 from backflow.jobs import maintenance
 from backflow.operators import audits, estimates, observability, quarantine
 from backflow.operators.combine import union_labelled
-from backflow.session import literal_rows
+from backflow.session import concurrently, literal_rows
 from backflow.sources.archive import Archive
 from backflow.sources.warehouse import Warehouse
 
@@ -47,8 +49,8 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many quarantined rows another copy settles or could settle, and how many are owed."""
     archive = Archive(spark, data_dir)
-    outcomes = {e.name: audits.quarantine_resolution(archive.raw(e), e) for e in ENTITIES}
-    return union_labelled("source_name", outcomes)
+    steps = {e.name: partial(audits.quarantine_resolution, archive.raw(e), e) for e in ENTITIES}
+    return union_labelled("source_name", dict(zip(steps, concurrently(spark, steps.values()))))
 
 
 def enforce_rules(spark: SparkSession, data_dir: str) -> DataFrame:

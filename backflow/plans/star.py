@@ -10,18 +10,24 @@ from backflow.jobs.maintenance import rebuild_silver
 from backflow.jobs.star import run_star_refresh
 from backflow.operators import risk, star
 from backflow.operators.governance import RISK, protect_users
+from backflow.session import materialize
 from backflow.sources.archive import Archive
+from backflow.sources.table import TableSpec
 from backflow.sources.warehouse import Warehouse
 
 
-def _fact(archive: Archive, *, match_currency: bool = False) -> DataFrame:
-    transactions = archive.transactions()
-    scores = risk.daily_scores(transactions)
-    return star.fact_transactions(transactions, scores, match_currency=match_currency)
+def _star(archive: Archive) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The fact and the dimensions, not stored."""
+    transactions = materialize(archive.transactions(), "transactions")
+    fact = star.fact_transactions(transactions, risk.daily_scores(transactions))
+    return fact, star.dimensions(transactions, archive.merchants(), archive.users())
 
 
-def _dimensions(archive: Archive) -> dict[str, DataFrame]:
-    return star.dimensions(archive.transactions(), archive.merchants(), archive.users())
+def _stored_fact(archive: Archive, spec: TableSpec, *, match_currency: bool) -> DataFrame:
+    warehouse = Warehouse.scratch(archive.spark)
+    silver = warehouse.store(tables.SILVER_TRANSACTIONS, archive.transactions())
+    fact = star.fact_transactions(silver, risk.daily_scores(silver), match_currency=match_currency)
+    return warehouse.store(spec, fact)
 
 
 def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +39,19 @@ def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts that a refresh of the star schema would give, without writing it."""
-    archive = Archive(spark, data_dir)
-    return star.row_counts(_dimensions(archive) | {"fact_transactions": _fact(archive)})
+    fact, dimensions = _star(Archive(spark, data_dir))
+    return star.row_counts(dimensions | {tables.FACT_TRANSACTIONS.name: fact})
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its merchant's rate and score in every currency of that day."""
-    return Warehouse.scratch(spark).store(tables.FACT_TRANSACTIONS, _fact(Archive(spark, data_dir)))
+    return _stored_fact(Archive(spark, data_dir), tables.FACT_TRANSACTIONS, match_currency=False)
 
 
 def fact_transactions_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact table that is safe to sum: one row per transaction, scored in its own currency."""
-    fact = _fact(Archive(spark, data_dir), match_currency=True)
-    return Warehouse.scratch(spark).store(tables.FACT_TRANSACTIONS_BY_CURRENCY, fact)
+    archive = Archive(spark, data_dir)
+    return _stored_fact(archive, tables.FACT_TRANSACTIONS_BY_CURRENCY, match_currency=True)
 
 
 def dim_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +81,15 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows without a dimension row, and transactions that the fact repeats."""
-    archive = Archive(spark, data_dir)
-    return star.integrity_check(_fact(archive), _dimensions(archive))
+    return star.integrity_check(*_star(Archive(spark, data_dir)))
 
 
 def star_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and reversals per currency by year, month and merchant category, with subtotals."""
     archive = Archive(spark, data_dir)
+    # The fact by currency is the transactions plus two scores, which the rollup does not read.
     return star.monthly_rollup(
-        _fact(archive, match_currency=True),
+        archive.transactions(),
         star.date_dimension(spark),
         star.merchant_dimension(archive.merchants()),
     )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -74,6 +74,7 @@ class Table:
         self.spec = spec
         self.path = path
         self.checkpoint = f"{progress}/checkpoint"
+        self._changes = f"{progress}/changes-"
         self._staged = f"{progress}/staged"
         self._merged = f"{progress}/merged"
         self._files = FileSystem(spark, path)
@@ -154,19 +155,19 @@ class Table:
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch: Batch) -> int:
         """Insert ``changes``, replacing stored rows with the same keys. Null keys match too.
 
-        A row must stay in its partition for as long as it is stored.
+        A row must stay in its partition for as long as it is stored. The changes are needed three
+        times and may come from a stateful stream, so they are written down once first.
         """
-        changes = self._conformed(changes).persist()
-        changed = changes.select(*(F.col(key).alias(f"changed_{key}") for key in keys))
-        same_key = all_of(F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in keys)
+        with self._files.working_folder(self._changes) as folder:
+            self._conformed(changes).write.mode("append").parquet(folder)
+            changes = self.spark.read.schema(self.schema).parquet(folder)
+            changed = changes.select(*(F.col(key).alias(f"changed_{key}") for key in keys))
+            same_key = all_of(F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in keys)
 
-        def revise(stored: DataFrame) -> DataFrame:
-            return stored.join(changed, same_key, "left_anti").unionByName(changes)
+            def revise(stored: DataFrame) -> DataFrame:
+                return stored.join(changed, same_key, "left_anti").unionByName(changes)
 
-        try:
             return self.merge(batch, revise, touching=changes)
-        finally:
-            changes.unpersist()
 
     def merged_batches(self) -> list[str]:
         """The names of the batches that have been merged, once any unfinished one is."""
@@ -206,18 +207,22 @@ class Table:
         types = {quoted(field.name): field.dataType.simpleString() for field in self.schema}
         return rows.selectExpr(*(f"CAST({name} AS {types[name]}) AS {name}" for name in types))
 
+    def _day(self) -> Column:
+        """The date that decides a row's partition."""
+        source = self.spec.by_month_of or self.spec.by_day
+        return F.col(source) if self.schema[source].dataType == DateType() else utc_day(source)
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        source = self.spec.by_month_of
-        if not source:
+        if not self.spec.by_month_of:
             return rows
-        day = F.col(source) if self.schema[source].dataType == DateType() else utc_day(source)
-        return rows.withColumn(_MONTH, F.trunc(day, "month"))
+        return rows.withColumn(_MONTH, F.trunc(self._day(), "month"))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files, while a large one still gets many tasks."""
-        rows = self._with_partition(self._conformed(rows))
+        """Gather each day's rows into few files, while a busy day still gets many tasks."""
+        rows = self._conformed(rows)
         if self.spec.partition:
-            return rows.hint("rebalance", self.spec.partition)
+            gathered = rows.withColumn("_day", self._day()).hint("rebalance", "_day").drop("_day")
+            return self._with_partition(gathered)
         return rows.sortWithinPartitions(self.spec.sorted_by) if self.spec.sorted_by else rows
 
     def _write(self, rows: DataFrame, folder: str, overwrite: str = "static") -> int:

@@ -1,7 +1,7 @@
 """Every table above bronze: its name, layer, purpose, columns and layout.
 
 Tables that are merged into are partitioned by month. Late transactions reach back for weeks, so
-daily partitions would be rewritten just the same, in thirty times as many files.
+daily partitions would be rewritten just the same, in thirty times as many folders.
 """
 
 from __future__ import annotations

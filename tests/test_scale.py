@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from contextlib import redirect_stdout
 from functools import partial
 from io import StringIO
@@ -13,10 +13,22 @@ from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from backflow.operators import combine
 from backflow.plans import named_queries
 from backflow.session import concurrently
-from tests.support import merchant, reversal, settings, transaction, user, write_archive
+from tests.support import (
+    assert_same,
+    merchant,
+    records,
+    reversal,
+    settings,
+    transaction,
+    user,
+    without,
+    write_archive,
+)
 
 QUERIES = named_queries()
 ROWS = 36_000
@@ -64,6 +76,22 @@ def test_log_reports_push_their_filter_down_and_parse_once(spark, typical):
     assert plan.count("from_json") == 1
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_salting_spreads_a_key_without_adaptive_execution(spark, monkeypatch, how):
+    monkeypatch.setattr(combine, "ROWS_PER_PART", 10)
+    monkeypatch.setattr(combine, "MAX_SALTED_KEYS", 2)
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 3 = 1 THEN id % 50 END AS key"
+    rows = spark.range(3000).selectExpr(key, "id")
+    sizes = rows.groupBy("key", (F.col("id") % 4).alias("kind")).count()
+    lookup = sizes.where("key IS DISTINCT FROM 7")
+    static = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, static):
+        joined = combine.salted_join(rows, lookup, ["key"], "count", how)
+        found = records(joined.withColumn("task", F.spark_partition_id()))
+    assert_same(without(found, "task"), records(rows.join(lookup, "key", how)))
+    assert max(Counter(row["task"] for row in found).values()) < len(found) / 4
+
+
 def lopsided_transaction(number: int) -> dict:
     """A third are copies of one id, and a third belong to one account and day."""
     name, amount = f"T{number}", f"{1 + number / 100:.2f}"
