@@ -69,9 +69,27 @@ def _link_smaller_neighbours(links: DataFrame) -> DataFrame:
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow each ``node``'s one ``parent`` to a ``root`` that has none, counting the ``depth``.
 
-    Both are null for a node whose path never ends. Each step lets the open nodes jump to their
-    ancestor's ancestor. If any open node has a root, the one nearest to it arrives in that step,
-    so a step in which none arrives leaves only nodes that lead into loops.
+    Both are null for a node whose path never ends. Most nodes are nobody's parent; they stay out
+    of the iteration and take their answer from their parent at the end.
+    """
+    links = materialize(links.select("node", "parent"), "links")
+    parents = links.select(F.col("parent").alias("node")).distinct()
+    paths = _jump_to_roots(links.join(parents, "node", "left_semi")).select(
+        F.col("node").alias("parent"), F.struct("root", "depth").alias("path")
+    )
+    ends_at_parent = F.struct(F.col("parent").alias("root"), F.lit(0).cast("long").alias("depth"))
+    return (
+        lookup_join(links, paths, ["parent"])
+        .withColumn("path", F.coalesce("path", ends_at_parent))
+        .select("node", "path.root", (F.col("path.depth") + 1).alias("depth"))
+    )
+
+
+def _jump_to_roots(links: DataFrame) -> DataFrame:
+    """Let the open nodes jump to their ancestor's ancestor until none arrives at a root any more.
+
+    If any open node has a root, the one nearest to it arrives in the next step. A step in which
+    none arrives thus leaves only nodes that lead into loops.
     """
     start = links.select(
         "node",
