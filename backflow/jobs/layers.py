@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -69,7 +70,7 @@ def run_full_refresh(
     """
     warehouse = Warehouse.next_generation(spark, location)
     with logged_run(warehouse, "full_refresh") as run:
-        update_layers(run, landing)
+        update_layers(run, replace(landing, by_file_time=True))
         rebuilt = layer_tables(warehouse, landing)
         if with_star:
             update_star(run, incremental=True)

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames, with no knowledge of where tables live."""
+"""Transformations from DataFrames to DataFrames, with no knowledge of where tables live.
+
+Most only build a plan. Those that iterate, or that need the size of an intermediate result, write
+it to the shared scratch space when they are called.
+"""

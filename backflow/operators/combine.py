@@ -36,7 +36,7 @@ def lookup_join(
     oversized partitions of ``rows`` over many tasks. It can split them only if both sides come
     straight from a shuffle and nothing afterwards relies on the join's partitioning, which an
     aggregate by the same keys on either end would spoil. Adding a hash to the keys gives the
-    join a partitioning of its own, so the split always applies.
+    join a partitioning of its own, so nothing stands in the way of the split.
     """
     key_hash = F.xxhash64(*keys)
     return (

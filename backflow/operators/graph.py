@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from backflow.operators.combine import lookup_join, union_all
+from backflow.operators.combine import lookup_join, salted_join, union_all
 from backflow.session import materialize
 
 
@@ -73,15 +73,16 @@ def find_roots(links: DataFrame) -> DataFrame:
     of the iteration and take their answer from their parent at the end.
     """
     links = materialize(links.select("node", "parent"), "links")
-    parents = links.select(F.col("parent").alias("node")).distinct()
-    paths = _jump_to_roots(links.join(parents, "node", "left_semi")).select(
-        F.col("node").alias("parent"), F.struct("root", "depth").alias("path")
+    parents = links.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("children"))
+    inner = _jump_to_roots(links.join(parents, "node", "left_semi"))
+    ends_here = F.struct(F.col("node").alias("root"), F.lit(0).cast("long").alias("depth"))
+    paths = (
+        parents.join(inner.select("node", F.struct("root", "depth").alias("path")), "node", "left")
+        .withColumn("path", F.coalesce("path", ends_here))
+        .withColumnRenamed("node", "parent")
     )
-    ends_at_parent = F.struct(F.col("parent").alias("root"), F.lit(0).cast("long").alias("depth"))
-    return (
-        lookup_join(links, paths, ["parent"])
-        .withColumn("path", F.coalesce("path", ends_at_parent))
-        .select("node", "path.root", (F.col("path.depth") + 1).alias("depth"))
+    return salted_join(links, paths, ["parent"], "children").select(
+        "node", "path.root", (F.col("path.depth") + 1).alias("depth")
     )
 
 

@@ -20,6 +20,7 @@ from backflow.sources.table import EVERY_FILE
 # read_records broadcasts: a row holds a path, the lineage and one number per column of the source.
 MAX_FILES_PER_BATCH = 10_000
 
+_FILE = ("file_uri", "modified_at")
 _JSON_OBJECT = "map<string,string>"
 
 
@@ -30,6 +31,7 @@ def scan(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     return lines.select(
         F.col("value").alias("text"),
         F.col("_metadata.file_path").alias("file_uri"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
     )
 
@@ -85,12 +87,12 @@ def _describe_delimited(texts: DataFrame, source: Source) -> DataFrame:
     return (
         _lines(texts)
         .where("in_first_block")
-        .groupBy("file_uri")
+        .groupBy(*_FILE)
         .agg(
             F.min("position").alias("first_position"),
             F.min_by("line", "position").alias("first_line"),
         )
-        .select("file_uri", "first_position", columns.alias("columns"))
+        .select(*_FILE, "first_position", columns.alias("columns"))
     )
 
 
@@ -109,22 +111,22 @@ def _json_objects(texts: DataFrame, source: Source) -> DataFrame:
     """One row per ``object``. A line or document that cannot be read gives one null object."""
     text = F.col("text")
     if not source.multiline:
-        return with_json(texts, "object", text, _JSON_OBJECT).select("file_uri", "object")
+        return with_json(texts, "object", text, _JSON_OBJECT).select(*_FILE, "object")
     is_array = text.startswith("[")
     as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     is_readable = (is_array | (F.size("objects") == 1)) & F.forall("objects", F.isnotnull)
     objects = F.when(is_readable, F.col("objects")).otherwise(F.array(F.lit(None)))
     documents = with_json(texts, "objects", as_array, f"array<{_JSON_OBJECT}>")
-    return documents.select("file_uri", F.explode(objects).alias("object"))
+    return documents.select(*_FILE, F.explode(objects).alias("object"))
 
 
 def _describe_json(texts: DataFrame, source: Source) -> DataFrame:
     key = F.when(F.isnotnull("name"), F.struct("position", "name"))
     return (
         _json_objects(_json_texts(texts), source)
-        .select("file_uri", F.map_keys("object").alias("names"))
+        .select(*_FILE, F.map_keys("object").alias("names"))
         .distinct()
-        .select("file_uri", F.posexplode_outer("names").alias("position", "name"))
-        .groupBy("file_uri")
+        .select(*_FILE, F.posexplode_outer("names").alias("position", "name"))
+        .groupBy(*_FILE)
         .agg(F.array_distinct(F.sort_array(F.collect_set(key))["name"]).alias("columns"))
     )

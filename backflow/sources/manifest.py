@@ -55,11 +55,14 @@ class Landing:
         sources: The sources to ingest.
         arrivals: A log of deliveries, with one ``landed_at`` per ``file_path``. A file that it
             lists is stamped with that time, and any other with the time it is processed.
+        by_file_time: Stamp those others with their modification time instead. When old files are
+            read again, that is what still tells which copy of a record came first.
     """
 
     root: str
     sources: tuple[Source, ...]
     arrivals: DataFrame | None = None
+    by_file_time: bool = False
 
     def folder(self, source: Source) -> str:
         """The folder that holds a source's files."""

@@ -6,12 +6,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backflow import tables
 from backflow.functions.columns import quoted
 from backflow.session import scratch_folder
 from backflow.sources.bronze import Bronze
 from backflow.sources.filesystem import FileSystem
 from backflow.sources.table import Table, TableSpec
+from backflow.tables import ALL_TABLES
 
 _GENERATION = "generation-"
 _PUBLISHED = "_PUBLISHED"
@@ -67,7 +67,7 @@ class Warehouse:
 
     def written_tables(self) -> list[Table]:
         """The tables of all layers that have been written to."""
-        known = [*(bronze.table() for bronze in Bronze.all_in(self)), *map(self.table, tables.ALL)]
+        known = [*(bronze.table() for bronze in Bronze.all_in(self)), *map(self.table, ALL_TABLES)]
         return [table for table in known if self.files.exists(table.path)]
 
     def read(self, spec: TableSpec) -> DataFrame:

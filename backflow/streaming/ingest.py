@@ -48,12 +48,13 @@ def _with_lineage(files: DataFrame, landing: Landing, source: Source, folder: st
     path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
     below_folder = F.substr(path, F.lit(len(folder.rstrip("/")) + 2))
     files = files.withColumn("source_file", F.concat(F.lit(source.path), below_folder))
-    arrival = F.current_timestamp()
+    arrival = F.col("modified_at") if landing.by_file_time else F.current_timestamp()
     if landing.arrivals is not None:
         logged = landing.arrivals.select(F.col("file_path").alias("source_file"), "landed_at")
         files = files.join(logged, "source_file", "left")
         arrival = F.coalesce("landed_at", arrival)
-    return files.withColumns({"_ingestion_date": arrival, "_source_system": F.lit(source.name)})
+    lineage = {"_ingestion_date": arrival, "_source_system": F.lit(source.name)}
+    return files.withColumns(lineage).drop("modified_at", "landed_at")
 
 
 def _column_names(files: DataFrame) -> list[str]:

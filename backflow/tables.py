@@ -202,4 +202,4 @@ FLOW_HEALTH = TableSpec(
     by_month_of="hour_start",
 )
 
-ALL = tuple(spec for spec in globals().values() if isinstance(spec, TableSpec))
+ALL_TABLES = tuple(spec for spec in globals().values() if isinstance(spec, TableSpec))

@@ -173,15 +173,17 @@ def test_recovery_adds_a_corrected_record_once_and_gold_follows(deployment):
 
 
 def test_a_full_refresh_replaces_the_tables_only_once_it_is_whole(deployment):
-    deployment.land("transactions", "T1,U1,M1,web,pago,1,PEN,2025-01-01,aprobado,")
+    deployment.land("transactions", "T1,U1,M1,web,pago,9,PEN,2025-01-01,aprobado,")
     deployment.run("full-refresh")
-    deployment.land("transactions", "T2,U1,M1,web,pago,2,PEN,2025-01-01,aprobado,")
+    later = (f"{name},U1,M1,web,pago,2,PEN,2025-01-01,aprobado," for name in ("T1", "T2"))
+    deployment.land("transactions", *later)
     with interrupted(layers, "update_risk_kpis"):
         deployment.run("full-refresh")
     assert values(deployment.read(tables.SILVER_TRANSACTIONS), "transaction_id") == ["T1"]
     assert "FAILED" in values(deployment.result("report", "runs"), "final_state")
     deployment.run("full-refresh")
-    assert values(deployment.read(tables.FACT_TRANSACTIONS), "transaction_id") == ["T1", "T2"]
+    fact = deployment.read(tables.FACT_TRANSACTIONS)
+    assert values(fact, "transaction_id", "amount") == [("T1", 9), ("T2", 2)]
     counts = dict(values(deployment.result("star"), "vista", "total_filas"))
     assert list(counts.values()) == [1, 2922, 0, 0, 2]
 
