@@ -61,7 +61,7 @@ def drain(
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    with default_settings(spark, _STATE_ON_DISK | listing_settings(spark)):
+    with default_settings(spark, _stream_settings(spark)):
         query = writer.start()
         try:
             query.awaitTermination()
@@ -72,3 +72,11 @@ def drain(
         finally:
             query.stop()
     return sum(reports, RowCounts())
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    settings, context = _STATE_ON_DISK | listing_settings(spark), spark.sparkContext
+    if context.master.startswith("local"):
+        # State partitions are never coalesced, and one machine has no use for the default 200.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return settings
