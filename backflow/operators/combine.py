@@ -47,13 +47,20 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str, how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    how: str = "left",
+    *,
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
     """A :func:`lookup_join` to an aggregate of ``rows``, whose column ``size`` counts them.
 
     Adaptive execution goes by the bytes that enter a join, and overlooks a key whose rows multiply
     or are costly to process. The counts tell the large keys beforehand. Their rows are dealt out
-    over several parts, and each part gets a copy of the key's lookup rows.
+    over several parts by a hash of the columns ``deal_by``, by default all of them, and each part
+    gets a copy of the key's lookup rows.
     """
     lookup = materialize(lookup, "lookup")
     large = lookup.where(F.col(size) > ROWS_PER_PART)
@@ -72,8 +79,8 @@ def salted_join(
         return marked.select(*side.columns, part.alias("_part"))
 
     # The partition tells identical rows apart and, unlike a random number, is the same on a retry.
-    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    one_part = F.when(parts.isNull(), 0).otherwise(F.pmod(row_hash, parts))
+    row_hash = F.xxhash64(F.spark_partition_id(), *(deal_by or rows.columns))
+    one_part = F.coalesce(F.pmod(row_hash, parts), F.lit(0))
     every_part = F.explode(F.sequence(F.lit(0), F.coalesce(parts - 1, F.lit(0))))
     sides = with_part(rows, one_part), with_part(lookup, every_part)
     return lookup_join(*sides, [*keys, "_part"], how).drop("_part")
