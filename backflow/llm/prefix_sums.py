@@ -1,0 +1,35 @@
+"""Running totals over groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from backflow.session import materialize
+
+
+def with_prefix_sum(
+    rows: DataFrame, name: str, amount: Column, order: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add as ``name`` the sum of ``amount`` over the earlier rows of each row's group.
+
+    The rows are range-sorted, so a large group spans many ranges. Each range sums its own rows and
+    starts from the total of the ranges before it; only those totals ever meet in one task.
+    ``order`` must be unique in a group, and the columns ``within`` must not be null.
+    """
+    ranged = rows.repartitionByRange(*within, order).withColumn("_range", F.spark_partition_id())
+    ranged, one_range = materialize(ranged, "ranges"), [*within, "_range"]
+    starts = (
+        ranged.groupBy(*one_range)
+        .agg(F.sum(amount).alias("_total"))
+        .select(*one_range, _sum_before(F.col("_total"), within, "_range").alias("_start"))
+    )
+    total = F.col("_start") + _sum_before(amount, one_range, order)
+    return ranged.join(starts, one_range).select(*rows.columns, total.alias(name))
+
+
+def _sum_before(amount: Column, within: Sequence[str], order: str) -> Column:
+    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
