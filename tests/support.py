@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -185,3 +186,11 @@ def settings(spark, overrides: dict):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def plan_of(rows) -> str:
+    """The physical plan of a DataFrame as text."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with redirect_stdout(StringIO()) as plan:
+            rows.explain()
+    return plan.getvalue()
