@@ -14,8 +14,12 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A code point that Unicode reserves for use inside programs, so that no feed sends it.
 _NUMBER_MARK = chr(0xFDD0)
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
-_UP_TO_A_FRACTION = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+(?!\s*+:)"
+_BEFORE_A_VALUE = r":\[,"
+_UP_TO_A_FRACTION = (
+    rf'\G((?:{_STRING}|[^"{_BEFORE_A_VALUE}]++|[{_BEFORE_A_VALUE}](?!\s*+{_FRACTION}))*+'
+    rf"[{_BEFORE_A_VALUE}]\s*+)({_FRACTION})"
+)
 
 
 def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
