@@ -44,7 +44,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
-    return Landing(args.landing, sources_from_json(spark, args.manifest))
+    arrivals = spark.read.parquet(args.arrivals) if args.arrivals else None
+    return Landing(args.landing, sources_from_json(spark, args.manifest), arrivals)
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     landing, warehouse, catalog, result = shared_options
     landing.add_argument("--landing", required=True, help="folder that the sources' paths start at")
     landing.add_argument("--manifest", required=True, help="JSON file that lists the sources")
+    landing.add_argument("--arrivals", help="Parquet log of the landed_at of each file_path")
     warehouse.add_argument("--warehouse", required=True, help="folder of tables and checkpoints")
     catalog.add_argument("--database", help="catalog database in which to name the tables")
     result.add_argument("--output", help="new folder to write the result to, as Parquet")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+_EPOCH = date(1970, 1, 1)
+
 
 def microseconds(duration: timedelta) -> int:
     """The length of ``duration`` in the unit of Spark's timestamps."""
@@ -30,6 +33,15 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def on_days(day: Column | str, days: Iterable[date]) -> Column:
+    """Whether a date is one of ``days``.
+
+    They are compared as day numbers. A date literal would pass through Java's old calendar on its
+    way to Spark or to a Parquet filter, which rejects early years and lacks ten days of 1582.
+    """
+    return F.unix_date(day).isin([(wanted - _EPOCH).days for wanted in days])
+
+
 def processing_time(now: datetime | Column | None = None) -> Column:
     """``now`` if it is given, as for a backfill, else the time at which the query runs."""
     return F.current_timestamp() if now is None else F.lit(now)

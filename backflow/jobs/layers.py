@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -11,11 +10,12 @@ from backflow.entities import ENTITIES
 from backflow.jobs.run_log import Run, logged_run
 from backflow.jobs.star import star_tables, update_star
 from backflow.operators import risk
-from backflow.sources.manifest import Landing
+from backflow.operators.observability import RUNNING
+from backflow.sources.manifest import Landing, Source
 from backflow.sources.table import Table
 from backflow.sources.warehouse import Warehouse
 from backflow.streaming.gold import update_channel_summary, update_flow_health, update_risk_kpis
-from backflow.streaming.ingest import ingest
+from backflow.streaming.ingest import ingest, skipped_files
 from backflow.streaming.monitors import pair_reversals, raise_alerts
 from backflow.streaming.runner import RowCounts
 from backflow.streaming.silver import update_quarantine, update_silver
@@ -70,7 +70,7 @@ def run_full_refresh(
     """
     warehouse = Warehouse.next_generation(spark, location)
     with logged_run(warehouse, "full_refresh") as run:
-        update_layers(run, replace(landing, by_file_time=True))
+        update_layers(run, landing)
         rebuilt = layer_tables(warehouse, landing)
         if with_star:
             update_star(run, incremental=True)
@@ -95,9 +95,14 @@ def run_monitors(warehouse: Warehouse, database: str | None = None) -> None:
 
 
 def update_bronze(run: Run, landing: Landing) -> None:
-    """Ingest the new files of every source into its own table."""
-    warehouse = run.warehouse
-    run.stage({f"bronze_{s.name}": partial(ingest, warehouse, landing, s) for s in landing.sources})
+    """Ingest the new files of every source into its own table, and warn of any that are skipped."""
+
+    def load(source: Source) -> RowCounts:
+        for path in skipped_files(run.warehouse, landing, source):
+            run.report(f"bronze_{source.name}", RUNNING, warning=f"skipped {path}")
+        return ingest(run.warehouse, landing, source)
+
+    run.stage({f"bronze_{source.name}": partial(load, source) for source in landing.sources})
 
 
 def update_layers(run: Run, landing: Landing) -> None:

@@ -21,7 +21,8 @@ from backflow.tables import EVENT_LOG
 
 Flow = Callable[[], RowCounts]
 
-_REPORT = """id string, timestamp timestamp, flow_name string, status string, error string,
+_REPORT = """
+    id string, timestamp timestamp, flow_name string, status string, warning string, error string,
     rows_read bigint, rows_written bigint, rows_dropped bigint, failed_rules map<string, bigint>"""
 
 
@@ -40,12 +41,14 @@ def _as_events(reports: DataFrame, job_name: str, run_id: str) -> DataFrame:
     origin = F.struct(
         "flow_name", F.lit(job_name).alias("pipeline_name"), F.lit(run_id).alias("update_id")
     )
+    subject = F.nvl("flow_name", F.lit(job_name))
+    level = F.when(F.col("status") == FAILED, "ERROR").when(F.isnotnull("warning"), "WARN")
     return reports.withColumns(
         {
             "sequence": F.unix_micros("timestamp"),
             "origin": origin,
-            "message": F.concat_ws(": ", F.nvl("flow_name", F.lit(job_name)), F.lower("status")),
-            "level": F.when(F.col("status") == FAILED, "ERROR").otherwise("INFO"),
+            "message": F.concat_ws(": ", subject, F.nvl("warning", F.lower("status"))),
+            "level": level.otherwise("INFO"),
             "maturity_level": F.lit("STABLE"),
             "details": F.to_json(details, {"ignoreNullFields": "true"}),
             "event_type": F.when(of_flow, "flow_progress").otherwise("update_progress"),
@@ -81,11 +84,12 @@ class Run:
         status: str,
         counts: RowCounts | None = None,
         error: Exception | None = None,
+        warning: str | None = None,
     ) -> None:
         """Note the status of a flow, or of the run itself, for the next :meth:`flush`."""
         rows = (counts.written, counts.dropped, counts.failed_rules) if counts else (None,) * 3
         now, trace = datetime.now(timezone.utc), _trace(error) if error else None
-        self._reports.append((uuid.uuid4().hex, now, flow_name, status, trace, None, *rows))
+        self._reports.append((uuid.uuid4().hex, now, flow_name, status, warning, trace, None, *rows))
 
     def flush(self) -> None:
         """Append the reports noted so far to the event log. Flows may note more meanwhile."""
@@ -128,6 +132,7 @@ def log_loads(warehouse: Warehouse, job_name: str, loads: DataFrame) -> None:
             "id": F.concat_ws("@", "flow_name", F.unix_micros("loaded_at").cast("string")),
             "timestamp": F.col("loaded_at"),
             "status": F.lit(COMPLETED),
+            "warning": F.lit(None),
             "error": F.lit(None),
             "failed_rules": F.lit(None),
         }

@@ -20,9 +20,6 @@ if TYPE_CHECKING:
 
 LINEAGE = {"_ingestion_date": "timestamp", "source_file": "string", "_source_system": "string"}
 
-# A source with more columns than this is being misread, for instance with data for a header.
-MAX_COLUMNS = 2000
-
 _PREFIX = "bronze_"
 
 
@@ -67,8 +64,6 @@ class Bronze:
         """Remember any of ``names`` that is new. Earlier rows read as null in new columns."""
         known = self._discovered()
         widened = list(dict.fromkeys([*known, *names]))
-        if len(widened) > MAX_COLUMNS:
-            raise ValueError(f"Source {self.source_name!r} has over {MAX_COLUMNS} columns.")
         if widened != known:
             version = f"{self._schemas}/{len(widened):05d}.json"
             self._warehouse.files.create_text(version, json.dumps(widened))
@@ -106,5 +101,5 @@ class Bronze:
 
     def _discovered(self) -> list[str]:
         files = self._warehouse.files
-        versions = files.names(self._schemas, r"\d+\.json")
+        versions = sorted(files.names(self._schemas, r"\d+\.json"), key=len)
         return json.loads(files.read_text(f"{self._schemas}/{versions[-1]}")) if versions else []

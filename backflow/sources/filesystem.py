@@ -40,6 +40,17 @@ class FileSystem:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in found if re.fullmatch(pattern, name))
 
+    def find(self, folder: str, pattern: str) -> list[str]:
+        """The relative paths, at any depth, of the topmost entries whose names match a pattern."""
+        found = []
+        for status in self._fs.listStatus(self._path(folder)) if self.exists(folder) else ():
+            name = status.getPath().getName()
+            if re.fullmatch(pattern, name):
+                found.append(name)
+            elif status.isDirectory():
+                found += [f"{name}/{below}" for below in self.find(f"{folder}/{name}", pattern)]
+        return sorted(found)
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(path))

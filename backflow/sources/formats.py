@@ -13,12 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backflow.functions.parsing import protect_numbers, restore_numbers, split_fields, with_json
+from backflow.operators.combine import lookup_join
 from backflow.sources.manifest import Source
 from backflow.sources.table import EVERY_FILE
 
-# Further files go into further batches of the same run. This bounds the per-file table that
-# read_records broadcasts: a row holds a path, the lineage and one number per column of the source.
+# Further files go into further batches of the same run, with the same result. This bounds the
+# per-file table of read_records, in which a row holds a path, the lineage and a number per column.
+# It is broadcast unless the source is unusually wide.
 MAX_FILES_PER_BATCH = 10_000
+_MAX_BROADCAST_COLUMNS = 500
+
+# The usual local file system looks for a checksum file, and so fails on a name with a colon.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 _FILE = ("file_uri", "modified_at")
 _JSON_OBJECT = "map<string,string>"
@@ -26,7 +35,9 @@ _JSON_OBJECT = "map<string,string>"
 
 def scan(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """Stream the ``text`` of a source's files by ``file_uri``: a row per line or JSON document."""
-    reader = spark.readStream.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, **EVERY_FILE)
+    reader = spark.readStream.options(
+        maxFilesPerTrigger=MAX_FILES_PER_BATCH, **EVERY_FILE, **_WITHOUT_CHECKSUMS
+    )
     lines = reader.text(folder, wholetext=source.multiline, lineSep="\n", recursiveFileLookup=True)
     return lines.select(
         F.col("value").alias("text"),
@@ -36,33 +47,48 @@ def scan(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     )
 
 
-def describe_files(texts: DataFrame, source: Source) -> DataFrame:
-    """One row per ``file_uri`` in a batch of :func:`scan` that has text, with its ``columns``."""
+def take_apart(texts: DataFrame, source: Source) -> DataFrame:
+    """A batch of :func:`scan` as its non-blank lines or parsed JSON objects.
+
+    Columns must be known before records can be written. Keep the result cached for both steps, so
+    that each file is read and parsed once.
+    """
+    if source.file_format != "json":
+        return _lines(texts)
+    exact = _json_texts(texts).withColumn("text", protect_numbers(F.col("text")))
+    return _json_objects(exact, source)
+
+
+def describe_files(parts: DataFrame, source: Source) -> DataFrame:
+    """One row per ``file_uri`` in the result of :func:`take_apart`, with its ``columns``."""
     if source.file_format == "json":
-        return _describe_json(texts, source)
-    return _describe_delimited(texts, source)
+        return _describe_json(parts)
+    return _describe_delimited(parts, source)
 
 
 def read_records(
-    texts: DataFrame, files: DataFrame, source: Source, columns: Mapping[str, str]
+    parts: DataFrame, files: DataFrame, source: Source, columns: Mapping[str, str]
 ) -> DataFrame:
-    """The records in a batch of :func:`scan`, as a struct ``record`` next to their file's details.
+    """The records of a batch, as a struct ``record`` next to their file's details.
 
     Args:
-        texts: The very batch that ``files`` describes.
+        parts: The very result of :func:`take_apart` that ``files`` describes.
         files: The result of :func:`describe_files`, with any details added.
         source: How the files are written.
         columns: For each name in the files, the field of ``record`` to hold its values.
     """
     details = files.drop("columns", "first_position").columns
     if source.file_format == "json":
-        exact = _json_texts(texts).withColumn("text", protect_numbers(F.col("text")))
-        rows = _json_objects(exact, source).join(F.broadcast(files.select(details)), "file_uri")
+        rows = parts.join(F.broadcast(files.select(details)), "file_uri")
         values = [restore_numbers(F.try_element_at("object", F.lit(name))) for name in columns]
     else:
-        places = F.array(*(F.array_position("columns", name) - 1 for name in columns))
+        names = F.lit(list(columns)).cast("array<string>")
+        places = F.transform(names, lambda name: F.array_position("columns", name) - 1)
         layouts = files.select(*details, "first_position", places.cast("array<int>").alias("place"))
-        rows = _lines(texts).join(F.broadcast(layouts), "file_uri")
+        if len(columns) <= _MAX_BROADCAST_COLUMNS:
+            rows = parts.join(F.broadcast(layouts), "file_uri")
+        else:
+            rows = lookup_join(parts, layouts, ["file_uri"], "inner")
         if source.header:
             rows = rows.where(F.col("position") != F.col("first_position"))
         rows = rows.withColumn("fields", split_fields(F.col("line"), source.delimiter))
@@ -77,16 +103,16 @@ def _lines(texts: DataFrame) -> DataFrame:
         texts.withColumn("position", F.monotonically_increasing_id())
         .withColumn("line", F.rtrim("text", F.lit("\r")))
         .where(F.trim("line") != "")
+        .drop("text")
     )
 
 
-def _describe_delimited(texts: DataFrame, source: Source) -> DataFrame:
+def _describe_delimited(lines: DataFrame, source: Source) -> DataFrame:
     columns = split_fields(F.col("first_line"), source.delimiter)
     if not source.header:
         columns = F.transform(columns, lambda _, index: F.concat(F.lit("_c"), index.cast("string")))
     return (
-        _lines(texts)
-        .where("in_first_block")
+        lines.where("in_first_block")
         .groupBy(*_FILE)
         .agg(
             F.min("position").alias("first_position"),
@@ -120,11 +146,10 @@ def _json_objects(texts: DataFrame, source: Source) -> DataFrame:
     return documents.select(*_FILE, F.explode(objects).alias("object"))
 
 
-def _describe_json(texts: DataFrame, source: Source) -> DataFrame:
+def _describe_json(objects: DataFrame) -> DataFrame:
     key = F.when(F.isnotnull("name"), F.struct("position", "name"))
     return (
-        _json_objects(_json_texts(texts), source)
-        .select(*_FILE, F.map_keys("object").alias("names"))
+        objects.select(*_FILE, F.map_keys("object").alias("names"))
         .distinct()
         .select(*_FILE, F.posexplode_outer("names").alias("position", "name"))
         .groupBy(*_FILE)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,6 @@ from backflow.sources.filesystem import FileSystem
 # The supported formats with their default delimiters. "text" is CSV under another delimiter.
 DEFAULT_DELIMITERS = {"csv": ",", "text": "|", "json": None}
 
-# A manifest is a hand-kept list; anything longer is some other table.
-MAX_ENTRIES = 10_000
-
 
 @dataclass(frozen=True)
 class Source:
@@ -53,21 +51,23 @@ class Landing:
     Attributes:
         root: The folder to which the sources' paths are relative, unless they are absolute.
         sources: The sources to ingest.
-        arrivals: A log of deliveries, with one ``landed_at`` per ``file_path``. A file that it
-            lists is stamped with that time, and any other with the time it is processed.
-        by_file_time: Stamp those others with their modification time instead. When old files are
-            read again, that is what still tells which copy of a record came first.
+        arrivals: A log of deliveries, with the ``landed_at`` of each ``file_path``. A file that it
+            lists is stamped with that time, and any other with its modification time. Which copy
+            of a record came first thus never depends on when, or in what batches, files are read.
+        hashed_names: Whether folders and files are named by the SHA-256 of their paths, as they
+            are when an archive is replayed. ``arrivals`` must then list every file.
     """
 
     root: str
     sources: tuple[Source, ...]
     arrivals: DataFrame | None = None
-    by_file_time: bool = False
+    hashed_names: bool = False
 
     def folder(self, source: Source) -> str:
         """The folder that holds a source's files."""
-        is_absolute = source.path.startswith("/") or ":/" in source.path
-        return source.path if is_absolute else f"{self.root.rstrip('/')}/{source.path}"
+        path = sha256(source.path.encode()).hexdigest() if self.hashed_names else source.path
+        is_absolute = path.startswith("/") or ":/" in path
+        return path if is_absolute else f"{self.root.rstrip('/')}/{path}"
 
 
 def active_sources(entries: Iterable[Mapping[str, Any]]) -> tuple[Source, ...]:
@@ -83,7 +83,5 @@ def sources_from_json(spark: SparkSession, path: str) -> tuple[Source, ...]:
 
 def sources_from_table(manifest: DataFrame) -> tuple[Source, ...]:
     """The active sources of a manifest kept as a table, in the order of its ``entry_no``."""
-    entries = manifest.where("active").orderBy("entry_no").take(MAX_ENTRIES + 1)
-    if len(entries) > MAX_ENTRIES:
-        raise ValueError(f"The manifest has over {MAX_ENTRIES} active entries.")
+    entries = manifest.where("active").orderBy("entry_no").collect()
     return active_sources(entry.asDict() for entry in entries)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from backflow.functions.times import utc_day
+from backflow.functions.times import on_days, utc_day
 from backflow.session import distinct_days, scratch_folder
 from backflow.sources.filesystem import FileSystem
 from backflow.sources.manifest import Landing, Source
@@ -40,7 +40,8 @@ def in_deliveries(rows: DataFrame, order: str, count: int = DELIVERIES) -> list[
 class LandingReplay:
     """Turns archived files (``file_path``, ``landed_at``, ``content``) back into real files.
 
-    They land in a new folder in shared scratch space, which :attr:`landing` describes.
+    They land in a new folder in shared scratch space, which :attr:`landing` describes. Their names
+    are hashed, since an archived path may be one that Spark skips or a file system refuses.
     """
 
     def __init__(self, files: DataFrame, sources: Sequence[Source]):
@@ -50,47 +51,55 @@ class LandingReplay:
             root=scratch_folder(files.sparkSession, "landing"),
             sources=tuple(sources),
             arrivals=self._files.select("file_path", "landed_at"),
+            hashed_names=True,
         )
 
     def all_at_once(self) -> Landing:
         """Land every file."""
-        land_files(self._files, self.landing.root)
+        land_files(self._files, self.landing)
         return self.landing
 
     def in_deliveries(self, count: int = DELIVERIES) -> Iterator[Landing]:
         """Land the files in ``count`` steps, pausing after each."""
         for delivery in in_deliveries(self._files, "landed_at", count):
-            land_files(delivery, self.landing.root)
+            land_files(delivery, self.landing)
             yield self.landing
 
     def day_by_day(self) -> Iterator[date]:
         """Land the files of one UTC day after the other, and yield each day once it is in."""
         day_landed = utc_day("landed_at")
         for day in distinct_days(self._files, day_landed):
-            land_files(self._files.where(day_landed == day), self.landing.root)
+            land_files(self._files.where(on_days(day_landed, [day])), self.landing)
             yield day
 
 
-def land_files(files: DataFrame, root: str) -> None:
-    """Have the executors write each ``content`` to its relative ``file_path`` under ``root``."""
-    root_uri = FileSystem(files.sparkSession, root).uri(root).replace("s3a://", "s3://", 1)
+def land_files(files: DataFrame, landing: Landing) -> None:
+    """Have the executors write each ``content`` into the folder of every source that reads it."""
+    storage = FileSystem(files.sparkSession, landing.root)
+
+    def folder_of(source: Source) -> Column:
+        uri = storage.uri(landing.folder(source)).replace("s3a://", "s3://", 1)
+        return F.when(F.col("file_path").startswith(source.path), uri)
 
     # This function is shipped to the executors whole, so they need not have the package.
     def write(batches: Iterable) -> Iterator:
-        from pathlib import PurePosixPath
-
         from pyarrow import fs
 
-        storage, top = fs.FileSystem.from_uri(root_uri)
+        opened = {}
         for batch in batches:
-            for path, content in zip(batch["file_path"], batch["content"], strict=True):
-                relative = PurePosixPath(path.as_py())
-                if relative.is_absolute() or ".." in relative.parts:
-                    raise ValueError(f"The file {relative} would land outside the landing folder.")
-                storage.create_dir(f"{top}/{relative.parent}")
-                with storage.open_output_stream(f"{top}/{relative}", compression=None) as file:
+            for uri, name, content in zip(batch["folder"].to_pylist(), *batch.columns[1:]):
+                if uri not in opened:
+                    target, folder = opened[uri] = fs.FileSystem.from_uri(uri)
+                    target.create_dir(folder)
+                target, folder = opened[uri]
+                with target.open_output_stream(f"{folder}/{name}") as file:
                     file.write(content.as_buffer())
-            yield batch.select(["file_path"])
-
-    landed = files.select("file_path", "content").mapInArrow(write, "file_path string")
-    landed.write.format("noop").mode("append").save()
+            yield batch.select(["name"])
+
+    folders = F.array_distinct(F.array(*map(folder_of, landing.sources)).cast("array<string>"))
+    placed = files.select(
+        F.explode(F.array_compact(folders)).alias("folder"),
+        F.sha2("file_path", 256).alias("name"),
+        "content",
+    )
+    placed.mapInArrow(write, "name string").write.format("noop").mode("append").save()

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backflow.session import cached
 from backflow.sources import formats
-from backflow.sources.bronze import LINEAGE, MAX_COLUMNS
+from backflow.sources.bronze import LINEAGE
 from backflow.sources.filesystem import FileSystem
 from backflow.sources.manifest import Landing, Source
 from backflow.sources.warehouse import Warehouse
 from backflow.streaming.runner import RowCounts, drain
 from backflow.tables import INGESTED_FILES
 
+# The names that Spark does not list, because files bear them while they are being written.
+_OPEN_UPLOAD = r"(?s)_[^=]*|\..*|.*\._COPYING_"
+
 
 def ingest(warehouse: Warehouse, landing: Landing, source: Source) -> RowCounts:
     """Append the records of the files that landed since the last call to the source's table.
@@ -27,43 +31,50 @@ def ingest(warehouse: Warehouse, landing: Landing, source: Source) -> RowCounts:
     bronze = warehouse.bronze(source.name)
 
     def append(texts: DataFrame, batch: int) -> RowCounts:
-        described = formats.describe_files(texts, source)
-        files = _with_lineage(described, landing, source, storage.absolute(folder))
-        # A batch has a bounded number of files, which are logged in one file.
-        files = files.repartition(1).persist()
-        try:
-            bronze.widen(_column_names(files))
-            warehouse.table(INGESTED_FILES).append(files, f"{bronze.table_name}-{batch}")
-            records = formats.read_records(texts, files, source, bronze.columns())
-            return RowCounts(bronze.append(records.select("record.*", *LINEAGE), batch))
-        finally:
-            files.unpersist()
+        with cached(formats.take_apart(texts, source)) as parts:
+            described = formats.describe_files(parts, source)
+            described = _with_lineage(described, landing, source, storage.absolute(folder))
+            # A batch has a bounded number of files, which are logged in one file.
+            with cached(described.repartition(1)) as files:
+                bronze.widen(_column_names(files))
+                warehouse.table(INGESTED_FILES).append(files, f"{bronze.table_name}-{batch}")
+                records = formats.read_records(parts, files, source, bronze.columns())
+                return RowCounts(bronze.append(records.select("record.*", *LINEAGE), batch))
 
     return drain(formats.scan(warehouse.spark, folder, source), bronze.table().checkpoint, append)
 
 
+def skipped_files(warehouse: Warehouse, landing: Landing, source: Source) -> list[str]:
+    """What :func:`ingest` leaves alone in a source's folder, as its name marks an open upload."""
+    if landing.hashed_names:
+        return []
+    folder = landing.folder(source)
+    found = FileSystem(warehouse.spark, folder).find(folder, _OPEN_UPLOAD)
+    return [source.path + path for path in found]
+
+
 def _with_lineage(files: DataFrame, landing: Landing, source: Source, folder: str) -> DataFrame:
     """Add the source's name, the file's path as the manifest spells it, and its arrival time."""
     encoded_path = F.regexp_replace("file_uri", "^[^/]*(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    below_folder = F.substr(path, F.lit(len(folder.rstrip("/")) + 2))
-    files = files.withColumn("source_file", F.concat(F.lit(source.path), below_folder))
-    arrival = F.col("modified_at") if landing.by_file_time else F.current_timestamp()
+    absolute = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
+    name = F.substr(absolute, F.lit(len(folder.rstrip("/")) + 2))
+    path, arrival = F.concat(F.lit(source.path), name), F.col("modified_at")
     if landing.arrivals is not None:
-        logged = landing.arrivals.select(F.col("file_path").alias("source_file"), "landed_at")
-        files = files.join(logged, "source_file", "left")
-        arrival = F.coalesce("landed_at", arrival)
-    lineage = {"_ingestion_date": arrival, "_source_system": F.lit(source.name)}
-    return files.withColumns(lineage).drop("modified_at", "landed_at")
+        logged = landing.arrivals.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+        listed = F.col("file_path")
+        is_same = F.sha2(listed, 256) == name if landing.hashed_names else listed == path
+        files = files.join(logged, is_same, "left")
+        path, arrival = F.coalesce(listed, path), F.coalesce("landed_at", arrival)
+    lineage = dict(zip(LINEAGE, (arrival, path, F.lit(source.name)), strict=True))
+    return files.withColumns(lineage).drop("modified_at", "landed_at", "file_path")
 
 
 def _column_names(files: DataFrame) -> list[str]:
-    """The files' column names in order of first appearance; one too many if there is a surplus."""
+    """The files' column names in order of first appearance."""
     names = (
         files.select("_ingestion_date", F.posexplode("columns").alias("position", "name"))
         .groupBy("name")
         .agg(F.min(F.struct("_ingestion_date", "position")).alias("first_seen"))
-        .orderBy("first_seen", "name")
-        .select("name")
+        .select(F.unix_micros("first_seen._ingestion_date"), "first_seen.position", "name")
     )
-    return [name for (name,) in names.take(MAX_COLUMNS + 1)]
+    return [row.name for row in sorted(names.collect())]

@@ -53,6 +53,9 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def samples():
     """The folder of the sample archives, one per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        message = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1."
+        pytest.fail(message, pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

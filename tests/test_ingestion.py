@@ -9,15 +9,21 @@ from dataclasses import replace
 from itertools import accumulate
 
 import pytest
-from pyspark.errors import PythonException
 
+from backflow import tables
 from backflow.entities import ENTITIES, MERCHANTS, TRANSACTIONS, USERS
 from backflow.plans import ingestion
 from backflow.sources import formats
-from backflow.sources.bronze import MAX_COLUMNS
-from backflow.sources.manifest import Landing, Source, active_sources, sources_from_json
+from backflow.sources.manifest import (
+    Landing,
+    Source,
+    active_sources,
+    sources_from_json,
+    sources_from_table,
+)
 from backflow.sources.replay import land_files
-from backflow.streaming.ingest import ingest
+from backflow.streaming.ingest import ingest, skipped_files
+from backflow.streaming.silver import update_silver
 from tests.plain_reader import landed_rows, read_landing
 from tests.support import (
     assert_same,
@@ -30,6 +36,7 @@ from tests.support import (
     values,
     write_archive,
 )
+from tests.workload import measure
 
 FEED = Source.from_entry({"source_name": "feed", "source_path": "feed"})
 
@@ -191,17 +198,61 @@ def test_a_source_may_name_an_absolute_folder(warehouse, feed):
     assert values(warehouse.bronze("feed").table().read(), "source_file") == [f"{feed}/a.csv"]
 
 
-def test_a_runaway_header_stops_the_source(warehouse, landing, feed):
-    (feed / "a.csv").write_text(",".join(f"c{n}" for n in range(MAX_COLUMNS + 1)))
-    with pytest.raises(ValueError, match=f"over {MAX_COLUMNS} columns"):
-        ingest(warehouse, landing, FEED)
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_the_older_file_wins_in_batches_of_any_size(warehouse, feed, monkeypatch, files_per_batch):
+    monkeypatch.setattr(formats, "MAX_FILES_PER_BATCH", files_per_batch)
+    for written_at, amount in enumerate((900, 200)):
+        line = f"T1,U1,M1,web,pago,{amount},PEN,2025-01-01"
+        (feed / f"{amount}.csv").write_text(f"{','.join(TRANSACTIONS.columns)}\n{line}")
+        os.utime(feed / f"{amount}.csv", (0, written_at))
+    source = replace(FEED, name=TRANSACTIONS.name)
+    ingest(warehouse, Landing(str(feed.parent), (source,)), source)
+    update_silver(warehouse, TRANSACTIONS)
+    assert values(warehouse.read(tables.SILVER_TRANSACTIONS), "amount") == [900]
+
+
+def test_a_very_wide_file_loads_next_to_a_narrow_one(warehouse, landing, feed):
+    (feed / "wide.csv").write_text("\n".join([",".join(f"c{n}" for n in range(2001))] * 2))
+    (feed / "narrow.csv").write_text("c2000\nlast\n")
+    ingest(warehouse, landing, FEED)
+    rows = warehouse.bronze("feed").select(["c0", "c2000"])
+    assert values(rows, "c0", "c2000") == [(None, "last"), ("c0", "c2000")]
+
+
+def test_only_open_uploads_are_skipped_and_they_are_named(warehouse, landing, feed):
+    uploads = [".a.csv", "_late", "day/_b.csv", "day/c.csv._COPYING_"]
+    finished = ["_day=1/d.csv", "tx_2025-02-02T06:00:00.csv"]
+    for name in (*uploads, *finished):
+        (feed / name).parent.mkdir(exist_ok=True)
+        (feed / name).write_text("id\n1\n")
+    ingest(warehouse, landing, FEED)
+    ingested = values(warehouse.bronze("feed").table().read(), "source_file")
+    assert ingested == [f"feed/{name}" for name in finished]
+    assert skipped_files(warehouse, landing, FEED) == [f"feed/{name}" for name in uploads]
+
+
+@pytest.mark.parametrize(("file_format", "line"), [("csv", "id\n"), ("json", '{"id": 1}\n')])
+def test_a_file_is_read_once(spark, warehouse, landing, feed, file_format, line):
+    (feed / "lines").write_text(line * 3000)
+    source = replace(FEED, file_format=file_format)
+    work = measure(spark, {"ingest": lambda: ingest(warehouse, landing, source)})["ingest"]
+    assert 3000 <= work.read < 3100
 
 
 def test_replayed_files_cannot_leave_the_landing_folder(spark, tmp_path):
-    escaping = {"file_path": "a/../../b", "landed_at": at(0), "content": ""}
-    files = frame(spark, "landing_files", [escaping])
-    with pytest.raises(PythonException, match="outside the landing folder"):
-        land_files(files, str(tmp_path / "landing"))
+    escaping = {"file_path": "feed/../../b", "landed_at": at(0), "content": ""}
+    landing = Landing(str(tmp_path / "landing"), (FEED,), hashed_names=True)
+    land_files(frame(spark, "landing_files", [escaping]), landing)
+    (file,) = (path for path in tmp_path.rglob("*") if path.is_file())
+    assert str(file.parent) == landing.folder(FEED)
+
+
+def test_a_manifest_table_may_be_of_any_length(spark):
+    entries = [
+        {"entry_no": n, "source_name": f"s{n}", "source_path": "a/", "active": True}
+        for n in range(10_001)
+    ]
+    assert len(sources_from_table(frame(spark, "source_manifest", entries))) == len(entries)
 
 
 def test_manifest_defaults_and_precedence(spark, tmp_path):
