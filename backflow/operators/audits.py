@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backflow.entities import Entity
 from backflow.functions.cleaning import TOTAL, clean_amount, trim_upper
 from backflow.functions.times import utc_day
-from backflow.operators.combine import salted_join, union_all, union_labelled
+from backflow.operators.combine import lookup_join, salted_join, union_all, union_labelled
 from backflow.operators.curation import clean, copies, curate, first_copies, valid_copies
 from backflow.operators.risk import by_business_day
 from backflow.operators.rules import passes_all
+from backflow.operators.running import Ranges
 from backflow.session import materialize
 from backflow.vocabulary import CHANNELS, COUNTRIES, CURRENCIES, STATUSES, TRANSACTION_TYPES
 
@@ -225,15 +226,17 @@ def late_arrivals(
     running count is taken over one row per day and load.
     """
     loads = by_business_day(transactions).groupBy("fecha", "_ingestion_date").count()
-    day = Window.partitionBy("fecha")
-    arrived = F.sum("count").over(day.orderBy("_ingestion_date"))
+    timeline = Ranges.of(loads, ["fecha"], "_ingestion_date")
+    days = timeline.rows().groupBy("fecha").agg(F.sum("count").alias("in_all"))
+    arrived = F.col("earlier") + F.col("count")
     delay = F.datediff(utc_day("_ingestion_date"), "fecha")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        loads.withColumn("settled", arrived * 100 >= F.sum("count").over(day) * settled_percent)
+        lookup_join(timeline.with_sums({"earlier": "count"}).rows(), days, ["fecha"])
+        .withColumn("settled", arrived * 100 >= F.col("in_all") * settled_percent)
         .groupBy("fecha")
         .agg(
             F.sum("count").alias("total_transactions"),

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backflow.entities import Entity
 from backflow.operators.combine import lookup_join, union_all
 from backflow.operators.curation import best_valid_copies, clean, clean_and_validate, valid_copies
 from backflow.operators.dedup import deduplicate
+from backflow.operators.running import Ranges
 from backflow.session import distinct_days, literal_rows
 
 INSERT = "insert"
@@ -116,8 +117,7 @@ def extend_history(history: DataFrame, raw: DataFrame, entity: Entity) -> DataFr
     current = history.where("is_current")
     since = current.select(entity.key, F.col("valid_from").alias("current_since"))
     later_loads = (
-        _valid_loads(raw, entity)
-        .join(since, entity.key, "left")
+        lookup_join(_valid_loads(raw, entity), since, [entity.key])
         .where(F.isnull("current_since") | (F.col("valid_from") > F.col("current_since")))
         .withColumn("version", F.lit(1))
     )
@@ -132,18 +132,16 @@ def _valid_loads(raw: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _as_versions(timeline: DataFrame, entity: Entity) -> DataFrame:
-    """Keep the rows that change a record, counting on from the ``version`` of its first row."""
-    in_order = Window.partitionBy(entity.key).orderBy("valid_from")
+    """Keep the rows that change a record. Each raises its number by the row's ``version``."""
     values = F.struct(*entity.attributes)
-    version = F.first("version").over(in_order) + F.row_number().over(in_order) - 1
+    loads = timeline.select(*entity.columns, "version", "valid_from")
     return (
-        timeline.withColumn("differs", ~values.eqNullSafe(F.lag(values).over(in_order)))
-        .where("differs")
-        .select(
-            *entity.columns,
-            version.alias("version"),
-            "valid_from",
-            F.lead("valid_from").over(in_order).alias("valid_to"),
-        )
-        .withColumn("is_current", F.isnull("valid_to"))
+        Ranges.of(loads, [entity.key], "valid_from")
+        .with_neighbour("previous", values)
+        .where(~values.eqNullSafe(F.col("previous")))
+        .with_sums({"earlier": "version"})
+        .with_neighbour("valid_to", "valid_from", following=True)
+        .rows()
+        .withColumn("version", (F.col("earlier") + F.col("version")).cast("int"))
+        .select(*loads.columns, "valid_to", F.isnull("valid_to").alias("is_current"))
     )

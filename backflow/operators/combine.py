@@ -93,6 +93,7 @@ def asof_join(rows: DataFrame, versions: DataFrame, key: str, at: str) -> DataFr
     Each key's timeline is cut into as many equal slots as it has versions, and a row meets only the
     versions in its slot: two on average, however busy the key is and however often it changes.
     """
+    versions = materialize(versions, "versions")
     start, count = F.unix_micros("valid_from"), F.count("*")
     timelines = versions.groupBy(key).agg(
         F.min(start).alias("_origin"),
@@ -105,7 +106,7 @@ def asof_join(rows: DataFrame, versions: DataFrame, key: str, at: str) -> DataFr
         return F.least(F.floor(elapsed / F.col("_width")), "_last_slot")
 
     covered = F.explode(F.sequence(slot("valid_from"), slot("valid_to")))
-    periods = versions.join(timelines, key).select(
+    periods = lookup_join(versions, timelines, [key], "inner").select(
         F.struct(*versions.columns).alias("_version"), covered.alias("_covered")
     )
     version, time = F.col("_version"), F.col(at)

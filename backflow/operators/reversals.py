@@ -26,9 +26,12 @@ def match_reversals(transactions: DataFrame) -> DataFrame:
     """Look up the transaction that each reversal refers to, and say what is wrong with the pair."""
     compared = [*_ACCOUNT, "transaction_type", "transaction_date", "amount"]
     originals = transactions.select(
-        F.col("transaction_id").alias("reference_id"), F.struct(*compared).alias("original")
+        F.col("transaction_id").alias("sought"), F.struct(*compared).alias("original")
     )
-    pairs = lookup_join(transactions.where(is_reversal()), originals, ["reference_id"])
+    # A reversal without a reference looks itself up, or all of those would meet under one key.
+    sought = F.when(is_unreferenced(), F.col("transaction_id")).otherwise(F.col("reference_id"))
+    reversals = transactions.where(is_reversal()).withColumn("sought", sought)
+    pairs = lookup_join(reversals, originals, ["sought"])
     original = F.when(~is_unreferenced(), F.col("original"))
     lag_days = F.datediff("transaction_date", original["transaction_date"])
     same = {name: F.col(name).eqNullSafe(original[name]) for name in _ACCOUNT}
