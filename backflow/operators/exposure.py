@@ -39,18 +39,19 @@ def reversal_maturity(transactions: DataFrame, ages: Sequence[int] = (1, 7, 30))
     """Per channel and week, the share of approved payments reversed within so many days.
 
     A daily rate divides the reversals of old payments by new payments, so growth hides a problem.
-    Here a reversal counts against the payment that it names. A share is null until the channel's
-    data reaches that many days past the end of the week.
+    Here a reversal counts against the payment that it names, unless it is dated before it. A share
+    is null until the channel's data reaches that many days past the end of the week.
     """
-    first_reversals = (
+    reversal_days = (
         transactions.where(is_reversal() & is_approved())
         .groupBy(F.col("reference_id").alias("transaction_id"))
-        .agg(F.min("transaction_date").alias("reversed_on"))
+        .agg(F.collect_set("transaction_date").alias("reversed_on"))
     )
-    lag_days = F.datediff("reversed_on", "transaction_date")
+    lags = F.transform("reversed_on", lambda day: F.datediff(day, "transaction_date"))
+    lag_days = F.array_min(F.filter(lags, lambda lag: lag >= 0))
     weeks = (
         transactions.where(is_payment() & is_approved())
-        .join(first_reversals, "transaction_id", "left")
+        .join(reversal_days, "transaction_id", "left")
         .groupBy("channel", F.trunc("transaction_date", "week").alias("week_start"))
         .agg(
             F.max("_ingestion_date").alias("last_arrival"),

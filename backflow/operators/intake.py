@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from backflow.functions.columns import verbatim
 from backflow.functions.times import utc_day
 from backflow.operators.combine import lookup_join, union_all
 from backflow.session import materialize
+from backflow.sources.manifest import Source
 
 
 def file_totals(bronze: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -30,19 +31,21 @@ def files_per_day(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy(day).agg(F.count_distinct("source_file").alias("files"))
 
 
-def resent_files(landing_files: DataFrame) -> DataFrame:
-    """The files that repeat, byte for byte, an earlier file of the same folder.
+def resent_files(landing_files: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    """The files that repeat, byte for byte, an earlier file of the same source.
 
     Ingestion tells files apart by path, so each of these doubles rows in bronze and in the
-    quarantine. Only a digest of each file is shuffled. Empty files repeat nothing.
+    quarantine. A file without a record, or one that no source reads, doubles nothing and is left
+    out. Only a digest of each file is shuffled.
     """
-    identity = ["folder", "digest"]
+    identity = ["source_name", "digest"]
+    fed = F.array(*(F.when(_gives_records(source), source.name) for source in sources))
     files = materialize(
-        landing_files.where(F.col("content") != "").select(
+        landing_files.select(
+            F.explode(F.array_compact(fed.cast("array<string>"))).alias("source_name"),
             "file_path",
             "landed_at",
             F.octet_length("content").cast("long").alias("size_bytes"),
-            F.regexp_replace("file_path", r"[^/]*\z", "").alias("folder"),
             F.sha2("content", 256).alias("digest"),
         ),
         "digests",
@@ -56,6 +59,7 @@ def resent_files(landing_files: DataFrame) -> DataFrame:
         lookup_join(files, originals, identity, "inner")
         .where(F.col("file_path") != F.col("first.file_path"))
         .select(
+            "source_name",
             "file_path",
             "landed_at",
             "size_bytes",
@@ -65,6 +69,18 @@ def resent_files(landing_files: DataFrame) -> DataFrame:
     )
 
 
+def _gives_records(source: Source) -> Column:
+    """Whether ``source`` reads a file, and finds more in it than a header or an empty array."""
+    text, visible = F.ltrim("content", F.lit("\N{BYTE ORDER MARK}")), r"[^ \r\n]"
+    if source.multiline:
+        has_record = ~text.rlike(r"\A\s*+(\[\s*+\]\s*+)?\z")
+    elif source.header and source.file_format != "json":
+        has_record = text.rlike(rf"\A[ \r\n]*+[^\n]*+[ \r\n]++{visible}")
+    else:
+        has_record = text.rlike(visible)
+    return F.col("file_path").startswith(source.path) & has_record
+
+
 def column_inventory(bronze: DataFrame, files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Each column of a source: how many of its ``files`` have it, since when, and how filled."""
     filled = bronze.agg(_filled_values(columns)).select(F.inline("columns"))

@@ -50,12 +50,12 @@ def identity_clusters(users: DataFrame, identifiers: Sequence[str] = IDENTIFIERS
 
     Values made only of spaces and zeros are placeholders and link nobody. The users of one value
     are each linked to the smallest of them, which takes one edge per user rather than per pair.
+    Only a digest of each value is written to scratch space.
     """
     identity = ["identifier", "value"]
-    holders = materialize(
-        users.unpivot("user_id", list(identifiers), *identity).where(F.col("value").rlike("[^ 0]")),
-        "identifiers",
-    )
+    held = users.unpivot("user_id", list(identifiers), *identity)
+    digests = held.where(F.col("value").rlike("[^ 0]")).withColumn("value", F.sha2("value", 256))
+    holders = materialize(digests, "identifiers")
     shared = (
         holders.groupBy(identity)
         .agg(F.min("user_id").alias("b"), F.count("*").alias("holders"))

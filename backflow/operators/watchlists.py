@@ -1,7 +1,7 @@
 """Views of reversal risk over longer spans than a day, for the analysts who follow it up.
 
-Every window here runs over rows that are already one per load, day or month, so its size is bounded
-by the calendar and not by a merchant's traffic.
+Every window here runs over rows that are already one per day or month, so its size is bounded by the
+calendar and not by a merchant's traffic.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backflow.functions.cleaning import country_code
-from backflow.functions.scoring import NORMAL, rate, severity
+from backflow.functions.scoring import NORMAL, RATE_PLACES, rate, severity
 from backflow.functions.transactions import is_reversal, reversal_counts, reversal_rate
 from backflow.operators.combine import lookup_join, union_all
 from backflow.operators.risk import KPI_KEYS, by_business_day
+from backflow.operators.running import Ranges
 
 
 def rolling_risk(transactions: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
@@ -67,12 +68,17 @@ def severity_backtest(
     """How well each severity foretells a merchant's reversals, by the volume that it rests on.
 
     KPI rows are grouped by severity and by the largest of ``volumes`` that they reach.
-    ``later_tasa`` pools their merchants' transactions of the next ``horizon_days``. Where it is no
-    higher than after normal days, the anomalies of that volume are noise.
+    ``followed_rows`` are those whose merchant has transactions in the next ``horizon_days``, and
+    ``later_tasa`` is the mean of the reversal rates that followed them. Each row weighs the same,
+    however large its merchant. Where that mean is no higher than after normal days, the anomalies
+    of that volume are noise.
     """
     ahead = Window.partitionBy("merchant_id").orderBy("_day").rangeBetween(1, horizon_days)
     later = {"later_transactions": "total_transactions", "later_reversas": "total_reversas"}
     reached = (F.when(F.col("total_transactions") >= n, n) for n in sorted(volumes, reverse=True))
+    # Rates are added as whole numbers, so that the order of the rows cannot change their mean.
+    scale = 10**RATE_PLACES
+    points = F.round(rate("later_reversas", "later_transactions") * scale).cast("long")
     return (
         scores.withColumn("_day", F.unix_date("fecha"))
         .withColumns({name: F.sum(count).over(ahead) for name, count in later.items()})
@@ -80,11 +86,14 @@ def severity_backtest(
             severity(F.col("tasa_reversa")).alias("severidad"),
             F.coalesce(*reached).alias("min_transactions"),
         )
-        .agg(F.count("*").alias("kpi_rows"), *(F.zeroifnull(F.sum(n)).alias(n) for n in later))
-        .withColumn(
-            "later_tasa",
-            F.when(F.col("later_transactions") > 0, rate("later_reversas", "later_transactions")),
+        .agg(
+            F.count("*").alias("kpi_rows"),
+            F.count(points).alias("followed_rows"),
+            F.sum(points).alias("_points"),
         )
+        .withColumn("_possible", F.nullifzero("followed_rows") * scale)
+        .withColumn("later_tasa", rate("_points", "_possible"))
+        .drop("_points", "_possible")
     )
 
 
@@ -98,16 +107,20 @@ def severity_changes(earlier: DataFrame, transactions: DataFrame) -> DataFrame:
         .groupBy(*KPI_KEYS, F.col("_ingestion_date").alias("alerted_at"))
         .agg(*reversal_counts())
     )
+    counts = {"transactions_before": "total_transactions", "reversas_before": "total_reversas"}
+    rate_before = rate("reversas_before", "transactions_before")
+    previous = F.when(F.col("transactions_before") > 0, severity(rate_before)).otherwise(NORMAL)
     # The earlier counts have no time, which puts them at the start of their group.
-    in_order = Window.partitionBy(*KPI_KEYS).orderBy("alerted_at")
-    counts = ["total_transactions", "total_reversas"]
+    timeline = union_all([earlier.select(*KPI_KEYS, *counts.values()), loads])
     return (
-        union_all([earlier.select(*KPI_KEYS, *counts), loads])
-        .withColumns({name: F.sum(name).over(in_order) for name in counts})
+        Ranges.of(timeline, KPI_KEYS, "alerted_at")
+        .with_sums(counts)
+        .rows()
+        .withColumns({total: F.col(before) + F.col(total) for before, total in counts.items()})
         .withColumn("tasa_reversa", reversal_rate())
-        .withColumn("severidad", severity(F.col("tasa_reversa")))
-        .withColumn("previous_severidad", F.lag("severidad", default=NORMAL).over(in_order))
+        .withColumns({"severidad": severity(F.col("tasa_reversa")), "previous_severidad": previous})
         .where(F.isnotnull("alerted_at") & (F.col("severidad") != F.col("previous_severidad")))
+        .drop(*counts)
     )
 
 

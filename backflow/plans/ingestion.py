@@ -112,7 +112,8 @@ def ingest_discover_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing files that repeat an earlier file under a new path, and so get ingested twice."""
-    return intake.resent_files(Archive(spark, data_dir).table("landing_files"))
+    archive = Archive(spark, data_dir)
+    return intake.resent_files(archive.table("landing_files"), archive.sources())
 
 
 def stream_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ WITH approved AS (
         (
             SELECT min(r.transaction_date) FROM approved AS r
             WHERE r.transaction_type = 'reversa' AND r.reference_id = p.transaction_id
+                AND r.transaction_date >= p.transaction_date
         ) - transaction_date AS lag_days
     FROM approved AS p
     WHERE transaction_type = 'pago'

@@ -19,9 +19,8 @@ SELECT
     END AS severidad,
     if(volume >= 20, 20, if(volume >= 5, 5, if(volume >= 2, 2, 1))) AS min_transactions,
     count(*) AS kpi_rows,
-    sum(transactions)::BIGINT AS later_transactions,
-    sum(reversals)::BIGINT AS later_reversas,
-    (20000 * later_reversas + later_transactions) // nullif(2 * later_transactions, 0) / 10000
-        AS later_tasa
+    count(*) FILTER (transactions > 0) AS followed_rows,
+    (2 * sum((20000 * reversals + transactions) // nullif(2 * transactions, 0)) + followed_rows)
+        // nullif(2 * followed_rows, 0) / 10000 AS later_tasa
 FROM followed
 GROUP BY severidad, min_transactions
