@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backflow.functions.transactions import is_unreferenced, reversal_counts
-from backflow.operators.combine import lookup_join
+from backflow.operators.combine import lookup_join, salted_join
 from backflow.operators.graph import connected_components, find_roots
 from backflow.session import materialize
 
@@ -54,15 +54,15 @@ def identity_clusters(users: DataFrame, identifiers: Sequence[str] = IDENTIFIERS
     """
     identity = ["identifier", "value"]
     held = users.unpivot("user_id", list(identifiers), *identity)
-    digests = held.where(F.col("value").rlike("[^ 0]")).withColumn("value", F.sha2("value", 256))
-    holders = materialize(digests, "identifiers")
+    held = held.where(F.col("value").rlike("[^ 0]"))
+    holders = materialize(held.withColumn("value", F.unhex(F.sha2("value", 256))), "identifiers")
     shared = (
         holders.groupBy(identity)
         .agg(F.min("user_id").alias("b"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    edges = lookup_join(holders, shared, identity, "inner").withColumnRenamed("user_id", "a")
-    members = connected_components(edges)
+    edges = salted_join(holders, shared, identity, "holders", "inner")
+    members = connected_components(edges.withColumnRenamed("user_id", "a"))
     sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
     return lookup_join(members, sizes, ["component"]).select(
         F.col("node").alias("user_id"), F.col("component").alias("cluster_id"), "cluster_size"

@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-import json
 import re
-from collections import Counter, defaultdict
-from contextlib import redirect_stdout
+from collections import Counter
 from functools import partial
-from io import StringIO
-from pathlib import Path
-from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,10 +12,10 @@ from pyspark.sql import functions as F
 
 from backflow.operators import combine
 from backflow.plans import named_queries
-from backflow.session import concurrently
 from tests.support import (
     assert_same,
     merchant,
+    plan_of,
     records,
     reversal,
     settings,
@@ -29,37 +24,21 @@ from tests.support import (
     without,
     write_archive,
 )
+from tests.workload import like_a_large_cluster, measure
 
 QUERIES = named_queries()
 ROWS = 36_000
-
-# No side is small enough to broadcast, and limits of megabytes shrink along with the data.
-LIKE_A_LARGE_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "24",
-    "spark.sql.files.minPartitionNum": "24",
-    "spark.sql.files.openCostInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-}
+STATUSES = ("activo", "inactivo", "suspendido")
 
 SKEW_PRONE = """
     risk_kpis fact_transactions_by_currency duplicate_conflicts recover_corrected_transactions
     quarantine_resolution transactions_merchant_asof reversal_matching over_reversed_payments
     unreferenced_reversal_matching repeated_charges reference_chain_roots user_reversal_risk
-    merchant_rolling_risk shared_identity_clusters stream_dedup
+    merchant_rolling_risk shared_identity_clusters stream_dedup blocked_merchant_payments
+    late_arrival_profile stream_anomaly_alerts merchant_history
 """.split()
 
 
-def plan_of(rows) -> str:
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        with redirect_stdout(StringIO()) as plan:
-            rows.explain()
-    return plan.getvalue()
-
-
 def test_curation_shuffles_once_and_thins_out_copies_before_it(spark, typical):
     plan = plan_of(QUERIES["merchant_daily_metrics"](spark, typical))
     assert plan.count("Exchange") == 2, "one shuffle to deduplicate and one to aggregate"
@@ -106,57 +85,28 @@ def lopsided_transaction(number: int) -> dict:
 
 
 @pytest.fixture(scope="module")
-def largest_tasks(spark, tmp_path_factory):
-    """Per query, the most rows that any of its tasks read from a shuffle."""
+def workloads(spark, tmp_path_factory):
+    """What each query reads from a lopsided archive."""
     folder = tmp_path_factory.mktemp("lopsided")
     write_archive(
         folder,
         raw_transactions=[lopsided_transaction(n) for n in range(ROWS)],
         raw_merchants=[
             *(merchant(f"M{n}") for n in range(999)),
-            *(merchant("M1", n / 10, status=f"changed {n}") for n in range(500)),
+            *(merchant("M1", n / 240, status=STATUSES[n % 3]) for n in range(ROWS // 3)),
         ],
         raw_users=[user(f"U{n}", phone=None if n % 3 else "shared") for n in range(ROWS)],
     )
     for file in folder.iterdir():
         pq.write_table(pq.read_table(file), file, row_group_size=ROWS // 48)
-    session = spark.newSession()
-    for name, value in LIKE_A_LARGE_CLUSTER.items():
-        session.conf.set(name, value)
+    session = like_a_large_cluster(spark)
 
     def run(name: str) -> None:
-        session.sparkContext.setLocalProperty("query", name)
         QUERIES[name](session, str(folder)).write.format("noop").mode("append").save()
 
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    start = log.stat().st_size
-    concurrently(session, [partial(run, name) for name in SKEW_PRONE])
-    owners, largest = {}, defaultdict(int)
-    for event in events_since(spark, log, start):
-        if event["Event"] == "SparkListenerStageSubmitted":
-            owners[event["Stage Info"]["Stage ID"]] = event["Properties"].get("query")
-        elif event.get("Task Metrics"):
-            name = owners.get(event["Stage ID"])
-            read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            largest[name] = max(largest[name], read)
-    return largest
-
-
-def events_since(spark, log: Path, start: int) -> list[dict]:
-    """Spark's events from a position in its log on, once the log has caught up."""
-    spark.sparkContext.setJobDescription("last job to measure")
-    spark.range(1).collect()
-    spark.sparkContext.setJobDescription(None)
-    with log.open() as file:
-        file.seek(start)
-        text, deadline = file.read(), monotonic() + 60
-        while "last job to measure" not in text:
-            assert monotonic() < deadline, "the event log has not caught up"
-            sleep(0.1)
-            text += file.read()
-    return [json.loads(line) for line in text.splitlines()[1:-1]]
+    return measure(session, {name: partial(run, name) for name in SKEW_PRONE})
 
 
 @pytest.mark.parametrize("name", SKEW_PRONE)
-def test_no_task_gets_a_whole_hot_group(largest_tasks, name):
-    assert 0 < largest_tasks[name] < ROWS / 3 / 2
+def test_no_task_gets_a_whole_hot_group(workloads, name):
+    assert 0 < workloads[name].largest_task < ROWS / 3 / 2
