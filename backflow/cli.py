@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from backflow import tables
-from backflow.jobs import access, history, layers, maintenance
+from backflow.jobs import access, dashboard, history, layers, maintenance
+from backflow.jobs.settings import Settings
 from backflow.jobs.star import run_star_refresh
+from backflow.jobs.withdrawal import withdraw_delivery
 from backflow.operators import observability, quarantine
 from backflow.plans import named_queries
 from backflow.session import build_session
@@ -28,6 +33,7 @@ REPORTS = {
     "failures": (observability.failure_causes, tables.EVENT_LOG),
     "freshness": (observability.freshness, tables.EVENT_LOG),
     "quarantine": (quarantine.summarize, tables.QUARANTINE),
+    **{spec.name: (report, tables.EVENT_LOG) for spec, report in dashboard.DATASETS.items()},
 }
 
 
@@ -48,14 +54,23 @@ def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
     return Landing(args.landing, sources_from_json(spark, args.manifest), arrivals)
 
 
+def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
+    """The warehouse's settings, but for those that the command line states."""
+    stated = {field.name: getattr(args, field.name) for field in fields(Settings)}
+    stated = {name: value for name, value in stated.items() if value is not None}
+    return replace(Settings.of(Warehouse.current(spark, args.warehouse)), **stated)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in new files, then update the layers and the star schema."""
-    layers.run_daily(spark, _landing(spark, args), args.warehouse, args.database)
+    landing, settings = _landing(spark, args), _settings(spark, args)
+    layers.run_daily(spark, landing, args.warehouse, args.database, settings)
 
 
 def _full_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the layers from all landing files, and then the star schema."""
-    layers.run_full_refresh(spark, _landing(spark, args), args.warehouse, args.database)
+    landing, settings = _landing(spark, args), _settings(spark, args)
+    layers.run_full_refresh(spark, landing, args.warehouse, args.database, settings)
 
 
 def _star(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -84,6 +99,23 @@ def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.run_recovery(Warehouse.current(spark, args.warehouse))
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take one day's delivery of transactions out of every layer, and show the restated KPIs."""
+    return withdraw_delivery(spark, args.warehouse, args.day, args.database)
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Update the dashboard's datasets from the event log."""
+    return dashboard.run_dashboard(Warehouse.current(spark, args.warehouse), args.database)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store who holds which role, name the protected tables, and show what each reader gets."""
+    warehouse = Warehouse.current(spark, args.warehouse)
+    access.publish_protected(warehouse, args.database, spark.read.parquet(args.members))
+    return access.review_published(warehouse, args.database)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL on the tables as a reader with the given roles sees them."""
     access.open_views(Warehouse.current(spark, args.warehouse), args.role)
@@ -107,6 +139,14 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--landing", required=True, help="folder that the sources' paths start at")
     landing.add_argument("--manifest", required=True, help="JSON file that lists the sources")
     landing.add_argument("--arrivals", help="Parquet log of the landed_at of each file_path")
+    settings = landing.add_argument_group("settings, which hold until a full refresh states others")
+    switch = {"action": argparse.BooleanOptionalAction}
+    settings.add_argument("--complete-quarantine", **switch, help="keep every rejected row")
+    settings.add_argument("--fact-by-currency", **switch, help="one fact row per transaction")
+    settings.add_argument("--min-transactions", type=int, help="least volume of an anomaly")
+    settings.add_argument(
+        "--feeds", type=json.loads, help="JSON: further sources of transactions and their columns"
+    )
     warehouse.add_argument("--warehouse", required=True, help="folder of tables and checkpoints")
     catalog.add_argument("--database", help="catalog database in which to name the tables")
     result.add_argument("--output", help="new folder to write the result to, as Parquet")
@@ -133,8 +173,16 @@ def _parser() -> argparse.ArgumentParser:
     add("history", _history, warehouse, catalog)
     add("extracts", _extracts, warehouse, catalog).add_argument("path", help="extracts in Parquet")
     add("recover", _recover, warehouse)
+    add("dashboard", _dashboard, warehouse, catalog, result)
     add("report", _report, warehouse, result).add_argument("name", choices=REPORTS)
 
+    withdraw = add("withdraw", _withdraw, warehouse, catalog, result)
+    withdraw.add_argument("day", type=date.fromisoformat, help="UTC day of arrival, as YYYY-MM-DD")
+
+    publish = add("publish", _publish, warehouse, result)
+    publish.add_argument("members", help="Parquet table of principal_name and role_name")
+    publish.add_argument("--database", required=True, help="catalog database to publish in")
+
     sql = add("sql", _sql, warehouse, result)
     sql.add_argument("statement", help="a query on tables such as risk_kpis or dim_user")
     sql.add_argument("--role", action="append", required=True, help="a role of the reader")

@@ -25,6 +25,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """Any text as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def verbatim(name: str) -> Column:
     """The top-level column with exactly this name, even one with dots or backticks in it."""
     return F.col(quoted(name))

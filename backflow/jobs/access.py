@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from backflow.functions.columns import quoted
 from backflow.operators import governance
+from backflow.operators.combine import union_labelled
 from backflow.operators.governance import AUDIT, ENGINEERING, PERSONAL_COLUMNS, RISK
+from backflow.session import concurrently, literal_rows
 from backflow.sources.table import Table, TableSpec
 from backflow.sources.warehouse import Warehouse
-from backflow.tables import QUARANTINE
+from backflow.tables import DIM_USER, QUARANTINE, ROLE_MEMBERS, SILVER_USERS
+
+PUBLISHED = (SILVER_USERS, DIM_USER, QUARANTINE)
 
 # The layers that each role may read. Auditors also review the quarantine, masked.
 READABLE_LAYERS = {
@@ -49,3 +55,44 @@ def protected(table: Table, roles: Collection[str]) -> DataFrame:
     if set(PERSONAL_COLUMNS).issubset(rows.columns):
         return governance.protect_users(rows, roles)
     return rows
+
+
+def publish_protected(warehouse: Warehouse, database: str, role_members: DataFrame) -> None:
+    """Store who holds which role, and name the users and the quarantine in the catalog.
+
+    The names are views that look up their reader's roles, and the tables' files, at every query.
+    Later loads and changes of membership thus show without publishing again.
+    """
+    warehouse.table(ROLE_MEMBERS).replace(role_members)
+    warehouse.register(database, map(warehouse.table, PUBLISHED))
+
+
+def review_published(warehouse: Warehouse, database: str) -> DataFrame:
+    """What each principal gets from each published name, found by reading it as that principal."""
+    spark = warehouse.spark
+
+    def review(principal: str) -> list[tuple]:
+        with reading_as(spark, principal):
+            counts = {
+                spec.name: governance.disclosure(spark.table(f"{quoted(database)}.{spec.name}"))
+                for spec in PUBLISHED
+            }
+            return [(principal, *row) for row in union_labelled("tabla", counts).collect()]
+
+    principals = warehouse.read(ROLE_MEMBERS).select("principal_name").distinct().collect()
+    reviews = concurrently(spark, [partial(review, name) for (name,) in principals])
+    schema = """principal_name string, tabla string,
+        visible_rows bigint, masked_values bigint, clear_values bigint"""
+    return literal_rows(spark, [row for rows in reviews for row in rows], schema)
+
+
+@contextmanager
+def reading_as(spark: SparkSession, principal: str) -> Iterator[None]:
+    """Make ``principal`` the ``current_user()`` of this thread's queries, as a SQL server would."""
+    user = getattr(spark._jvm, "org.apache.spark.sql.catalyst.CurrentUserContext").CURRENT_USER()
+    before = user.get()
+    user.set(principal)
+    try:
+        yield
+    finally:
+        user.set(before)

@@ -6,9 +6,9 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from backflow.entities import MERCHANTS, TRANSACTIONS, USERS, Entity
+from backflow.functions.times import on_days
 from backflow.jobs.run_log import logged_run
 from backflow.operators import changes
 from backflow.session import distinct_days
@@ -59,8 +59,8 @@ def run_user_extracts(
 def merge_latest_transactions(warehouse: Warehouse, raw: DataFrame, batch: Batch) -> RowCounts:
     """Insert the new transactions of a batch, and replace those that it has a newer version of.
 
-    A transaction stays in the month in which it was first stored, so a batch rewrites only the
-    current month and those of the transactions that it corrects.
+    A transaction stays with the day on which it was first stored, so a batch rewrites only the
+    current day and those of the transactions that it corrects.
     """
     latest = warehouse.table(LATEST_TRANSACTIONS)
     latest.finish_merges()
@@ -80,7 +80,7 @@ def merge_user_extracts(warehouse: Warehouse, extracts: DataFrame) -> RowCounts:
     applied_until = max(users.merged_batches(), default="")
     for day in distinct_days(extracts, "extract_date"):
         if day.isoformat() > applied_until:
-            state = changes.extract_states(extracts.where(F.col("extract_date") == day), USERS)
+            state = changes.extract_states(extracts.where(on_days("extract_date", [day])), USERS)
             apply = partial(changes.merge_extract, state=state, entity=USERS)
             counts += RowCounts(users.merge(day.isoformat(), apply))
     return counts

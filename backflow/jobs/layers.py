@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from backflow.entities import ENTITIES
 from backflow.jobs.run_log import Run, logged_run
+from backflow.jobs.settings import Settings
 from backflow.jobs.star import star_tables, update_star
-from backflow.operators import risk
 from backflow.operators.observability import RUNNING
 from backflow.sources.manifest import Landing, Source
 from backflow.sources.table import Table
 from backflow.sources.warehouse import Warehouse
-from backflow.streaming.gold import update_channel_summary, update_flow_health, update_risk_kpis
+from backflow.streaming.gold import (
+    update_anomalies,
+    update_channel_summary,
+    update_flow_health,
+    update_risk_kpis,
+)
 from backflow.streaming.ingest import ingest, skipped_files
 from backflow.streaming.monitors import pair_reversals, raise_alerts
 from backflow.streaming.runner import RowCounts
-from backflow.streaming.silver import update_quarantine, update_silver
+from backflow.streaming.silver import Feeds, update_quarantine, update_silver
 from backflow.tables import (
     ANOMALIES,
     ANOMALY_ALERTS,
@@ -32,7 +38,11 @@ from backflow.tables import (
 
 
 def run_daily(
-    spark: SparkSession, landing: Landing, location: str, database: str | None = None
+    spark: SparkSession,
+    landing: Landing,
+    location: str,
+    database: str | None = None,
+    settings: Settings | None = None,
 ) -> Warehouse:
     """Take in the new landing files, update the layers and, if they succeed, the star schema.
 
@@ -44,8 +54,10 @@ def run_daily(
         landing: Where the files are and how to read them.
         location: The folder of the warehouse; the first run creates it.
         database: The catalog database in which to name the tables, if any.
+        settings: How to build the tables; by default as they have been built so far.
     """
     warehouse = Warehouse.current(spark, location)
+    (settings or Settings.of(warehouse)).apply_to(warehouse)
     with logged_run(warehouse, "daily") as run:
         update_layers(run, landing)
         update_star(run, incremental=True)
@@ -59,6 +71,7 @@ def run_full_refresh(
     landing: Landing,
     location: str,
     database: str | None = None,
+    settings: Settings | None = None,
     *,
     with_star: bool = True,
 ) -> Warehouse:
@@ -69,6 +82,7 @@ def run_full_refresh(
     :func:`run_daily`.
     """
     warehouse = Warehouse.next_generation(spark, location)
+    (settings or Settings.of(Warehouse.current(spark, location))).apply_to(warehouse)
     with logged_run(warehouse, "full_refresh") as run:
         update_layers(run, landing)
         rebuilt = layer_tables(warehouse, landing)
@@ -81,6 +95,18 @@ def run_full_refresh(
     return warehouse
 
 
+def run_consolidation(warehouse: Warehouse, landing: Landing, feeds: Feeds) -> None:
+    """Take in new files and bring several ``feeds`` into one silver table of transactions.
+
+    This is the daily job as far as silver, with the ``feeds`` of :class:`Settings`. Later daily
+    runs keep to those feeds and build gold from all of them.
+    """
+    replace(Settings.of(warehouse), feeds=feeds).apply_to(warehouse)
+    with logged_run(warehouse, "consolidation") as run:
+        update_bronze(run, landing)
+        update_curated(run)
+
+
 def run_monitors(warehouse: Warehouse, database: str | None = None) -> None:
     """Update the anomaly alerts, reversal pairs and hourly flow health, after the daily job."""
     flows = {
@@ -95,7 +121,7 @@ def run_monitors(warehouse: Warehouse, database: str | None = None) -> None:
 
 
 def update_bronze(run: Run, landing: Landing) -> None:
-    """Ingest the new files of every source into its own table, and warn of any that are skipped."""
+    """Ingest the new files of every source into its own table, and warn of skipped ones."""
 
     def load(source: Source) -> RowCounts:
         for path in skipped_files(run.warehouse, landing, source):
@@ -105,24 +131,36 @@ def update_bronze(run: Run, landing: Landing) -> None:
     run.stage({f"bronze_{source.name}": partial(load, source) for source in landing.sources})
 
 
+def update_curated(run: Run) -> None:
+    """Take the new bronze rows into the silver tables, or into the quarantine."""
+    warehouse, settings = run.warehouse, Settings.of(run.warehouse)
+    flows = {
+        SILVER[entity.name]: partial(update_silver, warehouse, entity, settings.feeds_of(entity))
+        for entity in ENTITIES
+    }
+    flows[QUARANTINE] = partial(
+        update_quarantine, warehouse, complete=settings.complete_quarantine, feeds=settings.feeds
+    )
+    run.stage({spec.flow_name: flow for spec, flow in flows.items()})
+
+
 def update_layers(run: Run, landing: Landing) -> None:
     """Bring bronze, silver and gold up to date, each from the stored layer before it."""
-    warehouse = run.warehouse
     update_bronze(run, landing)
-    silver = {SILVER[e.name].flow_name: partial(update_silver, warehouse, e) for e in ENTITIES}
-    run.stage(silver | {QUARANTINE.flow_name: partial(update_quarantine, warehouse)})
+    update_curated(run)
+    update_gold(run)
+
+
+def update_gold(run: Run) -> None:
+    """Fold the new silver rows into the KPIs and the channel summary, and then the anomalies."""
+    warehouse, least = run.warehouse, Settings.of(run.warehouse).min_transactions
     run.stage(
         {
             RISK_KPIS.flow_name: partial(update_risk_kpis, warehouse),
             CHANNEL_SUMMARY.flow_name: partial(update_channel_summary, warehouse),
         }
     )
-    run.stage({ANOMALIES.flow_name: partial(refresh_anomalies, warehouse)})
-
-
-def refresh_anomalies(warehouse: Warehouse) -> RowCounts:
-    """Replace the anomalies from a snapshot of the stored risk KPIs."""
-    return RowCounts(warehouse.table(ANOMALIES).replace(risk.anomalies(warehouse.read(RISK_KPIS))))
+    run.stage({ANOMALIES.flow_name: partial(update_anomalies, warehouse, min_transactions=least)})
 
 
 def layer_tables(warehouse: Warehouse, landing: Landing) -> list[Table]:

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from backflow import tables
 from backflow.entities import ENTITIES, Entity
 from backflow.jobs.run_log import log_loads, logged_run
+from backflow.jobs.settings import Settings
 from backflow.operators import audits, curation, risk
 from backflow.operators.combine import union_all
 from backflow.operators.rules import RuleCheck, RuleOutcome
-from backflow.session import concurrently
+from backflow.session import concurrently, materialize
 from backflow.sources.table import Batch
 from backflow.sources.warehouse import Warehouse
 from backflow.streaming.runner import RowCounts
-from backflow.streaming.silver import update_silver
+from backflow.streaming.silver import joint_bronze, update_silver
 
 
 def adopt_bronze(warehouse: Warehouse, raw_tables: Mapping[str, DataFrame], batch: Batch) -> None:
@@ -72,9 +73,10 @@ def run_recovery(warehouse: Warehouse) -> None:
     """Apply :func:`recover_corrected` to all of bronze. The next daily run updates gold."""
 
     def recover(entity: Entity) -> RowCounts:
+        feeds = Settings.of(warehouse).feeds_of(entity)
         # Silver catches up first, or rows that it has yet to see would be added twice.
-        caught_up = update_silver(warehouse, entity)
-        bronze = warehouse.bronze(entity.name).table().read()
+        caught_up = update_silver(warehouse, entity, feeds)
+        bronze = joint_bronze(warehouse, entity, feeds, stream=False)
         return caught_up + RowCounts(recover_corrected(warehouse, bronze, entity).count())
 
     with logged_run(warehouse, "recovery") as run:
@@ -93,14 +95,13 @@ def append_arrivals(
     return silver.read_batch(batch)
 
 
-def merge_risk_scores(warehouse: Warehouse, transactions: DataFrame, batch: Batch) -> DataFrame:
+def merge_risk_scores(warehouse: Warehouse, transactions: DataFrame, batch: int) -> DataFrame:
     """Merge newly curated transactions into the stored scores; return what was added or restated.
 
-    The revisions are stored first and then applied, so a repeated batch finds them unchanged.
+    Batch numbers must rise. A repeated batch changes nothing and returns the same revisions.
     """
     scores, revisions = warehouse.table(tables.RISK_SCORES), warehouse.table(tables.RISK_REVISIONS)
-    scores.finish_merges()
-    stored = scores.read(scores.partitions_of(risk.by_business_day(transactions)))
-    revisions.append(risk.kpi_revisions(stored, risk.daily_metrics(transactions)), batch)
-    scores.upsert(revisions.read_batch(batch), risk.KPI_KEYS, batch)
+    added = materialize(risk.daily_metrics(transactions), "added-metrics")
+    revisions.append(risk.kpi_revisions(scores.before(batch, added), added), batch)
+    scores.revise(revisions.read_batch(batch), batch)
     return revisions.read_batch(batch)

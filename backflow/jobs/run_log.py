@@ -89,7 +89,8 @@ class Run:
         """Note the status of a flow, or of the run itself, for the next :meth:`flush`."""
         rows = (counts.written, counts.dropped, counts.failed_rules) if counts else (None,) * 3
         now, trace = datetime.now(timezone.utc), _trace(error) if error else None
-        self._reports.append((uuid.uuid4().hex, now, flow_name, status, warning, trace, None, *rows))
+        event = uuid.uuid4().hex, now, flow_name, status, warning, trace
+        self._reports.append((*event, None, *rows))
 
     def flush(self) -> None:
         """Append the reports noted so far to the event log. Flows may note more meanwhile."""

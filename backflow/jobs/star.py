@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from backflow import tables
 from backflow.jobs.run_log import Run, logged_run
+from backflow.jobs.settings import Settings
 from backflow.operators import risk, star
 from backflow.session import distinct_days
 from backflow.sources.table import Table, TableSpec
 from backflow.sources.warehouse import Warehouse
 from backflow.streaming.runner import RowCounts, drain
 
-DIMENSIONS = (tables.DIM_CHANNEL, tables.DIM_DATE, tables.DIM_MERCHANT, tables.DIM_USER)
+# Each dimension, with the function that builds it and the silver table that this takes, if any.
+DIMENSIONS = {
+    tables.DIM_CHANNEL: (star.channel_dimension, tables.SILVER_TRANSACTIONS),
+    tables.DIM_DATE: (star.date_dimension, None),
+    tables.DIM_MERCHANT: (star.merchant_dimension, tables.SILVER_MERCHANTS),
+    tables.DIM_USER: (star.user_dimension, tables.SILVER_USERS),
+}
 
 
 def run_star_refresh(warehouse: Warehouse, database: str | None = None) -> DataFrame:
@@ -33,39 +39,68 @@ def run_star_refresh(warehouse: Warehouse, database: str | None = None) -> DataF
 
 
 def update_star(run: Run, *, incremental: bool) -> None:
-    """Replace the dimensions, then the fact: all of it, or the days with new transactions."""
-    warehouse = run.warehouse
-    dimensions = star.dimensions(**{name: warehouse.read(s) for name, s in tables.SILVER.items()})
+    """Bring the dimensions up to date, and then the fact.
 
-    def replace(spec: TableSpec) -> RowCounts:
-        return RowCounts(warehouse.table(spec).replace(dimensions[spec.name]))
-
-    run.stage({spec.flow_name: partial(replace, spec) for spec in DIMENSIONS})
-    update_fact = _refresh_new_days if incremental else refresh_fact
-    run.stage({tables.FACT_TRANSACTIONS.flow_name: partial(update_fact, warehouse)})
-
-
-def refresh_fact(warehouse: Warehouse, days: Sequence[date] | None = None) -> RowCounts:
+    An ``incremental`` update needs current risk KPIs. It takes only the new transactions for the
+    channels, and only the days that they touch for the fact.
+    """
+    warehouse, fact = run.warehouse, Settings.of(run.warehouse).fact
+    flows = {spec: partial(_refresh_dimension, warehouse, spec) for spec in DIMENSIONS}
+    flows[fact] = partial(refresh_fact, warehouse)
+    if incremental:
+        for spec, update in ((tables.DIM_CHANNEL, _add_channels), (fact, _refresh_touched_days)):
+            flows[spec] = partial(_follow_transactions, warehouse, spec, flows[spec], update)
+    run.stage({spec.flow_name: flows[spec] for spec in DIMENSIONS})
+    run.stage({fact.flow_name: flows[fact]})
+
+
+def refresh_fact(
+    warehouse: Warehouse, days: Sequence[date] | None = None, scores: DataFrame | None = None
+) -> RowCounts:
     """Rebuild the fact from the silver transactions, whole or for the given business days only.
 
     A day's rates and scores depend on that day's transactions alone, so other days stay as stored.
+    They are worked out anew unless ``scores`` has them.
     """
-    fact = warehouse.table(tables.FACT_TRANSACTIONS)
-    transactions, write = warehouse.read(tables.SILVER_TRANSACTIONS), fact.replace
-    if days is not None:
-        transactions = transactions.where(F.col("transaction_date").isin(list(days)))
-        write = fact.replace_partitions
-    return RowCounts(write(star.fact_transactions(transactions, risk.daily_scores(transactions))))
+    settings = Settings.of(warehouse)
+    fact, silver = warehouse.table(settings.fact), warehouse.table(tables.SILVER_TRANSACTIONS)
+    transactions = silver.read(days)
+    if scores is None:
+        scores = risk.daily_scores(transactions)
+    rows = star.fact_transactions(transactions, scores, match_currency=settings.fact_by_currency)
+    return RowCounts(fact.replace(rows) if days is None else fact.replace_partitions(rows, days))
 
 
-def _refresh_new_days(warehouse: Warehouse) -> RowCounts:
-    def refresh(arrived: DataFrame, _batch: int) -> RowCounts:
-        return refresh_fact(warehouse, distinct_days(arrived, "transaction_date"))
+def star_tables(warehouse: Warehouse) -> list[Table]:
+    """The four dimensions and the fact."""
+    return [warehouse.table(spec) for spec in (*DIMENSIONS, Settings.of(warehouse).fact)]
 
-    arrivals = warehouse.table(tables.SILVER_TRANSACTIONS).stream().select("transaction_date")
-    return drain(arrivals, warehouse.table(tables.FACT_TRANSACTIONS).checkpoint, refresh)
 
+def _refresh_dimension(warehouse: Warehouse, spec: TableSpec) -> RowCounts:
+    build, silver = DIMENSIONS[spec]
+    rows = build(warehouse.read(silver) if silver else warehouse.spark)
+    return RowCounts(warehouse.table(spec).replace(rows))
 
-def star_tables(warehouse: Warehouse) -> list[Table]:
-    """The four dimensions and the fact."""
-    return [warehouse.table(spec) for spec in (*DIMENSIONS, tables.FACT_TRANSACTIONS)]
+
+def _follow_transactions(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    rebuild: Callable[[], RowCounts],
+    update: Callable[[Warehouse, DataFrame, int], RowCounts],
+) -> RowCounts:
+    """Update a table with the new transactions, after a rebuild if an earlier one was cut short."""
+    table = warehouse.table(spec)
+    rebuilt = RowCounts() if table.is_whole() else rebuild()
+    arrivals = warehouse.table(tables.SILVER_TRANSACTIONS).stream()
+    arrivals = arrivals.select("channel", "transaction_date")
+    return rebuilt + drain(arrivals, table.checkpoint, partial(update, warehouse))
+
+
+def _add_channels(warehouse: Warehouse, arrived: DataFrame, batch: int) -> RowCounts:
+    channels = warehouse.table(tables.DIM_CHANNEL)
+    return RowCounts(channels.upsert(star.channel_dimension(arrived), ["channel_id"], batch))
+
+
+def _refresh_touched_days(warehouse: Warehouse, arrived: DataFrame, _batch: int) -> RowCounts:
+    days = distinct_days(arrived, "transaction_date")
+    return refresh_fact(warehouse, days, warehouse.table(tables.RISK_KPIS).read(days))

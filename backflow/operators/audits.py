@@ -7,11 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backflow.entities import Entity
+from backflow.entities import ENTITIES, TRANSACTIONS, Entity
 from backflow.functions.cleaning import TOTAL, clean_amount, trim_upper
 from backflow.functions.times import utc_day
 from backflow.operators.combine import lookup_join, salted_join, union_all, union_labelled
 from backflow.operators.curation import clean, copies, curate, first_copies, valid_copies
+from backflow.operators.quarantine import original_fields
 from backflow.operators.risk import by_business_day
 from backflow.operators.rules import passes_all
 from backflow.operators.running import Ranges
@@ -46,6 +47,52 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled("tabla", {name: totals(rows) for name, rows in tables.items()})
 
 
+def bronze_ledger(stored: Mapping[str, DataFrame], fact: DataFrame) -> DataFrame:
+    """Per source and UTC day of arrival, where in the ``stored`` tables the bronze rows ended up.
+
+    Duplicates are the valid rows that silver lacks. With a complete quarantine, they and the rows
+    of silver and of the quarantine add up to bronze. For transactions, the ledger also counts the
+    rows of the ``fact`` and those on a merchant, channel and day with an anomaly.
+    """
+    transactions = stored[f"silver_{TRANSACTIONS.name}"]
+    merchant_day = F.struct("merchant_id", "channel", "fecha").alias("day")
+    dated = by_business_day(transactions).select("_ingestion_date", merchant_day)
+    anomalous = stored["anomalies"].select(merchant_day).distinct()
+    of_transactions = {
+        "fact_rows": fact.select(TRANSACTIONS.key).join(transactions, TRANSACTIONS.key),
+        "flagged_rows": lookup_join(dated, anomalous, ["day"], "left_semi"),
+    }
+    arrival = original_fields(["_ingestion_date"])["_ingestion_date"].cast("timestamp")
+    quarantine = stored["quarantine"].withColumn("_ingestion_date", arrival)
+
+    def entries(entity: Entity) -> DataFrame:
+        bronze = stored[f"bronze_{entity.name}"]
+        places = {
+            "bronze_rows": bronze,
+            "valid_rows": valid_copies(bronze, entity),
+            "silver_rows": stored[f"silver_{entity.name}"],
+            "quarantined_rows": quarantine.where(F.col("fuente_origen") == entity.name),
+            **(of_transactions if entity is TRANSACTIONS else {}),
+        }
+        day = utc_day("_ingestion_date").alias("ingestion_day")
+        return union_labelled("place", {name: rows.select(day) for name, rows in places.items()})
+
+    def count(place: str) -> Column:
+        return F.count_if(F.col("place") == place)
+
+    of_all = ("bronze_rows", "silver_rows", "quarantined_rows")
+    is_transactions = F.col("source_name") == TRANSACTIONS.name
+    return (
+        union_labelled("source_name", {entity.name: entries(entity) for entity in ENTITIES})
+        .groupBy("source_name", "ingestion_day")
+        .agg(
+            *(count(name).alias(name) for name in of_all),
+            (count("valid_rows") - count("silver_rows")).alias("duplicate_rows"),
+            *(F.when(is_transactions, count(name)).alias(name) for name in of_transactions),
+        )
+    )
+
+
 def domain_violations(rows: DataFrame, domains: Mapping[str, Sequence[str]]) -> DataFrame:
     """Count the values outside each column's allowed list. Null is missing, not a violation."""
     offenders = [

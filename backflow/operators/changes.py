@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backflow.entities import Entity
-from backflow.operators.combine import lookup_join, union_all
+from backflow.operators.combine import lookup_join, narrow_to, union_all
 from backflow.operators.curation import best_valid_copies, clean, clean_and_validate, valid_copies
 from backflow.operators.dedup import deduplicate
 from backflow.operators.running import Ranges
@@ -87,8 +87,9 @@ def newer_versions(stored: DataFrame, raw: DataFrame, entity: Entity) -> DataFra
     """The latest valid copies in ``raw`` whose key is not stored, or is stored in an older version.
 
     ``first_stored_at`` stays the arrival time of the version that first put the key in the table.
+    Of the stored rows, hardly any but those of the keys in ``raw`` are shuffled.
     """
-    known = stored.select(
+    known = narrow_to(stored, raw, [entity.key]).select(
         entity.key, "first_stored_at", F.col("_ingestion_date").alias("stored_version")
     )
     return (

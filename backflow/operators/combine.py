@@ -16,6 +16,9 @@ ROWS_PER_PART = 5_000
 MAX_PARTS = 65_536
 MAX_SALTED_KEYS = 10_000
 
+# The 64-bit words of the bitmap in narrow_to. It stays sparse up to some ten million keys.
+BITMAP_WORDS = 1 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that one of them lacks is null in its rows."""
@@ -86,6 +89,20 @@ def salted_join(
     return lookup_join(*sides, [*keys, "_part"], how).drop("_part")
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most of the ``rows`` whose keys ``wanted`` lacks. Nulls match too.
+
+    The wanted keys each set a bit in a bitmap of fixed size, which is broadcast. The more of them
+    there are, the more other rows slip through, so an exact join has to follow.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def asof_join(rows: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
     """Give each row the other columns of its key's version that was valid ``at`` its time, if any.
 

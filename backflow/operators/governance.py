@@ -1,7 +1,7 @@
 """Mask personal data and filter rows by the reader's roles.
 
-The caller states the roles, so these functions shape what a reader is shown. They are not access
-control: keep the stored tables closed, and hand out the views.
+Either the caller states the roles, or a view looks up the user whom Spark reports. Both shape what
+a reader is shown. Neither is access control: keep the stored tables closed, and hand out the views.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backflow.functions.columns import quoted, sql_text
 from backflow.operators.combine import lookup_join
 
 # Role names, the text that stands for a hidden value, and the columns that hold personal data.
@@ -29,6 +30,15 @@ Roles = Collection[str] | Column
 
 _USER_SLICES = 256
 
+_RECORD = "registro_original"
+_FIELDS = f"from_json({_RECORD}, 'map<string,string>')"
+_PERSONAL = f"array({', '.join(map(sql_text, PERSONAL_COLUMNS))})"
+_MASKED_RECORD = f"""
+    IF(fuente_origen != 'users', {_RECORD}, to_json(map_concat(
+        map_filter({_FIELDS}, (name, value) -> NOT array_contains({_PERSONAL}, name)),
+        map_from_arrays({_PERSONAL}, array_repeat('{MASK}', {len(PERSONAL_COLUMNS)}))
+    )))"""
+
 
 def _holds_any(roles: Roles, entitled: Sequence[str]) -> Column | bool:
     if isinstance(roles, str):
@@ -117,11 +127,41 @@ def mask_quarantine(quarantine: DataFrame, roles: Roles) -> DataFrame:
 
     A masked record always has all personal fields, so that it does not tell which were missing.
     """
-    fields = F.from_json("registro_original", "map<string,string>")
-    harmless = F.map_filter(fields, lambda name, _: ~name.isin(*PERSONAL_COLUMNS))
-    hidden = F.map_from_arrays(F.lit(list(PERSONAL_COLUMNS)), F.lit([MASK] * len(PERSONAL_COLUMNS)))
-    in_clear = F.lit(_holds_any(roles, SEE_PERSONAL_DATA)) | (F.col("fuente_origen") != "users")
-    shown = F.when(in_clear, F.col("registro_original")).otherwise(
-        F.to_json(F.map_concat(harmless, hidden))
+    in_clear = F.lit(_holds_any(roles, SEE_PERSONAL_DATA))
+    shown = F.when(in_clear, F.col(_RECORD)).otherwise(F.expr(_MASKED_RECORD))
+    return quarantine.withColumn(_RECORD, shown)
+
+
+def protected_sql(rows: str, columns: Sequence[str], role_members: str) -> str:
+    """A query on users or on the quarantine that applies the roles of whoever runs it.
+
+    ``rows`` and ``role_members`` are queries too. The reader is Spark's ``current_user()``, which a
+    server that authenticates its clients sets for each of them.
+    """
+
+    def holds_any(roles: Sequence[str]) -> str:
+        return (
+            f"(SELECT count(*) > 0 FROM ({role_members}) WHERE principal_name = current_user() "
+            f"AND role_name IN ({', '.join(map(sql_text, roles))}))"
+        )
+
+    def shown(name: str) -> str:
+        if name != _RECORD and name.lower().rstrip("_") not in PERSONAL_COLUMNS:
+            return quoted(name)
+        hidden = _MASKED_RECORD if name == _RECORD else sql_text(MASK)
+        return f"IF({holds_any(SEE_PERSONAL_DATA)}, {quoted(name)}, {hidden}) AS {quoted(name)}"
+
+    return f"SELECT {', '.join(map(shown, columns))} FROM ({rows}) WHERE {holds_any(SEE_USER_ROWS)}"
+
+
+def disclosure(rows: DataFrame) -> DataFrame:
+    """How many rows a reader's users or quarantine has, and how many masked and clear values."""
+    values = [F.col(name) for name in PERSONAL_COLUMNS]
+    if _RECORD in rows.columns:
+        fields = F.when(F.col("fuente_origen") == "users", F.expr(_FIELDS))
+        values = [fields[name] for name in PERSONAL_COLUMNS]
+    return rows.agg(
+        F.count("*").alias("visible_rows"),
+        sum(F.count_if(value == MASK) for value in values).alias("masked_values"),
+        sum(F.count_if(value != MASK) for value in values).alias("clear_values"),
     )
-    return quarantine.withColumn("registro_original", shown)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from backflow.functions.parsing import whole_number, with_json
 from backflow.functions.scoring import success_percentage
 from backflow.functions.times import HOUR, MINUTE, SECOND, floor_time, utc_day
+from backflow.operators.combine import union_labelled
 
 # Statuses of flows and of whole runs.
 RUNNING = "RUNNING"
@@ -256,10 +257,19 @@ def rows_by_minute(log: DataFrame, *, summed: bool = False) -> DataFrame:
     return bars
 
 
+def status_levels(log: DataFrame) -> DataFrame:
+    """Which log levels occur with which flow statuses."""
+    return _status_events(log).select("estado_flujo", "nivel_log").distinct()
+
+
+def count_levels(pairs: DataFrame) -> DataFrame:
+    """How many of the :func:`status_levels` each status has."""
+    return pairs.groupBy("estado_flujo").agg(F.count("nivel_log").alias("niveles"))
+
+
 def log_levels_by_status(log: DataFrame) -> DataFrame:
     """How many different log levels occur with each flow status."""
-    levels = F.count_distinct("nivel_log").alias("niveles")
-    return _status_events(log).groupBy("estado_flujo").agg(levels)
+    return count_levels(status_levels(log))
 
 
 def row_reports_by_message(log: DataFrame) -> DataFrame:
@@ -276,3 +286,20 @@ def latest_activity(log: DataFrame) -> DataFrame:
 def message_status_pairs(log: DataFrame) -> DataFrame:
     """Which messages occur with which flow statuses."""
     return _status_events(log).select("message", "estado_flujo").distinct()
+
+
+def dataset_totals(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Each named dataset's rows, the sum of its measure and its latest time, where it has them."""
+
+    def totals(rows: DataFrame) -> DataFrame:
+        def of_type(wanted: str) -> Column:
+            found = (F.col(name) for name, data_type in rows.dtypes if data_type == wanted)
+            return next(found, F.lit(None).cast(wanted))
+
+        return rows.agg(
+            F.count("*").alias("total_filas"),
+            F.sum(of_type("bigint")).alias("measure_total"),
+            F.max(of_type("timestamp")).alias("latest_at"),
+        )
+
+    return union_labelled("dataset", {name: totals(rows) for name, rows in datasets.items()})

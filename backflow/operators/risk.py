@@ -47,12 +47,15 @@ def daily_metrics(transactions: DataFrame) -> DataFrame:
 
 
 def add_metrics(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The :func:`daily_metrics` of two sets of transactions together, from those of each."""
-    columns = [*KPI_KEYS, *ADDITIVE_METRICS]
+    """The :func:`daily_metrics` of two sets of transactions together, from those of each.
+
+    ``stored`` may also hold bare groups, which count as zero.
+    """
     totals = [
-        F.sum(name).cast(arrived.schema[name].dataType).alias(name) for name in ADDITIVE_METRICS
+        F.zeroifnull(F.sum(name)).cast(arrived.schema[name].dataType).alias(name)
+        for name in ADDITIVE_METRICS
     ]
-    return stored.select(columns).union(arrived.select(columns)).groupBy(*KPI_KEYS).agg(*totals)
+    return stored.unionByName(arrived, allowMissingColumns=True).groupBy(*KPI_KEYS).agg(*totals)
 
 
 def with_average(metrics: DataFrame) -> DataFrame:
@@ -97,6 +100,30 @@ def kpi_revisions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
+def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The KPI groups that vanish, appear or change their counts or sums between two states."""
+    group = F.struct(*KPI_KEYS).alias("group")
+    old = before.select(
+        group,
+        F.struct(*ADDITIVE_METRICS).alias("old"),
+        F.col("score_riesgo").alias("old_score_riesgo"),
+    )
+    figures = [*ADDITIVE_METRICS, "tasa_reversa", "score_riesgo"]
+    change = F.when(F.isnull("old"), "insert").when(F.isnull("total_transactions"), "delete")
+    return (
+        old.join(after.select(group, *figures), "group", "full")
+        .where(~F.col("old").eqNullSafe(F.struct(*ADDITIVE_METRICS)))
+        .select(
+            "group.*",
+            change.otherwise("update").alias("change_type"),
+            F.col("old.total_transactions").alias("old_transactions"),
+            F.col("old.total_amount").alias("old_amount"),
+            "old_score_riesgo",
+            *figures,
+        )
+    )
+
+
 def anomalies(
     kpis: DataFrame, *, min_transactions: int = 1, now: datetime | None = None
 ) -> DataFrame:

@@ -1,22 +1,23 @@
 """Views of reversal risk over longer spans than a day, for the analysts who follow it up.
 
-Every window here runs over rows that are already one per day or month, so its size is bounded by the
-calendar and not by a merchant's traffic.
+Every window here runs over rows that are already one per day or month, so its size is bounded by
+the calendar and not by a merchant's traffic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backflow.functions.cleaning import country_code
-from backflow.functions.scoring import NORMAL, RATE_PLACES, rate, severity
+from backflow.functions.cleaning import country_code, trim_lower
+from backflow.functions.scoring import NORMAL, RATE_PLACES, SEVERITIES, rate, severity
 from backflow.functions.transactions import is_reversal, reversal_counts, reversal_rate
 from backflow.operators.combine import lookup_join, union_all
 from backflow.operators.risk import KPI_KEYS, by_business_day
 from backflow.operators.running import Ranges
+from backflow.vocabulary import CONFIRMED
 
 
 def rolling_risk(transactions: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
@@ -97,6 +98,47 @@ def severity_backtest(
     )
 
 
+def fraud_recall(
+    scores: DataFrame, cases: DataFrame, volumes: Sequence[int] = (1, 2, 5, 10, 20)
+) -> DataFrame:
+    """How the anomalies of each least severity and volume agree with confirmed fraud ``cases``.
+
+    A merchant day is flagged if one of its KPI rows reaches both, and confirmed if any of its cases
+    is. Cases on days without transactions count nowhere. All combinations are counted in one pass.
+    """
+    day = ["merchant_id", "fecha"]
+    confirmed = cases.where(trim_lower(F.col("verdict")) == CONFIRMED).groupBy(day).count()
+    is_confirmed = F.isnotnull("count")
+    largest_volumes = [
+        F.max(F.when(F.col("tasa_reversa") >= threshold, F.col("total_transactions"))).alias(grade)
+        for threshold, grade in SEVERITIES
+    ]
+
+    def counts(grade: str, volume: int) -> Column:
+        is_flagged = F.col(grade) >= volume
+        return F.struct(
+            F.lit(grade).alias("min_severidad"),
+            F.lit(volume).alias("min_transactions"),
+            F.count_if(is_flagged).alias("flagged_days"),
+            F.count_if(is_confirmed).alias("confirmed_days"),
+            F.count_if(is_flagged & is_confirmed).alias("caught_days"),
+        )
+
+    def share_of(days: str) -> Column:
+        return F.when(F.col(days) > 0, rate("caught_days", days))
+
+    rows = [counts(grade, volume) for _, grade in reversed(SEVERITIES) for volume in volumes]
+    return (
+        scores.groupBy(day)
+        .agg(*largest_volumes)
+        .join(confirmed, day, "left")
+        .agg(F.array(*rows).alias("rows"))
+        .select(F.inline("rows"))
+        .withColumn("case_precision", share_of("flagged_days"))
+        .withColumn("case_recall", share_of("confirmed_days"))
+    )
+
+
 def severity_changes(earlier: DataFrame, transactions: DataFrame) -> DataFrame:
     """The loads among ``transactions`` that change the severity of a KPI group, one by one.
 

@@ -33,11 +33,11 @@ def named_queries() -> dict[str, Query]:
 def duckdb_sql(name: str) -> str:
     """A query's statement in DuckDB's SQL, over views named after the archive's tables.
 
-    A file's ``-- uses:`` line names the other files that it reads as tables.
+    A file's ``-- uses:`` lines name the other files that it reads as tables.
     """
     text = (files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
+    uses = ", ".join(re.findall(r"^-- uses: (.+)$", text, re.MULTILINE))
     if not uses:
         return text
-    parts = ",\n".join(f"{used} AS (\n{duckdb_sql(used)})" for used in uses[1].split(", "))
+    parts = ",\n".join(f"{used} AS (\n{duckdb_sql(used)})" for used in uses.split(", "))
     return f"WITH {parts}\nSELECT * FROM (\n{text})\n"

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from backflow import tables
 from backflow.entities import USERS
-from backflow.operators import governance, quarantine
+from backflow.jobs import access
+from backflow.operators import governance, quarantine, star
 from backflow.operators.governance import AUDIT, PERSONAL_COLUMNS, RISK
+from backflow.session import scratch_database
 from backflow.sources.archive import Archive
+from backflow.sources.warehouse import Warehouse
 
 
 def governed_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +40,14 @@ def quarantine_masked(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("shown", shown)
         .select("motivo_rechazo", "registro_original", "shown.*")
     )
+
+
+def publish_protected_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the users and the quarantine in the catalog, and count what each principal reads."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
+    users = warehouse.store(tables.SILVER_USERS, archive.users())
+    warehouse.store(tables.DIM_USER, star.user_dimension(users))
+    warehouse.store(tables.QUARANTINE, quarantine.all_rejects(archive.raw_tables()))
+    database = scratch_database()
+    access.publish_protected(warehouse, database, archive.table("role_members"))
+    return access.review_published(warehouse, database)

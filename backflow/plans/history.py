@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backflow import tables
 from backflow.entities import MERCHANTS, TRANSACTIONS, USERS
-from backflow.jobs import history, maintenance
+from backflow.functions.times import on_days
+from backflow.jobs import history, layers, maintenance
 from backflow.jobs.star import refresh_fact
+from backflow.jobs.withdrawal import withdraw_delivery
 from backflow.operators import changes, risk, star
 from backflow.operators.combine import asof_join
 from backflow.operators.curation import curate
 from backflow.session import distinct_days
 from backflow.sources.archive import Archive
+from backflow.sources.manifest import Landing
 from backflow.sources.replay import in_deliveries
 from backflow.sources.warehouse import Warehouse
 
 KPI_MERGE_CUTOFF = datetime(2025, 1, 15, tzinfo=timezone.utc)
 FACT_REFRESH_CUTOFF = datetime(2025, 1, 25, tzinfo=timezone.utc)
+FAULTY_DELIVERY = date(2025, 1, 10)
 
 
 def _transactions_around(archive: Archive, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -81,7 +85,7 @@ def risk_kpis_incremental_merge(
     warehouse = Warehouse.scratch(spark)
     warehouse.table(tables.RISK_SCORES).replace(risk.daily_scores(curate(earlier, TRANSACTIONS)))
     arrived = maintenance.append_arrivals(warehouse, later, earlier, TRANSACTIONS, "arrivals")
-    revisions = maintenance.merge_risk_scores(warehouse, arrived, "arrivals")
+    revisions = maintenance.merge_risk_scores(warehouse, arrived, batch=0)
     return revisions.drop("monto_aprobado", "avg_amount")
 
 
@@ -97,5 +101,15 @@ def fact_incremental_refresh(
     touched = distinct_days(arrived, "transaction_date")
     refresh_fact(warehouse, touched)
     totals = star.daily_fact_totals(warehouse.read(tables.FACT_TRANSACTIONS))
-    refreshed = F.col("transaction_date").isin(touched).alias("refreshed")
+    refreshed = on_days("transaction_date", touched).alias("refreshed")
     return totals.select("transaction_date", refreshed, *totals.columns[1:])
+
+
+def withdraw_bad_delivery(
+    spark: SparkSession, data_dir: str, day: date = FAULTY_DELIVERY
+) -> DataFrame:
+    """Store all layers, withdraw one day's transactions from them and report the restated KPIs."""
+    warehouse = Warehouse.scratch(spark)
+    maintenance.adopt_bronze(warehouse, Archive(spark, data_dir).raw_tables(), "archive")
+    layers.run_daily(spark, Landing(warehouse.location, sources=()), warehouse.location)
+    return withdraw_delivery(spark, warehouse.location, day)

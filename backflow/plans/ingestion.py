@@ -6,7 +6,6 @@ shared scratch space, so that ingestion reads real files as it does in productio
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +16,18 @@ from backflow.entities import ENTITIES, MERCHANTS, TRANSACTIONS, USERS
 from backflow.jobs import layers
 from backflow.jobs.maintenance import adopt_bronze
 from backflow.jobs.run_log import logged_run
+from backflow.jobs.settings import Settings
 from backflow.jobs.star import star_tables
 from backflow.operators import audits, intake
 from backflow.operators.combine import union_all, union_labelled
-from backflow.session import literal_rows, scratch_folder
+from backflow.session import literal_rows, scratch_database, scratch_folder
 from backflow.sources.archive import Archive
 from backflow.sources.bronze import Bronze
 from backflow.sources.manifest import Source
 from backflow.sources.replay import DELIVERIES, LandingReplay
 from backflow.sources.warehouse import Warehouse
 from backflow.streaming.ingest import ingest
+from backflow.streaming.silver import with_lineage
 
 
 def _source(name: str, file_format: str, **options: bool) -> Source:
@@ -39,6 +40,9 @@ USER_FILES = _source("users", "text")
 MERCHANT_FILES = _source("merchants", "json", multiline=True)
 WALLET_FILES = _source("wallet", "json")
 
+TRANSACTION_FEEDS = ("transactions", "wallet", "terminals")
+LOSSLESS = Settings(complete_quarantine=True, fact_by_currency=True, min_transactions=5)
+
 
 def _replay(spark: SparkSession, data_dir: str, sources: Sequence[Source]) -> LandingReplay:
     return LandingReplay(Archive(spark, data_dir).table("landing_files"), sources)
@@ -66,8 +70,17 @@ def _entity_files(spark: SparkSession, data_dir: str) -> LandingReplay:
     return _replay(spark, data_dir, sources)
 
 
-def _new_database() -> str:
-    return f"backflow_{uuid.uuid4().hex}"
+def _after_daily_runs(
+    spark: SparkSession, data_dir: str, runs: int, settings: Settings
+) -> dict[str, DataFrame]:
+    """The daily job's tables by name, once all files have landed on top of the archived bronze."""
+    replay, location = _entity_files(spark, data_dir), scratch_folder(spark, "lake")
+    warehouse = Warehouse.current(spark, location)
+    adopt_bronze(warehouse, Archive(spark, data_dir).raw_tables(), "archive")
+    for landing in replay.in_deliveries(runs):
+        layers.run_daily(spark, landing, location, settings=settings)
+    stored = [*layers.layer_tables(warehouse, replay.landing), *star_tables(warehouse)]
+    return {table.spec.name: table.read() for table in stored}
 
 
 def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +160,7 @@ def stream_schema_evolution(
 
 def layer_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver merchants as a named, commented and tagged table, and read them by name."""
-    warehouse, database = Warehouse.scratch(spark), _new_database()
+    warehouse, database = Warehouse.scratch(spark), scratch_database()
     table = warehouse.table(tables.SILVER_MERCHANTS)
     table.replace(Archive(spark, data_dir).merchants())
     warehouse.register(database, [table])
@@ -157,16 +170,29 @@ def layer_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_risk_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full refresh from the landing files alone to ten named tables; returns the risk KPIs."""
     landing, location = _entity_files(spark, data_dir).all_at_once(), scratch_folder(spark, "lake")
-    warehouse = layers.run_full_refresh(spark, landing, location, _new_database(), with_star=False)
+    database = scratch_database()
+    warehouse = layers.run_full_refresh(spark, landing, location, database, with_star=False)
     return warehouse.read(tables.RISK_KPIS)
 
 
 def daily_ingestion_job(spark: SparkSession, data_dir: str, runs: int = DELIVERIES) -> DataFrame:
     """Run the daily job as files land on top of the archived bronze; total its fifteen tables."""
-    replay, location = _entity_files(spark, data_dir), scratch_folder(spark, "lake")
-    warehouse = Warehouse.current(spark, location)
-    adopt_bronze(warehouse, Archive(spark, data_dir).raw_tables(), "archive")
-    for landing in replay.in_deliveries(runs):
-        layers.run_daily(spark, landing, location)
-    stored = [*layers.layer_tables(warehouse, replay.landing), *star_tables(warehouse)]
-    return audits.control_totals({table.spec.name: table.read() for table in stored})
+    return audits.control_totals(_after_daily_runs(spark, data_dir, runs, Settings()))
+
+
+def daily_lossless_job(spark: SparkSession, data_dir: str, runs: int = DELIVERIES) -> DataFrame:
+    """Run the daily job so that it loses no reject, and account for every bronze row."""
+    stored = _after_daily_runs(spark, data_dir, runs, LOSSLESS)
+    return audits.bronze_ledger(stored, stored[LOSSLESS.fact.name])
+
+
+def consolidate_transaction_feeds(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = TRANSACTION_FEEDS
+) -> DataFrame:
+    """One silver table of the archived transactions and all feeds, with each transaction once."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
+    sources = [source for source in archive.sources() if source.name in names]
+    feeds = {TRANSACTIONS.name: {}} | {s.name: s.sent_as(TRANSACTIONS.columns) for s in sources}
+    adopt_bronze(warehouse, {TRANSACTIONS.name: archive.raw(TRANSACTIONS)}, "archive")
+    layers.run_consolidation(warehouse, _replay(spark, data_dir, sources).all_at_once(), feeds)
+    return warehouse.read(with_lineage(TRANSACTIONS))

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from backflow.jobs.dashboard import run_dashboard
 from backflow.operators import observability
+from backflow.session import scratch_database
 from backflow.sources.archive import Archive
+from backflow.sources.replay import DELIVERIES, in_deliveries
+from backflow.sources.warehouse import Warehouse
+from backflow.tables import EVENT_LOG
 
 
 def volume_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +81,13 @@ def latest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_status_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's heat map: which messages occur with which flow statuses."""
     return observability.message_status_pairs(Archive(spark, data_dir).event_log())
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, runs: int = DELIVERIES) -> DataFrame:
+    """Keep the dashboard's seven datasets current as the event log grows, and total each one."""
+    events, warehouse = Archive(spark, data_dir).event_log(), Warehouse.scratch(spark)
+    database = scratch_database()
+    for batch, delivery in enumerate(in_deliveries(events, "sequence", runs)):
+        warehouse.table(EVENT_LOG).append(delivery, batch)
+        totals = run_dashboard(warehouse, database)
+    return totals

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from backflow import tables
-from backflow.jobs.layers import refresh_anomalies
 from backflow.operators import estimates, risk, watchlists
 from backflow.sources.archive import Archive
 from backflow.sources.warehouse import Warehouse
+from backflow.streaming.gold import refresh_anomalies
 
 
 def _warehouse_with_kpis(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -62,6 +62,13 @@ def severity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.severity_backtest(risk.daily_scores(Archive(spark, data_dir).transactions()))
 
 
+def severity_fraud_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flagged merchant days were confirmed fraud, and how much fraud was flagged."""
+    archive = Archive(spark, data_dir)
+    scores = risk.daily_scores(archive.transactions())
+    return watchlists.fraud_recall(scores, archive.table("fraud_cases"))
+
+
 def top_risk_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly watch list: the ten merchants with the highest reversal rate per country."""
     archive = Archive(spark, data_dir)

@@ -24,10 +24,9 @@ def _star(archive: Archive) -> tuple[DataFrame, dict[str, DataFrame]]:
 
 
 def _stored_fact(archive: Archive, spec: TableSpec, *, match_currency: bool) -> DataFrame:
-    warehouse = Warehouse.scratch(archive.spark)
-    silver = warehouse.store(tables.SILVER_TRANSACTIONS, archive.transactions())
+    silver = materialize(archive.transactions(), "transactions")
     fact = star.fact_transactions(silver, risk.daily_scores(silver), match_currency=match_currency)
-    return warehouse.store(spec, fact)
+    return Warehouse.scratch(archive.spark).store(spec, fact)
 
 
 def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/backflow/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_database() -> str:
+    """Name a new database for the session's catalog."""
+    return f"backflow_{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 

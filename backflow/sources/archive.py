@@ -10,7 +10,7 @@ from backflow.entities import ENTITIES, MERCHANTS, TRANSACTIONS, USERS, Entity
 from backflow.operators.curation import curate
 from backflow.sources.bronze import text_schema
 from backflow.sources.manifest import Source, sources_from_table
-from backflow.tables import EVENT_LOG
+from backflow.tables import EVENT_LOG, ROLE_MEMBERS
 
 SCHEMAS = {
     **{f"raw_{entity.name}": text_schema(entity.columns) for entity in ENTITIES},
@@ -20,7 +20,8 @@ SCHEMAS = {
         entry_no bigint, source_name string, source_path string, file_format string,
         delimiter string, header boolean, multiline boolean, active boolean""",
     "flow_event_log": EVENT_LOG.schema,
-    "role_members": "principal_name string, role_name string",
+    "role_members": ROLE_MEMBERS.schema,
+    "fraud_cases": "case_id bigint, merchant_id string, fecha date, verdict string",
 }
 
 

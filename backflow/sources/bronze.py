@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from datetime import date
 from typing import TYPE_CHECKING
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backflow.entities import ENTITIES
+from backflow.entities import ENTITIES, USERS
 from backflow.functions.columns import quoted, verbatim
+from backflow.functions.times import on_days, utc_day
 from backflow.sources.table import Batch, Table, TableSpec
 from backflow.tables import INGESTED_FILES
 
@@ -37,6 +39,7 @@ class Bronze:
         self._warehouse = warehouse
         self.table_name = _PREFIX + quote(source_name, safe="")
         self._schemas = f"{warehouse.root}/schemas/{self.table_name}"
+        self._withdrawn = f"{warehouse.location}/withdrawn/{self.table_name}"
         self._expected = next((e.columns for e in ENTITIES if e.name == source_name), [])
 
     @classmethod
@@ -72,16 +75,29 @@ class Bronze:
         """The table as it is known now. An entity's columns are there even if never sent."""
         schema = text_schema([*self._expected, *self.columns().values()])
         comment = f"Raw {self.source_name} records as text, with the file and time they came in"
-        return self._warehouse.table(TableSpec(self.table_name, "bronze", comment, schema))
+        personal = self.source_name == USERS.name
+        spec = TableSpec(self.table_name, "bronze", comment, schema, personal=personal)
+        return self._warehouse.table(spec)
+
+    def select(
+        self,
+        names: Iterable[str],
+        sent_as: Mapping[str, str] | None = None,
+        *,
+        stream: bool = False,
+    ) -> DataFrame:
+        """The named columns, some of which may be ``sent_as`` others, and the lineage.
+
+        A column that was never sent is null.
+        """
+        stored, table = self.columns(), self.table()
+
+        def value(name: str) -> Column:
+            spellings = (sent_as or {}).get(name), name
+            found = (verbatim(stored[sent]) for sent in spellings if sent in stored)
+            return F.coalesce(*found, F.lit(None).cast("string")).alias(name)
 
-    def select(self, names: Iterable[str]) -> DataFrame:
-        """The named columns and the lineage. A column that was never sent is null."""
-        stored = self.columns()
-        values = [
-            (verbatim(stored[name]) if name in stored else F.lit(None).cast("string")).alias(name)
-            for name in names
-        ]
-        return self.table().read().select(*values, *LINEAGE)
+        return (table.stream() if stream else table.read()).select(*map(value, names), *LINEAGE)
 
     def files(self) -> DataFrame:
         """The source's ingested files, with the columns of each."""
@@ -92,13 +108,32 @@ class Bronze:
         """Append records with lineage, unless ``batch`` was before. Missing columns are null."""
         table = self.table()
         missing = {name: F.lit(None) for name in table.schema.names if name not in records.columns}
-        return table.append(records.withColumns(missing), batch)
+        return table.append(records.where(~self._is_withdrawn()).withColumns(missing), batch)
 
     def adopt(self, raw: DataFrame, batch: Batch) -> int:
         """Append records that were ingested elsewhere and already carry their lineage."""
         self.widen(name for name in raw.columns if name not in LINEAGE)
         return self.append(raw, f"adopted-{batch}")
 
+    def inherit(self, earlier: Bronze) -> int:
+        """Take over the rows of an earlier generation, and its memory of the ingested files."""
+        self.widen(earlier.columns())
+        written = self.append(earlier.table().read(), "inherited")
+        self.table().resume_from(earlier.table())
+        return written
+
+    def withdraw(self, day: date) -> None:
+        """Refuse from now on, in any generation, the records that arrived on a UTC day."""
+        self._warehouse.files.touch(f"{self._withdrawn}/{day.isoformat()}")
+
+    def has_withdrawn_rows(self) -> bool:
+        """Whether the table holds records of a day that has been withdrawn since."""
+        return not self.table().read().where(self._is_withdrawn()).isEmpty()
+
+    def _is_withdrawn(self) -> Column:
+        days = self._warehouse.files.names(self._withdrawn)
+        return on_days(utc_day("_ingestion_date"), map(date.fromisoformat, days))
+
     def _discovered(self) -> list[str]:
         files = self._warehouse.files
         versions = sorted(files.names(self._schemas, r"\d+\.json"), key=len)

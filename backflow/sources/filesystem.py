@@ -15,6 +15,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -40,6 +41,10 @@ class FileSystem:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in found if re.fullmatch(pattern, name))
 
+    def matching(self, glob: str) -> list[str]:
+        """The paths that a pattern with ``*`` and ``{a,b}`` stands for."""
+        return [found.getPath().toString() for found in self._fs.globStatus(self._path(glob)) or ()]
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The relative paths, at any depth, of the topmost entries whose names match a pattern."""
         found = []
@@ -84,6 +89,11 @@ class FileSystem:
         if self._fs.exists(target) or not self._fs.rename(self._path(source), target):
             raise OSError(f"Could not move {source} to {new_path}.")
 
+    def copy(self, source: str, new_path: str) -> None:
+        """Copy a small folder to a path that is not taken yet."""
+        fs = self._fs
+        self._tools.copy(fs, self._path(source), fs, self._path(new_path), False, fs.getConf())
+
     @contextmanager
     def working_folder(self, prefix: str) -> Iterator[str]:
         """Create a folder with a new name, and remove it after the block, unless that fails."""

@@ -43,6 +43,12 @@ class Source:
             multiline=file_format == "json" and given.get("multiline", False),
         )
 
+    def sent_as(self, columns: Iterable[str]) -> dict[str, str]:
+        """The names that ``columns`` get in bronze if they are sent in order, without a header."""
+        if self.header or self.file_format == "json":
+            return {}
+        return {name: f"_c{place}" for place, name in enumerate(columns)}
+
 
 @dataclass(frozen=True)
 class Landing:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from backflow.functions.columns import all_of, quoted
-from backflow.functions.times import utc_day
+from backflow.functions.times import on_days, utc_day
 from backflow.session import default_settings, distinct_days, listing_settings
 from backflow.sources.filesystem import FileSystem
 
@@ -23,6 +23,7 @@ Batch = int | str
 EVERY_FILE = {"maxFileAge": "36500d"}
 
 _MONTH = "month"
+_DAY = "of_day"
 _BATCH_PREFIX = "batch-"
 _PARTITION_FOLDER = r"\w+=.*"
 
@@ -38,7 +39,10 @@ class TableSpec:
         schema: Its columns, in DDL.
         by_day: A date column to partition by.
         by_month_of: A date or timestamp column by whose month to partition.
-        sorted_by: Without partitions, a column to order each file by, so that filters skip pages.
+        by_day_of: A date or timestamp column by whose day to sort the files into folders. Unlike
+            the other two layouts, this one also suits a table that is appended to.
+        revised_by: The key of a :class:`~backflow.sources.revisions.RevisedTable`.
+        personal: Whether the table holds personal data, which the catalog then protects.
         outlives_refresh: Whether a full refresh keeps the table, as no landing file can rebuild it.
     """
 
@@ -48,7 +52,9 @@ class TableSpec:
     schema: str
     by_day: str | None = None
     by_month_of: str | None = None
-    sorted_by: str | None = None
+    by_day_of: str | None = None
+    revised_by: tuple[str, ...] = ()
+    personal: bool = False
     outlives_refresh: bool = False
 
     @property
@@ -59,7 +65,7 @@ class TableSpec:
     @property
     def partition(self) -> str | None:
         """The column that names the table's partition folders."""
-        return _MONTH if self.by_month_of else self.by_day
+        return _MONTH if self.by_month_of else _DAY if self.by_day_of else self.by_day
 
 
 class Table:
@@ -77,6 +83,7 @@ class Table:
         self._changes = f"{progress}/changes-"
         self._staged = f"{progress}/staged"
         self._merged = f"{progress}/merged"
+        self._rebuilds = f"{progress}/rebuilds"
         self._files = FileSystem(spark, path)
 
     @cached_property
@@ -92,11 +99,24 @@ class Table:
 
     def read(self, partitions: Sequence[date] | None = None) -> DataFrame:
         """A snapshot of the table, or of some partitions. It is empty until the first write."""
-        rows = self._scan(self.path)
-        if partitions is not None:
-            rows = rows.where(F.col(self.spec.partition).isin(list(partitions)))
+        if partitions is None:
+            return self._conformed(self._scan(self.path))
+        if self.spec.by_day_of:
+            days = f"{_DAY}={{{','.join(day.isoformat() for day in partitions)}}}"
+            places = (f"{self.path}/{days}", f"{self._batch_folder('*')}/{days}")
+            return self._scan_all([path for glob in places for path in self._files.matching(glob)])
+        rows = self._scan(self.path).where(on_days(self.spec.partition, partitions))
         return self._conformed(rows)
 
+    def as_sql(self) -> str:
+        """A query that lists the files anew each time it runs, for a table without partitions."""
+        if not self.read().inputFiles():
+            # SQL takes the columns from the files, so there has to be one.
+            self.read().write.mode("append").parquet(self._batch_folder("empty"))
+        options = f"recursiveFileLookup = true, mergeSchema = {self.spec.layer == 'bronze'}"
+        columns = ", ".join(map(quoted, self.schema.names))
+        return f"SELECT {columns} FROM parquet.{quoted(self.path)} WITH ({options})"
+
     def partitions_of(self, rows: DataFrame) -> list[date]:
         """The partitions in which ``rows`` would be stored."""
         return distinct_days(self._with_partition(rows), self.spec.partition)
@@ -105,19 +125,42 @@ class Table:
         """The rows that were appended as ``batch``, if any."""
         return self._scan(self._batch_folder(batch))
 
+    def batches(self) -> list[str]:
+        """The names of the batches that have been appended."""
+        folders = self._files.names(self.path, f"{_BATCH_PREFIX}.*")
+        return [name.removeprefix(_BATCH_PREFIX) for name in folders]
+
+    def create(self) -> None:
+        """Make the table's folder, unless it is there."""
+        self._files.make_folder(self.path)
+
     def stream(self) -> DataFrame:
         """The rows appended to the table, as a stream."""
-        self._files.make_folder(self.path)
+        self.create()
         reader = self.spark.readStream.schema(self.schema).options(**EVERY_FILE)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content of the table."""
-        return self._write(self._laid_out(rows), self.path)
+        """Make ``rows`` the whole content of the table. See :meth:`is_whole` for a failure."""
+        attempt = f"{self._rebuilds}/{len(self._files.names(self._rebuilds)):09d}"
+        self._files.touch(f"{attempt}-begun")
+        written = self._write(self._laid_out(rows), self.path)
+        self._files.touch(f"{attempt}-ended")
+        return written
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions in which ``rows`` fall, and leave the others as they are."""
-        return self._write(self._laid_out(rows), self.path, overwrite="dynamic")
+    def is_whole(self) -> bool:
+        """False from when a :meth:`replace` starts to clear the table until one has finished."""
+        return all(name.endswith("-ended") for name in self._files.names(self._rebuilds)[-1:])
+
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[date] = ()) -> int:
+        """Replace the partitions in which ``rows`` fall, and empty any other of ``partitions``."""
+        filled, column = Observation(), self.spec.partition
+        names = F.collect_set(F.concat(F.lit(f"{column}="), column)).alias("folders")
+        written = self._write(self._laid_out(rows).observe(filled, names), self.path, "dynamic")
+        emptied = {f"{column}={day.isoformat()}" for day in partitions} - set(filled.get["folders"])
+        for name in emptied.intersection(self._files.names(self.path)):
+            self._scan_all([]).drop(column).write.mode("overwrite").parquet(f"{self.path}/{name}")
+        return written
 
     def append(self, rows: DataFrame, batch: Batch) -> int:
         """Add ``rows``, unless ``batch`` was added before.
@@ -131,6 +174,14 @@ class Table:
             return _counted(rows, lambda writer: writer.format("noop").save())
         return self._write(self._laid_out(rows), folder)
 
+    def resume_from(self, earlier: Table) -> None:
+        """Go on where the flow into ``earlier`` stopped, taking its complete batches as added."""
+        if self._files.exists(earlier.checkpoint):
+            self._files.copy(earlier.checkpoint, self.checkpoint)
+        for batch in earlier.batches():
+            if self._files.exists(f"{earlier._batch_folder(batch)}/_SUCCESS"):
+                self._files.touch(f"{self._batch_folder(batch)}/_SUCCESS")
+
     def merge(
         self,
         batch: Batch,
@@ -156,10 +207,11 @@ class Table:
         """Insert ``changes``, replacing stored rows with the same keys. Null keys match too.
 
         A row must stay in its partition for as long as it is stored. The changes are needed three
-        times and may come from a stateful stream, so they are written down once first.
+        times and may come from a stateful stream, so they are written down once first. Returns
+        their number, not that of the rows that are rewritten along with them.
         """
         with self._files.working_folder(self._changes) as folder:
-            self._conformed(changes).write.mode("append").parquet(folder)
+            count = _counted(self._conformed(changes), lambda writer: writer.parquet(folder))
             changes = self.spark.read.schema(self.schema).parquet(folder)
             changed = changes.select(*(F.col(key).alias(f"changed_{key}") for key in keys))
             same_key = all_of(F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in keys)
@@ -167,7 +219,8 @@ class Table:
             def revise(stored: DataFrame) -> DataFrame:
                 return stored.join(changed, same_key, "left_anti").unionByName(changes)
 
-            return self.merge(batch, revise, touching=changes)
+            self.merge(batch, revise, touching=changes if self.spec.partition else None)
+        return count
 
     def merged_batches(self) -> list[str]:
         """The names of the batches that have been merged, once any unfinished one is."""
@@ -189,19 +242,23 @@ class Table:
         for name in new:
             self._files.move(f"{staged}/{name}", f"{self.path}/{name}")
         if len(new) < len(partitions) or not self.spec.partition:
-            self._write(self._scan(staged), self.path, overwrite="dynamic")
+            self._write(self._with_partition(self._scan(staged)), self.path, overwrite="dynamic")
         self._files.touch(f"{self._merged}/{batch}")
 
     def _batch_folder(self, batch: Batch) -> str:
         return f"{self.path}/{_BATCH_PREFIX}{batch}"
 
     def _scan(self, folder: str) -> DataFrame:
-        if not self._files.exists(folder):
+        return self._scan_all([folder] if self._files.exists(folder) else [])
+
+    def _scan_all(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.stored_schema]
             return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(self.stored_schema)
+        is_nested = not (self.spec.by_day or self.spec.by_month_of)
         with default_settings(self.spark, listing_settings(self.spark)):
-            return reader.parquet(folder, recursiveFileLookup=not self.spec.partition)
+            return reader.parquet(*folders, recursiveFileLookup=is_nested)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         types = {quoted(field.name): field.dataType.simpleString() for field in self.schema}
@@ -209,21 +266,21 @@ class Table:
 
     def _day(self) -> Column:
         """The date that decides a row's partition."""
-        source = self.spec.by_month_of or self.spec.by_day
+        source = self.spec.by_month_of or self.spec.by_day_of or self.spec.by_day
         return F.col(source) if self.schema[source].dataType == DateType() else utc_day(source)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        if not self.spec.by_month_of:
-            return rows
-        return rows.withColumn(_MONTH, F.trunc(self._day(), "month"))
+        if self.spec.by_month_of:
+            return rows.withColumn(_MONTH, F.trunc(self._day(), "month"))
+        return rows.withColumn(_DAY, self._day()) if self.spec.by_day_of else rows
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gather each day's rows into few files, while a busy day still gets many tasks."""
         rows = self._conformed(rows)
-        if self.spec.partition:
-            gathered = rows.withColumn("_day", self._day()).hint("rebalance", "_day").drop("_day")
-            return self._with_partition(gathered)
-        return rows.sortWithinPartitions(self.spec.sorted_by) if self.spec.sorted_by else rows
+        if not self.spec.partition:
+            return rows
+        gathered = rows.withColumn("_day", self._day()).hint("rebalance", "_day").drop("_day")
+        return self._with_partition(gathered)
 
     def _write(self, rows: DataFrame, folder: str, overwrite: str = "static") -> int:
         def save(writer: DataFrameWriter) -> None:

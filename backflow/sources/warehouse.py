@@ -6,12 +6,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backflow.functions.columns import quoted
+from backflow.functions.columns import quoted, sql_text
 from backflow.session import scratch_folder
+from backflow.sources import catalog
 from backflow.sources.bronze import Bronze
 from backflow.sources.filesystem import FileSystem
+from backflow.sources.revisions import RevisedTable
 from backflow.sources.table import Table, TableSpec
-from backflow.tables import ALL_TABLES
+from backflow.tables import ALL_TABLES, ROLE_MEMBERS
 
 _GENERATION = "generation-"
 _PUBLISHED = "_PUBLISHED"
@@ -59,7 +61,7 @@ class Warehouse:
         """The table that ``spec`` describes, whether or not it was written yet."""
         home = self.location if spec.outlives_refresh else self.root
         path, progress = f"{home}/{spec.layer}/{spec.name}", f"{home}/progress/{spec.name}"
-        return Table(self.spark, spec, path, progress)
+        return (RevisedTable if spec.revised_by else Table)(self.spark, spec, path, progress)
 
     def bronze(self, source_name: str) -> Bronze:
         """The bronze table of a source."""
@@ -81,37 +83,13 @@ class Warehouse:
         return table.read()
 
     def register(self, database: str, tables: Iterable[Table]) -> None:
-        """Name ``tables`` in the session's catalog, each with its comment and quality tag.
-
-        The entries are external tables, so replacing one leaves all files alone.
-        """
-        sql, catalog = self.spark.sql, self.spark.catalog
-        sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_text(self.root)}")
+        """Name ``tables`` in a database of the session's catalog, with personal data protected."""
+        name, home = quoted(database), sql_text(self.root)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {home}")
         for table in tables:
-            spec, name = table.spec, f"{quoted(database)}.{quoted(table.spec.name)}"
-            if catalog.tableExists(name):
-                if catalog.getTable(name).tableType != "EXTERNAL":
-                    raise ValueError(f"{name} exists and is not an external table.")
-                sql(f"DROP TABLE {name}")
-            self.files.make_folder(table.path)
-            layout = (
-                f"PARTITIONED BY ({spec.partition})"
-                if spec.partition
-                else "OPTIONS (recursiveFileLookup true)"
-            )
-            sql(
-                f"CREATE TABLE {name} ({table.stored_schema.toDDL()}) USING parquet {layout} "
-                f"LOCATION {_text(table.path)} COMMENT {_text(spec.comment)} "
-                f"TBLPROPERTIES (quality = {_text(spec.layer)})"
-            )
-            if spec.partition:
-                catalog.recoverPartitions(name)
+            catalog.register(database, table, self.table(ROLE_MEMBERS))
 
 
 def _generations(spark: SparkSession, location: str) -> list[int]:
     names = FileSystem(spark, location).names(location, rf"{_GENERATION}\d+")
     return [int(name.removeprefix(_GENERATION)) for name in names]
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backflow.operators import observability, risk
+from backflow.operators.combine import narrow_to, union_all
+from backflow.session import distinct_days, materialize
 from backflow.sources.table import Table
 from backflow.sources.warehouse import Warehouse
 from backflow.streaming.runner import RowCounts, drain
 from backflow.tables import (
+    ANOMALIES,
     CHANNEL_SUMMARY,
     EVENT_LOG,
     FLOW_HEALTH,
@@ -26,32 +29,47 @@ def update_risk_kpis(warehouse: Warehouse) -> RowCounts:
     """Fold the new silver transactions into the risk KPIs, with a snapshot of the merchants.
 
     There is a group per merchant and day, too many to hold twice. The counts and sums add up, so
-    the table itself serves as the state, and a batch rewrites only the months that it touches.
+    the table itself serves as the state. A batch looks up and writes only the groups that change:
+    those with new transactions, and those of a merchant that arrives after its transactions.
     """
-    kpis = warehouse.table(RISK_KPIS)
-    merchants = warehouse.read(SILVER_MERCHANTS)
-
-    def merge(transactions: DataFrame, batch: int) -> RowCounts:
-        def revise(stored: DataFrame) -> DataFrame:
-            metrics = risk.add_metrics(stored, risk.daily_metrics(transactions))
-            return risk.with_merchants(risk.with_scores(metrics), merchants)
-
-        return RowCounts(kpis.merge(batch, revise, touching=risk.by_business_day(transactions)))
-
-    merged = drain(warehouse.table(SILVER_TRANSACTIONS).stream(), kpis.checkpoint, merge)
-    return merged + _name_late_merchants(kpis, merchants)
-
-
-def _name_late_merchants(kpis: Table, merchants: DataFrame) -> RowCounts:
-    """Fill in merchants that arrived after their transactions, in months that no batch touched."""
-    kpis.finish_merges()
-    nameless = kpis.read().where(F.isnull("merchant_name"))
-    now_known = nameless.join(merchants, "merchant_id", "left_semi")
-
-    def revise(stored: DataFrame) -> DataFrame:
-        return risk.with_merchants(stored, merchants)
-
-    return RowCounts(kpis.merge(f"merchants-{uuid.uuid4().hex}", revise, touching=now_known))
+    kpis, merchants = warehouse.table(RISK_KPIS), warehouse.table(SILVER_MERCHANTS)
+
+    def revise(arrived: DataFrame, batch: int) -> RowCounts:
+        added = risk.daily_metrics(arrived.where(F.isnotnull("transaction_id")))
+        new_merchants = arrived.where(F.isnull("transaction_id")).select("merchant_id")
+        if batch and not new_merchants.isEmpty():
+            nameless = kpis.history(batch).where(F.isnull("merchant_name")).select(*risk.KPI_KEYS)
+            nameless = narrow_to(nameless, new_merchants, ["merchant_id"])
+            added = risk.add_metrics(nameless.join(new_merchants, "merchant_id"), added)
+        added = materialize(added, "added-metrics")
+        changed = risk.kpi_revisions(kpis.before(batch, added), added)
+        known = narrow_to(merchants.read(), added, ["merchant_id"])
+        return RowCounts(kpis.revise(risk.with_merchants(changed, known), batch))
+
+    transactions = warehouse.table(SILVER_TRANSACTIONS).stream()
+    arrivals = union_all([merchants.stream().select("merchant_id"), transactions])
+    return drain(arrivals, kpis.checkpoint, revise)
+
+
+def refresh_anomalies(
+    warehouse: Warehouse, days: Sequence[date] | None = None, *, min_transactions: int = 1
+) -> RowCounts:
+    """Replace the anomalies, or those of some ``days``, from a snapshot of the stored risk KPIs."""
+    table, kpis = warehouse.table(ANOMALIES), warehouse.table(RISK_KPIS).read(days)
+    found = risk.anomalies(kpis, min_transactions=min_transactions)
+    written = table.replace(found) if days is None else table.replace_partitions(found, days)
+    return RowCounts(written)
+
+
+def update_anomalies(warehouse: Warehouse, *, min_transactions: int = 1) -> RowCounts:
+    """Replace the anomalies of the days whose risk KPIs have changed since the last call."""
+
+    def refresh(revised: DataFrame, _batch: int) -> RowCounts:
+        days = distinct_days(revised, "fecha")
+        return refresh_anomalies(warehouse, days, min_transactions=min_transactions)
+
+    revisions = warehouse.table(RISK_KPIS).stream().select("fecha")
+    return drain(revisions, warehouse.table(ANOMALIES).checkpoint, refresh)
 
 
 def update_channel_summary(warehouse: Warehouse) -> RowCounts:

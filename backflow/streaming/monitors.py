@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backflow.functions.times import microseconds
+from backflow.functions.times import microseconds, utc_day
 from backflow.functions.transactions import is_payment, is_reversal, reversal_counts
 from backflow.operators import risk
-from backflow.operators.combine import union_all
+from backflow.operators.combine import narrow_to, union_all
 from backflow.operators.reversals import pair_by_arrival
 from backflow.operators.watchlists import severity_changes
 from backflow.session import distinct_days
@@ -36,10 +36,11 @@ def raise_alerts(warehouse: Warehouse) -> RowCounts:
     alerts, tallies = warehouse.table(ANOMALY_ALERTS), warehouse.table(ALERT_TALLIES)
 
     def judge(transactions: DataFrame, batch: int) -> RowCounts:
-        same_days = F.col("fecha").isin(distinct_days(transactions, "transaction_date"))
-        earlier = tallies.read().where((F.col("batch") < batch) & same_days)
+        dated = risk.by_business_day(transactions)
+        same_days = tallies.read(tallies.partitions_of(dated)).where(F.col("batch") < batch)
+        earlier = narrow_to(same_days, dated, risk.KPI_KEYS)
         raised = alerts.append(severity_changes(earlier, transactions), batch)
-        counts = risk.by_business_day(transactions).groupBy(*risk.KPI_KEYS).agg(*reversal_counts())
+        counts = dated.groupBy(*risk.KPI_KEYS).agg(*reversal_counts())
         tallies.append(counts.withColumn("batch", F.lit(batch)), batch)
         return RowCounts(raised)
 
@@ -49,19 +50,18 @@ def raise_alerts(warehouse: Warehouse) -> RowCounts:
 def pair_reversals(warehouse: Warehouse, within: timedelta = MATCH_WINDOW) -> RowCounts:
     """Append each reversal with the payment it names, if both arrive ``within`` each other.
 
-    Whichever comes first waits in a table, of which a batch reads only the part still in reach.
+    Whichever comes first waits in a table, of which a batch opens only the days in its reach.
     A stream-stream join would pin every reversal of one payment to a single state partition;
     these batch joins can be split.
     """
     pairs, awaiting = warehouse.table(REVERSAL_PAIRS), warehouse.table(AWAITING_MATCH)
-    arrival = F.col("_ingestion_date")
+    arrival, reach = F.unix_micros("_ingestion_date"), microseconds(within)
+    first_day, last_day = (utc_day(F.timestamp_micros(arrival + gap)) for gap in (-reach, reach))
 
     def match(arrived: DataFrame, batch: int) -> RowCounts:
-        span = arrived.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
-        reach_of_first, reach_of_last = (
-            F.timestamp_micros(F.lit(micros).cast("long") - microseconds(within)) for micros in span
-        )
-        waiting = awaiting.read().where((F.col("batch") < batch) & (arrival >= reach_of_first))
+        spans = arrived.select(F.sequence(first_day, last_day).alias("days")).distinct()
+        days_in_reach = distinct_days(spans, F.explode("days"))
+        waiting = awaiting.read(days_in_reach).where(F.col("batch") < batch)
         new_pairs = union_all(
             [
                 pair_by_arrival(waiting, arrived, within),
@@ -69,7 +69,8 @@ def pair_reversals(warehouse: Warehouse, within: timedelta = MATCH_WINDOW) -> Ro
             ]
         )
         written = pairs.append(new_pairs, batch)
-        still_open = arrived.where(arrival >= reach_of_last)
+        (latest,) = arrived.agg(F.zeroifnull(F.max(arrival))).first()
+        still_open = arrived.where(arrival >= latest - reach)
         awaiting.append(still_open.withColumn("batch", F.lit(batch)), batch)
         return RowCounts(written)
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backflow.entities import ENTITIES, Entity
+from backflow.entities import ENTITIES, TRANSACTIONS, Entity
+from backflow.operators.combine import union_all
 from backflow.operators.curation import clean, copies
 from backflow.operators.dedup import first_sightings, with_known_keys
 from backflow.operators.quarantine import all_rejects
@@ -21,15 +24,25 @@ from backflow.tables import QUARANTINE, SILVER
 
 RESEND_WINDOW = timedelta(hours=1)
 
+# Sources by name, each with the names under which it sends any of an entity's columns otherwise.
+Feeds = Mapping[str, Mapping[str, str]]
 
-def update_silver(warehouse: Warehouse, entity: Entity) -> RowCounts:
+
+def update_silver(warehouse: Warehouse, entity: Entity, feeds: Feeds | None = None) -> RowCounts:
     """Append the valid first copies among the new bronze rows to the entity's silver table.
 
     Every key is remembered for good, also one whose first copy was invalid, so a stored row never
     changes and no key is written twice. No row is refused for arriving late.
+
+    With ``feeds``, copies are compared across all of these sources, and the table is
+    :func:`with_lineage` to tell which one each row came from.
     """
-    silver = warehouse.table(SILVER[entity.name])
-    arrivals = copies(warehouse.bronze(entity.name).table().stream(), entity)
+    if feeds:
+        silver = warehouse.table(with_lineage(entity))
+        arrivals = joint_bronze(warehouse, entity, feeds)
+    else:
+        silver = warehouse.table(SILVER[entity.name])
+        arrivals = copies(warehouse.bronze(entity.name).table().stream(), entity)
 
     def append(rows: DataFrame, batch: int) -> RowCounts:
         check = RuleCheck(clean(first_sightings(rows, [entity.key]), entity), entity.rules)
@@ -41,6 +54,22 @@ def update_silver(warehouse: Warehouse, entity: Entity) -> RowCounts:
     return drain(marked, silver.checkpoint, append)
 
 
+def with_lineage(entity: Entity) -> TableSpec:
+    """The entity's silver table with each row's file and source, which other readers pass over."""
+    spec = SILVER[entity.name]
+    return replace(spec, schema=f"{spec.schema}, source_file string, _source_system string")
+
+
+def joint_bronze(
+    warehouse: Warehouse, entity: Entity, feeds: Feeds, *, stream: bool = True
+) -> DataFrame:
+    """The bronze rows of the entity's own source and of the ``feeds``, under the entity's names."""
+    return union_all(
+        warehouse.bronze(name).select(entity.columns, feeds.get(name), stream=stream)
+        for name in sorted({entity.name, *feeds})
+    )
+
+
 def without_resends(entity: Entity) -> TableSpec:
     """The table that :func:`suppress_resends` writes."""
     return TableSpec(
@@ -70,10 +99,14 @@ def suppress_resends(
     return drain(marked, passed.checkpoint, append)
 
 
-def update_quarantine(warehouse: Warehouse, *, complete: bool = False) -> RowCounts:
-    """Append the rejects among the new rows of all three bronze tables to the quarantine."""
+def update_quarantine(
+    warehouse: Warehouse, *, complete: bool = False, feeds: Feeds | None = None
+) -> RowCounts:
+    """Quarantine the rejects among the new rows of all entities and transaction ``feeds``."""
     quarantine = warehouse.table(QUARANTINE)
     streams = {entity.name: warehouse.bronze(entity.name).table().stream() for entity in ENTITIES}
+    if feeds:
+        streams[TRANSACTIONS.name] = joint_bronze(warehouse, TRANSACTIONS, feeds)
 
     def append(rejects: DataFrame, batch: int) -> RowCounts:
         return RowCounts(quarantine.append(rejects, batch))

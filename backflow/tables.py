@@ -1,13 +1,14 @@
 """Every table above bronze: its name, layer, purpose, columns and layout.
 
-Tables that are merged into are partitioned by month. Late transactions reach back for weeks, so
-daily partitions would be rewritten just the same, in thirty times as many folders.
+Tables that grow with the traffic are laid out by day, so that a run opens only the days that it
+needs. Small summaries are laid out by month, which spares thirty times as many folders.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
+from backflow.operators.risk import KPI_KEYS
 from backflow.sources.table import TableSpec
 
 _TRANSACTION = """
@@ -30,7 +31,7 @@ SILVER_TRANSACTIONS = TableSpec(
     "silver",
     "The first copy of each transaction, typed and normalized, if it passes the quality rules",
     f"{_TRANSACTION}, _ingestion_date timestamp",
-    sorted_by="transaction_date",
+    by_day_of="transaction_date",
 )
 SILVER_MERCHANTS = TableSpec(
     "silver_merchants",
@@ -43,6 +44,7 @@ SILVER_USERS = TableSpec(
     "silver",
     "The first copy of each user, normalized, if it has an id and an email; holds personal data",
     f"{_USER}, _ingestion_date timestamp",
+    personal=True,
 )
 SILVER = {"transactions": SILVER_TRANSACTIONS, "merchants": SILVER_MERCHANTS, "users": SILVER_USERS}
 
@@ -52,13 +54,14 @@ QUARANTINE = TableSpec(
     "Rejected raw records of all sources, with the reason; holds personal data",
     """fuente_origen string, motivo_rechazo string, fecha_procesamiento timestamp,
     registro_original string""",
+    personal=True,
 )
 LATEST_TRANSACTIONS = TableSpec(
     "latest_transactions",
     "silver",
     "The newest valid version of each transaction",
     f"{_TRANSACTION}, _ingestion_date timestamp, first_stored_at timestamp",
-    by_month_of="first_stored_at",
+    by_day_of="first_stored_at",
 )
 MERCHANT_HISTORY = TableSpec(
     "merchant_history",
@@ -71,6 +74,7 @@ CURRENT_USERS = TableSpec(
     "silver",
     "The users of the latest full extract, with when each came and changed; holds personal data",
     f"{_USER}, inserted_on date, changed_on date, updates bigint",
+    personal=True,
     outlives_refresh=True,
 )
 USER_CHANGES = TableSpec(
@@ -78,6 +82,7 @@ USER_CHANGES = TableSpec(
     "silver",
     "Inserts, updates and deletes between successive user extracts; holds personal data",
     f"extract_date date, change_type string, {_USER}",
+    personal=True,
     outlives_refresh=True,
 )
 AWAITING_MATCH = TableSpec(
@@ -86,6 +91,7 @@ AWAITING_MATCH = TableSpec(
     "Payments and reversals whose counterpart could still arrive after their batch",
     """transaction_id string, transaction_type string, reference_id string, merchant_id string,
     amount decimal(18,2), _ingestion_date timestamp, batch bigint""",
+    by_day_of="_ingestion_date",
 )
 
 RISK_KPIS = TableSpec(
@@ -93,15 +99,18 @@ RISK_KPIS = TableSpec(
     "gold",
     "Reversal rate and risk score per merchant, channel, currency and day",
     f"""merchant_id string, merchant_name string, category string, country string,
-    channel string, currency string, fecha date, {_KPI_MEASURES}, risk_level string""",
-    by_month_of="fecha",
+    channel string, currency string, fecha date, {_KPI_MEASURES}, risk_level string,
+    revision bigint""",
+    by_day_of="fecha",
+    revised_by=KPI_KEYS,
 )
 RISK_SCORES = TableSpec(
     "risk_scores",
     "gold",
     "The groups and measures of risk_kpis, without merchant attributes",
-    f"{_KPI_GROUP}, {_KPI_MEASURES}",
-    by_month_of="fecha",
+    f"{_KPI_GROUP}, {_KPI_MEASURES}, revision bigint",
+    by_day_of="fecha",
+    revised_by=KPI_KEYS,
 )
 RISK_REVISIONS = TableSpec(
     "risk_revisions",
@@ -117,6 +126,7 @@ ANOMALIES = TableSpec(
     """merchant_id string, merchant_name string, category string, country string, channel string,
     fecha date, total_transactions bigint, total_reversas bigint, tasa_reversa double,
     score_riesgo double, severidad string, detected_at timestamp""",
+    by_day_of="fecha",
 )
 ANOMALY_ALERTS = TableSpec(
     "anomaly_alerts",
@@ -130,7 +140,7 @@ ALERT_TALLIES = TableSpec(
     "gold",
     "The counts that each batch added to the merchant days watched for alerts",
     f"{_KPI_GROUP}, total_transactions bigint, total_reversas bigint, batch bigint",
-    sorted_by="fecha",
+    by_day_of="fecha",
 )
 CHANNEL_SUMMARY = TableSpec(
     "channel_summary",
@@ -161,11 +171,11 @@ FACT_TRANSACTIONS_BY_CURRENCY = replace(
     FACT_TRANSACTIONS,
     name="fact_transactions_by_currency",
     comment="One row per transaction, with the rate and score of its own currency",
-    by_day=None,
-    sorted_by="transaction_date",
 )
 DIM_MERCHANT = TableSpec("dim_merchant", "gold", "The merchant dimension", _MERCHANT)
-DIM_USER = TableSpec("dim_user", "gold", "The user dimension; holds personal data", _USER)
+DIM_USER = TableSpec(
+    "dim_user", "gold", "The user dimension; holds personal data", _USER, personal=True
+)
 DIM_CHANNEL = TableSpec(
     "dim_channel", "gold", "The channel dimension", "channel_id string, channel_name string"
 )
@@ -201,5 +211,62 @@ FLOW_HEALTH = TableSpec(
     failures bigint, tasa_exito_pct double""",
     by_month_of="hour_start",
 )
+ROLE_MEMBERS = TableSpec(
+    "role_members",
+    "governance",
+    "Who holds which role; the catalog's views of personal data look their reader up here",
+    "principal_name string, role_name string",
+    outlives_refresh=True,
+)
+
+
+def _dataset(name: str, comment: str, schema: str, by_month_of: str | None = None) -> TableSpec:
+    """A table of the dashboard. It follows the event log, and so outlives a refresh as well."""
+    spec = TableSpec(name, "observability", comment, schema, by_month_of=by_month_of)
+    return replace(spec, outlives_refresh=True)
+
+
+EVENT_COUNTS = _dataset(
+    "event_counts",
+    "The number of events by type, level and maturity level",
+    "event_type string, level string, maturity_level string, eventos bigint",
+)
+FLOW_STATUS_FEED = _dataset(
+    "flow_status_feed",
+    "Every event that carries a flow status",
+    """timestamp timestamp, job_name string, nivel_log string, message string,
+    filas_procesadas bigint, estado_flujo string""",
+)
+ROWS_BY_MINUTE = _dataset(
+    "rows_by_minute",
+    "Written rows against the minute of each status event",
+    "minuto timestamp, filas_procesadas bigint",
+)
+STATUS_LEVELS = _dataset(
+    "status_levels",
+    "Which log levels occur with which flow statuses",
+    "estado_flujo string, nivel_log string",
+)
+LOG_LEVELS_BY_STATUS = _dataset(
+    "log_levels_by_status",
+    "How many different log levels occur with each flow status",
+    "estado_flujo string, niveles bigint",
+)
+ROW_REPORTS_BY_MESSAGE = _dataset(
+    "row_reports_by_message",
+    "Per message, how many status events report a row count",
+    "message string, reportes bigint",
+)
+LATEST_ACTIVITY = _dataset(
+    "latest_activity",
+    "The seconds in which flows reported a status",
+    "segundo timestamp",
+    by_month_of="segundo",
+)
+MESSAGE_STATUS_PAIRS = _dataset(
+    "message_status_pairs",
+    "Which messages occur with which flow statuses",
+    "message string, estado_flujo string",
+)
 
 ALL_TABLES = tuple(spec for spec in globals().values() if isinstance(spec, TableSpec))

@@ -23,6 +23,9 @@ COUNTRIES = ("PE", "CO", "MX", "CL", "AR")
 # Statuses of merchants that should not be taking payments.
 BLOCKED_STATUSES = ("inactivo", "suspendido")
 
+# The verdict of a case in which the investigators confirmed fraud.
+CONFIRMED = "confirmado"
+
 # Ratings that staff give to merchants, from low to high.
 RISK_LEVELS = ("bajo", "medio", "alto")
 

@@ -25,6 +25,13 @@ AMOUNTS = [
 ]
 TYPES = ["pago", "pago", "PAGO ", "reversa", " Reversa", "retiro", None]
 BAD_DATES = ["5/1/2025", "31/02/2025", " 2025-01-01", "2025-01-01\n", "2025-01-01 10:00", "", None]
+# Real dates that are out of some converter's reach: mistyped years, placeholders, a skipped day.
+FAR_DATES = ["0001-01-01", "05/01/0025", "10/10/1582", "9999-12-31"]
+# File names that Spark would skip, misread or fail on, or that no file system accepts.
+UNUSUAL_NAMES = [
+    *("_b.csv", ".c.csv", "_late/d.csv", "tx_2025-02-02T06:00:00.csv", "e[1]*.csv", "plain.csv/f"),
+    *("text.csv.gz", "g._COPYING_", "../h.csv", "i//j/", "long" * 80),
+]
 COUNTRIES = ["PE", "Perú", " peru ", "MÉXICO", "Colombia", "br", "Peru\u0301", "", None]
 DETAILS = [
     '{"flow_progress":{"status":"RUNNING","metrics":{"num_output_rows":95}}}',
@@ -59,6 +66,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "flow_event_log": [_event(draw, number) for number in range(300)],
         "landing_files": _landing_files(draw),
         "source_manifest": _manifest(),
+        "fraud_cases": [_case(draw, number) for number in range(150)],
         "role_members": [
             {"principal_name": principal, "role_name": role}
             for principal, roles in {
@@ -109,7 +117,13 @@ def _transactions(draw: Random) -> list[dict]:
     ]
     loops = [reversal("L1", "L2"), reversal("L2", "L1"), reversal("L3", "L2"), reversal("L4", "L4")]
     marker = [transaction("SIN_REFERENCIA")]
-    return [*(_transaction(draw) for _ in range(2000)), *chain, *loops, *marker]
+    far = [row for load in (0, 400, 576) for row in _far_dated(load)]
+    return [*(_transaction(draw) for _ in range(2000)), *chain, *loops, *marker, *far]
+
+
+def _far_dated(load: int) -> list[dict]:
+    make = reversal if load else transaction
+    return [make(f"F{load} {day}", hour=load, transaction_date=day) for day in FAR_DATES]
 
 
 def _merchant(draw: Random) -> dict:
@@ -155,6 +169,15 @@ def _extracts(draw: Random) -> list[dict]:
     return [*extract(1), *nobody_valid, *extract(3), *extract(4), *extract(7)]
 
 
+def _case(draw: Random, number: int) -> dict:
+    return {
+        "case_id": number,
+        "merchant_id": draw.choice([*MERCHANT_IDS, "idle", None]),
+        "fecha": draw.choice([*(date(2025, 1, day) for day in range(1, 7)), None]),
+        "verdict": draw.choice(["confirmado", " CONFIRMADO", "\tconfirmado", "descartado", None]),
+    }
+
+
 def _event(draw: Random, number: int) -> dict:
     flows = ["bronze_a", "x.silver_gold_b", "gold1", "gold", "Bronze_a", "risk_kpis", None]
     origin = {
@@ -208,6 +231,12 @@ def _landing_files(draw: Random) -> list[dict]:
             "\ufeff" + _delimited(some(_transaction), [*standard[:-1], "terminal_id"], ",", "\r\n"),
         ),
         "transactions/ragged.csv": (80, f"{header}\n\n  \nN1,U1\n{header}\n{quoted_line}\n,\nN2"),
+        "transactions/far_dates.csv": (80, _delimited(_far_dated(880), standard, ",")),
+        **{
+            f"transactions/{name}": (75, _delimited([transaction(name)], standard, ","))
+            for name in UNUSUAL_NAMES
+        },
+        "transactions/header_again.csv": (75, "transaction_id,never_filled"),
         "transactions_test/ignored.csv": (0, f"{header}\nN3,U1\n"),
         "users/first.txt": (0, _delimited(some(_user, 8), users[:-1], "|")),
         "users/empty.txt": (20, ""),
@@ -219,8 +248,10 @@ def _landing_files(draw: Random) -> list[dict]:
         "merchants/no_objects.json": (10, "[]"),
         "merchants/not_objects.json": (20, '[{"merchant_id": "M91", "lost": 1}, null]'),
         "merchants/two_documents.json": (20, '{"merchant_id": "M92"}\n{"merchant_id": "M93"}'),
+        "merchants/numbers.json": (20, '[{"merchant_id": "M94", "verified": [12345678.90,1.10]}]'),
         "merchants/single.json": (80, "\n " + json.dumps(late_merchant)),
         "wallet/lines.jsonl": (0, "\r\n".join(map(json.dumps, wallet))),
+        "wallet/numbers.jsonl": (0, '{"amount":[12345678.90, 1.10,[1e2]]}\n{"amount":1,2.50:3}'),
         "wallet/odd.jsonl": (
             70,
             '{"transaction_id":"W1","amount":12345678.90,"app_build":120,"always_null":null}\n\n'
@@ -229,6 +260,7 @@ def _landing_files(draw: Random) -> list[dict]:
         ),
         "terminals/narrow.csv": (0, "A;B\nC;D;surplus\nE\n"),
         "terminals/narrow_again.csv": (0, "A;B\nC;D;surplus\nE\n"),
+        "terminals/full.csv": (0, _delimited(some(_transaction), standard, ";").partition("\n")[2]),
         "terminals/wide.csv": (70, '\ufeffF;"G;H";;I\r\n'),
     }
     return [

@@ -7,6 +7,7 @@ import json
 import os
 from dataclasses import replace
 from itertools import accumulate
+from operator import itemgetter
 
 import pytest
 
@@ -14,6 +15,7 @@ from backflow import tables
 from backflow.entities import ENTITIES, MERCHANTS, TRANSACTIONS, USERS
 from backflow.plans import ingestion
 from backflow.sources import formats
+from backflow.sources.bronze import LINEAGE
 from backflow.sources.manifest import (
     Landing,
     Source,
@@ -34,6 +36,7 @@ from tests.support import (
     sql_records,
     stored,
     values,
+    without,
     write_archive,
 )
 from tests.workload import measure
@@ -158,6 +161,27 @@ def test_daily_job_ends_with_every_table_whole(spark, awkward, tmp_path):
     assert values(totals, "tabla", "total_filas", "total_amount") == sorted(expected)
 
 
+def test_the_lossless_job_accounts_for_every_bronze_row(spark, awkward, tmp_path):
+    bronze = {name: stored(awkward, name) + new for name, new in landed_tables(awkward).items()}
+    ledger = records(ingestion.daily_lossless_job(spark, awkward))
+    assert_same(ledger, sql_records(write_archive(tmp_path, **bronze), "bronze_ledger"))
+    places = ("silver_rows", "quarantined_rows", "duplicate_rows")
+    assert all(row["bronze_rows"] == sum(row[place] for place in places) for row in ledger)
+
+
+def test_feeds_are_curated_as_if_they_were_one(spark, archive, tmp_path):
+    columns, rows = TRANSACTIONS.columns, stored(archive, "raw_transactions")
+    rows += landed_rows(archive, "transactions", columns) + landed_rows(archive, "wallet", columns)
+    for row in landed_rows(archive, "terminals", [f"_c{n}" for n in range(10)]):
+        rows.append(dict(zip([*columns, *LINEAGE], row.values())))
+    silver = records(ingestion.consolidate_transaction_feeds(spark, archive))
+    expected = sql_records(write_archive(tmp_path, raw_transactions=rows), "curated_transactions")
+    assert_same(without(silver, "source_file", "_source_system"), expected)
+    origin = itemgetter("transaction_id", *LINEAGE)
+    assert set(map(origin, silver)) <= set(map(origin, rows))
+    assert {"wallet", "terminals"} <= {row["_source_system"] for row in silver}
+
+
 def test_a_run_reads_only_new_files_however_old_they_look(warehouse, landing, feed):
     (feed / "a.csv").write_text("id\n1\n")
     assert ingest(warehouse, landing, FEED).written == 1

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from backflow import cli, tables
 from backflow.entities import TRANSACTIONS
-from backflow.jobs import access, layers
+from backflow.jobs import access, dashboard, layers
+from backflow.operators import star
 from backflow.operators.governance import AUDIT, ENGINEERING, MASK, RISK
+from backflow.session import literal_rows
 from backflow.sources.warehouse import Warehouse
-from tests.support import assert_same, interrupted, records, sql_records, values
+from tests.support import assert_same, at, interrupted, records, sql_records, values
 
 SOURCES = {
     "transactions": {},
@@ -35,10 +39,18 @@ class Deployment:
         ]
         (folder / "manifest.json").write_text(json.dumps(entries))
 
-    def land(self, source: str, *lines: str) -> None:
+    def land(self, source: str, *lines: str, name: str = "", hour: float | None = None) -> None:
         header = [",".join(TRANSACTIONS.columns)] if source == TRANSACTIONS.name else []
-        (self.folder / source).mkdir(exist_ok=True)
-        (self.folder / source / uuid.uuid4().hex).write_text("\n".join([*header, *lines]))
+        file = self.folder / source / (name or uuid.uuid4().hex)
+        file.parent.mkdir(exist_ok=True)
+        file.write_text("\n".join([*header, *lines]))
+        if hour is not None:
+            os.utime(file, (0, at(hour).timestamp()))
+
+    def table(self, rows: list[tuple], schema: str) -> str:
+        path = str(self.folder / uuid.uuid4().hex)
+        literal_rows(self.spark, rows, schema).write.parquet(path)
+        return path
 
     def run(self, command: str, *options: str) -> None:
         if command in ("daily", "full-refresh"):
@@ -74,6 +86,7 @@ def after_two_days(spark, tmp_path_factory):
     )
     deployment.land("merchants", '{"merchant_id": "M1", "merchant_name": "Shop"}')
     deployment.land("users", "user_id|full_name|email", "U1|One|one@example.com", "U2|Two|")
+    deployment.land("users", "user_id|email", name="_uploading")
     deployment.run("daily")
     deployment.first_fact_files = deployment.read(tables.FACT_TRANSACTIONS).inputFiles()
 
@@ -83,7 +96,7 @@ def after_two_days(spark, tmp_path_factory):
         "T4,U1,M1,WEB,Reversa,$100.00,pen,01/01/2025,aprobado,T1",
     )
     deployment.land("merchants", '[{"merchant_id": "M1", "merchant_name": "Renamed"}]')
-    with interrupted(layers, "refresh_anomalies"):
+    with interrupted(layers, "update_anomalies"):
         deployment.run("daily")
     deployment.fact_files_after_failure = deployment.read(tables.FACT_TRANSACTIONS).inputFiles()
     deployment.run("daily", "--database", "payments")
@@ -118,11 +131,57 @@ def test_reports_tell_the_story_of_the_runs(after_two_days):
     rules = values(report("rules"), "rule_name", "failed")
     assert rules == [("email_valido", 1), ("monto_positivo", 1)]
     causes = dict(values(report("failures"), "flow_name", "cause"))
-    assert causes["gold_anomalies"].endswith("Interrupted: stopped at refresh_anomalies")
+    assert causes["gold_anomalies"].endswith("Interrupted: stopped at update_anomalies")
     assert set(values(report("freshness"), "is_failing")) == {False}
     assert values(report("quarantine"), "fuente_origen") == ["transactions", "users"]
 
 
+def test_a_skipped_upload_is_logged(after_two_days):
+    warnings = after_two_days.read(tables.EVENT_LOG).where("level = 'WARN'")
+    assert set(values(warnings, "message")) == {"bronze_users: skipped users/_uploading"}
+
+
+def test_the_dashboard_stores_what_its_reports_show(spark, after_two_days):
+    for _ in range(2):
+        totals = after_two_days.result("dashboard", "--database", "operations")
+    sizes = dict(values(totals, "dataset", "total_filas"))
+    for spec in dashboard.DATASETS:
+        report = records(after_two_days.result("report", spec.name))
+        assert_same(records(spark.table(f"operations.{spec.name}").drop("month")), report)
+        assert sizes[spec.name] == len(report) > 0
+
+
+def test_the_catalog_shows_personal_data_by_the_roles_of_its_reader(spark, after_two_days):
+    session = spark.newSession()
+
+    def names(principal: str) -> list[list]:
+        with access.reading_as(session, principal):
+            users = [session.table(f"payments.{name}") for name in ("bronze_users", "dim_user")]
+            rejects = session.table("payments.quarantine").where("fuente_origen = 'users'")
+            name = F.get_json_object("registro_original", "$.full_name").alias("full_name")
+            return [values(rows, "full_name") for rows in (*users, rejects.select(name))]
+
+    assert names("builder") == [[], [], []]
+    members = [("builder", ENGINEERING), ("analyst", RISK), ("auditor", AUDIT)]
+    listed = after_two_days.table(members, tables.ROLE_MEMBERS.schema)
+    review = after_two_days.result("publish", listed, "--database", "reviewed")
+    assert values(review.where("tabla = 'dim_user'"), "clear_values") == [0, 0, 2]
+    assert names("builder") == [["One", "Two"], ["One"], ["Two"]]
+    assert names("analyst") == [[MASK, MASK], [MASK], [MASK]]
+    assert names("auditor") == names("stranger") == [[], [], []]
+
+
+def test_published_names_show_later_loads(spark, warehouse):
+    members = literal_rows(spark, [("analyst", RISK)], tables.ROLE_MEMBERS.schema)
+    access.publish_protected(warehouse, "early", members)
+    users, seen = warehouse.table(tables.SILVER_USERS), []
+    for batch in range(2):
+        users.append(literal_rows(spark, [[f"U{batch}", *[None] * 8]], users.spec.schema), batch)
+        with access.reading_as(spark, "analyst"):
+            seen.append(values(spark.table("early.silver_users"), "user_id", "phone"))
+    assert seen == [[("U0", MASK)], [("U0", MASK), ("U1", MASK)]]
+
+
 def test_monitors_and_history_follow_the_daily_job(after_two_days):
     after_two_days.run("monitor")
     after_two_days.run("history")
@@ -188,6 +247,70 @@ def test_a_full_refresh_replaces_the_tables_only_once_it_is_whole(deployment):
     assert list(counts.values()) == [1, 2922, 0, 0, 2]
 
 
+def test_daily_and_full_refresh_keep_the_same_copy_and_the_same_settings(deployment):
+    for hour, amount in ((1, 900), (5, 200)):
+        line = f"T1,U1,M1,web,reversa,{amount},PEN,2025-01-01"
+        deployment.land("transactions", line, name=f"{amount}.csv", hour=hour)
+    others = "T2,U1,M1,web,pago,5,USD,2025-01-01", "T3,U1,M1,web,pago,5,PEN,someday"
+    deployment.land("transactions", *others)
+
+    def amounts() -> list:
+        assert values(deployment.read(tables.QUARANTINE), "motivo_rechazo") == ["fecha_valida"]
+        assert deployment.read(tables.ANOMALIES).isEmpty()
+        return values(deployment.read(tables.FACT_TRANSACTIONS_BY_CURRENCY), "amount")
+
+    deployment.run("daily", "--complete-quarantine", "--fact-by-currency", "--min-transactions=2")
+    assert amounts() == [5, 900]
+    deployment.run("full-refresh")
+    assert amounts() == [5, 900]
+    log = [("transactions/200.csv", at(0))]
+    arrivals = deployment.table(log, "file_path string, landed_at timestamp")
+    deployment.run("full-refresh", "--arrivals", arrivals)
+    assert amounts() == [5, 200]
+    with pytest.raises(ValueError, match="a full refresh changes that"):
+        deployment.run("daily", "--no-complete-quarantine")
+
+
+def test_the_daily_job_restores_a_fact_whose_rebuild_failed_while_writing(deployment):
+    deployment.land("transactions", "T1,U1,M1,web,pago,9,PEN,2025-01-01")
+    deployment.run("daily")
+    build = star.fact_transactions
+
+    def failing_in_a_task(*args, **options):
+        return build(*args, **options).withColumn("status", F.raise_error("disk full"))
+
+    with patch.object(star, "fact_transactions", failing_in_a_task):
+        with pytest.raises(Exception, match="disk full"):
+            deployment.run("star")
+    deployment.land("transactions", "T2,U1,M1,app,pago,9,PEN,2025-01-02")
+    deployment.run("daily")
+    assert values(deployment.read(tables.FACT_TRANSACTIONS), "transaction_id") == ["T1", "T2"]
+    assert values(deployment.read(tables.DIM_CHANNEL), "channel_id") == ["app", "web"]
+
+
+def test_a_withdrawn_delivery_stays_out_and_may_be_sent_again(deployment):
+    def land(hour: int, name: str, amount: int) -> None:
+        deployment.land("transactions", f"{name},U1,M1,web,pago,{amount},PEN,2025-01-01", hour=hour)
+
+    def amounts() -> list:
+        return values(deployment.read(tables.FACT_TRANSACTIONS), "amount")
+
+    land(1, "good", 1)
+    land(25, "faulty", 900)
+    deployment.run("daily")
+    with interrupted(layers, "update_silver"):
+        deployment.run("withdraw", "2025-01-02")
+    assert amounts() == [1, 900]
+    restated = deployment.result("withdraw", "2025-01-02")
+    assert values(restated, "old_amount", "total_amount") == [(901, 1)]
+    assert deployment.result("withdraw", "2025-01-02").isEmpty()
+    land(49, "faulty", 9)
+    for command in ("daily", "full-refresh"):
+        deployment.run(command)
+        bronze = Warehouse.current(deployment.spark, deployment.location).bronze("transactions")
+        assert amounts() == [1, 9] and bronze.table().read().count() == 2
+
+
 def test_extracts_are_applied_once_and_never_over_newer_ones(spark, deployment, awkward):
     extracts = f"{awkward}/user_extracts.parquet"
     deployment.run("extracts", extracts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from operator import itemgetter
 
 from pyspark.sql import functions as F
 
@@ -11,9 +12,11 @@ from backflow.entities import MERCHANTS, TRANSACTIONS
 from backflow.jobs import history, maintenance
 from backflow.jobs.star import refresh_fact
 from backflow.operators.observability import load_metrics
+from backflow.operators.risk import ADDITIVE_METRICS, KPI_KEYS
+from backflow.plans.history import withdraw_bad_delivery
 from backflow.sources.archive import Archive
 from backflow.sources.replay import in_deliveries
-from tests.support import assert_same, at, records, sql_records
+from tests.support import assert_same, at, records, sql_records, stored, write_archive
 
 
 def three_parts(raw) -> list:
@@ -74,3 +77,24 @@ def test_each_load_is_logged_once(spark, awkward, warehouse):
         maintenance.log_silver_loads(warehouse, raw_tables)
     logged = load_metrics(warehouse.read(tables.EVENT_LOG))
     assert_same(records(logged), sql_records(awkward, "flow_metrics"))
+
+
+def test_a_withdrawal_reports_how_the_kpis_of_the_remaining_rows_differ(spark, awkward, tmp_path):
+    day, raw = date(2025, 1, 1), stored(awkward, "raw_transactions")
+    remaining = [row for row in raw if row["_ingestion_date"].date() != day]
+    before, after = (
+        {itemgetter(*KPI_KEYS)(row): row for row in sql_records(archive, "risk_score")}
+        for archive in (awkward, write_archive(tmp_path, raw_transactions=remaining))
+    )
+    expected, figures = [], (*ADDITIVE_METRICS, "tasa_reversa", "score_riesgo")
+    for group in before | after:
+        old, new = before.get(group, {}), after.get(group, {})
+        if any(old.get(name) != new.get(name) for name in ADDITIVE_METRICS):
+            row = {name: new.get(name) for name in figures}
+            row["change_type"] = "update" if old and new else "insert" if new else "delete"
+            row["old_transactions"] = old.get("total_transactions")
+            row["old_amount"] = old.get("total_amount")
+            row["old_score_riesgo"] = old.get("score_riesgo")
+            expected.append(dict(zip(KPI_KEYS, group)) | row)
+    assert {row["change_type"] for row in expected} == {"insert", "update", "delete"}
+    assert_same(records(withdraw_bad_delivery(spark, awkward, day)), expected)

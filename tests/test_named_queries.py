@@ -35,6 +35,7 @@ EXACT = """
     unreferenced_reversal_matching user_reversal_risk users_change_feed users_merge_extracts
     volume_by_layer blocked_merchant_payments flow_failure_causes flow_freshness
     merchant_net_settlement quarantine_resolution resent_files reversal_maturity severity_backtest
+    dashboard_refresh publish_protected_tables severity_fraud_recall
 """.split()
 
 # Queries that reach the result of another statement by a different route.

@@ -28,12 +28,14 @@ from tests.support import (
     sql_records,
     transaction,
     values,
+    without,
 )
 
 curate = partial(silver.update_silver, entity=TRANSACTIONS)
 
 FROM_SILVER = [
     gold.update_risk_kpis,
+    gold.update_anomalies,
     gold.update_channel_summary,
     monitors.raise_alerts,
     monitors.pair_reversals,
@@ -63,8 +65,9 @@ def survivor(spark, awkward):
     )
     stages = [
         ("append", [curate, silver.update_quarantine]),
-        ("merge", [gold.update_risk_kpis, gold.update_channel_summary, gold.update_flow_health]),
-        ("append", [monitors.raise_alerts, monitors.pair_reversals]),
+        ("merge", [gold.update_channel_summary, gold.update_flow_health]),
+        ("append", [gold.update_risk_kpis, monitors.raise_alerts, monitors.pair_reversals]),
+        ("replace_partitions", [gold.update_anomalies]),
     ]
     for run, (transactions, events) in enumerate(arrivals):
         warehouse.bronze(TRANSACTIONS.name).adopt(transactions, run)
@@ -100,6 +103,21 @@ def test_estimates_and_rejects_survive_a_replay_too(survivor, awkward):
     assert survivor.read(tables.QUARANTINE).count() == len(rejects)
 
 
+def test_anomalies_of_touched_days_add_up_to_those_of_all(survivor, awkward):
+    found = without(records(survivor.read(tables.ANOMALIES)), "detected_at")
+    assert_same(found, sql_records(awkward, "anomalies"))
+
+
+def test_a_day_that_returns_to_normal_loses_its_last_anomaly(warehouse, deliver):
+    found = []
+    for rows in ([reversal("R")], [transaction(f"T{n}", 1) for n in range(30)]):
+        deliver(*rows)
+        for flow in (curate, gold.update_risk_kpis, gold.update_anomalies):
+            flow(warehouse)
+        found.append(values(warehouse.read(tables.ANOMALIES), "severidad"))
+    assert found == [["CRITICA"], []]
+
+
 def test_a_run_without_arrivals_writes_nothing(survivor):
     for flow in (curate, silver.update_quarantine, gold.update_flow_health, *FROM_SILVER):
         assert flow(survivor) == RowCounts()
