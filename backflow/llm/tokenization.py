@@ -15,9 +15,9 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 
-_BYTES_AT_ONCE = 32 << 20
+_BYTES_AT_ONCE = 2 << 20
 _WORDS_AT_ONCE = 1000
-_MAX_KNOWN_WORDS = 1_000_000
+_MAX_KNOWN_WORDS = 400_000
 _IDS = pa.list_(pa.uint32())
 
 # Words of every kind, and the white space between them, to try a tokenizer on.
@@ -52,7 +52,7 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        known = {"words": pa.array([], pa.large_string()), "ids": pa.array([], _IDS)}
+        known = {"words": pa.array([], pa.string()), "ids": pa.array([], _IDS)}
         return cls(
             spark.sparkContext.broadcast(SimpleNamespace(tokenizer=tokenizer, **known)),
             all(special.split() == [special] for special in specials) and _drops_spaces(tokenizer),
@@ -68,28 +68,38 @@ class Encoder:
         sizes = pc.binary_length(texts).to_numpy()
         portion = (np.cumsum(sizes) - sizes) // _BYTES_AT_ONCE
         _, firsts, counts = np.unique(portion, return_index=True, return_counts=True)
-        encode = self._by_word if self.words_are_independent else self._by_text
-        for first, count in zip(firsts, counts):
-            yield encode(texts.slice(first, count))
+        portions = [texts.slice(first, count) for first, count in zip(firsts, counts)]
+        if self.words_are_independent:
+            return self._by_word(portions)
+        return map(self._by_text, portions)
 
     def _by_text(self, texts: pa.Array) -> pa.ListArray:
         ids = [np.array(self.with_offsets(text.as_py()).ids, np.uint32) for text in texts]
         return pa.array(ids, _IDS)
 
-    def _by_word(self, texts: pa.Array) -> pa.ListArray:
+    def _by_word(self, portions: list[pa.Array]) -> Iterator[pa.ListArray]:
         """Encode each distinct word once, which spares the tokenizer more than nine in ten."""
-        known, split = self.shared.value, pc.ascii_split_whitespace(texts.cast(pa.large_string()))
-        words = pa.chunked_array([known.words, split.values]).dictionary_encode().combine_chunks()
-        first_words, first_new = split.offsets, len(known.words)
-        del split
+        splits = map(pc.ascii_split_whitespace, portions)
+        coded = [(split.offsets, split.values.dictionary_encode()) for split in splits]
+        places, by_place = self._look_up([words.dictionary for _, words in coded])
+        for first_words, words in coded:
+            ids = by_place.take(places.take(words.indices))
+            yield pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+            places = places[len(words.dictionary) :]
+
+    def _look_up(self, lists: list[pa.Array]) -> tuple[pa.Array, pa.ListArray]:
+        """A place for each word of the lists in turn, and the ids of the word at each place."""
+        known = self.shared.value
+        lists = [known.words, *(words.cast(pa.string()) for words in lists)]
+        coded, first_new = pa.concat_arrays(lists).dictionary_encode(), len(known.words)
+        pa.default_memory_pool().release_unused()
         new = [
-            self._words(words.dictionary.slice(first, _WORDS_AT_ONCE).to_pylist())
-            for first in range(first_new, len(words.dictionary), _WORDS_AT_ONCE)
+            self._words(coded.dictionary.slice(first, _WORDS_AT_ONCE).to_pylist())
+            for first in range(first_new, len(coded.dictionary), _WORDS_AT_ONCE)
         ]
-        by_word = pa.concat_arrays([known.ids, *new])
-        known.words, known.ids = words.dictionary[:_MAX_KNOWN_WORDS], by_word[:_MAX_KNOWN_WORDS]
-        ids = by_word.take(words.indices[first_new:])
-        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+        ids = pa.concat_arrays([known.ids, *new])
+        known.words, known.ids = coded.dictionary[:_MAX_KNOWN_WORDS], ids[:_MAX_KNOWN_WORDS]
+        return coded.indices[first_new:], ids
 
     def _words(self, words: list[str]) -> pa.ListArray:
         tokenizer = self.shared.value.tokenizer
