@@ -16,6 +16,7 @@ from backflow.llm.documents import SPACE, text_of
 from backflow.operators.combine import salted_join
 from backflow.session import materialize
 
+# From the bytes of a text to the bytes of its hash.
 ContentHash = Callable[[Column], Column]
 
 
@@ -63,7 +64,7 @@ def drop_exact_copies(documents: DataFrame, content_hash: ContentHash = md5_byte
     """
     rows = _with_hash_groups(documents, F.struct("*").alias("row"), content_hash)
     same_bytes = Window.partitionBy("hash", _content("row.text")).orderBy(
-        F.asc_nulls_last("doc_id"), F.xxhash64(F.to_json("row"))
+        F.asc_nulls_last("row.doc_id"), F.xxhash64(F.to_json("row"))
     )
     firsts = (
         rows.where(F.isnotnull("sharing"))
@@ -81,7 +82,8 @@ def _with_hash_groups(
     documents: DataFrame, payload: Column, content_hash: ContentHash
 ) -> DataFrame:
     """Id, ``payload`` and ``hash`` per row, and how many rows are ``sharing`` it, if several."""
-    digest = content_hash(_content("text")).alias("hash")
+    # A key that could be null would get a filter, which hashes again and so forks the shuffle.
+    digest = F.coalesce(content_hash(_content("text")), F.lit(b"")).alias("hash")
     shared = documents.groupBy(digest).agg(F.count("*").alias("sharing")).where("sharing > 1")
     rows = documents.select("doc_id", digest, payload)
     return salted_join(rows, shared, ["hash"], "sharing", deal_by=["doc_id"])

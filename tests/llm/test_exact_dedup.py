@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from backflow.llm import queries
 from backflow.llm.exact_dedup import drop_exact_copies, mark_exact_copies, md5_bytes
+from backflow.operators import combine
 from tests.llm.support import corpus, sql_result
 from tests.support import assert_same, plan_of, records, settings, values
 
 
 def colliding_hash(content):
-    return F.length(content) % 2
+    return (F.length(content) % 2).cast("string").cast("binary")
 
 
 def test_groups_equal_those_of_sql(spark, folder):
@@ -40,7 +41,9 @@ def test_only_runs_of_ascii_white_space_are_normalised(spark):
     assert values(kept, "doc_id", "text") == [(n, texts[n]) for n in (0, 2, 3, 4, 5, 7)]
 
 
-def test_texts_are_shuffled_once_and_never_reach_python(spark, odd):
+@pytest.mark.parametrize("rows_per_part", [5, 5000], ids=["salted", "unsalted"])
+def test_texts_are_shuffled_once_and_never_reach_python(spark, odd, monkeypatch, rows_per_part):
+    monkeypatch.setattr(combine, "ROWS_PER_PART", rows_per_part)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         kept = drop_exact_copies(queries.read_table(spark, odd, "documents"))
         kept.collect()
