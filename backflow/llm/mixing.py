@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backflow.llm.documents import NOT_SPACE, SPACE, text_of
-from backflow.llm.prefix_sums import with_prefix_sum
 from backflow.operators.combine import salted_join
+from backflow.operators.running import Ranges
 from backflow.session import materialize
 
 
@@ -98,7 +98,8 @@ def mix_sources(
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weigh the sources, in order of code point and null last, by ``cycle`` over and over."""
-    ranked = with_prefix_sum(documents.select(_origin()).distinct(), "rank", F.lit(1), "origin")
+    sources = documents.select(_origin()).distinct()
+    ranked = Ranges.of(sources, [], "origin").with_sums({"rank": F.lit(1)}).rows()
     weight = F.lit([float(weight) for weight in cycle])[(F.col("rank") % len(cycle)).cast("int")]
     return ranked.select("origin.source", weight.alias("weight"))
 
@@ -157,7 +158,7 @@ def _cuts(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
     draws = sizes.groupBy("origin", "draw").agg(
         F.sum("size").alias("size"), F.count("*").alias("rows")
     )
-    placed = with_prefix_sum(draws, "before", F.col("size"), "draw", within=["origin"])
+    placed = Ranges.of(draws, ["origin"], "draw").with_sums({"before": "size"}).rows()
     left = F.col("remaining") - F.col("before")
     return (
         salted_join(placed, budgets, ["origin"], "documents", "inner", deal_by=["draw"])

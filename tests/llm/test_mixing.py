@@ -7,11 +7,9 @@ from fractions import Fraction
 from itertools import cycle
 
 import pytest
-from pyspark.sql import functions as F
 
 from backflow.llm import queries
 from backflow.llm.mixing import mix_sources
-from backflow.llm.prefix_sums import with_prefix_sum
 from backflow.session import literal_rows
 from tests.llm.support import corpus, odd_documents, split
 from tests.support import assert_same, records, settings, stored, values
@@ -89,12 +87,3 @@ def test_identical_rows_share_the_cut(spark):
     documents = corpus(spark, [(1, "a b c d")] * 3)
     mix = mix_sources(documents, weights(spark, ("s", 1.0)), total_share=1.5)
     assert values(mix.allocation(), "taken") == [6, 6, 6]
-
-
-def test_prefix_sums_carry_over_from_range_to_range(spark):
-    rows = spark.range(200).withColumn("group", F.least(F.col("id") % 9, F.lit(1)))
-    with settings(spark, MANY_RANGES):
-        found = records(with_prefix_sum(rows, "before", F.col("id"), "id", ["group"]))
-    for row in found:
-        group = (other["id"] for other in found if other["group"] == row["group"])
-        assert row["before"] == sum(n for n in group if n < row["id"])
