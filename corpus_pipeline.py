@@ -7,13 +7,16 @@ further columns and empty tables are treated as :mod:`backflow.llm` and its oper
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backflow.llm import queries
 from backflow.llm.exact_dedup import drop_exact_copies
 from backflow.llm.simhash import drop_near_copies
-from backflow.session import materialize
+from backflow.session import build_session, materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +57,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread."""
+    """Apply the stages to the folder's documents. Between two, the rows are stored as Parquet."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write its sequences with a folder for each length."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    sequences = run(build_session("corpus pipeline"), args.tables)
+    sequences.write.partitionBy("bucket").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
