@@ -23,7 +23,7 @@ ODD_URLS = [
 def odd(tmp_path_factory):
     """Tables in which nulls, ties, repeats and extremes are the rule."""
     draw, documents = Random(2), odd_documents()
-    vectors = [(n, [draw.choice([-0.3, -0.001, 0, 0.5]) for _ in range(4)]) for n in range(-60, 140)]
+    vectors = [(n, draw.choices([-0.3, -0.001, 0, 0.5], k=4)) for n in range(-60, 140)]
     broken = [None, [1.0, None], [float("nan")], [float("inf"), 1.0], [], [9.0] * 7]
     return write_tables(
         tmp_path_factory.mktemp("odd"),

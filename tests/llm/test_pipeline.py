@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
@@ -61,14 +62,20 @@ def test_copies_go_and_each_text_stays_once(after):
     assert len(set(prints)) == len(prints) < len(first) and not close_pairs(prints, 4)
 
 
-def test_the_mix_is_half_as_large_again_and_all_of_it_is_packed(spark, after, typical):
+def test_the_mix_is_half_as_large_again_and_all_of_it_is_packed(after):
     before, mixed = after["simhash_near_dedup"], after["source_mixing"]
     words = [sum(len(split(row["text"])) for row in rows) for rows in (before, mixed)]
     assert words[1] == pytest.approx(1.5 * words[0], abs=10)
     assert all(list(row) == list(before[0]) and row["n_chars"] == len(row["text"]) for row in mixed)
     tokens = sum(len(token_ids(row["text"])) + 1 for row in mixed)
     assert sum(row["length"] for row in after["packing"]) == tokens
-    assert_same(records(corpus_pipeline.run(spark, typical)), after["packing"])
+
+
+def test_the_command_writes_the_same_sequences_by_length(spark, after, typical, tmp_path):
+    with patch.object(corpus_pipeline, "build_session", return_value=spark):
+        corpus_pipeline.main([typical, f"{tmp_path}/sequences"])
+    assert_same(records(spark.read.parquet(f"{tmp_path}/sequences")), after["packing"])
+    assert len(list(tmp_path.glob("sequences/bucket=*"))) == 13
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
@@ -92,7 +99,8 @@ def test_further_columns_pass_through_unchanged(spark, odd):
         assert result.columns[: len(docs.columns)] == docs.columns
         assert rows and all(row[5 : len(docs.columns)] == extra for row in rows)
 
-    concurrently(spark, [partial(check, op) for op in (*stages, remove_repeated_spans, find_secrets)])
+    operators = [*stages, remove_repeated_spans, find_secrets]
+    concurrently(spark, [partial(check, operator) for operator in operators])
 
 
 def test_further_columns_change_no_result(spark, odd, tmp_path):

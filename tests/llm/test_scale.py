@@ -1,4 +1,4 @@
-"""Tasks stay even when one text, passage, source, host or vector holds a third of the rows."""
+"""Tasks stay even when one text, passage, source or host holds a third of the rows."""
 
 from __future__ import annotations
 
@@ -26,7 +26,6 @@ SKEW_PRONE = {
     "exact_duplicates": queries.exact_duplicates,
     "url_verdicts": queries.url_verdicts,
     "repeated_passages": queries.repeated_passages,
-    "packed_sequences": queries.packed_sequences,
     "drop_exact_copies": partial(stage_on_documents, corpus_pipeline.remove_exact_copies),
     "drop_near_copies": partial(stage_on_documents, corpus_pipeline.remove_near_copies),
     "mixed_documents": partial(stage_on_documents, corpus_pipeline.mix),
@@ -40,7 +39,8 @@ def workloads(spark, tmp_path_factory):
     texts = [prose(draw, 3) for _ in range(200)]
     documents = [(n, texts[n % 3 and n % 200], f"s{n % 3 and n % 50}") for n in range(ROWS)]
     pages = [(n, f"http://h{n % 3 and n}.example.com/en/") for n in range(ROWS)]
-    folder = write_tables(tmp_path_factory.mktemp("hot"), documents=as_table(documents), pages=pages)
+    tables = {"documents": as_table(documents), "pages": pages}
+    folder = write_tables(tmp_path_factory.mktemp("hot"), **tables)
     session = like_a_large_cluster(spark)
     session.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -49,9 +49,15 @@ def workloads(spark, tmp_path_factory):
         query(session, folder).write.format("noop").mode("append").save()
 
     with patch.object(combine, "ROWS_PER_PART", 50):
-        return measure(session, {name: partial(run, query) for name, query in SKEW_PRONE.items()})
+        every = SKEW_PRONE | {"packed_sequences": queries.packed_sequences}
+        return measure(session, {name: partial(run, query) for name, query in every.items()})
 
 
 @pytest.mark.parametrize("name", SKEW_PRONE)
 def test_no_task_gets_a_whole_hot_group(workloads, name):
     assert 0 < workloads[name].largest_task < ROWS / 3 / 2
+
+
+def test_every_bucket_of_sequences_is_spread_over_all_tasks(workloads):
+    work = workloads["packed_sequences"]
+    assert 0 < work.largest_task < 1.2 * work.shuffled / 24

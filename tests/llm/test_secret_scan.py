@@ -17,7 +17,9 @@ from tests.llm.support import prose
 from tests.support import assert_same, records, stored, without
 
 KINDS = ("assign", "access", "hex")
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 FRAGMENTS = ["Token", "API_KEY", "ſecret", "=", ":", " ", "'", "😀", "AKIA", "Z9" * 4, "0f" * 6, "x"]
 CODE = '''
 def connect(settings, retries=3):
