@@ -8,8 +8,9 @@ in words so that a few short sentences may recur by chance.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backflow.llm.documents import decodable_text, identity, per_document
-from backflow.operators.combine import lookup_join, salted_join
+from backflow.operators.combine import lookup_join, salted_join, union_all
 from backflow.session import materialize
 
 # A sentence ends after closing punctuation and at a line break. It also ends before a capital, for
 # a passage is often pasted into the middle of a sentence, with no punctuation ahead of it.
 SENTENCE_BREAK = r"[\s。！？](?:(?<=[.!?…]\s)|(?<=[\n。！？])|(?=\p{Lu}))\s*"
 
+_SPANS = "array<struct<hash: binary, start: int, end: int>>"
 _RANGES = "array<struct<start: int, end: int>>"
 
 
@@ -46,7 +48,7 @@ class SpanRule:
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError("A span needs a sentence, and from 1 to enough_words as min_words.")
 
-    def spans(self, text: str) -> list[tuple[bytes, int, int]]:
+    def spans(self, text: str) -> Iterator[tuple[bytes, int, int]]:
         """The 128-bit hash, start and end of each span, which includes the space that follows."""
         breaks = [found.end() for found in regex.finditer(self.sentence_break, text)]
         edges = sorted({len(text) - len(text.lstrip()), *breaks, len(text)})
@@ -60,11 +62,9 @@ class SpanRule:
             before.searchsorted(before + self.min_words),
             before.searchsorted(before + self.enough_words),
         )
-        spans = []
         for first, end in enumerate(ends[ends < len(edges)].tolist()):
             digest = xxhash.xxh3_128_digest(" ".join(sentences[first:end]).encode())
-            spans.append((digest, edges[first], edges[end]))
-        return spans
+            yield digest, edges[first], edges[end]
 
 
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -72,22 +72,19 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
 
     That column holds ranges of the original text in code points, ends exclusive. A span's first
     occurrence is the earliest one in the document with the smallest id, so repeats within one text
-    go too. Rows of the same id and text are one document and get the same result. A text from which
-    nothing is removed stays as it is, even if null; one that is all repeats becomes empty.
+    go too. Rows that share an id do not cut each other. A text from which nothing is removed stays
+    as it is, even if null; one that is all repeats becomes empty.
     """
-    find_spans = per_document(rule.spans, "array<struct<hash: binary, start: int, end: int>>")
+    find_spans = per_document(partial(_distinct_spans, rule), _SPANS)
     found = documents.select(identity(), find_spans(decodable_text())).toDF("document", "all")
-    spans = materialize(found.select("document", F.inline("all")), "spans")
+    found = materialize(found.select("document", F.inline("all")), "spans")
+    spans, own_repeats = found.where(F.isnotnull("hash")), found.where(F.isnull("hash"))
 
-    place = F.struct("document", "start")
-    repeated = (
-        spans.groupBy("hash")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
+    doc_id = F.col("document.doc_id")
+    shared = spans.groupBy("hash").agg(F.min(doc_id).alias("first"), F.count("*").alias("holders"))
+    held = salted_join(spans, shared.where("holders > 1"), ["hash"], "holders", "inner")
     cuts = (
-        salted_join(spans, repeated, ["hash"], "occurrences", "inner")
-        .where(place != F.col("first"))
+        union_all([own_repeats, held.where(~doc_id.eqNullSafe(F.col("first")))])
         .groupBy("document")
         .agg(F.collect_list(F.array("start", "end")).alias("cuts"))
     )
@@ -104,20 +101,29 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     )
 
 
+def _distinct_spans(rule: SpanRule, text: str) -> list[tuple[bytes | None, int, int]]:
+    """A text's spans, each once. Its own repeats need no join, and follow without a hash."""
+    firsts, repeats = {}, []
+    for span in rule.spans(text):
+        if firsts.setdefault(span[0], span) is not span:
+            repeats.append(span[1:])
+    return [*firsts.values(), *((None, *merged) for merged in _merge(repeats))]
+
+
 def _cut(text: str | None, cuts: list[list[int]] | None) -> tuple[str | None, list]:
     if cuts is None:
         return None, []
-    removed = list(_merge(sorted(cuts)))
+    removed = _merge(sorted(cuts))
     gaps = pairwise([(0, 0), *removed, (len(text), len(text))])
     return "".join(text[left[1] : right[0]] for left, right in gaps), removed
 
 
-def _merge(ranges: Iterable[list[int]]) -> Iterator[tuple[int, int]]:
+def _merge(ranges: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
     """Join those of the sorted ranges that touch or overlap."""
-    (start, end), *others = ranges
-    for next_start, next_end in others:
-        if next_start > end:
-            yield start, end
-            start = next_start
-        end = max(end, next_end)
-    yield start, end
+    merged = []
+    for start, end in ranges:
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    return merged
