@@ -23,11 +23,12 @@ from backflow.operators.combine import lookup_join, salted_join
 from backflow.session import materialize
 
 BITS = 64
+_COMPARISONS_AT_ONCE = 1 << 20
 _MAX_HELD_LINKS = 1 << 19
 
 
 def connecting_links(
-    fingerprints: DataFrame, max_distance: int, *, block_size: int = 1024
+    fingerprints: DataFrame, max_distance: int, *, block_size: int = 8192
 ) -> DataFrame:
     """Edges (``a``, ``b``) among the distinct values of ``fingerprint``.
 
@@ -37,15 +38,15 @@ def connecting_links(
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits.")
     count = max_distance // 2 + 1
     segments = [range(*ends) for ends in pairwise(BITS * n // count for n in range(count + 1))]
-    members = fingerprints.select("fingerprint", F.explode(_cells(segments)).alias("cell"))
+    own_cells = F.array(*(_cell(F.col("fingerprint"), F.lit(_mask(bits))) for bits in segments))
+    members = fingerprints.select("fingerprint", F.explode(own_cells).alias("cell"))
     cells = members.groupBy("cell").agg(
         F.count("*").alias("size"),
-        F.ceil(F.count("*") / block_size).alias("blocks"),
         F.bit_and("fingerprint").alias("in_all"),
         F.bit_or("fingerprint").alias("in_any"),
     )
     cells = materialize(cells, "cells")
-    pairs = materialize(_cell_pairs(cells, segments, max_distance), "cell-pairs")
+    pairs = materialize(_cell_pairs(cells, max_distance, block_size), "cell-pairs")
 
     paired = pairs.select(F.inline(F.array("left", "right"))).distinct()
     blocks = (
@@ -61,46 +62,47 @@ def connecting_links(
     return _block_pairs(pairs, materialize(blocks, "blocks")).mapInArrow(verify, "a long, b long")
 
 
-def _cells(segments: list[range]) -> Column:
-    """A fingerprint's cell in each segment. The value keeps its bits where they are."""
+def _mask(bits: range) -> int:
+    return int(np.uint64(sum(1 << bit for bit in bits)).astype(np.int64))
 
-    def cell(number: int, bits: range) -> Column:
-        mask = int(np.uint64(sum(1 << bit for bit in bits)).astype(np.int64))
-        value = F.col("fingerprint").bitwiseAND(mask)
-        return F.struct(F.lit(number).alias("segment"), value.alias("value"))
 
-    return F.array(*(cell(number, bits) for number, bits in enumerate(segments)))
+def _cell(fingerprint: Column, mask: Column) -> Column:
+    return F.struct(mask.cast("long").alias("mask"), fingerprint.bitwiseAND(mask).alias("value"))
 
 
-def _cell_pairs(cells: DataFrame, segments: list[range], max_distance: int) -> DataFrame:
+def _cell_pairs(cells: DataFrame, max_distance: int, block_size: int) -> DataFrame:
     """The cells whose members may be close: each with itself, and those that share a variant.
 
-    The larger cell of a pair is ``right``.
+    Two cells are passed over if too many bits are set in all of one and in none of the other. The
+    larger cell of a pair is ``right``.
     """
-    summary = F.struct("size", "blocks", "cell")
-    wildcard = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
-    bits = F.lit([list(segment) for segment in segments])[F.col("cell.segment")]
-    variants = cells.withColumn("bit", F.explode(bits)).select(
-        "bit",
-        F.col("cell.value").bitwiseOR(wildcard).alias("variant"),
-        summary.alias("summary"),
-        "in_all",
-        "in_any",
-    )
+    cells = cells.select("cell.mask", "size", "in_all", "in_any")
+    mask, one = F.col("mask"), F.lit(1).cast("long")
+    every_bit = F.array(*(F.shiftleft(one, bit) for bit in range(BITS)))
+    variants = cells.withColumn("wildcard", F.explode(every_bit))
+    variants = variants.where(mask.bitwiseAND(F.col("wildcard")) != 0)
     # Two cells at most have a variant: the one with a 0 under the wildcard and the one with a 1.
-    has_one = F.col("variant") == F.col("summary.cell.value")
+    has_one = F.col("in_all").bitwiseAND(F.col("wildcard")) != 0
     zeros, ones = variants.where(~has_one).alias("zero"), variants.where(has_one).alias("one")
 
+    def variant(side: str) -> Column:
+        value = F.col(f"{side}.in_all").bitwiseAND(F.col(f"{side}.mask"))
+        return value.bitwiseOR(F.col(f"{side}.wildcard"))
+
     def only_in(this: str, other: str) -> Column:
         return F.bit_count(F.col(f"{this}.in_all").bitwiseAND(F.bitwise_not(f"{other}.in_any")))
 
-    least_distance = only_in("zero", "one") + only_in("one", "zero")
-    both = "zero.summary", "one.summary"
+    def summary(side: str) -> Column:
+        size, cell = F.col(f"{side}.size"), _cell(F.col(f"{side}.in_all"), F.col(f"{side}.mask"))
+        return F.struct(size, F.ceil(size / block_size).alias("blocks"), cell.alias("cell"))
+
+    same_variant = [variant("zero") == variant("one"), F.expr("zero.wildcard = one.wildcard")]
+    both = summary("zero"), summary("one")
     return (
-        zeros.join(ones, ["bit", "variant"])
-        .where(least_distance <= max_distance)
+        zeros.join(ones, same_variant)
+        .where(only_in("zero", "one") + only_in("one", "zero") <= max_distance)
         .select(F.least(*both).alias("left"), F.greatest(*both).alias("right"))
-        .union(cells.where(F.col("size") > 1).select(summary, summary))
+        .union(cells.where(F.col("size") > 1).alias("own").select(summary("own"), summary("own")))
     )
 
 
@@ -123,17 +125,44 @@ def _verify(block_pairs: pa.RecordBatch, max_distance: int) -> np.ndarray:
     """Compare the members of paired blocks, and return a spanning forest of the close ones."""
     links, held = [np.empty((2, 0), np.int64)], 0
     for pair in zip(block_pairs["left"], block_pairs["right"]):
-        left, right = (block.values.to_numpy() for block in pair)
-        distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
-        rows, columns = np.nonzero((distances <= max_distance) & (distances > 0))
-        if len(rows):
-            links.append(np.stack([left[rows], right[columns]]))
-            held += len(rows)
-        if held > _MAX_HELD_LINKS:
-            links, held = [_spanning_forest(np.hstack(links))], 0
+        blocks = (block.values.to_numpy() for block in pair)
+        for left, right in _candidates(*blocks, max_distance):
+            distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
+            rows, columns = np.nonzero((distances <= max_distance) & (distances > 0))
+            if len(rows):
+                links.append(np.stack([left[rows], right[columns]]))
+                held += len(rows)
+            if held > _MAX_HELD_LINKS:
+                links, held = [_spanning_forest(np.hstack(links))], 0
     return _spanning_forest(np.hstack(links))
 
 
+def _candidates(left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterator[tuple]:
+    """Pairs of small parts of two blocks, which between them hold every close pair of members.
+
+    Of ``max_distance + 1`` sets of bits, close fingerprints agree in one. Large blocks are grouped
+    by each set in turn, unless their members are so alike that this would spare no comparison.
+    """
+    groups = [(left, right)]
+    if len(left) * len(right) > _COMPARISONS_AT_ONCE:
+        finer = []
+        for first in range(max_distance + 1):
+            mask = _mask(range(first, BITS, max_distance + 1))
+            lefts, rights = _grouped(left, mask), _grouped(right, mask)
+            finer += [(lefts[value], rights[value]) for value in lefts.keys() & rights.keys()]
+        groups = min(groups, finer, key=lambda pairs: sum(len(a) * len(b) for a, b in pairs))
+    for some, others in groups:
+        step = max(1, _COMPARISONS_AT_ONCE // len(others))
+        for first in range(0, len(some), step):
+            yield some[first : first + step], others
+
+
+def _grouped(members: np.ndarray, mask: int) -> dict[int, np.ndarray]:
+    members = members[np.argsort(members & mask)]
+    values, starts = np.unique(members & mask, return_index=True)
+    return dict(zip(values.tolist(), np.split(members, starts[1:])))
+
+
 def _spanning_forest(links: np.ndarray) -> np.ndarray:
     """Replace links, given as two rows, by one from each node to the smallest that it reaches."""
     nodes, ends = np.unique(links, return_inverse=True)

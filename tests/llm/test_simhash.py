@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from backflow.llm import queries
+from backflow.llm import hamming, queries
 from backflow.llm.hamming import connecting_links
 from backflow.llm.simhash import drop_near_copies
 from backflow.session import literal_rows
@@ -46,7 +46,9 @@ def test_one_row_of_each_component_stays(spark, odd):
 
 
 @pytest.mark.parametrize(("distance", "block_size"), [(4, 1024), (4, 8), (1, 8), (5, 16)])
-def test_no_link_is_lost_and_none_invented(spark, distance, block_size):
+def test_no_link_is_lost_and_none_invented(spark, monkeypatch, distance, block_size):
+    monkeypatch.setattr(hamming, "_COMPARISONS_AT_ONCE", 50)
+    monkeypatch.setattr(hamming, "_MAX_HELD_LINKS", 50)
     draw, prints = Random(13), set()
     for _ in range(300):
         centre = draw.getrandbits(64)
@@ -54,7 +56,9 @@ def test_no_link_is_lost_and_none_invented(spark, distance, block_size):
         prints |= {flipped(centre, []), flipped(centre, apart)}
     dense, same_segment = draw.getrandbits(64), draw.getrandbits(32)
     prints |= {flipped(dense, draw.sample(range(64), draw.randint(0, 4))) for _ in range(300)}
-    prints |= {flipped(draw.getrandbits(32) << 32 | same_segment, []) for _ in range(100)}
+    for _ in range(100):
+        centre = draw.getrandbits(32) << 32 | same_segment
+        prints |= {flipped(centre, []), flipped(centre, draw.sample(range(32, 64), distance))}
 
     rows = literal_rows(spark, [(value,) for value in prints], "fingerprint long")
     links = values(connecting_links(rows, distance, block_size=block_size), "a", "b")
