@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backflow.llm.documents import decodable_text
@@ -20,7 +20,7 @@ from backflow.llm.tokenization import Encoder
 TOKEN_TYPE = np.dtype("<u4")
 
 # A sequence id holds its bucket, a hash-random slot in the bucket, and its place in the slot.
-_SLOT_BITS, _PLACE_BITS = 24, 32
+_SLOTS, _PLACES = 1 << 24, 1 << 32
 _PIECES = "doc_id long, doc_tokens long, start long, length long, token_ids binary"
 
 
@@ -40,8 +40,8 @@ def pack_documents(
 
     ``token_ids`` are bytes of :data:`TOKEN_TYPE`, and the bucket is the length's exponent. Sequence
     ids are unique but not consecutive, and do not depend on partitioning. In their order the
-    buckets follow one another, each shuffled, except that the pieces of repeated rows are adjacent.
-    Write with ``partitionBy("bucket")`` to get a folder per length.
+    buckets follow one another, each shuffled. Write with ``partitionBy("bucket")`` to get a folder
+    per length.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two.")
@@ -84,12 +84,20 @@ def _pieces(
 
 
 def _bucket(pieces: DataFrame, seed: int) -> DataFrame:
-    """Number the pieces bucket by bucket. A bucket's slots are spread over all tasks."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "token_ids"), F.lit(1 << _SLOT_BITS))
-    bucket = F.bit_count(F.col("length") - 1)
-    slot = F.shiftleft(bucket.cast("long"), _SLOT_BITS) + draw
-    in_slot = Window.partitionBy("slot").orderBy("doc_id", "start", "doc_tokens", "token_ids")
-    sequence_id = F.shiftleft("slot", _PLACE_BITS) + F.row_number().over(in_slot) - 1
-    return pieces.withColumn("slot", slot).select(
-        sequence_id.alias("sequence_id"), bucket.alias("bucket"), *pieces.columns
+    """Number the pieces bucket by bucket. A bucket's slots are spread over all tasks.
+
+    Equal pieces draw the same slot. Each is moved on by a distance that its place there decides,
+    so that the epochs of a repeated document do not end up side by side.
+    """
+
+    def slot_of(*values: Column | str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(_SLOTS))
+
+    in_slot = Window.partitionBy("slot", "length").orderBy(*pieces.columns)
+    bucket, slot = F.bit_count(F.col("length") - 1), (F.col("slot") + slot_of("place")) % _SLOTS
+    sequence_id = (bucket.cast("long") * _SLOTS + slot) * _PLACES + F.col("place")
+    return (
+        pieces.withColumn("slot", slot_of("doc_id", "start", "token_ids"))
+        .withColumn("place", F.row_number().over(in_slot) - 1)
+        .select(sequence_id.alias("sequence_id"), bucket.alias("bucket"), *pieces.columns)
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from itertools import pairwise
 from random import Random
 from unittest.mock import patch
 
@@ -107,6 +108,12 @@ def test_sequences_give_back_the_ids_whatever_the_partitioning(spark):
         assert np.frombuffer(joined, TOKEN_TYPE).tolist() == expected
 
 
+def test_the_epochs_of_a_document_are_shuffled_apart(spark):
+    sequences = queries.standard_sequences(corpus(spark, [(n % 200, "a b c") for n in range(400)]))
+    in_order = [doc_id for _, doc_id in values(sequences, "sequence_id", "doc_id")]
+    assert sum(a == b for a, b in pairwise(in_order)) < 10
+
+
 def test_the_longest_sequence_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError, match="power of two"):
         pack_documents(corpus(spark, []), "unused", end_token=0, max_length=3000)
