@@ -111,6 +111,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "text",
         chars.cast("long").alias("removed_chars"),
         _listed(F.col("removed"), "start", "end").alias("removed_spans"),
+        "shared_spans",
     )
 
 

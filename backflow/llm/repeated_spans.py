@@ -74,6 +74,9 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     occurrence is the earliest one in the document with the smallest id, so repeats within one text
     go too. Rows that share an id do not cut each other. A text from which nothing is removed stays
     as it is, even if null; one that is all repeats becomes empty.
+
+    ``shared_spans`` counts the spans that another row has too, and so also shows where a removed
+    passage was kept.
     """
     find_spans = per_document(partial(_distinct_spans, rule), _SPANS)
     found = documents.select(identity(), find_spans(decodable_text())).toDF("document", "all")
@@ -83,20 +86,33 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     doc_id = F.col("document.doc_id")
     shared = spans.groupBy("hash").agg(F.min(doc_id).alias("first"), F.count("*").alias("holders"))
     held = salted_join(spans, shared.where("holders > 1"), ["hash"], "holders", "inner")
+    is_repeat = F.isnull("holders") | ~doc_id.eqNullSafe(F.col("first"))
     cuts = (
-        union_all([own_repeats, held.where(~doc_id.eqNullSafe(F.col("first")))])
+        union_all([own_repeats, held])
         .groupBy("document")
-        .agg(F.collect_list(F.array("start", "end")).alias("cuts"))
+        .agg(
+            F.collect_list(F.when(is_repeat, F.array("start", "end"))).alias("cuts"),
+            F.count("holders").alias("shared_spans"),
+        )
     )
+    return _apply_cuts(documents, materialize(cuts, "cuts"))
 
+
+def _apply_cuts(documents: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Only the texts that lose something are sent to Python."""
     rows = documents.select(identity().alias("document"), F.struct("*").alias("row"))
     cut = per_document(_cut, f"struct<text: string, removed: {_RANGES}>")
-    result = cut(F.when(F.isnotnull("cuts"), decodable_text("row.text")), "cuts")
-    row = F.col("row").withField("text", F.coalesce("result.text", "row.text"))
+    result = cut(F.when(F.size("cuts") > 0, decodable_text("row.text")), "cuts")
+    row = (
+        F.col("row")
+        .withField("text", F.coalesce("result.text", "row.text"))
+        .withField("removed", F.col("result.removed"))
+        .withField("shared_spans", F.zeroifnull("shared_spans"))
+    )
     return (
-        lookup_join(rows, materialize(cuts, "cuts"), ["document"])
-        .select("row", result.alias("result"))
-        .select(row.withField("removed", F.col("result.removed")).alias("row"))
+        lookup_join(rows, cuts, ["document"])
+        .withColumn("result", result)
+        .select(row.alias("row"))
         .select("row.*")
     )
 
@@ -111,7 +127,7 @@ def _distinct_spans(rule: SpanRule, text: str) -> list[tuple[bytes | None, int,
 
 
 def _cut(text: str | None, cuts: list[list[int]] | None) -> tuple[str | None, list]:
-    if cuts is None:
+    if not cuts:
         return None, []
     removed = _merge(sorted(cuts))
     gaps = pairwise([(0, 0), *removed, (len(text), len(text))])

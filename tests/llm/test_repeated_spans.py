@@ -40,6 +40,14 @@ def test_passages_are_caught_wherever_they_are_pasted(spark):
     assert cleaned(spark, texts) == [texts[0], f"{b} And so on. {c}", f"{d}\n", ""]
 
 
+def test_shared_spans_are_counted_where_they_stay_too(spark):
+    draw = Random(17)
+    passage, own = prose(draw, 4), prose(draw, 4)
+    result = remove_repeated_spans(corpus(spark, [(1, passage), (2, passage), (3, f"{own} {own}")]))
+    found = values(result, "doc_id", "shared_spans", "text")
+    assert found == [(1, 2, passage), (2, 2, ""), (3, 0, f"{own} ")]
+
+
 def test_short_sentences_may_recur(spark):
     draw = Random(7)
     texts = [f"{prose(draw, 3)} Yes. No. Thank you. Goodbye. {prose(draw, 3)}" for _ in range(3)]
