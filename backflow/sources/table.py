@@ -109,10 +109,11 @@ class Table:
         return self._conformed(rows)
 
     def as_sql(self) -> str:
-        """A query that lists the files anew each time it runs, for a table without partitions."""
-        if not self.read().inputFiles():
+        """A query that lists the files anew each time it runs. They must hold all columns."""
+        stored = self._scan(self.path)
+        if not stored.inputFiles():
             # SQL takes the columns from the files, so there has to be one.
-            self.read().write.mode("append").parquet(self._batch_folder("empty"))
+            stored.write.mode("append").parquet(self._batch_folder("empty"))
         options = f"recursiveFileLookup = true, mergeSchema = {self.spec.layer == 'bronze'}"
         columns = ", ".join(map(quoted, self.schema.names))
         return f"SELECT {columns} FROM parquet.{quoted(self.path)} WITH ({options})"

@@ -17,6 +17,9 @@ from tests.support import interrupted, values
 
 PLAIN = TableSpec("totals", "gold", "A merchant's totals", "key string, day date, total bigint")
 MONTHLY = replace(PLAIN, by_month_of="day")
+REVISED = replace(
+    PLAIN, schema=f"{PLAIN.schema}, revision bigint", by_day_of="day", revised_by=("key", "day")
+)
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 15) for month in (1, 2, 3))
 
 
@@ -125,6 +128,18 @@ def test_the_catalog_shows_tables_with_comment_and_tag(spark, tmp_path, rows):
     assert values(spark.sql("SHOW TBLPROPERTIES tagged.totals (quality)"), "value") == ["gold"]
 
 
+def test_a_revised_table_shows_current_rows_even_if_named_while_empty(spark, warehouse, rows):
+    table = warehouse.table(REVISED)
+    warehouse.register("revised", [table])
+    assert spark.table("revised.totals").isEmpty()
+    table.revise(rows(("a", JANUARY, 1), (None, MARCH, 2)), 9)
+    for total in (3, 4):
+        table.revise(rows((None, MARCH, total)), 10)
+    assert content(table) == [(None, MARCH, 3), ("a", JANUARY, 1)]
+    assert values(spark.table("revised.totals"), "key", "day", "total") == content(table)
+    assert values(table.before(10, rows((None, MARCH, 0))), "total") == [2]
+
+
 def test_registering_never_drops_a_managed_table(spark, warehouse):
     spark.sql("CREATE DATABASE taken")
     spark.range(1).write.saveAsTable("taken.totals")
