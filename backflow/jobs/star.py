@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from backflow import tables
 from backflow.jobs.run_log import Run, logged_run
 from backflow.jobs.settings import Settings
 from backflow.operators import risk, star
-from backflow.session import distinct_days
+from backflow.operators.combine import narrow_to
+from backflow.session import cached, distinct_days
 from backflow.sources.table import Table, TableSpec
 from backflow.sources.warehouse import Warehouse
 from backflow.streaming.runner import RowCounts, drain
@@ -41,17 +44,14 @@ def run_star_refresh(warehouse: Warehouse, database: str | None = None) -> DataF
 def update_star(run: Run, *, incremental: bool) -> None:
     """Bring the dimensions up to date, and then the fact.
 
-    An ``incremental`` update needs current risk KPIs. It takes only the new transactions for the
-    channels, and only the days that they touch for the fact.
+    An ``incremental`` update needs current risk KPIs. It adds new silver rows to the dimensions,
+    and rebuilds only those days of the fact that new transactions touch.
     """
-    warehouse, fact = run.warehouse, Settings.of(run.warehouse).fact
-    flows = {spec: partial(_refresh_dimension, warehouse, spec) for spec in DIMENSIONS}
-    flows[fact] = partial(refresh_fact, warehouse)
-    if incremental:
-        for spec, update in ((tables.DIM_CHANNEL, _add_channels), (fact, _refresh_touched_days)):
-            flows[spec] = partial(_follow_transactions, warehouse, spec, flows[spec], update)
-    run.stage({spec.flow_name: flows[spec] for spec in DIMENSIONS})
-    run.stage({fact.flow_name: flows[fact]})
+    warehouse = run.warehouse
+    update_dimension = _extend_dimension if incremental else _refresh_dimension
+    update_fact = _refresh_touched_days if incremental else refresh_fact
+    run.stage({spec.flow_name: partial(update_dimension, warehouse, spec) for spec in DIMENSIONS})
+    run.stage({Settings.of(warehouse).fact.flow_name: partial(update_fact, warehouse)})
 
 
 def refresh_fact(
@@ -82,25 +82,32 @@ def _refresh_dimension(warehouse: Warehouse, spec: TableSpec) -> RowCounts:
     return RowCounts(warehouse.table(spec).replace(rows))
 
 
-def _follow_transactions(
-    warehouse: Warehouse,
-    spec: TableSpec,
-    rebuild: Callable[[], RowCounts],
-    update: Callable[[Warehouse, DataFrame, int], RowCounts],
-) -> RowCounts:
-    """Update a table with the new transactions, after a rebuild if an earlier one was cut short."""
-    table = warehouse.table(spec)
-    rebuilt = RowCounts() if table.is_whole() else rebuild()
-    arrivals = warehouse.table(tables.SILVER_TRANSACTIONS).stream()
-    arrivals = arrivals.select("channel", "transaction_date")
-    return rebuilt + drain(arrivals, table.checkpoint, partial(update, warehouse))
+def _extend_dimension(warehouse: Warehouse, spec: TableSpec) -> RowCounts:
+    """Append the members that a dimension lacks, after a rebuild if one was cut short."""
+    (build, silver), table = DIMENSIONS[spec], warehouse.table(spec)
+    if not silver:
+        return _refresh_dimension(warehouse, spec)
+    key = table.schema.names[0]
+
+    def extend(arrived: DataFrame, _batch: int) -> RowCounts:
+        # Whatever a rebuild or an earlier attempt has stored stays, and is not added again.
+        with cached(build(arrived)) as members:
+            known = narrow_to(table.read(), members, [key]).select(F.col(key).alias("known"))
+            new = members.join(known, F.col(key).eqNullSafe(F.col("known")), "left_anti")
+            return RowCounts(table.append(new.hint("rebalance"), uuid.uuid4().hex))
+
+    rebuilt = RowCounts() if table.is_whole() else _refresh_dimension(warehouse, spec)
+    return rebuilt + drain(warehouse.table(silver).stream(), table.checkpoint, extend)
 
 
-def _add_channels(warehouse: Warehouse, arrived: DataFrame, batch: int) -> RowCounts:
-    channels = warehouse.table(tables.DIM_CHANNEL)
-    return RowCounts(channels.upsert(star.channel_dimension(arrived), ["channel_id"], batch))
+def _refresh_touched_days(warehouse: Warehouse) -> RowCounts:
+    """Rebuild the fact's days that have new transactions, or all if a rebuild was cut short."""
 
+    def refresh(arrived: DataFrame, _batch: int) -> RowCounts:
+        days = distinct_days(arrived, "transaction_date")
+        return refresh_fact(warehouse, days, warehouse.table(tables.RISK_KPIS).read(days))
 
-def _refresh_touched_days(warehouse: Warehouse, arrived: DataFrame, _batch: int) -> RowCounts:
-    days = distinct_days(arrived, "transaction_date")
-    return refresh_fact(warehouse, days, warehouse.table(tables.RISK_KPIS).read(days))
+    fact = warehouse.table(Settings.of(warehouse).fact)
+    rebuilt = RowCounts() if fact.is_whole() else refresh_fact(warehouse)
+    arrivals = warehouse.table(tables.SILVER_TRANSACTIONS).stream().select("transaction_date")
+    return rebuilt + drain(arrivals, fact.checkpoint, refresh)
