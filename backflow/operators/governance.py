@@ -132,11 +132,12 @@ def mask_quarantine(quarantine: DataFrame, roles: Roles) -> DataFrame:
     return quarantine.withColumn(_RECORD, shown)
 
 
-def protected_sql(rows: str, columns: Sequence[str], role_members: str) -> str:
+def protected_sql(rows: str, columns: Sequence[str], role_members: str, *, raw: bool) -> str:
     """A query on users or on the quarantine that applies the roles of whoever runs it.
 
     ``rows`` and ``role_members`` are queries too. The reader is Spark's ``current_user()``, which a
-    server that authenticates its clients sets for each of them.
+    server that authenticates its clients sets for each of them. In ``raw`` records any column may
+    be personal, so only those who see personal data get these at all.
     """
 
     def holds_any(roles: Sequence[str]) -> str:
@@ -146,11 +147,13 @@ def protected_sql(rows: str, columns: Sequence[str], role_members: str) -> str:
         )
 
     def shown(name: str) -> str:
-        if name != _RECORD and name.lower().rstrip("_") not in PERSONAL_COLUMNS:
+        if name not in (_RECORD, *PERSONAL_COLUMNS):
             return quoted(name)
         hidden = _MASKED_RECORD if name == _RECORD else sql_text(MASK)
         return f"IF({holds_any(SEE_PERSONAL_DATA)}, {quoted(name)}, {hidden}) AS {quoted(name)}"
 
+    if raw:
+        return f"SELECT * FROM ({rows}) WHERE {holds_any(SEE_PERSONAL_DATA)}"
     return f"SELECT {', '.join(map(shown, columns))} FROM ({rows}) WHERE {holds_any(SEE_USER_ROWS)}"
 
 

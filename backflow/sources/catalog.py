@@ -26,7 +26,8 @@ def register(database: str, table: Table, role_members: Table) -> None:
     if spec.personal or spec.revised_by:
         rows = table.as_sql()
         if spec.personal:
-            rows = protected_sql(rows, table.schema.names, role_members.as_sql())
+            members = role_members.as_sql()
+            rows = protected_sql(rows, table.schema.names, members, raw=spec.layer == "bronze")
         spark.sql(f"CREATE OR REPLACE VIEW {name} {labels} AS {rows}")
         return
 

@@ -167,7 +167,7 @@ def test_the_catalog_shows_personal_data_by_the_roles_of_its_reader(spark, after
     review = after_two_days.result("publish", listed, "--database", "reviewed")
     assert values(review.where("tabla = 'dim_user'"), "clear_values") == [0, 0, 2]
     assert names("builder") == [["One", "Two"], ["One"], ["Two"]]
-    assert names("analyst") == [[MASK, MASK], [MASK], [MASK]]
+    assert names("analyst") == [[], [MASK], [MASK]]
     assert names("auditor") == names("stranger") == [[], [], []]
 
 
