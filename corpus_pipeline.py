@@ -18,6 +18,8 @@ from backflow.llm.exact_dedup import drop_exact_copies
 from backflow.llm.simhash import drop_near_copies
 from backflow.session import build_session, materialize
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier of the folder's labelled documents rejects."""
@@ -43,7 +45,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into sequences of token ids whose lengths are powers of two."""
+    """Cut every row into sequences of token ids whose lengths are powers of two.
+
+    By now the executors' heaps have grown to their limit, and what Python holds comes on top. The
+    session therefore gets small Arrow batches, unless it has chosen their size itself.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "8m")
     return queries.standard_sequences(docs)
 
 
