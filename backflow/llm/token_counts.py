@@ -13,7 +13,6 @@ overlap holds no such boundary, the text is cut again with wider ones, in the en
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -28,6 +27,9 @@ from backflow.session import materialize
 
 WIDENING = 8
 
+# Encoding with offsets takes about a second per megabyte, so tasks get less than Spark would give.
+_BYTES_PER_TASK, _MAX_TASKS = 2 << 20, 100_000
+
 _BOUNDARIES = "array<struct<signature: string, tokens_before: long>>"
 
 
@@ -59,8 +61,9 @@ def count_tokens(
     counted = [rows.where(~is_long).withColumn("n_tokens", count_whole("text"))]
 
     pending, overlap = numbered(rows.where(is_long), "long-texts"), overlap_chars
-    while not pending.isEmpty():
-        chunks = _encode_chunks(pending, encoder, max(chunk_chars, overlap), overlap)
+    while size := pending.agg(F.sum("n_bytes")).first()[0]:
+        tasks = min(size // _BYTES_PER_TASK + 1, _MAX_TASKS)
+        chunks = _encode_chunks(pending, encoder, tasks, max(chunk_chars, overlap), overlap)
         totals = materialize(_splice(materialize(chunks, "chunks")), "token-counts")
         counted.append(pending.join(totals.where("aligned"), "row"))
         failed = totals.where(~F.col("aligned"))
@@ -71,7 +74,9 @@ def count_tokens(
     return union_all(part.select("doc_id", "n_bytes", "n_tokens") for part in counted)
 
 
-def _encode_chunks(texts: DataFrame, encoder: Encoder, stride: int, overlap: int) -> DataFrame:
+def _encode_chunks(
+    texts: DataFrame, encoder: Encoder, tasks: int, stride: int, overlap: int
+) -> DataFrame:
     """Per ``row`` and ``chunk``: its ``tokens``, and the boundaries in ``head`` and ``tail``."""
 
     def cut(text: str) -> list[str]:
@@ -85,7 +90,7 @@ def _encode_chunks(texts: DataFrame, encoder: Encoder, stride: int, overlap: int
     chunks = F.posexplode(per_document(cut, "array<string>")("text")).alias("chunk", "text")
     return (
         texts.select("row", chunks)
-        .repartition("row", "chunk")
+        .repartition(tasks, "row", "chunk")
         .select("row", "chunk", encode("text").alias("encoded"))
         .select("row", "chunk", "encoded.*")
     )
