@@ -17,7 +17,7 @@ from tokenizers import Encoding, Tokenizer
 
 _BYTES_AT_ONCE = 2 << 20
 _WORDS_AT_ONCE = 1000
-_MAX_KNOWN_WORDS = 400_000
+_MAX_KNOWN_WORDS = 800_000
 _IDS = pa.list_(pa.uint32())
 
 # Words of every kind, and the white space between them, to try a tokenizer on.
