@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from backflow.session import materialize
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
+_ROWS_AT_ONCE = 256
+
 
 def text_of(column: str = "text") -> Column:
     """A document's text, with null as empty."""
@@ -43,13 +46,17 @@ def numbered(rows: DataFrame, label: str) -> DataFrame:
 def per_document(function: Callable, returns: str) -> Callable[..., Column]:
     """Turn a function of one document's values into a column function that runs on Arrow batches.
 
-    Values are decoded one row at a time, so a batch of texts is never held twice.
+    Values are decoded one row at a time and results encoded a few rows at a time, so a batch never
+    exists as Python objects.
     """
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        rows = ([value.as_py() for value in row] for row in zip(*columns))
-        return pa.array([function(*row) for row in rows], arrow_type)
+        results = (function(*(value.as_py() for value in row)) for row in zip(*columns))
+        parts = [pa.array([], arrow_type)]
+        while some := list(islice(results, _ROWS_AT_ONCE)):
+            parts.append(pa.array(some, arrow_type))
+        return pa.concat_arrays(parts)
 
     return F.arrow_udf(apply, result_type)
