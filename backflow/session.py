@@ -66,9 +66,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List many paths with a task per core. Left to itself, Spark starts one for every path."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    """List many paths with a task per core. Left to itself, Spark starts one for every path.
+
+    On one machine, starting a job takes longer than listing a few years of daily folders.
+    """
+    context, discovery = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery"
+    settings = {f"{discovery}.parallelism": str(context.defaultParallelism)}
+    if context.master.startswith("local"):
+        settings[f"{discovery}.threshold"] = "1000"
+    return settings
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
