@@ -15,6 +15,7 @@ from backflow.session import materialize
 ROWS_PER_PART = 5_000
 MAX_PARTS = 65_536
 MAX_SALTED_KEYS = 10_000
+PARTS = "_parts"
 
 # The 64-bit words of the bitmap in narrow_to. It stays sparse up to some ten million keys.
 BITMAP_WORDS = 1 << 20
@@ -66,20 +67,12 @@ def salted_join(
     gets a copy of the key's lookup rows.
     """
     lookup = materialize(lookup, "lookup")
-    large = lookup.where(F.col(size) > ROWS_PER_PART)
-    if large.isEmpty():
+    if lookup.where(F.col(size) > ROWS_PER_PART).isEmpty():
         return lookup_join(rows, lookup, keys, how)
-    key_hash, parts = F.xxhash64(*keys), F.col("_parts")
-    salted_keys = (
-        large.groupBy(key_hash.alias("_salted"))
-        .agg(F.least(F.ceil(F.sum(size) / ROWS_PER_PART), F.lit(MAX_PARTS)).alias("_parts"))
-        .orderBy(parts.desc(), "_salted")
-        .limit(MAX_SALTED_KEYS)
-    )
+    parts = F.col(PARTS)
 
     def with_part(side: DataFrame, part: Column) -> DataFrame:
-        marked = side.join(F.broadcast(salted_keys), key_hash == F.col("_salted"), "left")
-        return marked.select(*side.columns, part.alias("_part"))
+        return mark_large_keys(side, lookup, keys, size).select(*side.columns, part.alias("_part"))
 
     # The partition tells identical rows apart and, unlike a random number, is the same on a retry.
     row_hash = F.xxhash64(F.spark_partition_id(), *(deal_by or rows.columns))
@@ -89,6 +82,22 @@ def salted_join(
     return lookup_join(*sides, [*keys, "_part"], how).drop("_part")
 
 
+def mark_large_keys(rows: DataFrame, sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Add, without a shuffle, the number of :data:`PARTS` to cut a row's key into, if several.
+
+    The column ``size`` of ``sizes`` tells how many rows a key has.
+    """
+    key_hash = F.xxhash64(*keys)
+    largest = (
+        sizes.where(F.col(size) > ROWS_PER_PART)
+        .groupBy(key_hash.alias("_salted"))
+        .agg(F.least(F.ceil(F.sum(size) / ROWS_PER_PART), F.lit(MAX_PARTS)).alias(PARTS))
+        .orderBy(F.desc(PARTS), "_salted")
+        .limit(MAX_SALTED_KEYS)
+    )
+    return rows.join(F.broadcast(largest), key_hash == F.col("_salted"), "left").drop("_salted")
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, without a shuffle, most of the ``rows`` whose keys ``wanted`` lacks. Nulls match too.
 
