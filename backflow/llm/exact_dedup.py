@@ -12,9 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backflow.llm.documents import SPACE, text_of
+from backflow.llm.documents import SPACE, numbered, text_of
 from backflow.operators.combine import salted_join
-from backflow.session import materialize
 
 # From the bytes of a text to the bytes of its hash.
 ContentHash = Callable[[Column], Column]
@@ -32,7 +31,7 @@ def mark_exact_copies(documents: DataFrame, content_hash: ContentHash = md5_byte
     The digest is that of the normalised text.
     """
     hashed = _with_hash_groups(documents, _content("text").alias("content"), content_hash)
-    stored = materialize(
+    stored = numbered(
         hashed.select(
             "doc_id",
             "hash",
@@ -47,11 +46,12 @@ def mark_exact_copies(documents: DataFrame, content_hash: ContentHash = md5_byte
 
     suspects, same_bytes = stored.where(F.isnotnull("content")), ["hash", "content"]
     groups = suspects.groupBy(*same_bytes).agg(
-        F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        F.min("doc_id").alias("keep_id"),
+        F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("keep_row"),
+        F.count("*").alias("group_size"),
     )
-    repeat = F.row_number().over(Window.partitionBy("doc_id", "text_sha256").orderBy("keep_id"))
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (repeat == 1)
-    grouped = salted_join(suspects, groups, same_bytes, "group_size", deal_by=["doc_id"])
+    kept = F.col("row") == F.col("keep_row")
+    grouped = salted_join(suspects, groups, same_bytes, "group_size", deal_by=["row"])
     columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
     return alone.select(*columns).union(grouped.withColumn("kept", kept).select(*columns))
 
