@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from backflow.llm.documents import identity, per_document, text_of
 from backflow.llm.hamming import BITS, connecting_links
-from backflow.operators.combine import lookup_join, salted_join
+from backflow.operators.combine import salted_join
 from backflow.operators.graph import connected_components
 from backflow.session import materialize
 
@@ -68,13 +68,14 @@ def drop_near_copies(
         "near-copies",
     )
     rows = documents.select(identity().alias("document"), F.struct("*").alias("row"))
-    kept = lookup_join(rows, affected, ["document"], "left_anti").select("row.*")
+    join_rows = partial(salted_join, rows, keys=["document"], size="count", deal_by=["document"])
+    kept = join_rows(affected, how="left_anti").select("row.*")
     repeated = affected.where("stays")
     if repeated.isEmpty():
         return kept
     same_document = Window.partitionBy("document").orderBy(F.xxhash64(F.to_json("row")))
     return kept.union(
-        lookup_join(rows, repeated, ["document"], "left_semi")
+        join_rows(repeated, how="left_semi")
         .withColumn("place", F.row_number().over(same_document))
         .where(F.col("place") == 1)
         .select("row.*")
