@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from backflow.llm.documents import decodable_text
 from backflow.llm.tokenization import Encoder
+from backflow.operators.combine import PARTS, mark_large_keys
 
 TOKEN_TYPE = np.dtype("<u4")
 
@@ -39,9 +40,9 @@ def pack_documents(
     two; ``doc_id`` and ``start`` say where each comes from. Repeated rows are each packed.
 
     ``token_ids`` are bytes of :data:`TOKEN_TYPE`, and the bucket is the length's exponent. Sequence
-    ids are unique but not consecutive, and do not depend on partitioning. In their order the
-    buckets follow one another, each shuffled. Write with ``partitionBy("bucket")`` to get a folder
-    per length.
+    ids are unique but not consecutive, and do not depend on partitioning unless thousands of rows
+    share a ``doc_id``. In their order the buckets follow one another, each shuffled. Write with
+    ``partitionBy("bucket")`` to get a folder per length.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two.")
@@ -55,7 +56,7 @@ def pack_documents(
                 doc_ids = doc_ids[len(ids) :]
 
     texts = documents.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
-    return _bucket(texts.mapInArrow(decompose, _PIECES), seed)
+    return _bucket(texts.mapInArrow(decompose, _PIECES), texts.groupBy("doc_id").count(), seed)
 
 
 def _pieces(
@@ -83,11 +84,12 @@ def _pieces(
     )
 
 
-def _bucket(pieces: DataFrame, seed: int) -> DataFrame:
+def _bucket(pieces: DataFrame, rows_per_id: DataFrame, seed: int) -> DataFrame:
     """Number the pieces bucket by bucket. A bucket's slots are spread over all tasks.
 
     Equal pieces draw the same slot. Each is moved on by a distance that its place there decides,
-    so that the epochs of a repeated document do not end up side by side.
+    so that the epochs of a repeated document do not end up side by side. Those of a very common id
+    could fill a task, and draw a slot for each partition that they come from.
     """
 
     def slot_of(*values: Column | str) -> Column:
@@ -96,8 +98,10 @@ def _bucket(pieces: DataFrame, seed: int) -> DataFrame:
     in_slot = Window.partitionBy("slot", "length").orderBy(*pieces.columns)
     bucket, slot = F.bit_count(F.col("length") - 1), (F.col("slot") + slot_of("place")) % _SLOTS
     sequence_id = (bucket.cast("long") * _SLOTS + slot) * _PLACES + F.col("place")
+    salt = F.when(F.isnotnull(PARTS), F.spark_partition_id())
     return (
-        pieces.withColumn("slot", slot_of("doc_id", "start", "token_ids"))
+        mark_large_keys(pieces, rows_per_id, ["doc_id"], "count")
+        .select(*pieces.columns, slot_of("doc_id", "start", "token_ids", salt).alias("slot"))
         .withColumn("place", F.row_number().over(in_slot) - 1)
         .select(sequence_id.alias("sequence_id"), bucket.alias("bucket"), *pieces.columns)
     )
