@@ -16,11 +16,12 @@ from itertools import pairwise
 import numpy as np
 import regex
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backflow.llm.documents import decodable_text, identity, per_document
-from backflow.operators.combine import lookup_join, salted_join, union_all
+from backflow.operators.combine import salted_join, union_all
 from backflow.session import materialize
 
 # A sentence ends after closing punctuation and at a line break. It also ends before a capital, for
@@ -33,39 +34,82 @@ _RANGES = "array<struct<start: int, end: int>>"
 
 @dataclass(frozen=True)
 class SpanRule:
-    """What a span is. One starts at every sentence, and is as short as these conditions allow.
+    """What a span is. One starts at every sentence and one ends every line, as short as may be.
 
     It has at least ``sentences`` sentences and ``min_words`` words. Fewer sentences will do if they
     hold ``enough_words``. Spans are equal if they have the same words, whatever the white space.
+
+    A sentence of more than ``enough_words`` could hide a whole passage. It counts as several, of at
+    most ``clause_words`` each, which begin where the words nearby decide and so alike in any text.
+    With the defaults, 48 words inside one sentence always hold a span, and so do any 96 words.
     """
 
     sentences: int = 3
     min_words: int = 25
     enough_words: int = 32
     sentence_break: str = SENTENCE_BREAK
+    clause_words: int = 12
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError("A span needs a sentence, and from 1 to enough_words as min_words.")
+        if self.clause_words < 1:
+            raise ValueError("A clause needs at least one word.")
 
     def spans(self, text: str) -> Iterator[tuple[bytes, int, int]]:
         """The 128-bit hash, start and end of each span, which includes the space that follows."""
-        breaks = [found.end() for found in regex.finditer(self.sentence_break, text)]
-        edges = sorted({len(text) - len(text.lstrip()), *breaks, len(text)})
-        sentences, sizes = [], [0]
-        for start, end in pairwise(edges):
-            words = text[start:end].split()
+        edges, sentences, sizes = [], [], [0]
+        for start, words in self._sentences(text):
+            edges.append(start)
             sentences.append(" ".join(words))
             sizes.append(len(words))
-        before = np.cumsum(sizes)
-        ends = (np.arange(len(before)) + self.sentences).clip(
-            before.searchsorted(before + self.min_words),
-            before.searchsorted(before + self.enough_words),
-        )
-        for first, end in enumerate(ends[ends < len(edges)].tolist()):
+        edges.append(len(text))
+        ends_line = [edge == len(text) or text[edge - 1 : edge] == "\n" for edge in edges]
+        for first, end in self._runs(np.cumsum(sizes), ends_line):
             digest = xxhash.xxh3_128_digest(" ".join(sentences[first:end]).encode())
             yield digest, edges[first], edges[end]
 
+    def _sentences(self, text: str) -> Iterator[tuple[int, list[str]]]:
+        """Where each sentence starts, and its words."""
+        breaks = [found.end() for found in regex.finditer(self.sentence_break, text)]
+        for start, end in pairwise(sorted({len(text) - len(text.lstrip()), *breaks, len(text)})):
+            words = text[start:end].split()
+            if len(words) <= self.enough_words:
+                yield start, words
+            else:
+                yield from _clauses(text, start, words, self.clause_words)
+
+    def _runs(self, words_before: np.ndarray, ends_line: list[bool]) -> Iterator[tuple[int, int]]:
+        """The first sentence of each span and the one after its last, in rising order."""
+        edges = len(words_before)
+        ends = (np.arange(edges) + self.sentences).clip(
+            words_before.searchsorted(words_before + self.min_words),
+            words_before.searchsorted(words_before + self.enough_words),
+        )
+        for first, (earliest, following) in enumerate(pairwise(ends.tolist())):
+            if earliest < edges:
+                yield first, earliest
+            # No later span ends at these sentences, so a passage's last words would be left over.
+            for end in range(earliest + 1, following):
+                if ends_line[end]:
+                    yield first, end
+
+
+def _clauses(text: str, start: int, words: list[str], most: int) -> Iterator[tuple[int, list[str]]]:
+    """Cut a sentence before each word whose hash is the least of ``most`` words in a row.
+
+    This is the selection rule of Schleimer et al., "Winnowing" (2003).
+    """
+    starts = []
+    for word in words:
+        starts.append(text.index(word, start))
+        start = starts[-1] + len(word)
+    hashes = np.array([xxhash.xxh32_intdigest(word.encode()) for word in words], np.uint32)
+    windows = sliding_window_view(hashes, min(most, len(words)))
+    chosen = windows.argmin(axis=1) + np.arange(len(windows))
+    for first, end in pairwise(sorted({0, *chosen.tolist(), len(words)})):
+        yield starts[first], words[first:end]
+
 
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Every row, with repeated sentences cut out of ``text`` and listed as ``removed``.
@@ -86,16 +130,28 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     doc_id = F.col("document.doc_id")
     shared = spans.groupBy("hash").agg(F.min(doc_id).alias("first"), F.count("*").alias("holders"))
     held = salted_join(spans, shared.where("holders > 1"), ["hash"], "holders", "inner")
-    is_repeat = F.isnull("holders") | ~doc_id.eqNullSafe(F.col("first"))
-    cuts = (
-        union_all([own_repeats, held])
-        .groupBy("document")
-        .agg(
-            F.collect_list(F.when(is_repeat, F.array("start", "end"))).alias("cuts"),
-            F.count("holders").alias("shared_spans"),
+    return _apply_cuts(documents, _cuts(union_all([own_repeats, held])))
+
+
+def _cuts(spans: DataFrame) -> DataFrame:
+    """Per ``document``: its ``cuts``, its ``shared_spans``, and how many ``rows`` it stands for.
+
+    Identical rows bring the same spans. A set holds these once, so one text bounds its size.
+    """
+    is_shared = F.isnotnull("holders")
+    stays = is_shared & F.col("document.doc_id").eqNullSafe(F.col("first"))
+    judged = F.struct("start", "end", is_shared.alias("shared"), stays.alias("stays"))
+    repeats = F.filter("spans", lambda span: ~span["stays"])
+    return (
+        spans.groupBy("document")
+        .agg(F.collect_set(judged).alias("spans"), F.count("*").alias("occurrences"))
+        .select(
+            "document",
+            F.transform(repeats, lambda span: F.array(span["start"], span["end"])).alias("cuts"),
+            F.size(F.filter("spans", lambda span: span["shared"])).alias("shared_spans"),
+            (F.col("occurrences") / F.size("spans")).alias("rows"),
         )
     )
-    return _apply_cuts(documents, materialize(cuts, "cuts"))
 
 
 def _apply_cuts(documents: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -107,10 +163,10 @@ def _apply_cuts(documents: DataFrame, cuts: DataFrame) -> DataFrame:
         F.col("row")
         .withField("text", F.coalesce("result.text", "row.text"))
         .withField("removed", F.col("result.removed"))
-        .withField("shared_spans", F.zeroifnull("shared_spans"))
+        .withField("shared_spans", F.zeroifnull("shared_spans").cast("long"))
     )
     return (
-        lookup_join(rows, cuts, ["document"])
+        salted_join(rows, cuts, ["document"], "rows", deal_by=["document"])
         .withColumn("result", result)
         .select(row.alias("row"))
         .select("row.*")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from random import Random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from backflow.llm import queries
 from backflow.llm.repeated_spans import SpanRule, remove_repeated_spans
 from tests.llm.support import corpus, odd_documents, prose, words
@@ -40,6 +43,39 @@ def test_passages_are_caught_wherever_they_are_pasted(spark):
     assert cleaned(spark, texts) == [texts[0], f"{b} And so on. {c}", f"{d}\n", ""]
 
 
+def test_a_copy_goes_up_to_its_last_sentence(spark):
+    draw = Random(18)
+    text = " ".join(" ".join(words(draw, size)).capitalize() + "." for size in (20, 20, 2, 2))
+    assert cleaned(spark, [text, text]) == [text, ""]
+
+
+def pasted_twice(draw: Random, passage: list[str]) -> set[bytes]:
+    """The spans that two texts share which have a passage in the middle of a sentence."""
+    around = [words(draw, draw.randint(0, 40)) for _ in range(4)]
+    texts = (" ".join(around[n] + passage + around[n + 1]) for n in (0, 2))
+    return set.intersection(*({span[0] for span in SpanRule().spans(text)} for text in texts))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.integers())
+def test_fifty_words_are_found_inside_a_single_sentence(seed):
+    draw = Random(seed)
+    assert pasted_twice(draw, words(draw, 50))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.integers(), st.sets(st.integers(0, 95)))
+def test_a_long_passage_is_found_however_it_is_punctuated(seed, full_stops):
+    draw = Random(seed)
+    passage = [word + "." * (n in full_stops) for n, word in enumerate(words(draw, 96))]
+    assert pasted_twice(draw, passage)
+
+
+def test_repeated_rows_count_each_of_their_spans_once(spark):
+    result = remove_repeated_spans(corpus(spark, [(1, prose(Random(17), 4))] * 3))
+    assert values(result, "shared_spans") == [2, 2, 2]
+
+
 def test_shared_spans_are_counted_where_they_stay_too(spark):
     draw = Random(17)
     passage, own = prose(draw, 4), prose(draw, 4)

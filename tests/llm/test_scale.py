@@ -1,4 +1,4 @@
-"""Tasks stay even when one text, passage, source or host holds a third of the rows."""
+"""Tasks stay even when one text, id, passage, source or host holds a third of the rows."""
 
 from __future__ import annotations
 
@@ -32,13 +32,14 @@ SKEW_PRONE = {
 }
 
 
-@pytest.fixture(scope="module")
-def workloads(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=["own ids", "one id"])
+def workloads(spark, tmp_path_factory, request):
     """What each query reads when adaptive execution splits no join, so that salting has to."""
     draw = Random(16)
     texts = [prose(draw, 3) for _ in range(200)]
-    documents = [(n, texts[n % 3 and n % 200], f"s{n % 3 and n % 50}") for n in range(ROWS)]
-    pages = [(n, f"http://h{n % 3 and n}.example.com/en/") for n in range(ROWS)]
+    ids = [n if request.param == "own ids" else n % 3 and n for n in range(ROWS)]
+    documents = [(n, texts[n % 3 and n % 200], f"s{n % 3 and n % 50}") for n in ids]
+    pages = [(n, f"http://h{n % 3 and n}.example.com/en/") for n in ids]
     tables = {"documents": as_table(documents), "pages": pages}
     folder = write_tables(tmp_path_factory.mktemp("hot"), **tables)
     session = like_a_large_cluster(spark)
