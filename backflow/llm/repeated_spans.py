@@ -14,20 +14,15 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
-import regex
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backflow.llm.documents import decodable_text, identity, per_document
+from backflow.llm.sentences import Sentences, split_sentences
 from backflow.operators.combine import salted_join, union_all
 from backflow.session import materialize
 
-# A sentence ends after closing punctuation and at a line break. It also ends before a capital, for
-# a passage is often pasted into the middle of a sentence, with no punctuation ahead of it.
-SENTENCE_BREAK = r"[\s。！？](?:(?<=[.!?…]\s)|(?<=[\n。！？])|(?=\p{Lu}))\s*"
-
 _SPANS = "array<struct<hash: binary, start: int, end: int>>"
 _RANGES = "array<struct<start: int, end: int>>"
 
@@ -47,7 +42,6 @@ class SpanRule:
     sentences: int = 3
     min_words: int = 25
     enough_words: int = 32
-    sentence_break: str = SENTENCE_BREAK
     clause_words: int = 12
 
     def __post_init__(self) -> None:
@@ -58,57 +52,22 @@ class SpanRule:
 
     def spans(self, text: str) -> Iterator[tuple[bytes, int, int]]:
         """The 128-bit hash, start and end of each span, which includes the space that follows."""
-        edges, sentences, sizes = [], [], [0]
-        for start, words in self._sentences(text):
-            edges.append(start)
-            sentences.append(" ".join(words))
-            sizes.append(len(words))
-        edges.append(len(text))
-        ends_line = [edge == len(text) or text[edge - 1 : edge] == "\n" for edge in edges]
-        for first, end in self._runs(np.cumsum(sizes), ends_line):
-            digest = xxhash.xxh3_128_digest(" ".join(sentences[first:end]).encode())
-            yield digest, edges[first], edges[end]
-
-    def _sentences(self, text: str) -> Iterator[tuple[int, list[str]]]:
-        """Where each sentence starts, and its words."""
-        breaks = [found.end() for found in regex.finditer(self.sentence_break, text)]
-        for start, end in pairwise(sorted({len(text) - len(text.lstrip()), *breaks, len(text)})):
-            words = text[start:end].split()
-            if len(words) <= self.enough_words:
-                yield start, words
-            else:
-                yield from _clauses(text, start, words, self.clause_words)
-
-    def _runs(self, words_before: np.ndarray, ends_line: list[bool]) -> Iterator[tuple[int, int]]:
-        """The first sentence of each span and the one after its last, in rising order."""
-        edges = len(words_before)
-        ends = (np.arange(edges) + self.sentences).clip(
-            words_before.searchsorted(words_before + self.min_words),
-            words_before.searchsorted(words_before + self.enough_words),
-        )
-        for first, (earliest, following) in enumerate(pairwise(ends.tolist())):
-            if earliest < edges:
-                yield first, earliest
-            # No later span ends at these sentences, so a passage's last words would be left over.
-            for end in range(earliest + 1, following):
-                if ends_line[end]:
-                    yield first, end
-
-
-def _clauses(text: str, start: int, words: list[str], most: int) -> Iterator[tuple[int, list[str]]]:
-    """Cut a sentence before each word whose hash is the least of ``most`` words in a row.
-
-    This is the selection rule of Schleimer et al., "Winnowing" (2003).
-    """
-    starts = []
-    for word in words:
-        starts.append(text.index(word, start))
-        start = starts[-1] + len(word)
-    hashes = np.array([xxhash.xxh32_intdigest(word.encode()) for word in words], np.uint32)
-    windows = sliding_window_view(hashes, min(most, len(words)))
-    chosen = windows.argmin(axis=1) + np.arange(len(windows))
-    for first, end in pairwise(sorted({0, *chosen.tolist(), len(words)})):
-        yield starts[first], words[first:end]
+        sentences = split_sentences(text, self.enough_words, self.clause_words)
+        runs, content = self._runs(sentences), sentences.content
+        parts = (content[start:end] for start, end in zip(*sentences.in_content[runs].tolist()))
+        return zip(map(xxhash.xxh3_128_digest, parts), *sentences.in_text[runs].tolist())
+
+    def _runs(self, sentences: Sentences) -> np.ndarray:
+        """Two rows: the first sentence of each span and the one after its last, in rising order."""
+        before, count = sentences.words_before, len(sentences.words_before)
+        numbers = np.arange(count)
+        ends = np.maximum(numbers + self.sentences, before.searchsorted(before + self.min_words))
+        ends = np.minimum(ends, before.searchsorted(before + self.enough_words))
+        # These spans may all step over the end of a line, and would leave a passage's last words.
+        line_ends = numbers[sentences.ends_line]
+        latest = ends.searchsorted(line_ends, "right") - 1
+        runs = (numbers * count + ends)[ends < count], (latest * count + line_ends)[latest >= 0]
+        return np.array(np.divmod(np.union1d(*runs), count))
 
 
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
