@@ -19,7 +19,6 @@ _BYTES_AT_ONCE = 2 << 20
 _WORDS_AT_ONCE = 1000
 _MAX_KNOWN_WORDS = 800_000
 _IDS = pa.list_(pa.uint32())
-_SEPARATOR = " \x01 "
 
 # Words of every kind, and the white space between them, to try a tokenizer on.
 _PROBE_WORDS = ("a", "The", "of", "'s", "it'", "7", "42", ".", "?!", "é", "\u0301", "ΑΣ", "語")
@@ -103,17 +102,6 @@ class Encoder:
         return coded.indices[first_new:], ids
 
     def _words(self, words: list[str]) -> pa.ListArray:
-        """Encode words as one text, which is much faster, and part them at a rare separator."""
-        texts = [_SEPARATOR, _SEPARATOR.join(["", *words, ""])]
-        encoded = self.shared.value.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        separator, ids = (np.array(encoding.ids, np.uint32) for encoding in encoded)
-        marks = np.flatnonzero(np.isin(ids, separator))
-        if len(separator) != 1 or len(marks) != len(words) + 1:
-            return self._words_one_by_one(words)
-        offsets = (marks - np.arange(len(marks))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(np.delete(ids, marks)))
-
-    def _words_one_by_one(self, words: list[str]) -> pa.ListArray:
         tokenizer = self.shared.value.tokenizer
         tokens = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(tokens.word_ids, np.arange(len(words) + 1)).astype(np.int32)

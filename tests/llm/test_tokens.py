@@ -43,13 +43,6 @@ def test_encoding_in_portions_and_by_known_words_changes_no_id(encoder, texts):
     assert found == [token_ids(text, vocabulary) for text in texts]
 
 
-def test_words_may_hold_the_separator(encoder):
-    vocabulary, encoder = encoder
-    texts = ["before\x01after", "\x01", "alone \x01 between"]
-    (found,) = encoder.encode(pa.array(texts))
-    assert found.to_pylist() == [token_ids(text, vocabulary) for text in texts]
-
-
 def test_counts_equal_those_of_whole_texts(spark, folder):
     expected = []
     for document in stored(folder, "documents"):
