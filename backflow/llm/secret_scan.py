@@ -71,15 +71,17 @@ class SecretScanner:
     """A candidate is reported if it adds at least ``min_novelty`` compressed bytes per character.
 
     It is measured against ``dictionary`` and ``context_chars`` characters on either side.
+    With ``whole_assignments``, an ``assign`` span starts at the sensitive word, not at the value.
     """
 
     min_novelty: float = 0.7
     context_chars: int = 1024
     dictionary: bytes = identifier_dictionary(IDENTIFIER_WORDS)
+    whole_assignments: bool = False
 
     def scan(self, text: str) -> list[Span]:
         """The kind, start and end of every finding, by start and then by kind."""
-        spans = list(_pattern_spans(text))
+        spans = list(_pattern_spans(text, self.whole_assignments))
         known = bytearray(len(text))
         for _, start, end in spans:
             known[start:end] = b"\1" * (end - start)
@@ -103,10 +105,10 @@ class SecretScanner:
         return added / len(candidate)
 
 
-def _pattern_spans(text: str) -> Iterator[Span]:
+def _pattern_spans(text: str, whole_assignments: bool) -> Iterator[Span]:
     for found in _ASSIGNMENT.finditer(text):
         if len(found[1]) >= _MIN_ASSIGNED_LENGTH:
-            yield "assign", *found.span(1)
+            yield "assign", *found.span(0 if whole_assignments else 1)
     for kind, pattern in (("access", _ACCESS_KEY), ("hex", _HEX)):
         for found in pattern.finditer(text):
             yield kind, *found.span()
@@ -115,9 +117,9 @@ def _pattern_spans(text: str) -> Iterator[Span]:
 def find_secrets(documents: DataFrame, scanner: SecretScanner = SecretScanner()) -> DataFrame:
     """Every row with its ``secrets``: ``kind``, ``start`` and exclusive ``end``, in code points.
 
-    A span covers the secret alone, not the name that it is assigned to. Kinds may overlap, but a
-    string that the patterns cover is not reported as novel too. A text without secrets, or a null
-    one, has an empty list. Rows are scanned independently, without a shuffle.
+    By default a span covers the secret alone, not the name that it is assigned to. Kinds may
+    overlap, but a string that the patterns cover is not reported as novel too. A text without
+    secrets, or a null one, has an empty list. Rows are scanned independently, without a shuffle.
     """
     scan = per_document(scanner.scan, "array<struct<kind: string, start: int, end: int>>")
     return documents.withColumn("secrets", scan(decodable_text()))

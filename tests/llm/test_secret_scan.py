@@ -35,10 +35,10 @@ def connect(settings, retries=3):
 scan = SecretScanner().scan
 
 
-def plain_spans(text: str) -> list[tuple[str, int, int]]:
+def plain_spans(text: str, *, whole: bool = False) -> list[tuple[str, int, int]]:
     patterns = [(ASSIGNMENT, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
     found = sorted(
-        (match.start(group), kind, match.end(group))
+        (match.start(0 if whole else group), kind, match.end(group))
         for kind, (pattern, group, least) in enumerate(patterns)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -53,7 +53,7 @@ def novel(text: str) -> list[str]:
 def test_counts_and_digests_are_those_of_the_patterns(spark, folder):
     expected = []
     for document in stored(folder, "documents"):
-        spans = plain_spans(document["text"] or "")
+        spans = plain_spans(document["text"] or "", whole=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind in KINDS}
         digest = sha256(listed.encode()).hexdigest()
@@ -101,3 +101,19 @@ def test_names_placeholders_and_harmless_places_are_not(line):
 def test_a_repeated_secret_is_found_each_time_even_at_the_end_of_a_long_text():
     key = "q8Zr2LmW0xVb7TnK4yHd9PsE"
     assert novel(f"{prose(Random(12), 5000)} auth: {key}, auth: {key}") == [key, key]
+
+
+def test_the_findings_list_each_assignment_as_a_whole(spark, tmp_path):
+    spans = {
+        f"😀 token = '{'0a' * 12}'": "assign:2:35,hex:11:35",
+        "my_API_KEY\":'abcdef' passwd=short": "assign:3:19",
+        "token=token=abc": "assign:0:15",
+        f"\0é\r\nsecret:AKIA{'Z' * 16}": "assign:4:31,access:11:31",
+        "ſecret=abcdef token\t=abcdef": "",
+        None: "",
+    }
+    documents = spark.createDataFrame(list(enumerate(spans)), "doc_id long, text string")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = [(listed, sha256(listed.encode()).hexdigest()) for listed in spans.values()]
+    assert [(row.spans, row.base_sha256) for row in rows] == expected
