@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_STEPS = 8
 
+# Ids and amounts as text leave Snappy little to work with.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 T = TypeVar("T")
 
 # How many open blocks rely on each default, by session and setting.

@@ -20,12 +20,15 @@ class RevisedTable(Table):
 
     Late rows revise a few keys on many days, so rewriting partitions would cost as much as weeks
     of data. Superseded rows stay in the files until the table is replaced or refreshed in full.
+    Each write holds a key once at most.
     """
 
     def read(self, partitions: Sequence[date] | None = None) -> DataFrame:
         """The current rows of the table, or of some partitions."""
         rows = super().read(partitions)
-        return self._newest(rows) if self.batches() else rows.drop(REVISION)
+        if self._revision_count() <= 1:
+            return rows.drop(REVISION)
+        return self._newest(rows)
 
     def before(self, batch: int, wanted: DataFrame) -> DataFrame:
         """The rows as they were before ``batch``: those with ``wanted`` keys and few others."""
@@ -50,5 +53,10 @@ class RevisedTable(Table):
         ranked = f"SELECT *, row_number() OVER ({newest_first}) AS _age FROM ({super().as_sql()})"
         return f"SELECT * EXCEPT ({REVISION}, _age) FROM ({ranked}) WHERE _age = 1"
 
+    def _revision_count(self) -> int:
+        """The number of batches, and one more if :meth:`replace` has left rows beside them."""
+        batches, entries = self.batches(), self._files.names(self.path, r"[^_.].*")
+        return len(batches) + (len(entries) > len(batches))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return deduplicate(rows, self.spec.revised_by, keep="last", arrival=REVISION).drop(REVISION)

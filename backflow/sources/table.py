@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from backflow.functions.columns import all_of, quoted
 from backflow.functions.times import on_days, utc_day
-from backflow.session import default_settings, distinct_days, listing_settings
+from backflow.session import PARQUET_OPTIONS, default_settings, distinct_days, listing_settings
 from backflow.sources.filesystem import FileSystem
 
 # The name of a unit of work that must take effect once, such as the number of a micro-batch.
@@ -286,7 +286,7 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str, overwrite: str = "static") -> int:
         def save(writer: DataFrameWriter) -> None:
-            writer.option("partitionOverwriteMode", overwrite)
+            writer.options(partitionOverwriteMode=overwrite, **PARQUET_OPTIONS)
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(folder, partitionBy=self.spec.partition)
 
