@@ -104,12 +104,36 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     The wanted keys each set a bit in a bitmap of fixed size, which is broadcast. The more of them
     there are, the more other rows slip through, so an exact join has to follow.
     """
-    key_hash = F.xxhash64(*keys)
+    bitmap, same_word, is_set = _bitmap(wanted, F.xxhash64(*keys), keys)
+    return rows.join(bitmap, same_word & is_set, "left_semi")
+
+
+def split_off_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may repeat, and the others, whose key is sure to occur only once.
+
+    Only hashes are shuffled. The repeated ones set bits as in :func:`narrow_to`, so all rows of a
+    key fall on the same side. The rows are evaluated three times and must be the same each time.
+    """
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_hash")).count()
+    bitmap, same_word, is_set = _bitmap(counts.where("count > 1"), F.col("_hash"), keys)
+    marked, may_repeat = rows.join(bitmap, same_word, "left"), F.coalesce(is_set, F.lit(False))
+    return tuple(marked.where(side).drop(*bitmap.columns) for side in (may_repeat, ~may_repeat))
+
+
+def _bitmap(
+    wanted: DataFrame, wanted_hash: Column, keys: Sequence[str]
+) -> tuple[DataFrame, Column, Column]:
+    """A bitmap of hashes, the test that finds a row's word in it, and the test of the row's bit."""
+    word, bit = _place_in_bitmap(wanted_hash)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = _place_in_bitmap(F.xxhash64(*keys))
+    return F.broadcast(bitmap), word == F.col("_word"), F.col("_bits").bitwiseAND(bit) != 0
+
+
+def _place_in_bitmap(key_hash: Column) -> tuple[Column, Column]:
     word = F.pmod(F.shiftright(key_hash, 6), F.lit(BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return word, bit
 
 
 def asof_join(rows: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:

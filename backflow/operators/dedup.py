@@ -8,6 +8,8 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from backflow.operators.combine import split_off_repeats
+
 
 def deduplicate(
     rows: DataFrame,
@@ -15,6 +17,7 @@ def deduplicate(
     *,
     keep: Literal["first", "last"] = "first",
     arrival: str = "_ingestion_date",
+    few_copies: bool = False,
 ) -> DataFrame:
     """Keep the copy of each key that arrived first, or last. A null key is a key like any other.
 
@@ -24,9 +27,15 @@ def deduplicate(
     Spark runs a top-1 window as a group limit on both sides of the shuffle. Every input task so
     sends one copy per key at most, and a key with billions of copies overloads no task. The hash
     leads the sort because ids share their first bytes, which are all that the sorter keeps at hand.
+
+    ``few_copies`` suits large stored tables in which most keys occur once. It gives the same rows,
+    but sorts and shuffles only those that may have a copy, at the price of two more scans.
     """
     if keep not in ("first", "last"):
         raise ValueError(f"keep must be 'first' or 'last', not {keep!r}.")
+    if few_copies:
+        contested, single = split_off_repeats(rows, keys)
+        return single.unionByName(deduplicate(contested, keys, keep=keep, arrival=arrival))
     by_arrival = F.asc(arrival) if keep == "first" else F.desc(arrival)
     by_values = [F.asc_nulls_last(name) for name in rows.columns if name not in (*keys, arrival)]
     copies = Window.partitionBy("_key_hash", *keys).orderBy(by_arrival, *by_values)

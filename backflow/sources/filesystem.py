@@ -22,6 +22,10 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def qualified(self, path: str) -> str:
         """The path with its scheme and host. The catalog would misplace a relative one."""
         return self._fs.makeQualified(self._path(path)).toString().rstrip("/")

@@ -14,6 +14,9 @@ from backflow.sources.table import Table
 
 REVISION = "revision"
 
+# A smaller table is sooner shuffled whole than searched for the keys that were revised.
+LARGE_TABLE_BYTES = 16 << 20
+
 
 class RevisedTable(Table):
     """A table whose rows are stored with their batch's number. A key's newest row is what counts.
@@ -28,7 +31,7 @@ class RevisedTable(Table):
         rows = super().read(partitions)
         if self._revision_count() <= 1:
             return rows.drop(REVISION)
-        return self._newest(rows)
+        return self._newest(rows, few_copies=self._files.size(self.path) >= LARGE_TABLE_BYTES)
 
     def before(self, batch: int, wanted: DataFrame) -> DataFrame:
         """The rows as they were before ``batch``: those with ``wanted`` keys and few others."""
@@ -58,5 +61,7 @@ class RevisedTable(Table):
         batches, entries = self.batches(), self._files.names(self.path, r"[^_.].*")
         return len(batches) + (len(entries) > len(batches))
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return deduplicate(rows, self.spec.revised_by, keep="last", arrival=REVISION).drop(REVISION)
+    def _newest(self, rows: DataFrame, *, few_copies: bool = False) -> DataFrame:
+        keys = self.spec.revised_by
+        newest = deduplicate(rows, keys, keep="last", arrival=REVISION, few_copies=few_copies)
+        return newest.drop(REVISION)

@@ -35,13 +35,15 @@ def update_risk_kpis(warehouse: Warehouse) -> RowCounts:
     kpis, merchants = warehouse.table(RISK_KPIS), warehouse.table(SILVER_MERCHANTS)
 
     def revise(arrived: DataFrame, batch: int) -> RowCounts:
-        added = risk.daily_metrics(arrived.where(F.isnotnull("transaction_id")))
-        new_merchants = arrived.where(F.isnull("transaction_id")).select("merchant_id")
+        # The batch is read once. A merchant's row, unlike a transaction, has no business day.
+        groups = materialize(risk.daily_metrics(arrived), "added-metrics")
+        added = groups.where(F.isnotnull("fecha"))
+        new_merchants = groups.where(F.isnull("fecha")).select("merchant_id")
         if batch and not new_merchants.isEmpty():
             nameless = kpis.history(batch).where(F.isnull("merchant_name")).select(*risk.KPI_KEYS)
             nameless = narrow_to(nameless, new_merchants, ["merchant_id"])
             added = risk.add_metrics(nameless.join(new_merchants, "merchant_id"), added)
-        added = materialize(added, "added-metrics")
+            added = materialize(added, "added-metrics")
         changed = risk.kpi_revisions(kpis.before(batch, added), added)
         known = narrow_to(merchants.read(), added, ["merchant_id"])
         return RowCounts(kpis.revise(risk.with_merchants(changed, known), batch))

@@ -3,9 +3,20 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 
 from backflow import tables
-from tests.support import plan_of, values
+from backflow.operators import combine
+from backflow.operators.dedup import deduplicate
+from backflow.sources import revisions
+from tests.support import assert_same, plan_of, records, values
+from tests.workload import measure
+
+ROWS = 10_000
+
+
+def work_of(spark, step):
+    return measure(spark, {"step": step})["step"]
 
 
 def scores(spark, merchants: int, total: int):
@@ -25,3 +36,22 @@ def test_a_table_that_was_written_once_is_compact_and_read_without_a_shuffle(spa
     table.replace(scores(spark, 3, 1))
     table.revise(scores(spark, 1, 2), 0)
     assert values(table.read(), "total_transactions") == [1, 1, 2]
+
+
+def test_reading_a_large_table_shuffles_only_hashes_and_revised_rows(spark, warehouse, monkeypatch):
+    table = warehouse.table(tables.RISK_SCORES)
+    table.revise(scores(spark, ROWS, 1), 0)
+    table.revise(scores(spark, 10, 2), 1)
+    whole = work_of(spark, table.read().collect)
+    monkeypatch.setattr(revisions, "LARGE_TABLE_BYTES", 0)
+    assert values(table.read(), "total_transactions") == [1] * (ROWS - 10) + [2] * 10
+    assert work_of(spark, table.read().collect).shuffled_bytes < 0.8 * whole.shuffled_bytes
+
+
+@pytest.mark.parametrize("words", [1, 64, combine.BITMAP_WORDS])
+def test_setting_single_rows_aside_changes_no_choice(spark, monkeypatch, words):
+    monkeypatch.setattr(combine, "BITMAP_WORDS", words)
+    rows = spark.range(2000).selectExpr("nullif(id % 1700, 5) AS key", "id % 7 % 2 AS at", "id")
+    rows = rows.union(rows.where("id % 100 = 0"))
+    found = deduplicate(rows, ["key"], arrival="at", few_copies=True)
+    assert_same(records(found), records(deduplicate(rows, ["key"], arrival="at")))

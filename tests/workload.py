@@ -31,6 +31,7 @@ class Workload:
 
     read: int = 0
     shuffled: int = 0
+    shuffled_bytes: int = 0
     written: int = 0
     largest_task: int = 0
 
@@ -63,6 +64,7 @@ def measure(spark, steps: Mapping[str, Callable[[], object]]) -> dict[str, Workl
             workload.largest_task = max(workload.largest_task, fetched)
             workload.read += metrics["Input Metrics"]["Records Read"]
             workload.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            workload.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             workload.written += metrics["Output Metrics"]["Records Written"]
     return workloads
 
