@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from backflow.entities import ENTITIES, TRANSACTIONS, Entity
 from backflow.functions.cleaning import TOTAL, clean_amount, trim_upper
 from backflow.functions.times import utc_day
-from backflow.operators.combine import lookup_join, salted_join, union_all, union_labelled
+from backflow.operators.combine import lookup_join, narrow_to, salted_join, union_all, union_labelled
 from backflow.operators.curation import clean, copies, curate, first_copies, valid_copies
 from backflow.operators.quarantine import original_fields
 from backflow.operators.risk import by_business_day
@@ -58,9 +58,10 @@ def bronze_ledger(stored: Mapping[str, DataFrame], fact: DataFrame) -> DataFrame
     merchant_day = F.struct("merchant_id", "channel", "fecha").alias("day")
     dated = by_business_day(transactions).select("_ingestion_date", merchant_day)
     anomalous = stored["anomalies"].select(merchant_day).distinct()
+    suspects = narrow_to(dated, anomalous, ["day"])
     of_transactions = {
         "fact_rows": fact.select(TRANSACTIONS.key).join(transactions, TRANSACTIONS.key),
-        "flagged_rows": lookup_join(dated, anomalous, ["day"], "left_semi"),
+        "flagged_rows": lookup_join(suspects, anomalous, ["day"], "left_semi"),
     }
     arrival = original_fields(["_ingestion_date"])["_ingestion_date"].cast("timestamp")
     quarantine = stored["quarantine"].withColumn("_ingestion_date", arrival)

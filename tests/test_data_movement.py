@@ -6,15 +6,40 @@ import pyarrow.parquet as pq
 import pytest
 
 from backflow import tables
-from backflow.operators import combine
+from backflow.entities import ENTITIES, TRANSACTIONS
+from backflow.operators import audits, combine
 from backflow.operators.dedup import deduplicate
 from backflow.sources import revisions
-from tests.support import assert_same, plan_of, records, values
+from backflow.sources.archive import Archive
+from backflow.sources.warehouse import Warehouse
+from tests.support import (
+    assert_same,
+    plan_of,
+    records,
+    transaction,
+    values,
+    write_archive,
+)
 from tests.workload import measure
 
 ROWS = 10_000
 
 
+@pytest.fixture(scope="module")
+def traffic(spark, tmp_path_factory):
+    """Four days of payments, a hundredth of them sent twice, in a session that broadcasts none."""
+
+    def payment(number: int, hour: int) -> dict:
+        day = f"2025-01-0{1 + number % 4}"
+        return transaction(f"T{number}", hour, merchant_id=f"M{number % 25}", transaction_date=day)
+
+    rows = [payment(n, n % 97) for n in range(ROWS)] + [payment(n, 99) for n in range(ROWS // 100)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folder = write_archive(tmp_path_factory.mktemp("traffic"), raw_transactions=rows)
+    return Archive(session, folder)
+
+
 def work_of(spark, step):
     return measure(spark, {"step": step})["step"]
 
@@ -55,3 +80,17 @@ def test_setting_single_rows_aside_changes_no_choice(spark, monkeypatch, words):
     rows = rows.union(rows.where("id % 100 = 0"))
     found = deduplicate(rows, ["key"], arrival="at", few_copies=True)
     assert_same(records(found), records(deduplicate(rows, ["key"], arrival="at")))
+
+
+def test_the_ledger_does_not_shuffle_the_days_without_an_anomaly(traffic):
+    warehouse = Warehouse.scratch(traffic.spark)
+    warehouse.store(tables.SILVER[TRANSACTIONS.name], traffic.transactions())
+    specs = *tables.SILVER.values(), tables.QUARANTINE, tables.ANOMALIES
+    stored = {spec.name: warehouse.read(spec) for spec in specs}
+    stored |= {f"bronze_{e.name}": warehouse.bronze(e.name).table().read() for e in ENTITIES}
+    stored["anomalies"] = traffic.spark.sql(
+        "SELECT 'M0' AS merchant_id, 'web' AS channel, DATE'2025-01-01' AS fecha"
+    )
+    ledger = audits.bronze_ledger(stored, warehouse.read(tables.FACT_TRANSACTIONS))
+    assert work_of(traffic.spark, ledger.collect).shuffled < ROWS / 10
+    assert sum(values(ledger, "flagged_rows")) == ROWS / 100
