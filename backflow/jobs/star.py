@@ -68,7 +68,9 @@ def refresh_fact(
     if scores is None:
         scores = risk.daily_scores(transactions)
     rows = star.fact_transactions(transactions, scores, match_currency=settings.fact_by_currency)
-    return RowCounts(fact.replace(rows) if days is None else fact.replace_partitions(rows, days))
+    if days is None:
+        return RowCounts(fact.replace(rows, gathered=True))
+    return RowCounts(fact.replace_partitions(rows, days, gathered=True))
 
 
 def star_tables(warehouse: Warehouse) -> list[Table]:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from backflow.functions.columns import any_null
 from backflow.session import materialize
 
 # Salting cuts a key into parts of about so many rows, up to so many parts. It is given to the
@@ -17,6 +19,9 @@ MAX_PARTS = 65_536
 MAX_SALTED_KEYS = 10_000
 PARTS = "_parts"
 
+# join_by_day cuts a day into slices of about so many rows.
+ROWS_PER_SLICE = 200_000
+
 # The 64-bit words of the bitmap in narrow_to. It stays sparse up to some ten million keys.
 BITMAP_WORDS = 1 << 20
 
@@ -82,6 +87,49 @@ def salted_join(
     return lookup_join(*sides, [*keys, "_part"], how).drop("_part")
 
 
+def join_by_day(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str, day: str
+) -> DataFrame:
+    """A left :func:`salted_join` whose result is gathered by the date ``day``, one of the keys.
+
+    An ordinary join scatters every day over all tasks, so storing its result by day takes a second
+    shuffle, of rows that the join has multiplied. Here both sides are shuffled once, into slices
+    of days, and meet in a window. A busy day has many slices, and a large key spans several.
+    """
+    spark, sizes = rows.sparkSession, Observation()
+    lookup = lookup.observe(sizes, F.sum(size).alias("total"), F.max(size).alias("largest"))
+    lookup = materialize(lookup, "lookup")
+    total, largest = sizes.get["total"] or 0, sizes.get["largest"] or 0
+    found = F.struct(*lookup.drop(*keys, size).columns).alias("_found")
+    both = union_all([rows, lookup.where(~any_null(*keys)).select(*keys, found)])
+    is_row, first_slice, part = F.isnull("_found"), F.lit(0), F.lit(0)
+
+    if total > ROWS_PER_SLICE:
+        # The calendar bounds the size of this broadcast.
+        slices = F.ceil(F.sum(size) / ROWS_PER_SLICE).alias("_slices")
+        busy_days = lookup.groupBy(F.col(day).alias("_day")).agg(slices).where("_slices > 1")
+        both = both.join(F.broadcast(busy_days), F.col(day) == F.col("_day"), "left")
+        first_slice = F.zeroifnull(F.pmod(F.xxhash64(*keys), F.col("_slices")))
+    if largest > ROWS_PER_PART:
+        parts, part = F.coalesce(PARTS, F.lit(1)), F.col("_part")
+        one_part = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts)
+        dealt = F.when(is_row, F.array(one_part)).otherwise(F.sequence(F.lit(0), parts - 1))
+        both = mark_large_keys(both, lookup, keys, size).withColumn("_part", F.explode(dealt))
+
+    both = both.select(*rows.columns, "_found", (first_slice + part).alias("_slice"))
+    tasks = ceil(total / ROWS_PER_SLICE)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        both = both.repartition(tasks, day, "_slice")
+    else:
+        both = both.repartition(day, "_slice")
+    same_key = Window.partitionBy(F.xxhash64(*keys), *keys, "_slice")
+    return (
+        both.withColumn("_matches", F.collect_list("_found").over(same_key))
+        .where(is_row)
+        .select(*rows.columns, F.inline_outer("_matches"))
+    )
+
+
 def mark_large_keys(rows: DataFrame, sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Add, without a shuffle, the number of :data:`PARTS` to cut a row's key into, if several.
 

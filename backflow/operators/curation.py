@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from backflow.entities import Entity
 from backflow.functions.columns import evaluated_once
 from backflow.functions.times import processing_time
-from backflow.operators.combine import salted_join
+from backflow.operators.combine import narrow_to, salted_join
 from backflow.operators.dedup import deduplicate, first_sightings, with_known_keys
 from backflow.operators.rules import passes_all
 from backflow.session import materialize
@@ -45,24 +45,25 @@ def valid_copies(raw: DataFrame, entity: Entity) -> DataFrame:
     return clean_and_validate(with_original, entity).select("_raw.*")
 
 
-def first_copies(raw: DataFrame, entity: Entity) -> DataFrame:
+def first_copies(raw: DataFrame, entity: Entity, *, few_copies: bool = False) -> DataFrame:
     """The raw copy of each key that arrived first. All rows without a key count as one."""
-    return deduplicate(copies(raw, entity), [entity.key])
+    return deduplicate(copies(raw, entity), [entity.key], few_copies=few_copies)
 
 
-def curate(raw: DataFrame, entity: Entity) -> DataFrame:
+def curate(raw: DataFrame, entity: Entity, *, few_copies: bool = False) -> DataFrame:
     """The curated table: the first copy of each key, cleaned, if it passes every rule.
 
     Rules run after deduplication, so an invalid first copy hides later valid ones. See
-    :func:`corrected_records` for getting those back.
+    :func:`corrected_records` for getting those back, and :func:`deduplicate` for ``few_copies``.
     """
     keyed = raw.where(F.isnotnull(entity.key))
-    return clean_and_validate(first_copies(keyed, entity), entity)
+    return clean_and_validate(first_copies(keyed, entity, few_copies=few_copies), entity)
 
 
 def curate_arrivals(arrived: DataFrame, earlier: DataFrame, entity: Entity) -> DataFrame:
     """What the ``arrived`` raw rows add to the curated table of the ``earlier`` ones."""
-    marked = with_known_keys(copies(arrived, entity), earlier.select(entity.key))
+    known = narrow_to(earlier.select(entity.key), arrived, [entity.key])
+    marked = with_known_keys(copies(arrived, entity), known)
     return clean_and_validate(first_sightings(marked, [entity.key]), entity)
 
 

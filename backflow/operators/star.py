@@ -12,7 +12,7 @@ from backflow.entities import MERCHANTS, TRANSACTIONS, USERS
 from backflow.functions.cleaning import TOTAL, channel_name, country_code
 from backflow.functions.scoring import rate
 from backflow.functions.transactions import is_approved, reversal_counts, reversal_rate
-from backflow.operators.combine import lookup_join, salted_join, union_all, union_labelled
+from backflow.operators.combine import join_by_day, lookup_join, union_all, union_labelled
 from backflow.session import literal_rows
 
 # The days that the calendar dimension covers.
@@ -38,11 +38,13 @@ def fact_transactions(
     KPIs are kept per currency. By default a transaction appears once for each currency that its
     merchant saw on that channel and day, so sums over the fact are inflated. With
     ``match_currency`` it appears exactly once. A null in a compared column matches nothing.
+    The rows come gathered by day, so they can be stored without another shuffle.
     """
-    keys = ["merchant_id", "channel", "transaction_date", *(["currency"] if match_currency else [])]
+    day = "transaction_date"
+    keys = ["merchant_id", "channel", day, *(["currency"] if match_currency else [])]
     measures, size = ["tasa_reversa", "score_riesgo"], "total_transactions"
-    scores = kpis.withColumnRenamed("fecha", "transaction_date").select(*keys, *measures, size)
-    return salted_join(transactions, scores, keys, size).select(*TRANSACTIONS.columns, *measures)
+    scores = kpis.withColumnRenamed("fecha", day).select(*keys, *measures, size)
+    return join_by_day(transactions.select(TRANSACTIONS.columns), scores, keys, size, day)
 
 
 def merchant_dimension(merchants: DataFrame) -> DataFrame:

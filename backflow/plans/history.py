@@ -95,7 +95,8 @@ def fact_incremental_refresh(
     """Store the fact as of ``cutoff``, refresh the days that later arrivals touch, and total it."""
     earlier, later = _transactions_around(Archive(spark, data_dir), cutoff)
     warehouse = Warehouse.scratch(spark)
-    warehouse.table(tables.SILVER_TRANSACTIONS).append(curate(earlier, TRANSACTIONS), "earlier")
+    curated = curate(earlier, TRANSACTIONS, few_copies=True)
+    warehouse.table(tables.SILVER_TRANSACTIONS).append(curated, "earlier")
     refresh_fact(warehouse)
     arrived = maintenance.append_arrivals(warehouse, later, earlier, TRANSACTIONS, "arrivals")
     touched = distinct_days(arrived, "transaction_date")

@@ -42,9 +42,9 @@ class RevisedTable(Table):
         """Every row that was written before the batch ``until``, superseded or not."""
         return super().read().where(F.col(REVISION) < until)
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, *, gathered: bool = False) -> int:
         """Make ``rows`` the whole content of the table, to be revised by any batch."""
-        return super().replace(rows.withColumn(REVISION, F.lit(-1)))
+        return super().replace(rows.withColumn(REVISION, F.lit(-1)), gathered=gathered)
 
     def revise(self, changes: DataFrame, batch: int) -> int:
         """Add or supersede rows, unless ``batch`` did so before. Batch numbers must rise."""

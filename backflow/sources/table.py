@@ -72,7 +72,8 @@ class Table:
     """A folder of plain Parquet files with a fixed schema and one writer at a time.
 
     A table is either appended to, or replaced and merged into. Every write takes the table's
-    columns from the given rows by name, and returns the number of rows that it wrote.
+    columns from the given rows by name, and returns the number of rows that it wrote. Rows are
+    shuffled by day on the way, unless the caller says that they are ``gathered`` already.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str, progress: str):
@@ -122,6 +123,12 @@ class Table:
         """The partitions in which ``rows`` would be stored."""
         return distinct_days(self._with_partition(rows), self.spec.partition)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Gather each day's rows for few files, while a busy day still gets many tasks."""
+        if not self.spec.partition:
+            return rows
+        return rows.withColumn("_day", self._day()).hint("rebalance", "_day").drop("_day")
+
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows that were appended as ``batch``, if any."""
         return self._scan(self._batch_folder(batch))
@@ -142,11 +149,11 @@ class Table:
         with default_settings(self.spark, listing_settings(self.spark)):
             return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, *, gathered: bool = False) -> int:
         """Make ``rows`` the whole content of the table. See :meth:`is_whole` for a failure."""
         attempt = f"{self._rebuilds}/{len(self._files.names(self._rebuilds)):09d}"
         self._files.touch(f"{attempt}-begun")
-        written = self._write(self._laid_out(rows), self.path)
+        written = self._write(self._laid_out(rows, gathered), self.path)
         self._files.touch(f"{attempt}-ended")
         return written
 
@@ -154,11 +161,14 @@ class Table:
         """False from when a :meth:`replace` starts to clear the table until one has finished."""
         return all(name.endswith("-ended") for name in self._files.names(self._rebuilds)[-1:])
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[date] = ()) -> int:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Sequence[date] = (), *, gathered: bool = False
+    ) -> int:
         """Replace the partitions in which ``rows`` fall, and empty any other of ``partitions``."""
         filled, column = Observation(), self.spec.partition
         names = F.collect_set(F.concat(F.lit(f"{column}="), column)).alias("folders")
-        written = self._write(self._laid_out(rows).observe(filled, names), self.path, "dynamic")
+        observed = self._laid_out(rows, gathered).observe(filled, names)
+        written = self._write(observed, self.path, "dynamic")
         emptied = {f"{column}={day.isoformat()}" for day in partitions} - set(filled.get["folders"])
         for name in emptied.intersection(self._files.names(self.path)):
             self._scan_all([]).drop(column).write.mode("overwrite").parquet(f"{self.path}/{name}")
@@ -276,13 +286,9 @@ class Table:
             return rows.withColumn(_MONTH, F.trunc(self._day(), "month"))
         return rows.withColumn(_DAY, self._day()) if self.spec.by_day_of else rows
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Gather each day's rows into few files, while a busy day still gets many tasks."""
+    def _laid_out(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
         rows = self._conformed(rows)
-        if not self.spec.partition:
-            return rows
-        gathered = rows.withColumn("_day", self._day()).hint("rebalance", "_day").drop("_day")
-        return self._with_partition(gathered)
+        return self._with_partition(rows if gathered else self.gather(rows))
 
     def _write(self, rows: DataFrame, folder: str, overwrite: str = "static") -> int:
         def save(writer: DataFrameWriter) -> None:

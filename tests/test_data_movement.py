@@ -7,6 +7,7 @@ import pytest
 
 from backflow import tables
 from backflow.entities import ENTITIES, TRANSACTIONS
+from backflow.jobs.star import refresh_fact
 from backflow.operators import audits, combine
 from backflow.operators.dedup import deduplicate
 from backflow.sources import revisions
@@ -94,3 +95,27 @@ def test_the_ledger_does_not_shuffle_the_days_without_an_anomaly(traffic):
     ledger = audits.bronze_ledger(stored, warehouse.read(tables.FACT_TRANSACTIONS))
     assert work_of(traffic.spark, ledger.collect).shuffled < ROWS / 10
     assert sum(values(ledger, "flagged_rows")) == ROWS / 100
+
+
+def test_the_fact_is_shuffled_once_on_its_way_into_daily_files(traffic):
+    warehouse = Warehouse.scratch(traffic.spark)
+    warehouse.store(tables.SILVER_TRANSACTIONS, traffic.transactions())
+    assert work_of(traffic.spark, lambda: refresh_fact(warehouse)).shuffled < 1.2 * ROWS
+    fact = warehouse.read(tables.FACT_TRANSACTIONS)
+    assert (fact.count(), len(fact.inputFiles())) == (ROWS, 4)
+
+
+@pytest.mark.parametrize(("per_slice", "per_part"), [(100, 10), (100, 5000), (5000, 10)])
+def test_slicing_days_and_keys_gives_the_rows_of_a_join(spark, monkeypatch, per_slice, per_part):
+    monkeypatch.setattr(combine, "ROWS_PER_SLICE", per_slice)
+    monkeypatch.setattr(combine, "ROWS_PER_PART", per_part)
+    rows = spark.range(3000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 3 = 1 THEN id % 50 END AS key",
+        "date_from_unix_date(nullif(int(id % 7), 0)) AS day",
+        "id % 2100 AS id",
+    )
+    keys = ["key", "day"]
+    sizes = rows.groupBy(*keys, (rows.id % 4).alias("kind")).count()
+    lookup = sizes.where("key IS DISTINCT FROM 7").withColumn("kind", sizes.kind % 2)
+    found = combine.join_by_day(rows, lookup, keys, "count", "day")
+    assert_same(records(found), records(rows.join(lookup, keys, "left").drop("count")))
