@@ -52,10 +52,13 @@ def with_known_keys(rows: DataFrame, known_keys: DataFrame) -> DataFrame:
     return rows.unionByName(known_keys.withColumn("_known", F.lit(True)), allowMissingColumns=True)
 
 
-def first_sightings(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_sightings(
+    marked: DataFrame, keys: Sequence[str], *, few_copies: bool = False
+) -> DataFrame:
     """The first copy of each key that :func:`with_known_keys` has not marked.
 
     A marker has no arrival time, so it outranks every copy. Known keys thus drop out in the one
     shuffle that deduplication needs anyway, with no join.
     """
-    return deduplicate(marked, keys).where(F.isnull("_known")).drop("_known")
+    firsts = deduplicate(marked, keys, few_copies=few_copies)
+    return firsts.where(F.isnull("_known")).drop("_known")

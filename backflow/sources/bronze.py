@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import TYPE_CHECKING
 from urllib.parse import quote, unquote
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from backflow.entities import ENTITIES, USERS
 from backflow.functions.columns import quoted, verbatim
 from backflow.functions.times import on_days, utc_day
-from backflow.sources.table import Batch, Table, TableSpec
+from backflow.sources.table import Batch, Table, TableSpec, file_name
 from backflow.tables import INGESTED_FILES
 
 if TYPE_CHECKING:
@@ -85,10 +85,13 @@ class Bronze:
         sent_as: Mapping[str, str] | None = None,
         *,
         stream: bool = False,
+        files: Sequence[str] | None = None,
+        with_file: bool = False,
     ) -> DataFrame:
         """The named columns, some of which may be ``sent_as`` others, and the lineage.
 
-        A column that was never sent is null.
+        A column that was never sent is null. ``with_file`` adds ``_file``, the name of the table's
+        file that holds the row, and ``files`` limits a snapshot to some of those names.
         """
         stored, table = self.columns(), self.table()
 
@@ -97,7 +100,12 @@ class Bronze:
             found = (verbatim(stored[sent]) for sent in spellings if sent in stored)
             return F.coalesce(*found, F.lit(None).cast("string")).alias(name)
 
-        return (table.stream() if stream else table.read()).select(*map(value, names), *LINEAGE)
+        if stream:
+            rows = table.stream()
+        else:
+            rows = table.read() if files is None else table.read_files(files)
+        place = [file_name(rows).alias("_file")] if with_file else []
+        return rows.select(*map(value, names), *LINEAGE, *place)
 
     def files(self) -> DataFrame:
         """The source's ingested files, with the columns of each."""

@@ -133,6 +133,12 @@ class Table:
         """The rows that were appended as ``batch``, if any."""
         return self._scan(self._batch_folder(batch))
 
+    def read_files(self, names: Sequence[str]) -> DataFrame:
+        """The rows whose :func:`file_name` is one of ``names``. No other file is opened."""
+        self.create()
+        rows = self._scan(self.path)
+        return rows.where(file_name(rows).isin(list(names)))
+
     def batches(self) -> list[str]:
         """The names of the batches that have been appended."""
         folders = self._files.names(self.path, f"{_BATCH_PREFIX}.*")
@@ -174,7 +180,7 @@ class Table:
             self._scan_all([]).drop(column).write.mode("overwrite").parquet(f"{self.path}/{name}")
         return written
 
-    def append(self, rows: DataFrame, batch: Batch) -> int:
+    def append(self, rows: DataFrame, batch: Batch, *, gathered: bool = False) -> int:
         """Add ``rows``, unless ``batch`` was added before.
 
         Each batch has its own folder, so another attempt replaces the remains of a failed one. A
@@ -184,7 +190,7 @@ class Table:
         folder = self._batch_folder(batch)
         if self._files.exists(f"{folder}/_SUCCESS"):
             return _counted(rows, lambda writer: writer.format("noop").save())
-        return self._write(self._laid_out(rows), folder)
+        return self._write(self._laid_out(rows, gathered), folder)
 
     def resume_from(self, earlier: Table) -> None:
         """Go on where the flow into ``earlier`` stopped, taking its complete batches as added."""
@@ -299,6 +305,11 @@ class Table:
         return _counted(rows, save)
 
 
+def file_name(stored: DataFrame) -> Column:
+    """The name of the file that holds a stored row. Spark gives each write's files new names."""
+    return stored.metadataColumn("_metadata")["file_name"]
+
+
 def _counted(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
     written = Observation()
     save(rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite"))

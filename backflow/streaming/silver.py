@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import timedelta
 
@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 
 from backflow.entities import ENTITIES, TRANSACTIONS, Entity
 from backflow.operators.combine import union_all
-from backflow.operators.curation import clean, copies
+from backflow.operators.curation import clean
 from backflow.operators.dedup import first_sightings, with_known_keys
 from backflow.operators.quarantine import all_rejects
 from backflow.operators.rules import RuleCheck
+from backflow.session import materialize
 from backflow.sources.bronze import LINEAGE, text_schema
-from backflow.sources.table import TableSpec
+from backflow.sources.table import Table, TableSpec
 from backflow.sources.warehouse import Warehouse
 from backflow.streaming.runner import RowCounts, drain
 from backflow.tables import QUARANTINE, SILVER
 
 RESEND_WINDOW = timedelta(hours=1)
 
+# A smaller batch is sooner shuffled whole than searched for the keys that repeat.
+LARGE_BATCH_ROWS = 500_000
+
 # Sources by name, each with the names under which it sends any of an entity's columns otherwise.
 Feeds = Mapping[str, Mapping[str, str]]
 
@@ -37,21 +41,15 @@ def update_silver(warehouse: Warehouse, entity: Entity, feeds: Feeds | None = No
     With ``feeds``, copies are compared across all of these sources, and the table is
     :func:`with_lineage` to tell which one each row came from.
     """
-    if feeds:
-        silver = warehouse.table(with_lineage(entity))
-        arrivals = joint_bronze(warehouse, entity, feeds)
-    else:
-        silver = warehouse.table(SILVER[entity.name])
-        arrivals = copies(warehouse.bronze(entity.name).table().stream(), entity)
+    silver = warehouse.table(with_lineage(entity) if feeds else SILVER[entity.name])
 
     def append(rows: DataFrame, batch: int) -> RowCounts:
-        check = RuleCheck(clean(first_sightings(rows, [entity.key]), entity), entity.rules)
-        written = silver.append(check.passed, batch)
+        check = RuleCheck(silver.gather(clean(rows, entity)), entity.rules)
+        written = silver.append(check.passed, batch, gathered=True)
         failed_rules = Counter({rule.rule_name: rule.failed for rule in check.outcomes()})
         return RowCounts(written, check.dropped(), failed_rules)
 
-    marked = with_known_keys(arrivals, _returning_keys(arrivals, entity.key))
-    return drain(marked, silver.checkpoint, append)
+    return _drain_first_copies(warehouse, entity, feeds or {}, silver, append)
 
 
 def with_lineage(entity: Entity) -> TableSpec:
@@ -61,11 +59,18 @@ def with_lineage(entity: Entity) -> TableSpec:
 
 
 def joint_bronze(
-    warehouse: Warehouse, entity: Entity, feeds: Feeds, *, stream: bool = True
+    warehouse: Warehouse,
+    entity: Entity,
+    feeds: Feeds,
+    *,
+    stream: bool = True,
+    with_file: bool = False,
 ) -> DataFrame:
     """The bronze rows of the entity's own source and of the ``feeds``, under the entity's names."""
     return union_all(
-        warehouse.bronze(name).select(entity.columns, feeds.get(name), stream=stream)
+        warehouse.bronze(name).select(
+            entity.columns, feeds.get(name), stream=stream, with_file=with_file
+        )
         for name in sorted({entity.name, *feeds})
     )
 
@@ -89,14 +94,11 @@ def suppress_resends(
     few windows. The price is that a copy which comes much later passes again.
     """
     passed = warehouse.table(without_resends(entity))
-    bronze = warehouse.bronze(entity.name).table().stream()
-    arrivals = bronze.select(*entity.columns, *LINEAGE).where(F.isnotnull(entity.key))
 
     def append(rows: DataFrame, batch: int) -> RowCounts:
-        return RowCounts(passed.append(first_sightings(rows, [entity.key]), batch))
+        return RowCounts(passed.append(rows.where(F.isnotnull(entity.key)), batch))
 
-    marked = with_known_keys(arrivals, _returning_keys(arrivals, entity.key, window))
-    return drain(marked, passed.checkpoint, append)
+    return _drain_first_copies(warehouse, entity, {}, passed, append, window)
 
 
 def update_quarantine(
@@ -114,6 +116,39 @@ def update_quarantine(
     return drain(all_rejects(streams, complete=complete), quarantine.checkpoint, append)
 
 
+def _drain_first_copies(
+    warehouse: Warehouse,
+    entity: Entity,
+    feeds: Feeds,
+    target: Table,
+    write: Callable[[DataFrame, int], RowCounts],
+    memory: timedelta | None = None,
+) -> RowCounts:
+    """Hand ``write`` the raw first copies among the bronze rows that ``target`` has yet to see.
+
+    The stream tells only which files are new and which of their keys have returned. The rows are
+    read from those files in batch, as a stateful stream has no adaptive execution: it could not
+    gather them by day, and every task would write a file for every day.
+    """
+    key, sources = entity.key, [warehouse.bronze(name) for name in sorted({entity.name, *feeds})]
+    arrivals = joint_bronze(warehouse, entity, feeds, with_file=True)
+
+    def choose(news: DataFrame, batch: int) -> RowCounts:
+        news = materialize(news.groupBy(key, "_file").count(), "news")
+        files = dict(news.where(F.isnotnull("_file")).select("_file", "count").collect())
+        rows = union_all(
+            source.select(entity.columns, feeds.get(source.source_name), files=list(files))
+            for source in sources
+        )
+        known = news.where(F.isnull("_file")).select(key)
+        marked = with_known_keys(rows.select(target.schema.names), known)
+        is_large = sum(files.values()) >= LARGE_BATCH_ROWS
+        return write(first_sightings(marked, [key], few_copies=is_large), batch)
+
+    news = union_all([arrivals.select("_file"), _returning_keys(arrivals, key, memory)])
+    return drain(news, target.checkpoint, choose)
+
+
 def _returning_keys(arrivals: DataFrame, key: str, memory: timedelta | None = None) -> DataFrame:
     """A stream that has, in each micro-batch, those of its keys that an earlier batch had too.
 
@@ -128,7 +163,7 @@ def _returning_keys(arrivals: DataFrame, key: str, memory: timedelta | None = No
     groups = [F.col(key)]
     if memory:
         span, double_span = (f"{(memory * n).total_seconds():f} seconds" for n in (1, 2))
-        sightings = sightings.withWatermark("_ingestion_date", span)
+        sightings = sightings.where(F.isnotnull(key)).withWatermark("_ingestion_date", span)
         groups.append(F.window("_ingestion_date", double_span, span))
     return (
         sightings.groupBy(groups)

@@ -10,19 +10,23 @@ from backflow.entities import ENTITIES, TRANSACTIONS
 from backflow.jobs.star import refresh_fact
 from backflow.operators import audits, combine
 from backflow.operators.dedup import deduplicate
+from backflow.plans import named_queries
 from backflow.sources import revisions
 from backflow.sources.archive import Archive
 from backflow.sources.warehouse import Warehouse
+from backflow.streaming import silver
 from tests.support import (
     assert_same,
     plan_of,
     records,
+    sql_records,
     transaction,
     values,
     write_archive,
 )
 from tests.workload import measure
 
+QUERIES = named_queries()
 ROWS = 10_000
 
 
@@ -119,3 +123,14 @@ def test_slicing_days_and_keys_gives_the_rows_of_a_join(spark, monkeypatch, per_
     lookup = sizes.where("key IS DISTINCT FROM 7").withColumn("kind", sizes.kind % 2)
     found = combine.join_by_day(rows, lookup, keys, "count", "day")
     assert_same(records(found), records(rows.join(lookup, keys, "left").drop("count")))
+
+
+def test_a_stream_writes_one_silver_file_for_each_small_day(traffic):
+    stored = QUERIES["stream_dedup"](traffic.spark, traffic.folder, runs=1)
+    assert (stored.count(), len(stored.inputFiles())) == (ROWS, 4)
+
+
+def test_large_batches_keep_the_same_copies(spark, awkward, monkeypatch):
+    monkeypatch.setattr(silver, "LARGE_BATCH_ROWS", 0)
+    stored = QUERIES["stream_dedup"](spark, awkward)
+    assert_same(records(stored), sql_records(awkward, "curated_transactions"))
