@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_STEPS = 8
 
-# Ids and amounts as text leave Snappy little to work with.
-PARQUET_OPTIONS = {"compression": "zstd"}
+# Ids and amounts as text leave Snappy little to work with. A row group goes to one task whole, and
+# one of the default size would hold many millions of rows.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
 
 T = TypeVar("T")
 
@@ -68,6 +69,23 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(name)
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, at_least: int) -> Iterator[None]:
+    """Raise the number of shuffle partitions for a short block, which other settings wait for."""
+    name = "spark.sql.shuffle.partitions"
+    with _defaults_lock:
+        own, is_too_few = spark.conf.get(name, None), int(spark.conf.get(name)) < at_least
+        if is_too_few:
+            spark.conf.set(name, at_least)
+        try:
+            yield
+        finally:
+            if is_too_few and own is None:
+                spark.conf.unset(name)
+            elif is_too_few:
+                spark.conf.set(name, own)
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """List many paths with a task per core. Left to itself, Spark starts one for every path.
 

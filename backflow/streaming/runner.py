@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from backflow.session import default_settings, listing_settings
+from backflow.session import default_settings, listing_settings, shuffle_partitions
 
 # Spark's default store holds all state on the executors' heaps. Counting the rows of the state,
 # which only serves a progress metric, would cost a read for every write.
@@ -20,6 +21,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A task holds the keys of its whole split in memory, where they are many times their stored size.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 @dataclass(frozen=True)
 class RowCounts:
@@ -38,13 +42,18 @@ class RowCounts:
 
 
 def drain(
-    stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], RowCounts]
+    stream: DataFrame,
+    checkpoint: str,
+    write: Callable[[DataFrame, int], RowCounts],
+    state_partitions: int = 0,
 ) -> RowCounts:
     """Hand each micro-batch since ``checkpoint`` to ``write``, and add up what it reports.
 
     An aggregate delivers only its changed rows. After a failure the last batch is delivered again
     under the same number, which ``write`` must use to take effect once. An error in ``write`` is
     raised as itself, not as the text of a stream's error.
+
+    A new stream spreads its state over at least ``state_partitions``, and keeps that number.
     """
     spark, reports, errors = stream.sparkSession, [], []
 
@@ -62,7 +71,8 @@ def drain(
         .trigger(availableNow=True)
     )
     with default_settings(spark, _stream_settings(spark)):
-        query = writer.start()
+        with shuffle_partitions(spark, state_partitions) if state_partitions else nullcontext():
+            query = writer.start()
         try:
             query.awaitTermination()
         except StreamingQueryException:
@@ -75,7 +85,7 @@ def drain(
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    settings, context = _STATE_ON_DISK | listing_settings(spark), spark.sparkContext
+    settings, context = _STATE_ON_DISK | _SMALL_SPLITS | listing_settings(spark), spark.sparkContext
     if context.master.startswith("local"):
         # State partitions are never coalesced, and one machine has no use for the default 200.
         settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)

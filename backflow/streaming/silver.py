@@ -28,6 +28,9 @@ RESEND_WINDOW = timedelta(hours=1)
 # A smaller batch is sooner shuffled whole than searched for the keys that repeat.
 LARGE_BATCH_ROWS = 500_000
 
+# The first load sizes a stream's state, with a partition for about so many of its entries.
+ENTRIES_PER_STATE_PARTITION = 500_000
+
 # Sources by name, each with the names under which it sends any of an entity's columns otherwise.
 Feeds = Mapping[str, Mapping[str, str]]
 
@@ -146,7 +149,11 @@ def _drain_first_copies(
         return write(first_sightings(marked, [key], few_copies=is_large), batch)
 
     news = union_all([arrivals.select("_file"), _returning_keys(arrivals, key, memory)])
-    return drain(news, target.checkpoint, choose)
+    partitions = 0
+    if not warehouse.files.exists(target.checkpoint):
+        entries = sum(source.table().read().count() for source in sources) * (2 if memory else 1)
+        partitions = entries // ENTRIES_PER_STATE_PARTITION
+    return drain(news, target.checkpoint, choose, partitions)
 
 
 def _returning_keys(arrivals: DataFrame, key: str, memory: timedelta | None = None) -> DataFrame:

@@ -134,3 +134,14 @@ def test_large_batches_keep_the_same_copies(spark, awkward, monkeypatch):
     monkeypatch.setattr(silver, "LARGE_BATCH_ROWS", 0)
     stored = QUERIES["stream_dedup"](spark, awkward)
     assert_same(records(stored), sql_records(awkward, "curated_transactions"))
+
+
+def test_a_large_first_load_gets_more_state_partitions(traffic, monkeypatch):
+    monkeypatch.setattr(silver, "ENTRIES_PER_STATE_PARTITION", ROWS // 6)
+    session, warehouse = traffic.spark, Warehouse.scratch(traffic.spark)
+    own = session.conf.get("spark.sql.shuffle.partitions")
+    warehouse.bronze(TRANSACTIONS.name).adopt(traffic.raw(TRANSACTIONS), 0)
+    assert silver.suppress_resends(warehouse, TRANSACTIONS).written == ROWS
+    checkpoint = warehouse.table(silver.without_resends(TRANSACTIONS)).checkpoint
+    assert values(session.read.format("state-metadata").load(checkpoint), "numPartitions") == [12]
+    assert session.conf.get("spark.sql.shuffle.partitions") == own
