@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from backflow import tables
 from backflow.entities import ENTITIES, TRANSACTIONS
@@ -145,3 +146,16 @@ def test_a_large_first_load_gets_more_state_partitions(traffic, monkeypatch):
     checkpoint = warehouse.table(silver.without_resends(TRANSACTIONS)).checkpoint
     assert values(session.read.format("state-metadata").load(checkpoint), "numPartitions") == [12]
     assert session.conf.get("spark.sql.shuffle.partitions") == own
+
+
+def test_feeds_share_their_daily_files_and_keep_their_lineage(traffic, monkeypatch):
+    monkeypatch.setattr(silver, "LARGE_BATCH_ROWS", 0)
+    warehouse, raw = Warehouse.scratch(traffic.spark), traffic.raw(TRANSACTIONS)
+    is_wallet = raw.transaction_id.endswith("7")
+    wallet = raw.withColumns({"_source_system": F.lit("wallet"), "_metadata": F.lit("its own")})
+    warehouse.bronze(TRANSACTIONS.name).adopt(raw.where(~is_wallet), 0)
+    warehouse.bronze("wallet").adopt(wallet.withColumnRenamed("transaction_id", "id"), 0)
+    silver.update_silver(warehouse, TRANSACTIONS, {"wallet": {"transaction_id": "id"}})
+    stored = warehouse.read(silver.with_lineage(TRANSACTIONS))
+    assert (stored.count(), len(stored.inputFiles())) == (ROWS, 4)
+    assert stored.where("_source_system = 'wallet'").count() == ROWS / 10
