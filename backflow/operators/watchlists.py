@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from backflow.functions.cleaning import country_code, trim_lower
 from backflow.functions.scoring import NORMAL, RATE_PLACES, SEVERITIES, rate, severity
 from backflow.functions.transactions import is_reversal, reversal_counts, reversal_rate
-from backflow.operators.combine import lookup_join, union_all
+from backflow.operators.combine import lookup_join, narrow_to, union_all
 from backflow.operators.risk import KPI_KEYS, by_business_day
 from backflow.operators.running import Ranges
 from backflow.vocabulary import CONFIRMED
@@ -143,9 +143,14 @@ def severity_changes(earlier: DataFrame, transactions: DataFrame) -> DataFrame:
     """The loads among ``transactions`` that change the severity of a KPI group, one by one.
 
     ``earlier`` holds the groups' counts so far, in any number of rows. A new group is normal.
+    It stays so until its first reversal, so most groups need not be put in order at all.
     """
+    dated = by_business_day(transactions)
+    with_reversals = dated.where(is_reversal()), earlier.where(F.col("total_reversas") > 0)
+    watched = union_all(rows.select(*KPI_KEYS) for rows in with_reversals)
+    earlier = narrow_to(earlier, watched, KPI_KEYS)
     loads = (
-        by_business_day(transactions)
+        narrow_to(dated, watched, KPI_KEYS)
         .groupBy(*KPI_KEYS, F.col("_ingestion_date").alias("alerted_at"))
         .agg(*reversal_counts())
     )

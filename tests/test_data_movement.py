@@ -11,6 +11,7 @@ from backflow.entities import ENTITIES, TRANSACTIONS
 from backflow.jobs.star import refresh_fact
 from backflow.operators import audits, combine
 from backflow.operators.dedup import deduplicate
+from backflow.operators.watchlists import severity_changes
 from backflow.plans import named_queries
 from backflow.sources import revisions
 from backflow.sources.archive import Archive
@@ -159,3 +160,17 @@ def test_feeds_share_their_daily_files_and_keep_their_lineage(traffic, monkeypat
     stored = warehouse.read(silver.with_lineage(TRANSACTIONS))
     assert (stored.count(), len(stored.inputFiles())) == (ROWS, 4)
     assert stored.where("_source_system = 'wallet'").count() == ROWS / 10
+
+
+def test_only_groups_with_a_reversal_are_put_in_order_for_alerts(traffic):
+    warehouse = Warehouse.scratch(traffic.spark)
+    kind = F.when(F.col("transaction_id") == "T0", "reversa").otherwise("pago")
+    rows = traffic.transactions().withColumn("transaction_type", kind)
+    stored, alerts = warehouse.store(tables.SILVER_TRANSACTIONS, rows), []
+
+    def judge() -> None:
+        alerts.extend(severity_changes(warehouse.read(tables.ALERT_TALLIES), stored).collect())
+
+    assert work_of(traffic.spark, judge).shuffled < ROWS / 10
+    grades = sorted((alert.total_transactions, alert.severidad) for alert in alerts)
+    assert grades == [(2, "CRITICA"), (4, "ALTA"), (7, "MEDIA"), (21, "NORMAL")]
