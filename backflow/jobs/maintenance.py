@@ -39,9 +39,10 @@ def rebuild_silver(
     """
 
     def rebuild(entity: Entity) -> tuple[str, list[RuleOutcome]]:
-        first_copies = curation.first_copies(raw_tables[entity.name], entity)
-        check = RuleCheck(curation.clean(first_copies, entity), entity.rules)
-        warehouse.table(tables.SILVER[entity.name]).replace(check.passed)
+        silver = warehouse.table(tables.SILVER[entity.name])
+        first_copies = curation.first_copies(raw_tables[entity.name], entity, few_copies=True)
+        check = RuleCheck(silver.gather(curation.clean(first_copies, entity)), entity.rules)
+        silver.replace(check.passed, gathered=True)
         return entity.name, check.outcomes()
 
     return dict(concurrently(warehouse.spark, [partial(rebuild, entity) for entity in ENTITIES]))

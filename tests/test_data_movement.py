@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from backflow import tables
 from backflow.entities import ENTITIES, TRANSACTIONS
+from backflow.jobs.maintenance import rebuild_silver
 from backflow.jobs.star import refresh_fact
 from backflow.operators import audits, combine
 from backflow.operators.dedup import deduplicate
@@ -174,3 +175,13 @@ def test_only_groups_with_a_reversal_are_put_in_order_for_alerts(traffic):
     assert work_of(traffic.spark, judge).shuffled < ROWS / 10
     grades = sorted((alert.total_transactions, alert.severidad) for alert in alerts)
     assert grades == [(2, "CRITICA"), (4, "ALTA"), (7, "MEDIA"), (21, "NORMAL")]
+
+
+def test_rebuilding_silver_shuffles_single_rows_only_to_gather_them(traffic):
+    warehouse = Warehouse.scratch(traffic.spark)
+    table = warehouse.table(tables.SILVER_TRANSACTIONS)
+    twice = work_of(traffic.spark, lambda: table.replace(traffic.transactions()))
+    expected = records(table.read())
+    once = work_of(traffic.spark, lambda: rebuild_silver(warehouse, traffic.raw_tables()))
+    assert once.shuffled_bytes < 0.8 * twice.shuffled_bytes
+    assert_same(records(table.read()), expected)
