@@ -24,9 +24,9 @@ def _star(archive: Archive) -> tuple[DataFrame, dict[str, DataFrame]]:
 
 
 def _stored_fact(archive: Archive, spec: TableSpec, *, match_currency: bool) -> DataFrame:
-    silver = materialize(archive.transactions(), "transactions")
+    silver = materialize(archive.transactions(few_copies=True), "transactions")
     fact = star.fact_transactions(silver, risk.daily_scores(silver), match_currency=match_currency)
-    return Warehouse.scratch(archive.spark).store(spec, fact)
+    return Warehouse.scratch(archive.spark).store(spec, fact, gathered=True)
 
 
 def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,13 +44,13 @@ class Archive:
         """The raw records of every entity, by its name."""
         return {entity.name: self.raw(entity) for entity in ENTITIES}
 
-    def curated(self, entity: Entity) -> DataFrame:
+    def curated(self, entity: Entity, *, few_copies: bool = False) -> DataFrame:
         """An entity's curated rows, worked out from the raw ones."""
-        return curate(self.raw(entity), entity)
+        return curate(self.raw(entity), entity, few_copies=few_copies)
 
-    def transactions(self) -> DataFrame:
+    def transactions(self, *, few_copies: bool = False) -> DataFrame:
         """The curated transactions."""
-        return self.curated(TRANSACTIONS)
+        return self.curated(TRANSACTIONS, few_copies=few_copies)
 
     def merchants(self) -> DataFrame:
         """The curated merchants."""

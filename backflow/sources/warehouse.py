@@ -76,10 +76,10 @@ class Warehouse:
         """A snapshot of a table."""
         return self.table(spec).read()
 
-    def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    def store(self, spec: TableSpec, rows: DataFrame, *, gathered: bool = False) -> DataFrame:
         """Create or replace a table, and return what it now holds."""
         table = self.table(spec)
-        table.replace(rows)
+        table.replace(rows, gathered=gathered)
         return table.read()
 
     def register(self, database: str, tables: Iterable[Table]) -> None:

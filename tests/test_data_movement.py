@@ -185,3 +185,9 @@ def test_rebuilding_silver_shuffles_single_rows_only_to_gather_them(traffic):
     once = work_of(traffic.spark, lambda: rebuild_silver(warehouse, traffic.raw_tables()))
     assert once.shuffled_bytes < 0.8 * twice.shuffled_bytes
     assert_same(records(table.read()), expected)
+
+
+def test_the_fact_of_raw_rows_shuffles_each_hash_and_each_row_once(traffic):
+    build = QUERIES["fact_transactions"]
+    work = work_of(traffic.spark, lambda: build(traffic.spark, traffic.folder))
+    assert ROWS < work.shuffled < 2.3 * ROWS
