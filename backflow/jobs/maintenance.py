@@ -16,17 +16,21 @@ from backflow.jobs.settings import Settings
 from backflow.operators import audits, curation, risk
 from backflow.operators.combine import union_all
 from backflow.operators.rules import RuleCheck, RuleOutcome
-from backflow.session import concurrently, materialize
+from backflow.session import concurrently, default_settings, materialize
 from backflow.sources.table import Batch
 from backflow.sources.warehouse import Warehouse
 from backflow.streaming.runner import RowCounts
 from backflow.streaming.silver import joint_bronze, update_silver
 
+# Writing a split of the default size takes so long that most cores end up waiting for the last few.
+_SHORT_TASKS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 def adopt_bronze(warehouse: Warehouse, raw_tables: Mapping[str, DataFrame], batch: Batch) -> None:
     """Append raw rows that were ingested elsewhere to the bronze tables of their sources."""
     steps = [partial(warehouse.bronze(name).adopt, raw, batch) for name, raw in raw_tables.items()]
-    concurrently(warehouse.spark, steps)
+    with default_settings(warehouse.spark, _SHORT_TASKS):
+        concurrently(warehouse.spark, steps)
 
 
 def rebuild_silver(

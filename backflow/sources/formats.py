@@ -29,6 +29,9 @@ _WITHOUT_CHECKSUMS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# A block may hold only blank lines, so a file's first line is sought in all that begin this early.
+_HEAD_BYTES = 32 << 20
+
 _FILE = ("file_uri", "modified_at")
 _JSON_OBJECT = "map<string,string>"
 
@@ -43,7 +46,7 @@ def scan(spark: SparkSession, folder: str, source: Source) -> DataFrame:
         F.col("value").alias("text"),
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
+        F.col("_metadata.file_block_start").alias("block_start"),
     )
 
 
@@ -108,17 +111,15 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _describe_delimited(lines: DataFrame, source: Source) -> DataFrame:
-    columns = split_fields(F.col("first_line"), source.delimiter)
+    columns = split_fields(F.col("first.line"), source.delimiter)
     if not source.header:
         columns = F.transform(columns, lambda _, index: F.concat(F.lit("_c"), index.cast("string")))
     return (
-        lines.where("in_first_block")
-        .groupBy(*_FILE)
-        .agg(
-            F.min("position").alias("first_position"),
-            F.min_by("line", "position").alias("first_line"),
-        )
-        .select(*_FILE, "first_position", columns.alias("columns"))
+        lines.where(F.col("block_start") < _HEAD_BYTES)
+        # The hash leads the sort, which would otherwise compare long paths that begin alike.
+        .groupBy(F.xxhash64("file_uri"), *_FILE)
+        .agg(F.min(F.struct("block_start", "position", "line")).alias("first"))
+        .select(*_FILE, F.col("first.position").alias("first_position"), columns.alias("columns"))
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backflow.session import cached
+from backflow.session import cached, default_settings
 from backflow.sources import formats
 from backflow.sources.bronze import LINEAGE
 from backflow.sources.filesystem import FileSystem
@@ -17,6 +17,10 @@ from backflow.tables import INGESTED_FILES
 # The names that Spark does not list, because files bear them while they are being written.
 _OPEN_UPLOAD = r"(?s)_[^=]*|\..*|.*\._COPYING_"
 
+# Spark counts 4 MB for opening a file, however small. A feed of small files would get a task for
+# every few of them, and leave as many tiny bronze files for each later flow to open.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def ingest(warehouse: Warehouse, landing: Landing, source: Source) -> RowCounts:
     """Append the records of the files that landed since the last call to the source's table.
@@ -41,7 +45,9 @@ def ingest(warehouse: Warehouse, landing: Landing, source: Source) -> RowCounts:
                 records = formats.read_records(parts, files, source, bronze.columns())
                 return RowCounts(bronze.append(records.select("record.*", *LINEAGE), batch))
 
-    return drain(formats.scan(warehouse.spark, folder, source), bronze.table().checkpoint, append)
+    with default_settings(warehouse.spark, _SMALL_FILES):
+        arrivals = formats.scan(warehouse.spark, folder, source)
+        return drain(arrivals, bronze.table().checkpoint, append)
 
 
 def skipped_files(warehouse: Warehouse, landing: Landing, source: Source) -> list[str]:

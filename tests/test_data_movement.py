@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from backflow import tables
 from backflow.entities import ENTITIES, TRANSACTIONS
+from backflow.jobs import maintenance
 from backflow.jobs.maintenance import rebuild_silver
 from backflow.jobs.star import refresh_fact
 from backflow.operators import audits, combine
@@ -163,6 +164,20 @@ def test_feeds_share_their_daily_files_and_keep_their_lineage(traffic, monkeypat
     assert stored.where("_source_system = 'wallet'").count() == ROWS / 10
 
 
+def test_a_large_archive_file_is_adopted_in_several_tasks(spark, warehouse, tmp_path, monkeypatch):
+    splits = {"spark.sql.files.maxPartitionBytes": "8k"}
+    monkeypatch.setattr(maintenance, "_SHORT_TASKS", splits)
+    folder = write_archive(tmp_path, raw_transactions=[transaction(f"T{n}") for n in range(ROWS)])
+    path = f"{folder}/raw_transactions.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=1000)
+    raw = Archive(spark, folder).raw(TRANSACTIONS)
+    maintenance.adopt_bronze(warehouse, {TRANSACTIONS.name: raw}, 0)
+    bronze = warehouse.bronze(TRANSACTIONS.name).table().read()
+    assert_same(records(bronze), records(raw))
+    assert len(bronze.inputFiles()) > 5
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 def test_only_groups_with_a_reversal_are_put_in_order_for_alerts(traffic):
     warehouse = Warehouse.scratch(traffic.spark)
     kind = F.when(F.col("transaction_id") == "T0", "reversa").otherwise("pago")

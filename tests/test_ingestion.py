@@ -207,6 +207,26 @@ def test_a_large_file_is_split_over_tasks_and_keeps_its_header(spark, warehouse,
     assert len(bronze.inputFiles()) > 5
 
 
+def test_small_files_share_their_tasks_and_bronze_files(spark, warehouse, landing, feed):
+    cores = spark.sparkContext.defaultParallelism
+    numbers = range(40 * cores)
+    for n in numbers:
+        (feed / f"{n}.csv").write_text(f"a,b\na{n},b{n}\n" if n % 2 else f"b,a\nb{n},a{n}\n")
+    ingest(warehouse, landing, FEED)
+    bronze = warehouse.bronze("feed").table().read()
+    expected = sorted((f"feed/{n}.csv", f"a{n}", f"b{n}") for n in numbers)
+    assert values(bronze, "source_file", "a", "b") == expected
+    assert len(bronze.inputFiles()) <= cores + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_a_header_is_found_after_a_block_of_blank_lines(spark, warehouse, landing, feed):
+    (feed / "padded.csv").write_text("\n" * 20_000 + "id\n" + "1\n" * 10_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        ingest(warehouse, landing, FEED)
+    assert values(warehouse.bronze("feed").select(["id"]), "id") == ["1"] * 10_000
+
+
 def test_files_beyond_one_batch_are_taken_in_the_same_run(warehouse, landing, feed, monkeypatch):
     monkeypatch.setattr(formats, "MAX_FILES_PER_BATCH", 2)
     for number in range(3):
